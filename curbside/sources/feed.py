@@ -1,0 +1,43 @@
+"""A feed: a folder in which Parquet files of one table keep arriving."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from curbside.operators.columns import empty_frame
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Files may lie at any depth below ``folder``. Each must appear whole and never change.
+
+    ``max_batch_bytes``, such as ``"2t"``, splits a long backlog into several batches.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    max_batch_bytes: str | None = None
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream. A new checkpoint starts with all files that are already there."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        if self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
+        return reader.parquet(self.folder)
+
+    def read(self) -> DataFrame:
+        """All rows that have arrived so far."""
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self.folder)
+
+    def read_files(self, uris: Sequence[str]) -> DataFrame:
+        """The rows of some files, named as Spark reports them."""
+        if not uris:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(unquote, uris))
