@@ -1,0 +1,76 @@
+"""Following the line and header feeds as one stream, so that a batch has news from both."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from curbside.operators.narrowing import KeySpan
+from curbside.sources.feed import Feed
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """What is new in one feed: the files, their rows and the span of their order ids."""
+
+    files: list[str]
+    rows: DataFrame
+    orders: KeySpan
+
+
+@dataclass(frozen=True)
+class OrderFeeds:
+    """The two feeds that together make up the orders."""
+
+    lines: Feed
+    headers: Feed
+
+    def for_each_batch(
+        self, checkpoint: str, apply: Callable[[Arrivals, Arrivals, int], None]
+    ) -> DataStreamWriter:
+        """A writer that calls ``apply(new lines, new headers, batch number)`` for each batch."""
+        both = _traced(self.lines.stream(), self.headers.stream())
+        return both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+            lambda rows, number: apply(*self._arrivals(rows), number)
+        )
+
+    def arrivals_besides(self, known_files: list[str]) -> tuple[Arrivals, Arrivals]:
+        """The lines and headers in all other files, read without moving any stream."""
+        known = {urlsplit(uri) for uri in known_files}
+
+        def arrivals(feed: Feed) -> Arrivals:
+            files = [uri for uri in feed.read().inputFiles() if urlsplit(uri) not in known]
+            rows = feed.read_files(files)
+            return Arrivals(files, rows, KeySpan.of(rows, "order_id"))
+
+        return arrivals(self.lines), arrivals(self.headers)
+
+    def _arrivals(self, batch: DataFrame) -> tuple[Arrivals, Arrivals]:
+        """Summarise a batch by file and reopen those files.
+
+        Spark cannot prune columns or push filters into a micro-batch; it can into its files.
+        """
+        summary = (
+            batch.groupBy("is_line", "file")
+            .agg(F.min("order_id"), F.max("order_id"), F.count("order_id"))
+            .collect()
+        )
+
+        def side(feed: Feed, is_line: bool) -> Arrivals:
+            spans = {row.file: KeySpan(*row[2:]) for row in summary if row.is_line == is_line}
+            files = sorted(spans)
+            return Arrivals(files, feed.read_files(files), sum(spans.values(), KeySpan()))
+
+        return side(self.lines, True), side(self.headers, False)
+
+
+def _traced(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    columns = ("_metadata.file_path AS file", "order_id")
+    return lines.selectExpr("true AS is_line", *columns).union(
+        headers.selectExpr("false AS is_line", *columns)
+    )
