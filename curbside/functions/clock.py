@@ -41,16 +41,16 @@ def hour_start(moment: str) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(moment))
 
 
-def epoch_seconds(moment: str) -> Column:
-    """The exact seconds on the wall clock since the start of 1970."""
-    return seconds_between(wall_clock(_EPOCH), F.col(moment))
+def utc_instant(moment: str) -> Column:
+    """The point in time at which a clock in UTC showed ``moment``."""
+    return F.timestamp_seconds(seconds_between(wall_clock(_EPOCH), F.col(moment)))
 
 
-def from_epoch_seconds(seconds: str) -> Column:
-    """The inverse of :func:`epoch_seconds`."""
-    return wall_clock(_EPOCH) + F.col(seconds).cast("interval second")
+def epoch_micros(moment: str) -> Column:
+    """The microseconds on the wall clock since the start of 1970."""
+    return F.unix_micros(utc_instant(moment))
 
 
-def utc_instant(moment: str) -> Column:
-    """The point in time at which a clock in UTC showed ``moment``."""
-    return F.timestamp_seconds(epoch_seconds(moment))
+def from_epoch_micros(micros: str) -> Column:
+    """The inverse of :func:`epoch_micros`."""
+    return wall_clock(_EPOCH) + F.col(micros) * F.expr("INTERVAL 1 MICROSECOND")

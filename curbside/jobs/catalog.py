@@ -21,15 +21,13 @@ _FLAT_VIEW_INPUTS = ("order_detail", "order_header", "truck", "franchise", "truc
 _FLAT_VIEW_DEFINITION = """
 SELECT {columns}
 FROM {raw}.order_detail
+JOIN (SELECT *, CAST(order_ts AS date) AS order_ts_date FROM {raw}.order_header) USING (order_id)
+JOIN (SELECT location_id FROM {raw}.truck_location) USING (location_id)
+JOIN {raw}.truck USING (truck_id)
 JOIN (
-    SELECT *, CAST(order_ts AS date) AS order_ts_date
-    FROM {raw}.order_header
-    JOIN (
-        SELECT truck.*, first_name AS franchisee_first_name, last_name AS franchisee_last_name
-        FROM {raw}.truck JOIN {raw}.franchise USING (franchise_id)
-    ) USING (truck_id)
-    JOIN (SELECT location_id FROM {raw}.truck_location) USING (location_id)
-) USING (order_id)
+    SELECT franchise_id, first_name AS franchisee_first_name, last_name AS franchisee_last_name
+    FROM {raw}.franchise
+) USING (franchise_id)
 JOIN {raw}.menu USING (menu_item_id)
 """
 

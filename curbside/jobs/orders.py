@@ -54,8 +54,8 @@ def update_orders(changes: ViewChanges, orders: KeyedTable) -> Outcome:
     outcome = Outcome(ORDERS)
 
     def upsert(delta: ViewDelta, number: int) -> None:
-        batch = Batch("view_changes", number)
-        note = orders.merge(delta.newest_rows(), KEEP_NEWEST, batch, tally=["view_rows"]).note
+        rows, batch = delta.newest_rows(), Batch("view_changes", number)
+        note = orders.merge(rows, KEEP_NEWEST, batch, probe=delta.lines, tally=["view_rows"]).note
         outcome.add(note["tallies"]["view_rows"], sum(note["written"].values()))
 
     drain(changes.consumer(upsert))

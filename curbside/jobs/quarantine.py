@@ -30,15 +30,14 @@ def unjoined_lines(lines: DataFrame, headers: DataFrame, masters: MasterLists) -
     def listed(table: DataFrame, key: str, flag: str) -> DataFrame:
         return table.select(key, F.lit(True).alias(flag)).distinct()
 
-    trucks = masters.truck.join(
-        listed(masters.franchise, "franchise_id", "has_franchise"), "franchise_id", "left"
-    ).select("truck_id", F.lit(True).alias("has_truck"), "has_franchise")
+    trucks = masters.truck.select("truck_id", "franchise_id", F.lit(True).alias("has_truck"))
     links = F.expr(
         "CASE WHEN has_franchise AND has_location THEN 4 WHEN has_franchise THEN 3"
         " WHEN has_truck THEN 2 ELSE 1 END"
     )
     orders = (
         headers.join(trucks, "truck_id", "left")
+        .join(listed(masters.franchise, "franchise_id", "has_franchise"), "franchise_id", "left")
         .join(listed(masters.truck_location, "location_id", "has_location"), "location_id", "left")
         .groupBy("order_id")
         .agg(F.max(links).alias("links"))

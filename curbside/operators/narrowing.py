@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that are ever broadcast. Ids and dates take under 100 MB at this count.
-BROADCAST_KEY_LIMIT = 2_000_000
+# The most keys that are ever broadcast: some 30 MB of ids, or 130 MB of row positions.
+BROADCAST_KEY_LIMIT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,11 @@ def narrow(history: DataFrame, key: str, batch: DataFrame, span: KeySpan) -> Dat
     return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Have ``keys`` broadcast or shuffled by their ``count``; their files understate their size."""
+    return keys.hint("broadcast" if count <= BROADCAST_KEY_LIMIT else "merge")
+
+
 def on_dates(column: str, dates: list[date | None]) -> Column:
     """A filter for ``dates``, null included if listed, that reaches the scan."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates if day is not None)

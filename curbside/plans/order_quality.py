@@ -16,10 +16,10 @@ from curbside.plans.orders import (
     LATEST_DETAILS_SQL,
     LATEST_HEADERS_SQL,
     ROWS_BY_RUN_SQL,
-    joinable_headers,
     joinable_lines,
     read_latest_details,
     read_latest_headers,
+    weighted_headers,
 )
 from curbside.sources.export import Export, MasterLists
 from curbside.sources.replay import CUTOVER
@@ -49,7 +49,7 @@ def key_conflicts(
         )
 
     orders = (
-        variants(joinable_headers(headers, masters), "header_landed_at", "copies")
+        variants(weighted_headers(headers, masters), "header_landed_at", "copies")
         .groupBy("order_id")
         .agg(
             F.expr("sum(old) AS old_headers"),

@@ -13,7 +13,7 @@ from curbside.operators.joins import lookup
 from curbside.operators.latest import latest
 from curbside.sources.export import Export, MasterLists
 from curbside.sources.replay import CUTOVER_SQL
-from curbside.sources.schemas import BIGINT, DATE, INT, MONEY, TEXT, WALL_CLOCK, columns
+from curbside.sources.schemas import BIGINT, DATE, INT, MONEY, SCHEMAS, TEXT, WALL_CLOCK, columns
 
 # The published columns of the flat view. The four order amounts repeat on each line of an order.
 FLAT_SCHEMA = columns(
@@ -48,29 +48,30 @@ FLAT_COLUMNS = tuple(FLAT_SCHEMA.names)
 LANDED_COLUMNS = ("line_landed_at", "header_landed_at")
 
 
-def owned_trucks(truck: DataFrame, franchise: DataFrame) -> DataFrame:
-    """The trucks of a listed franchise, with the franchisee's name."""
+def with_owner(rows: DataFrame, truck: DataFrame, franchise: DataFrame) -> DataFrame:
+    """Join ``rows`` to their truck and its franchisee.
+
+    The lists are joined one at a time on purpose. Spark broadcasts each after checking its size,
+    whereas it takes a join of two lists to be large and would shuffle ``rows`` to meet it.
+    """
     names = {"first_name": "franchisee_first_name", "last_name": "franchisee_last_name"}
+    trucks = truck.select(*SCHEMAS["truck"].names)
     owners = franchise.select("franchise_id", *names).withColumnsRenamed(names)
-    return truck.select(
-        "truck_id", "primary_city", "region", "country", "franchise_flag", "franchise_id"
-    ).join(owners, "franchise_id")
-
-
-def place_headers(headers: DataFrame, masters: MasterLists) -> DataFrame:
-    """Join headers to their truck, franchisee and location; repeated list rows multiply."""
-    return (
-        headers.join(owned_trucks(masters.truck, masters.franchise), "truck_id")
-        .join(masters.truck_location.select("location_id"), "location_id")
-        .withColumn("order_ts_date", F.col("order_ts").cast("date"))
-    )
+    return rows.join(trucks, "truck_id").join(owners, "franchise_id")
 
 
 def flatten(lines: DataFrame, headers: DataFrame, masters: MasterLists) -> DataFrame:
-    """Every delivered line with every delivered version of its header, and their descriptions."""
+    """Every delivered line with every delivered version of its header; repeated rows multiply.
+
+    The two large tables meet first, so no text has to go through the shuffle.
+    """
+    placed = lines.join(headers, "order_id").join(
+        masters.truck_location.select("location_id"), "location_id"
+    )
     return (
-        lines.join(place_headers(headers, masters), "order_id")
+        with_owner(placed, masters.truck, masters.franchise)
         .join(masters.menu, "menu_item_id")
+        .withColumn("order_ts_date", F.col("order_ts").cast("date"))
         .select(*FLAT_COLUMNS)
     )
 
@@ -82,21 +83,34 @@ def joinable_lines(lines: DataFrame, masters: MasterLists) -> DataFrame:
 
 
 def joinable_headers(headers: DataFrame, masters: MasterLists) -> DataFrame:
-    """The header rows that the flat view keeps, each once; ``copies`` is how often it has them."""
-    trucks = owned_trucks(masters.truck, masters.franchise).groupBy("truck_id")
-    locations = masters.truck_location.groupBy("location_id")
+    """The header rows whose truck, franchise and location are all listed."""
+    owned = masters.truck.join(masters.franchise, "franchise_id", "left_semi")
     return (
-        headers.join(trucks.agg(F.count("*").alias("truck_copies")), "truck_id")
-        .join(locations.agg(F.count("*").alias("location_copies")), "location_id")
-        .select(*headers.columns, F.expr("truck_copies * location_copies AS copies"))
+        headers.join(owned, "truck_id", "left_semi")
+        .join(masters.truck_location, "location_id", "left_semi")
         .withColumnRenamed("landed_at", "header_landed_at")
     )
 
 
+def weighted_headers(headers: DataFrame, masters: MasterLists) -> DataFrame:
+    """:func:`joinable_headers`, with the number of ``copies`` that the flat view makes of each."""
+    return (
+        headers.join(masters.truck.select("truck_id", "franchise_id"), "truck_id")
+        .join(_copies(masters.franchise, "franchise"), "franchise_id")
+        .join(_copies(masters.truck_location, "location"), "location_id")
+        .selectExpr(*headers.columns, "franchise_copies * location_copies AS copies")
+        .withColumnRenamed("landed_at", "header_landed_at")
+    )
+
+
+def _copies(rows: DataFrame, entity: str) -> DataFrame:
+    return rows.groupBy(f"{entity}_id").agg(F.count("*").alias(f"{entity}_copies"))
+
+
 def describe(lines: DataFrame, masters: MasterLists) -> DataFrame:
     """Complete lines that already carry their header with names and dates, adding no rows."""
     return (
-        lines.join(owned_trucks(masters.truck, masters.franchise.distinct()), "truck_id")
+        with_owner(lines, masters.truck, masters.franchise.distinct())
         .join(masters.menu, "menu_item_id")
         .withColumn("order_ts_date", F.col("order_ts").cast("date"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.functions.clock import epoch_seconds, seconds_between
+from curbside.functions.clock import epoch_micros, seconds_between
 from curbside.operators.merge import MergeRule
 from curbside.operators.narrowing import KeySpan, narrow
 from curbside.sources.export import Export
@@ -61,7 +61,8 @@ def track_shifts(headers: DataFrame, shifts: KeyedTable, slot_orders: Table) ->
 
 
 def _slot(moment: str) -> Column:
-    return F.floor(epoch_seconds(moment) / LONGEST_PAUSE_SECONDS).cast("bigint")
+    micros, width = epoch_micros(moment), LONGEST_PAUSE_SECONDS * 1_000_000
+    return F.call_function("div", micros - F.pmod(micros, width), F.lit(width))
 
 
 def _grown_shifts(stamps: DataFrame, stored: DataFrame) -> DataFrame:

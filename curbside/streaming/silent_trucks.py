@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from curbside.functions.clock import epoch_seconds, from_epoch_seconds
+from curbside.functions.clock import from_epoch_micros, utc_instant
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, TEXT, WALL_CLOCK, columns
@@ -24,7 +24,9 @@ from curbside.streaming.runner import drain_each_load, upsert_updates
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
 from curbside.warehouse import OPS, Warehouse
 
-_HOUR, _DAY = 3_600, 86_400
+# The state function counts time in microseconds.
+_HOUR = 3_600_000_000
+_DAY = 24 * _HOUR
 _ALERT_TIMES = ("last_delivery_at", "raised_at", "cleared_at")
 
 ALERTS_LAYOUT = Layout(
@@ -67,7 +69,7 @@ def silence_alerts(headers: DataFrame, truck: DataFrame, rule: SilenceRule) -> D
     ) -> Iterator[pd.DataFrame]:
         last, streak = state.get if state.exists else (None, 0)
         alerts = []
-        for moment in np.unique(np.concatenate([chunk["second"] for chunk in chunks])).tolist():
+        for moment in np.unique(np.concatenate([chunk["micros"] for chunk in chunks])).tolist():
             if last is not None and moment <= last:
                 continue
             if last is not None and moment > last + silence:
@@ -77,7 +79,7 @@ def silence_alerts(headers: DataFrame, truck: DataFrame, rule: SilenceRule) -> D
             last, streak = moment, streak + 1
         state.update((last, streak))
         if is_working(last, streak):
-            due_ms = (last + silence) * 1_000
+            due_ms = (last + silence) // 1_000
             if due_ms < state.getCurrentWatermarkMs():
                 alerts.append((*key, last, last + silence, None))
             else:
@@ -88,10 +90,10 @@ def silence_alerts(headers: DataFrame, truck: DataFrame, rule: SilenceRule) -> D
     # One row per truck and delivery reaches Python, however many orders the delivery holds.
     deliveries = (
         headers.join(truck, "truck_id", "left_semi")
-        .select("truck_id", F.floor(epoch_seconds("landed_at")).cast("bigint").alias("second"))
-        .withColumn("landed", F.timestamp_seconds("second"))
+        .select("truck_id", utc_instant("landed_at").alias("landed"))
         .withWatermark("landed", f"{late_hours} hours")
         .dropDuplicates()
+        .withColumn("micros", F.unix_micros("landed"))
     )
     alerts = deliveries.groupBy("truck_id").applyInPandasWithState(
         follow,
@@ -101,7 +103,7 @@ def silence_alerts(headers: DataFrame, truck: DataFrame, rule: SilenceRule) -> D
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
     return alerts.join(truck, "truck_id").select(
-        "truck_id", "primary_city", *(from_epoch_seconds(name).alias(name) for name in _ALERT_TIMES)
+        "truck_id", "primary_city", *(from_epoch_micros(name).alias(name) for name in _ALERT_TIMES)
     )
 
 

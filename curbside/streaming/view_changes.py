@@ -25,8 +25,8 @@ from curbside.plans.orders import (
     ROWS_BY_RUN_SQL,
     describe,
     flatten,
-    joinable_headers,
     joinable_lines,
+    weighted_headers,
 )
 from curbside.session import materialize
 from curbside.sources.export import Export, MasterLists
@@ -64,7 +64,7 @@ class ViewDelta:
         The count is worked out from weights, so copies and versions never multiply.
         """
         orders = latest(
-            joinable_headers(self.headers, self.masters),
+            weighted_headers(self.headers, self.masters),
             "order_id",
             by="header_landed_at",
             copies=F.sum("copies"),
@@ -86,7 +86,7 @@ class ViewDelta:
             .agg(F.count("*").alias("all_lines"), F.count_if("is_new").alias("new_lines"))
         )
         return (
-            lookup(joinable_headers(self.headers, self.masters), lines, "order_id")
+            lookup(weighted_headers(self.headers, self.masters), lines, "order_id")
             .groupBy(F.col("order_ts").cast("date").alias("date"))
             .agg(F.expr("sum(copies * IF(is_new, all_lines, new_lines)) AS pending_rows"))
             .where("pending_rows > 0")

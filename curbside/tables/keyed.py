@@ -1,28 +1,22 @@
 """Upserts with a change log, on plain Parquet.
 
-``MERGE INTO`` needs a table format that a stock Spark doesn't ship, so a merge is two ordinary
-jobs. The first joins the source to the table and writes the changed rows; those files are the
-change log and part of the table at once. The second copies the other rows of just the files that
-held a changed row. Both are published as one version.
+``MERGE INTO`` needs a table format that a stock Spark doesn't ship, so a merge is a join whose
+result is appended: the new files are the change log and part of the table at once. The rows that
+they supersede are listed by position, and readers leave them out with an anti join. A file is
+rewritten only when a good part of it is superseded, so a few late corrections that are scattered
+over years cost about as much as they weigh.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    IntegerType,
-    IntegralType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import DateType, IntegralType, StructType, TimestampType
 
 from curbside.functions.exact import sum_counts
 from curbside.operators.columns import cast_to, quoted
@@ -36,18 +30,25 @@ from curbside.operators.merge import (
     MergeRule,
     merge_changes,
 )
-from curbside.operators.narrowing import KeySpan, narrow
+from curbside.operators.narrowing import KeySpan, broadcast_if_few, narrow
+from curbside.session import materialize
+from curbside.sources.schemas import BIGINT, INT, TEXT, columns
 from curbside.tables.table import Batch, Table, write_parquet
 from curbside.tables.versions import Version, VersionLog
 
 AUDIT_COLUMN = "meta_updated_at"
 CHANGE_VERSION = "change_version"
+# A file is rewritten once its superseded rows reach this share of the rows of an average file.
+REWRITE_SHARE = 0.1
 
 _IS_LIVE = f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'"
-_POSITION = ("source_file", "source_row")
-_REPLACED_POSITION = (
-    StructType().add("previous_source_file", "string").add("previous_source_row", "long")
-)
+_POSITION = columns(file_name=TEXT, row_index=BIGINT)
+_PREVIOUS_POSITION = columns(previous_file_name=TEXT, previous_row_index=BIGINT)
+_NONE_SUPERSEDED = {"files": [], "rows": 0}
+
+
+class AmbiguousMergeError(ValueError):
+    """Several source rows would change one stored row. The table stays as it was."""
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,7 @@ class Layout:
         nulls_match: Whether a null key value matches a null.
         internal: Columns that the jobs need but that readers don't see.
         log_previous: Columns whose old value the change log keeps as ``previous_<name>``.
-        search_from_rows: From this size on, a merge first reads the keys alone to find the files
-            it needs. A smaller table is cheaper to join whole.
+        small_rows: Up to this size the table is cheaper to join and rewrite than to search.
     """
 
     schema: StructType
@@ -72,20 +72,21 @@ class Layout:
     nulls_match: bool = False
     internal: tuple[str, ...] = ()
     log_previous: tuple[str, ...] = ()
-    search_from_rows: int = 10_000_000
+    small_rows: int = 200_000
 
     @property
     def stored_schema(self) -> StructType:
-        return StructType([*self.schema, StructField(AUDIT_COLUMN, TimestampType())])
+        return StructType([*self.schema]).add(AUDIT_COLUMN, TimestampType())
 
     @property
     def change_schema(self) -> StructType:
-        previous = [
-            StructField(f"previous_{name}", self.schema[name].dataType)
-            for name in self.log_previous
-        ]
-        about = [StructField(CHANGE_VERSION, IntegerType()), StructField(CHANGE_TYPE, StringType())]
-        return StructType([*about, *self.stored_schema, *previous])
+        about = {CHANGE_VERSION: INT, CHANGE_TYPE: TEXT}
+        previous = {f"previous_{name}": self.schema[name].dataType for name in self.log_previous}
+        return StructType([*columns(**about), *self.stored_schema, *columns(**previous)])
+
+    @property
+    def visible(self) -> list[str]:
+        return [name for name in self.stored_schema.names if name not in self.internal]
 
 
 class KeyedTable(Table):
@@ -97,37 +98,54 @@ class KeyedTable(Table):
         self.create(layout.stored_schema)
 
     def read(self, version: int | None = None) -> DataFrame:
-        rows = self._live_rows(self.version(version).note["files"])
-        return rows.drop(*_POSITION, *self.layout.internal)
+        chosen = self.version(version)
+        rows = _without(self._rows_in(chosen.note["files"]), self._superseded(chosen))
+        return rows.selectExpr(*map(quoted, self.layout.visible))
 
     def rebuild(self, rows: DataFrame) -> Version:
         """Make ``rows`` the whole table. The change log doesn't record this."""
-        return self.replace(self._clustered(_stamped(rows)))
+        return self.replace(self._clustered(_stamped(rows)), superseded=_NONE_SUPERSEDED)
 
     def merge(
         self,
         source: DataFrame,
         rule: MergeRule = UPSERT,
         batch: Batch | None = None,
+        probe: DataFrame | None = None,
         tally: Sequence[str] = (),
     ) -> Version:
         """Apply ``source`` by ``rule``; a ``batch`` that was applied before changes nothing.
 
-        Columns that the source lacks keep their stored value. The merge fails, leaving the table as
-        it was, if several source rows would change one stored row. The version's note counts the
-        rows ``written`` and has the ``tallies``: the sums of the ``tally`` columns over them.
+        Columns that the source lacks keep their stored value. A large table is searched for the
+        source's keys first; if ``probe`` has at least those keys, the source needn't be staged for
+        that. The version's note counts the rows ``written`` by kind, and its ``tallies`` sum the
+        source columns in ``tally`` over them.
         """
         if replayed := self.applied(batch):
             return replayed
-        base = self.version()
-        if base.note["rows"] < self.layout.search_from_rows:
-            return self._merge(base, base.note["files"], source, rule, batch, tally)
-        source.persist()
-        try:
-            candidates = self._files_with_keys(base, source)
-            return self._merge(base, candidates, source, rule, batch, tally)
-        finally:
-            source.unpersist()
+        base, draft = self.version(), self.log.draft()
+        if base.note["rows"] <= self.layout.small_rows:
+            stored = _without(self._rows_in(base.note["files"]), self._superseded(base))
+        else:
+            if probe is None:
+                source = probe = materialize(source, "merge-source")
+            stored = self._rows_with_keys(base, probe)
+
+        seen = self._write_changes(base, draft, stored, source, rule, tally)
+        note = {"files": base.note["files"]}
+        if seen[UPDATE] or seen[DELETE]:
+            note = self._supersede(base, draft, seen[UPDATE] + seen[DELETE])
+        if seen[INSERT] or seen[UPDATE]:
+            note["files"] = note["files"] + self._drafted(base, draft, "changes")
+        return self._publish(
+            base,
+            draft,
+            batch,
+            rows=base.note["rows"] + seen[INSERT] - seen[DELETE],
+            written={kind: seen[kind] for kind in (INSERT, UPDATE, DELETE)},
+            tallies={name: seen[name] for name in tally},
+            **note,
+        )
 
     def changes(self, version: int | None = None) -> DataFrame:
         """The change log of one version, by default of all."""
@@ -142,95 +160,108 @@ class KeyedTable(Table):
         return reader.parquet(f"{self.log.published}/*/changes")
 
     def select_statement(self) -> str:
-        """SQL for the rows of the latest version, to define a catalog view with."""
-        visible = [f for f in self.layout.stored_schema if f.name not in self.layout.internal]
-        files = self.version().note["files"]
-        if not files:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) {quoted(f.name)}" for f in visible)
+        """:meth:`read` as SQL, to define a catalog view of the latest version with."""
+        note, schema, visible = self.version().note, self.layout.stored_schema, self.layout.visible
+        if not note["files"]:
+            nulls = (f"NULL::{schema[c].dataType.simpleString()} AS {quoted(c)}" for c in visible)
             return f"SELECT {', '.join(nulls)} WHERE false"
-        columns = ", ".join(quoted(field.name) for field in visible)
-        by_filter: dict[str, list[str]] = {}
-        for file in files:
-            by_filter.setdefault(_IS_LIVE if "/changes/" in file else "true", []).append(file)
-        return " UNION ALL ".join(
-            f"SELECT {columns} FROM parquet.`{self.log.published}/{{{','.join(part)}}}` WHERE {keep}"
-            for keep, part in by_filter.items()
+
+        def relation(files: Sequence[str]) -> str:
+            return "parquet." + quoted(f"{self.log.published}/{{{','.join(files)}}}")
+
+        listed, position = ", ".join(map(quoted, visible)), ", ".join(_POSITION.names)
+        logged = [file for file in note["files"] if "/changes/" in file]
+        others = sorted(set(note["files"]) - set(logged))
+        rows = " UNION ALL ".join(
+            f"SELECT {listed}, _metadata.file_name, _metadata.row_index"
+            f" FROM {relation(files)} WHERE {condition}"
+            for files, condition in ((logged, _IS_LIVE), (others, "true"))
+            if files
+        )
+        superseded = note.get("superseded", _NONE_SUPERSEDED)["files"]
+        without = f"ANTI JOIN {relation(superseded)} USING ({position})" if superseded else ""
+        return f"SELECT {listed} FROM ({rows}) {without}"
+
+    def _rows_in(self, files: Sequence[str]) -> DataFrame:
+        """The rows in ``files`` with their positions, superseded ones included."""
+        schema = self.layout.stored_schema.add(CHANGE_TYPE, TEXT)
+        if not files:
+            return self._scan(files, StructType([*self.layout.stored_schema, *_POSITION]))
+        rows = self._scan(files, schema).select("*", "_metadata.file_name", "_metadata.row_index")
+        return rows.where(_IS_LIVE).drop(CHANGE_TYPE)
+
+    def _superseded(self, version: Version) -> DataFrame:
+        listed = version.note.get("superseded", _NONE_SUPERSEDED)
+        return broadcast_if_few(self._scan(listed["files"], _POSITION), listed["rows"])
+
+    def _rows_with_keys(self, base: Version, probe: DataFrame) -> DataFrame:
+        """The stored rows with a key of ``probe``. Other files give up their key columns only."""
+        keys, files = self.layout.keys, base.note["files"]
+        stored = self._rows_in(files)
+        is_ordinal = isinstance(self.layout.schema[keys[0]].dataType, IntegralType | DateType)
+        if is_ordinal and not self.layout.nulls_match:
+            stored = narrow(stored, keys[0], probe, KeySpan.of(probe, keys[0]))
+        matching = join_nulls_equal(stored, probe.select(*keys), keys, "left_semi")
+        positions = _without(matching.select(*_POSITION.names), self._superseded(base))
+        found = materialize(positions, "merge-matches")
+        per_file = dict(found.groupBy("file_name").count().collect())
+        return self._rows_in(_named(files, per_file)).join(
+            broadcast_if_few(found, sum(per_file.values())), _POSITION.names, "left_semi"
         )
 
-    def _merge(
+    def _write_changes(
         self,
         base: Version,
-        candidates: Sequence[str],
+        draft: str,
+        stored: DataFrame,
         source: DataFrame,
         rule: MergeRule,
-        batch: Batch | None,
         tally: Sequence[str],
-    ) -> Version:
-        layout, draft = self.layout, self.log.draft()
+    ) -> dict[str, int]:
+        layout = self.layout
         changes = merge_changes(
-            self._live_rows(candidates),
+            stored,
             source,
             layout.keys,
             [*layout.schema.names, *tally],
             rule,
             layout.nulls_match,
-            previous=[*layout.log_previous, *_POSITION],
+            previous=[*layout.log_previous, *_POSITION.names],
         ).withColumn(CHANGE_VERSION, F.lit(base.number + 1))
         tallied = [source.schema[name] for name in tally]
-        file_schema = StructType([*layout.change_schema, *_REPLACED_POSITION, *tallied])
-        seen = write_parquet(
+        file_schema = StructType([*layout.change_schema, *_PREVIOUS_POSITION, *tallied])
+        return write_parquet(
             self._clustered(cast_to(_stamped(changes), file_schema)),
             f"{draft}/changes",
-            touched=F.collect_set("previous_source_file"),
             **{kind: F.count_if(F.col(CHANGE_TYPE) == kind) for kind in (INSERT, UPDATE, DELETE)},
             **{name: sum_counts(name) for name in tally},
         )
-        touched = _named(candidates, seen["touched"])
-        files = sorted(set(base.note["files"]) - set(touched))
-        if seen[INSERT] or seen[UPDATE]:
-            files += self._drafted(base, draft, "changes")
-        if touched and write_parquet(self._survivors(touched, draft), f"{draft}/rows")["rows"]:
-            files += self._drafted(base, draft, "rows")
-        return self._publish(
-            base,
-            draft,
-            batch,
-            files=files,
-            rows=base.note["rows"] + seen[INSERT] - seen[DELETE],
-            written={kind: seen[kind] for kind in (INSERT, UPDATE, DELETE)},
-            tallies={name: seen[name] for name in tally},
-        )
-
-    def _survivors(self, touched: Sequence[str], draft: str) -> DataFrame:
-        """The rows of the ``touched`` files that the drafted changes don't replace."""
-        once = "assert_true(count = 1, 'several source rows match one stored row') IS NULL"
-        replaced = (
-            self.spark.read.schema(_REPLACED_POSITION)
-            .parquet(f"{draft}/changes")
-            .toDF(*_POSITION)
-            .where("source_row IS NOT NULL")
-            .groupBy(*_POSITION)
-            .count()
-            .where(once)
-        )
-        return self._live_rows(touched).join(replaced, [*_POSITION], "left_anti").drop(*_POSITION)
 
-    def _files_with_keys(self, base: Version, source: DataFrame) -> list[str]:
-        """The files that hold a key of ``source``, found by reading key columns only."""
-        keys, files = self.layout.keys, base.note["files"]
-        stored = self._live_rows(files).select(*keys, "source_file")
-        if isinstance(self.layout.schema[keys[0]].dataType, IntegralType | DateType):
-            near = narrow(stored, keys[0], source, KeySpan.of(source, keys[0]))
-            stored = near.unionByName(stored.where(F.col(keys[0]).isNull()))
-        found = join_nulls_equal(stored, source.select(*keys), keys, "left_semi")
-        return _named(files, [row[0] for row in found.select("source_file").distinct().collect()])
-
-    def _live_rows(self, files: Sequence[str]) -> DataFrame:
-        """The table's rows in ``files``, each with its position."""
-        schema = self.layout.stored_schema.add(CHANGE_TYPE, StringType())
-        file, row = ("_metadata.file_name", "_metadata.row_index") if files else ("''", "0L")
-        rows = self._scan(files, schema).selectExpr("*", f"{file} source_file", f"{row} source_row")
-        return rows.where(_IS_LIVE).drop(CHANGE_TYPE)
+    def _supersede(self, base: Version, draft: str, replacements: int) -> dict[str, Any]:
+        """Take out the rows that the drafted changes replace; returns that part of the new note."""
+        note = base.note
+        replaced = self.spark.read.schema(_PREVIOUS_POSITION).parquet(f"{draft}/changes").dropna()
+        earlier = note.get("superseded", _NONE_SUPERSEDED)
+        positions = self._scan(earlier["files"], _POSITION).union(replaced)
+        per_file = dict(positions.distinct().groupBy("file_name").count().collect())
+        if sum(per_file.values()) < earlier["rows"] + replacements:
+            raise AmbiguousMergeError(f"several source rows match one row of {self.log.root}")
+
+        is_small = note["rows"] <= self.layout.small_rows
+        tolerated = 0 if is_small else REWRITE_SHARE * note["rows"] / len(note["files"])
+        worn = {name for name, count in per_file.items() if count >= tolerated}
+        files = sorted(set(note["files"]) - set(_named(note["files"], worn)))
+        if worn:
+            rows = self._rows_in(_named(note["files"], worn))
+            kept = _without(rows, broadcast_if_few(positions, sum(per_file.values())))
+            if write_parquet(kept.drop(*_POSITION.names), f"{draft}/rows")["rows"]:
+                files += self._drafted(base, draft, "rows")
+        if len(worn) == len(per_file):
+            return {"files": files, "superseded": _NONE_SUPERSEDED}
+        remaining = positions.where(~F.col("file_name").isin(worn)).hint("rebalance")
+        count = write_parquet(remaining, f"{draft}/superseded")["rows"]
+        superseded = {"files": self._drafted(base, draft, "superseded"), "rows": count}
+        return {"files": files, "superseded": superseded}
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing splits a hot value over several files and packs rare values together."""
@@ -238,11 +269,14 @@ class KeyedTable(Table):
         return rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
 
 
+def _without(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    return rows.join(positions, _POSITION.names, "left_anti")
+
+
 def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(AUDIT_COLUMN, F.lit(datetime.now(UTC)))
 
 
-def _named(files: Sequence[str], names: Sequence[str]) -> list[str]:
+def _named(files: Sequence[str], names: Collection[str]) -> list[str]:
     """The ``files`` with one of the base ``names``, which Spark makes unique for each write."""
-    wanted = set(names)
-    return [file for file in files if file.rpartition("/")[2] in wanted]
+    return [file for file in files if file.rpartition("/")[2] in names]
