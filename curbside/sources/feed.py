@@ -16,13 +16,13 @@ from curbside.operators.columns import empty_frame
 class Feed:
     """Files may lie at any depth below ``folder``. Each must appear whole and never change.
 
-    ``max_batch_bytes``, such as ``"2t"``, splits a long backlog into several batches.
+    ``max_batch_bytes`` splits a long backlog into several batches.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
-    max_batch_bytes: str | None = None
+    max_batch_bytes: int | None = None
 
     def stream(self) -> DataFrame:
         """The rows as a stream. A new checkpoint starts with all files that are already there."""

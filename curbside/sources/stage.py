@@ -33,9 +33,10 @@ class Stage:
     file_format: FileFormat = PARQUET
 
     def files(self, spark: SparkSession, folder: str) -> dict[str, int]:
-        """The path and size of every file below ``folder``; a missing folder has none."""
-        path = f"{self.location}/{folder}"
-        return {f"{path}/{name}": size for name, size in Files(spark, path).sizes(path).items()}
+        """The absolute path and size of every file below ``folder``; a missing folder has none."""
+        files = Files(spark, self.location)
+        path = files.absolute(f"{self.location}/{folder}")
+        return {f"{path}/{name}": size for name, size in files.sizes(path).items()}
 
     def read(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
         """The rows of ``files``, with the columns that they carry."""
@@ -58,16 +59,20 @@ def copy_into(table: Table, stage: Stage, folders: Sequence[str], force: bool =
     a rerun nor a crash loads a file twice. ``force`` loads them again regardless.
     """
     loaded = table.version().note.get("loaded", {}) if table.exists() else {}
-    listings = (stage.files(table.spark, folder).items() for folder in folders)
-    unseen = ({p: size for p, size in files if force or loaded.get(p) != size} for files in listings)
-    file_sets = [files for files in unseen if files]
-    if not file_sets:
+    taken: dict[str, int] = {}
+    file_sets = []
+    for folder in folders:
+        known = taken if force else loaded | taken
+        listed = stage.files(table.spark, folder)
+        if unseen := {path: size for path, size in listed.items() if known.get(path) != size}:
+            file_sets.append(list(unseen))
+            taken |= unseen
+    if not taken:
         return 0
 
     exact_names = session_with(table.spark, {"spark.sql.caseSensitive": "true"})
-    deliveries = [stage.read(exact_names, list(files)) for files in file_sets]
+    deliveries = [stage.read(exact_names, files) for files in file_sets]
     table.create(deliveries[0].schema)
     schema = table.schema
     rows = reduce(DataFrame.union, (match_by_name(part, schema) for part in deliveries))
-    version = table.append(rows, loaded=reduce(dict.__or__, file_sets, loaded))
-    return version.note["written"]["insert"]
+    return table.append(rows, loaded=loaded | taken).note["written"]["insert"]
