@@ -13,7 +13,7 @@ class Files:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
-        """``path`` with its scheme. The catalog would resolve a relative one against its own root."""
+        """``path`` with its scheme. The catalog resolves relative ones against its own root."""
         return self._system.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:

@@ -28,7 +28,7 @@ def sum_counts(count: Column | str) -> Column:
 def rounded_quotient(total: Column, count: Column, precision: int, scale: int) -> Column:
     """``total / count`` rounded once, halves away from zero; null if ``count`` is 0.
 
-    Decimal division rounds to as few as six places, and rounding that result again can land on the
+    Decimal division keeps as few as six places, and rounding that result again can land on the
     wrong side of a half. Taking off the remainder first cuts the quotient one place after
     ``scale`` instead, which makes the division exact and leaves only the final rounding.
     """

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import utc_instant
 from curbside.jobs.ledger import ledger_table, run_in_order
-from curbside.jobs.metrics import Totals, metrics_table, update_metrics
+from curbside.jobs.metrics import Totals, metrics_table, restatements, update_metrics
 from curbside.jobs.orders import orders_table, update_orders
 from curbside.jobs.outcome import Outcome
-from curbside.plans.city_days import PENDING_ONLY_SALES_SQL, SALES_BY_RUN_SQL
+from curbside.plans.city_days import CITY_SALES_SQL, PENDING_ONLY_SALES_SQL, SALES_BY_RUN_SQL
 from curbside.plans.orders import ROWS_BY_RUN_SQL
 from curbside.plans.weather import WEATHER_DAILY_SQL
 from curbside.sources.export import Export, WeatherTables
-from curbside.sources.replay import Replay
+from curbside.sources.replay import CUTOVER_SQL, Replay
 from curbside.streaming.view_changes import ViewChanges
 from curbside.tables.keyed import KeyedTable
 from curbside.tables.table import Table
@@ -88,6 +88,11 @@ def daily_city_metrics_recompute(spark: SparkSession, data_dir: str) -> DataFram
     return replay_chain(Replay.by_year(Export(spark, data_dir))).metrics.read()
 
 
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city days published after the bulk load whose sales the increment changed."""
+    return restatements(replay_chain(Replay.in_two(Export(spark, data_dir))).metrics)
+
+
 def task_chain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of three executions: after the bulk load, after the increment, and idle."""
     replay = Replay.in_two(Export(spark, data_dir))
@@ -125,3 +130,16 @@ SELECT execution, task_name, IF(rows_in > 0, 'SUCCEEDED', 'SKIPPED') AS state,
        coalesce(rows_in, 0)::BIGINT AS rows_in, coalesce(rows_out, 0) AS rows_out
 FROM runs LEFT JOIN work USING (execution, task_name)
 """
+
+RESTATEMENTS_SQL = f"""
+SELECT 2 AS metrics_version, p.date, p.city_name, p.country_desc, p.daily_sales AS published_sales,
+       r.daily_sales AS restated_sales,
+       (coalesce(r.daily_sales, 0) - p.daily_sales)::DECIMAL(38,2) AS difference
+FROM (WITH order_detail AS (FROM main.order_detail WHERE landed_at < {CUTOVER_SQL}),
+           order_header AS (FROM main.order_header WHERE landed_at < {CUTOVER_SQL})
+      {CITY_SALES_SQL}) p
+LEFT JOIN ({CITY_SALES_SQL}) r
+  ON r.date IS NOT DISTINCT FROM p.date AND r.city_name IS NOT DISTINCT FROM p.city_name
+ AND r.country_desc IS NOT DISTINCT FROM p.country_desc
+WHERE r.daily_sales IS DISTINCT FROM p.daily_sales
+"""

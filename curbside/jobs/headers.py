@@ -32,7 +32,7 @@ def upsert_headers(table: KeyedTable, headers: DataFrame, batch: Batch) -> None:
 
 
 def backfill_headers(table: KeyedTable, headers: DataFrame) -> None:
-    """Upsert ``headers`` one year of landing at a time. A rerun resumes after the last year done."""
+    """Upsert ``headers`` one year of landing at a time. A rerun skips the years done."""
     years = headers.select(F.year("landed_at")).distinct().collect()
     for (year,) in sorted(years):
         in_year = f"landed_at >= DATE '{year:04}-01-01' AND landed_at < DATE '{year + 1:04}-01-01'"

@@ -28,7 +28,8 @@ WITH starts AS (
         SELECT DISTINCT *,
                [line_number, menu_item_id, quantity, unit_price, price, order_id]::VARCHAR AS state
         FROM order_detail)
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY order_detail_id ORDER BY landed_at))
+    QUALIFY state IS DISTINCT FROM
+            lag(state) OVER (PARTITION BY order_detail_id ORDER BY landed_at))
 SELECT * EXCLUDE (state, landed_at), (row_number() OVER line)::INTEGER AS version_number,
        landed_at AS valid_from, lead(landed_at) OVER line AS valid_to
 FROM starts WINDOW line AS (PARTITION BY order_detail_id ORDER BY landed_at)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from curbside.functions.exact import sum_money
+from curbside.functions.exact import money, sum_money
 from curbside.jobs.outcome import Outcome
 from curbside.operators.joins import join_nulls_equal
 from curbside.operators.merge import CHANGE_TYPE, INSERT, MergeRule
@@ -22,7 +22,7 @@ from curbside.plans.weather import CITY_DAY, WEATHER_COLUMNS, with_weather
 from curbside.sources.export import Export, WeatherTables
 from curbside.sources.schemas import DATE, TEXT, columns
 from curbside.streaming.runner import drain, for_each_batch
-from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
+from curbside.tables.keyed import AUDIT_COLUMN, CHANGE_VERSION, KeyedTable, Layout
 from curbside.tables.table import Batch
 from curbside.warehouse import ANALYTICS, Warehouse
 
@@ -89,7 +89,7 @@ def update_metrics(
             if not pending:
                 return
             dates = list(pending)
-            sales = touched if totals is Totals.PENDING_ONLY else _recomputed(touched, orders, dates)
+            sales = _recomputed(touched, orders, dates) if totals is Totals.RECOMPUTE else touched
             readings = weather.history_day.where(on_dates("date_valid_std", dates))
             rows = with_weather(sales, replace(weather, history_day=readings))
             written = metrics.merge(rows, _UPSERT_OR_REMOVE, batch).note["written"]
@@ -101,6 +101,27 @@ def update_metrics(
     return outcome
 
 
+def restatements(metrics: KeyedTable) -> DataFrame:
+    """The changes that gave an already published city day other sales, or removed it."""
+    difference = money(money("daily_sales") - F.col("previous_daily_sales"))
+    return (
+        metrics.changes()
+        .where(f"{CHANGE_TYPE} != '{INSERT}' AND daily_sales IS DISTINCT FROM previous_daily_sales")
+        .select(
+            F.col(CHANGE_VERSION).alias("metrics_version"),
+            *CITY_DAY,
+            F.col("previous_daily_sales").alias("published_sales"),
+            F.col("daily_sales").alias("restated_sales"),
+            difference.alias("difference"),
+        )
+    )
+
+
+def with_sales_text(metrics: DataFrame) -> DataFrame:
+    """Add ``daily_sales_text``, for consumers that expect the total as a string."""
+    return metrics.withColumn("daily_sales_text", F.col("daily_sales").cast("string"))
+
+
 def _touches(changes: DataFrame, totals: Totals) -> DataFrame:
     """One row for the city day that each change is in and, to recompute, one for where it was."""
     now = F.struct(*city_day_of_line(), "price", F.lit(1).alias("changes"))

@@ -17,6 +17,7 @@ from curbside.streaming.runner import drain, for_each_batch
 from curbside.streaming.view_changes import ViewChanges, ViewDelta
 from curbside.tables.keyed import CHANGE_VERSION, KeyedTable, Layout
 from curbside.tables.table import Batch
+from curbside.tables.versions import Version
 from curbside.warehouse import HARMONIZED, Warehouse
 
 ORDERS = "orders"
@@ -54,14 +55,18 @@ def update_orders(changes: ViewChanges, orders: KeyedTable) -> Outcome:
     outcome = Outcome(ORDERS)
 
     def upsert(delta: ViewDelta, number: int) -> None:
-        rows, batch = delta.newest_rows(), Batch("view_changes", number)
-        note = orders.merge(rows, KEEP_NEWEST, batch, probe=delta.lines, tally=["view_rows"]).note
+        note = upsert_delta(orders, delta, Batch("view_changes", number)).note
         outcome.add(note["tallies"]["view_rows"], sum(note["written"].values()))
 
     drain(changes.consumer(upsert))
     return outcome
 
 
+def upsert_delta(orders: KeyedTable, delta: ViewDelta, batch: Batch) -> Version:
+    """Write every line that gained a row in the view."""
+    return orders.merge(delta.newest_rows(), KEEP_NEWEST, batch, delta.lines, tally=["view_rows"])
+
+
 def replay_orders(replay: Replay, warehouse: Warehouse) -> KeyedTable:
     """Run the orders job after each load of ``replay``."""
     changes, orders = ViewChanges.of_replay(replay, warehouse), orders_table(warehouse)

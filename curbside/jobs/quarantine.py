@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.exact import sum_money
-from curbside.operators.joins import lookup
+from curbside.operators.joins import lookup, mark_listed
 from curbside.sources.export import Export, MasterLists
 from curbside.warehouse import OPS, Warehouse
 
@@ -26,29 +26,21 @@ def unjoined_lines(lines: DataFrame, headers: DataFrame, masters: MasterLists) -
     One joinable version of a header is enough, so each order is first reduced to the furthest that
     any of its versions gets along truck, franchise and location.
     """
-
-    def listed(table: DataFrame, key: str, flag: str) -> DataFrame:
-        return table.select(key, F.lit(True).alias(flag)).distinct()
-
-    trucks = masters.truck.select("truck_id", "franchise_id", F.lit(True).alias("has_truck"))
+    linked = headers.join(masters.truck.withColumn("has_truck", F.lit(True)), "truck_id", "left")
+    linked = mark_listed(linked, masters.franchise, "franchise_id", "has_franchise")
+    linked = mark_listed(linked, masters.truck_location, "location_id", "has_location")
     links = F.expr(
         "CASE WHEN has_franchise AND has_location THEN 4 WHEN has_franchise THEN 3"
         " WHEN has_truck THEN 2 ELSE 1 END"
     )
-    orders = (
-        headers.join(trucks, "truck_id", "left")
-        .join(listed(masters.franchise, "franchise_id", "has_franchise"), "franchise_id", "left")
-        .join(listed(masters.truck_location, "location_id", "has_location"), "location_id", "left")
-        .groupBy("order_id")
-        .agg(F.max(links).alias("links"))
-    )
+    orders = linked.groupBy("order_id").agg(F.max(links).alias("links"))
     reason = F.coalesce(
         F.get(F.lit(list(_MISSING_LINK)), F.zeroifnull("links")),
-        F.when(F.isnull("on_menu"), "no_menu_item"),
+        F.when(~F.col("on_menu"), "no_menu_item"),
     )
+    with_links = lookup(lines, orders, "order_id", how="left")
     return (
-        lookup(lines, orders, "order_id", how="left")
-        .join(listed(masters.menu, "menu_item_id", "on_menu"), "menu_item_id", "left")
+        mark_listed(with_links, masters.menu, "menu_item_id", "on_menu")
         .select(*lines.columns, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
@@ -83,6 +75,13 @@ def dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_quarantine(Warehouse.scratch(spark), lines, headers, export.masters())
 
 
+def dropped_line_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many line rows, and how much in prices, the flat view loses for each reason."""
+    export = Export(spark, data_dir)
+    lines, headers = export.table("order_detail"), export.table("order_header")
+    return losses_by_reason(unjoined_lines(lines, headers, export.masters()))
+
+
 UNJOINED_LINES_SQL = """
 WITH with_truck AS (SELECT * FROM order_header JOIN truck USING (truck_id)),
 with_franchise AS (SELECT * FROM with_truck SEMI JOIN franchise USING (franchise_id)),
@@ -98,3 +97,8 @@ SELECT * FROM (
     FROM order_detail d)
 WHERE reason IS NOT NULL
 """
+
+LOSSES_BY_REASON_SQL = f"""
+SELECT reason, count(*) AS row_count, coalesce(sum(price), 0)::DECIMAL(38,2) AS amount
+FROM ({UNJOINED_LINES_SQL}) GROUP BY reason
+"""

@@ -97,7 +97,7 @@ def load_raw_tables(
     years: Sequence[int] | None = None,
     tables: Sequence[RawTable] = ALL_RAW_TABLES,
 ) -> dict[str, int]:
-    """Load the staged files that are new, of ``years`` or of all; return the rows added per table."""
+    """Load the new staged files, of ``years`` or of all; return the rows added per table."""
     warehouse.create_namespaces(*{table.layer for table in tables})
 
     def load(table: RawTable) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from curbside.jobs.catalog import PROVIDER_TABLES, attach_export, publish_flat_v
 from curbside.jobs.chain import Chain
 from curbside.jobs.ledger import LEDGER
 from curbside.jobs.metrics import METRICS, Totals
-from curbside.jobs.orders import ORDERS
+from curbside.jobs.orders import ORDERS, upsert_delta
 from curbside.jobs.outcome import Outcome
 from curbside.jobs.raw_tables import (
     ALL_RAW_TABLES,
@@ -27,6 +27,7 @@ from curbside.sources.export import Export, MasterLists, WeatherTables
 from curbside.sources.stage import Stage
 from curbside.streaming.order_files import OrderFeeds
 from curbside.streaming.view_changes import ViewChanges
+from curbside.tables.table import Batch
 from curbside.warehouse import ANALYTICS, EXTERNAL, HARMONIZED, OPS, Warehouse
 
 
@@ -62,6 +63,7 @@ class Deployment:
         load_raw_tables(self.warehouse, stage, years)
         self._publish_inputs()
         chain = self.chain()
+        self._admit_newly_listed(chain)
         outcomes = chain.run()
         self._publish_results(chain)
         return outcomes
@@ -74,6 +76,19 @@ class Deployment:
         self._publish_inputs()
         self._publish_results(self.chain())
 
+    def _admit_newly_listed(self, chain: Chain) -> None:
+        """If a master list has grown since the last refresh, add the lines that only now join."""
+        lists = {f.name: RAW_TABLES[f.name].stored(self.warehouse) for f in fields(MasterLists)}
+        versions = {name: table.version().number for name, table in lists.items()}
+        progress, edition = self.warehouse.log(HARMONIZED, "list_editions"), sum(versions.values())
+        last = progress.latest()
+        if last and last.number == edition:
+            return
+        if last:
+            before = MasterLists.read(lambda name: lists[name].read(last.note[name]))
+            upsert_delta(chain.orders, chain.changes.newly_listed(before), Batch("lists", edition))
+        progress.publish(progress.draft(), edition, versions)
+
     def _publish_inputs(self) -> None:
         attach_export(self.warehouse, EXTERNAL, self.provider, PROVIDER_TABLES)
         publish_flat_view(self.warehouse)

@@ -32,12 +32,13 @@ def recommend(purchases: DataFrame, menu: DataFrame, count: int = SUGGESTIONS) -
     """For each customer, the ``count`` best items that they haven't bought.
 
     A customer's favourite is the item bought most often, discounted by how common it is. An item's
-    ``score`` is the share of the favourite's buyers who bought it too. The whole menu is ranked once
-    per favourite, so customers are never paired with all items.
+    ``score`` is the share of the favourite's buyers who bought it too. The whole menu is ranked
+    once per favourite, so customers are never paired with all items.
     """
     purchases = materialize(purchases, "purchases")
     bought = F.collect_list("menu_item_id").alias("bought")
-    pairs = materialize(cooccurrence(purchases.groupBy("customer_id").agg(bought), "bought"), "pairs")
+    item_sets = purchases.groupBy("customer_id").agg(bought)
+    pairs = materialize(cooccurrence(item_sets, "bought"), "item-pairs")
     buyers = pairs.where("item_a = item_b").selectExpr("item_a AS menu_item_id", "sets AS buyers")
     also_bought = pairs.where("item_a < item_b").selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (favourite, menu_item_id)", "sets"

@@ -40,6 +40,12 @@ def join_nulls_equal(
     return joined.drop(*theirs.values())
 
 
+def mark_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether ``listing`` has the row's ``key``. No row multiplies."""
+    listed = listing.select(key).distinct().withColumn(flag, F.lit(True))
+    return rows.join(listed, key, "left").fillna(False, [flag])
+
+
 def lookup(rows: DataFrame, aggregate: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a large ``aggregate`` with one row per ``key``, even if one key is hot.
 

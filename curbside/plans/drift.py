@@ -23,7 +23,7 @@ from curbside.sources.replay import CUTOVER
 
 
 def sales_drift(stored: DataFrame, actual: DataFrame) -> DataFrame:
-    """The city days that ``stored`` has wrongly, twice or not at all, given the ``actual`` sales."""
+    """The city days that ``stored`` has wrongly, twice or not at all, given ``actual``."""
     both = stored.selectExpr(*CITY_DAY, "true AS is_stored", "daily_sales").union(
         actual.selectExpr(*CITY_DAY, "false AS is_stored", "daily_sales")
     )

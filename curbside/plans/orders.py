@@ -82,11 +82,15 @@ def joinable_lines(lines: DataFrame, masters: MasterLists) -> DataFrame:
     return listed.withColumnRenamed("landed_at", "line_landed_at")
 
 
+def owned_trucks(masters: MasterLists) -> DataFrame:
+    """The trucks whose franchise is listed."""
+    return masters.truck.join(masters.franchise, "franchise_id", "left_semi")
+
+
 def joinable_headers(headers: DataFrame, masters: MasterLists) -> DataFrame:
     """The header rows whose truck, franchise and location are all listed."""
-    owned = masters.truck.join(masters.franchise, "franchise_id", "left_semi")
     return (
-        headers.join(owned, "truck_id", "left_semi")
+        headers.join(owned_trucks(masters), "truck_id", "left_semi")
         .join(masters.truck_location, "location_id", "left_semi")
         .withColumnRenamed("landed_at", "header_landed_at")
     )
@@ -116,6 +120,11 @@ def describe(lines: DataFrame, masters: MasterLists) -> DataFrame:
     )
 
 
+def current_headers(headers: DataFrame, masters: MasterLists) -> DataFrame:
+    """The newest joinable header of each order."""
+    return latest(joinable_headers(headers, masters), "order_id", by="header_landed_at")
+
+
 def current_lines(lines: DataFrame, headers: DataFrame, masters: MasterLists) -> DataFrame:
     """One flat row per order line: its newest joinable version with the newest joinable header.
 
@@ -123,8 +132,7 @@ def current_lines(lines: DataFrame, headers: DataFrame, masters: MasterLists) ->
     so versions and copies never multiply, and text is attached only after both shuffles.
     ``changed_at`` is when the line last gained a row in the flat view.
     """
-    orders = latest(joinable_headers(headers, masters), "order_id", by="header_landed_at")
-    joined = lookup(joinable_lines(lines, masters), orders, "order_id")
+    joined = lookup(joinable_lines(lines, masters), current_headers(headers, masters), "order_id")
     changed_at = F.max(F.greatest(*LANDED_COLUMNS))
     newest = latest(joined, "order_detail_id", by="line_landed_at", changed_at=changed_at)
     return describe(newest, masters).select(*FLAT_COLUMNS, *LANDED_COLUMNS, "changed_at")

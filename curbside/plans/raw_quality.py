@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,14 @@ from curbside.sources.schemas import RAW_TABLE_NAMES, SCHEMAS
 # The columns that hold a city's name as somebody typed it.
 CITY_COLUMNS = {"truck": "primary_city", "history_day": "city_name", "customer_loyalty": "city"}
 MAX_TYPOS = 3
+# The links that the flat view follows: from a table, by a column, to the table that lists it.
+LINKS = (
+    ("order_detail", "order_id", "order_header"),
+    ("order_detail", "menu_item_id", "menu"),
+    ("order_header", "truck_id", "truck"),
+    ("order_header", "location_id", "truck_location"),
+    ("truck", "franchise_id", "franchise"),
+)
 
 
 def unlisted_cities(spellings: Mapping[str, DataFrame], country_city: DataFrame) -> DataFrame:
@@ -40,6 +48,28 @@ def unlisted_cities(spellings: Mapping[str, DataFrame], country_city: DataFrame)
     return suggestions.withColumnRenamed("nearest", "suggested_city")
 
 
+def check_links(spark: SparkSession, table: Callable[[str], DataFrame]) -> DataFrame:
+    """For each of the ``LINKS``, whether any id is null and whether any is not listed."""
+
+    def check(source: str, key: str, target: str) -> DataFrame:
+        ids = table(source).select(key)
+        unlisted = ids.dropna().distinct().join(table(target).select(key), key, "left_anti")
+        return spark.range(1, numPartitions=1).select(
+            F.lit(source).alias("table_name"),
+            F.lit(key).alias("column_name"),
+            F.lit(target).alias("listed_in"),
+            ids.where(F.isnull(key)).exists().alias("has_null_ids"),
+            unlisted.exists().alias("has_unlisted_ids"),
+        )
+
+    return reduce(DataFrame.union, (check(*link) for link in LINKS))
+
+
+def raw_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the flat view's five joins would drop rows, to decide if a load may go on."""
+    return check_links(spark, Export(spark, data_dir).table)
+
+
 def raw_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column that the raw tables' files carry, with its type and how well it is filled."""
     tables = concurrently(spark, Export(spark, data_dir).as_stored, RAW_TABLE_NAMES)
@@ -74,3 +104,13 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 COMPLETE_LINES_SQL = "SELECT * FROM order_detail WHERE COLUMNS(*) IS NOT NULL"
+
+LINK_CHECK_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS table_name, '{key}' AS column_name, '{target}' AS listed_in,
+           EXISTS (FROM {source} WHERE {key} IS NULL) AS has_null_ids,
+           EXISTS (FROM {source} ANTI JOIN {target} USING ({key}) WHERE {key} IS NOT NULL)
+               AS has_unlisted_ids
+    """
+    for source, key, target in LINKS
+)

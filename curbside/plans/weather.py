@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import wall_clock
 from curbside.functions.exact import rounded_quotient, rounded_quotient_sql
-from curbside.functions.units import FREEZING_POINT_F, LENGTH, millimeters, register_conversions
+from curbside.functions.units import (
+    FREEZING_POINT_F,
+    LENGTH,
+    millimeters,
+    register_conversions,
+    register_python_conversion,
+)
 from curbside.operators.joins import join_suffixed, lookup
 from curbside.plans.orders import CURRENT_LINES_SQL, JOINED_ROWS_SQL, read_current_lines
 from curbside.sources.export import Export, WeatherTables
@@ -101,6 +107,13 @@ def readings_for_lines(history_day: DataFrame, lines: DataFrame) -> DataFrame:
     return history_day.join(dates, "date_valid_std", "left_semi").select(*READING_COLUMNS)
 
 
+def temperatures(history_day: DataFrame, conversion: str) -> DataFrame:
+    """Each reading's mean temperature, and what the function named ``conversion`` makes of it."""
+    temp_f = F.col("avg_temperature_air_2m_f")
+    temp_c = F.call_function(conversion, temp_f.cast("double"))
+    return history_day.select(*_STATION_DAY, temp_f.alias("temp_f"), temp_c.alias("temp_c"))
+
+
 def _mean(total: str, count: str) -> Column:
     return rounded_quotient(F.expr(total), F.expr(count), 18, 2)
 
@@ -125,10 +138,13 @@ def weather_for_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fahrenheit_to_celsius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's mean temperature in both units, converted by the named SQL function."""
     register_conversions(spark)
+    return temperatures(Export(spark, data_dir).table("history_day"), "fahrenheit_to_celsius")
+
+
+def fahrenheit_to_celsius_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading's mean temperature in both units, converted by the Python function."""
     readings = Export(spark, data_dir).table("history_day")
-    return readings.select(
-        *_STATION_DAY, F.col("avg_temperature_air_2m_f").alias("temp_f")
-    ).withColumn("temp_c", F.call_function("fahrenheit_to_celsius", F.col("temp_f")))
+    return temperatures(readings, register_python_conversion(spark))
 
 
 def inch_to_millimeter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,8 @@ class Stage:
 
     def put(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to ``folder`` as new files."""
-        writer = rows.write.mode("append").partitionBy(*partition_by)
-        writer.save(f"{self.location}/{folder}", self.file_format.source, **self.file_format.options)
+        writer = rows.write.format(self.file_format.source).options(**self.file_format.options)
+        writer.mode("append").partitionBy(*partition_by).save(f"{self.location}/{folder}")
 
 
 def copy_into(table: Table, stage: Stage, folders: Sequence[str], force: bool = False) -> int:

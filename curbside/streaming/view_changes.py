@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.operators.joins import lookup
+from curbside.operators.joins import lookup, mark_listed
 from curbside.operators.latest import latest
 from curbside.operators.narrowing import narrow
 from curbside.plans.orders import (
@@ -26,6 +26,7 @@ from curbside.plans.orders import (
     describe,
     flatten,
     joinable_lines,
+    owned_trucks,
     weighted_headers,
 )
 from curbside.session import materialize
@@ -52,6 +53,20 @@ class ViewDelta:
     headers: DataFrame
     masters: MasterLists
 
+    @classmethod
+    def of_new_entries(
+        cls, lines: DataFrame, headers: DataFrame, before: MasterLists, after: MasterLists
+    ) -> ViewDelta:
+        """The rows that the view gains from ids that are listed ``after`` but not ``before``."""
+        lines = mark_listed(lines, before.menu, "menu_item_id", "had_item")
+        headers = mark_listed(headers, owned_trucks(before), "truck_id", "had_truck")
+        headers = mark_listed(headers, before.truck_location, "location_id", "had_location")
+        return cls(
+            lines.withColumn("is_new", F.expr("NOT had_item")),
+            headers.withColumn("is_new", F.expr("NOT (had_truck AND had_location)")),
+            after,
+        )
+
     def rows(self) -> DataFrame:
         """Every gained row, as often as the view has it."""
         new_lines = flatten(self.lines.where("is_new"), self.headers, self.masters)
@@ -121,6 +136,12 @@ class ViewChanges:
         used = self._used()
         return self._delta(*self.feeds.arrivals_besides(used["lines"] + used["headers"]), used)
 
+    def newly_listed(self, before: MasterLists) -> ViewDelta:
+        """The rows that files consumed with the lists ``before`` lost for want of an entry."""
+        used, feeds = self._used(), self.feeds
+        consumed = feeds.lines.read_files(used["lines"]), feeds.headers.read_files(used["headers"])
+        return ViewDelta.of_new_entries(*consumed, before, self.masters)
+
     def consumer(self, apply: Callable[[ViewDelta, int], object]) -> DataStreamWriter:
         """A writer that calls ``apply(delta, batch number)``; the first delta is the whole view.
 
@@ -180,7 +201,7 @@ def peek(changes: ViewChanges) -> DataFrame:
 
 
 def pos_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything the view's change stream emits over the bulk load, the increment and an idle run."""
+    """What the view's change stream emits over the bulk load, the increment and an idle run."""
     replay, warehouse = Replay.in_two(Export(spark, data_dir)), Warehouse.scratch(spark)
     emitted = warehouse.table(HARMONIZED, "pos_changes")
     writer = store_changes(ViewChanges.of_replay(replay, warehouse), emitted)

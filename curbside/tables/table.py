@@ -110,7 +110,7 @@ class Table:
 
 
 def write_parquet(rows: DataFrame, folder: str, **measures: Column) -> dict[str, Any]:
-    """Write a new folder; return the number of ``rows`` and ``measures``, taken in the same pass."""
+    """Write a new folder, and in the same pass count its ``rows`` and take the ``measures``."""
     seen = Observation()
     named = (value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items())
     rows.observe(seen, *named).write.parquet(folder)

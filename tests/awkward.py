@@ -131,7 +131,8 @@ def _orders(dice: _Dice) -> dict[str, list[Record]]:
         for _ in range(dice.choice((1, 1, 2, 4))):
             if values is None or dice.random() < 0.6:
                 item, owner = dice.pick(1, 1, *range(-1, 12)), dice.pick(*[order] * 5, order - 1)
-                values = (dice.pick(1), item, dice.pick(-1, 0, 2), dice.amount(), dice.amount(), owner)
+                prices = dice.amount(), dice.amount()
+                values = (dice.pick(1), item, dice.pick(-1, 0, 2), *prices, owner)
             landed = rung_up[order] + dice.choice(_SPANS)
             lines[line_id, landed] = (line_id, *values, landed)
     return {

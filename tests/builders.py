@@ -21,6 +21,7 @@ from curbside.sources.schemas import SCHEMAS
 
 Record = Mapping[str, Any]
 
+_LANDED = "2021-05-01 13:00"
 _PARSERS = {
     DecimalType: Decimal,
     DateType: date.fromisoformat,
@@ -43,12 +44,12 @@ LISTS: dict[str, list[Record]] = {
 }
 
 
-def line(line_id: int, order_id: int | None, landed_at: Any = "2021-05-01 13:00", **other) -> Record:
+def line(line_id: int, order_id: int | None, landed_at: Any = _LANDED, **other) -> Record:
     known = {"order_detail_id": line_id, "order_id": order_id, "landed_at": landed_at}
     return {**known, "menu_item_id": 1, "price": 10, **other}
 
 
-def header(order_id: int, landed_at: Any = "2021-05-01 13:00", **other) -> Record:
+def header(order_id: int, landed_at: Any = _LANDED, **other) -> Record:
     usual = {"truck_id": 1, "location_id": 1, "order_ts": "2021-05-01 12:00", "order_total": 10}
     return {"order_id": order_id, "landed_at": landed_at, **usual, **other}
 

@@ -14,7 +14,11 @@ from tests.builders import write_export
 
 # Each example runs Spark jobs, so there are few of them and failures are not shrunk.
 settings.register_profile(
-    "spark", max_examples=6, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate]
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
 )
 settings.load_profile("spark")
 

@@ -10,13 +10,14 @@ import pytest
 from curbside.jobs.chain import METRICS_TASK, ORDERS_TASK, Chain
 from curbside.jobs.corrections import apply_truck_details, refresh_weather, respell_cities
 from curbside.jobs.ledger import ledger_table, run_in_order
-from curbside.jobs.metrics import Totals
+from curbside.jobs.metrics import Totals, with_sales_text
 from curbside.jobs.outcome import Outcome
 from curbside.jobs.restart_drill import interrupt
 from curbside.plans.city_days import CITY_METRICS_SQL
 from curbside.plans.monitoring import finished_graphs
 from curbside.plans.orders import CURRENT_LINES_SQL
 from curbside.sources.export import Export
+from curbside.sources.replay import ORDER_TABLES
 from curbside.streaming.order_files import OrderFeeds
 from curbside.streaming.view_changes import ViewChanges, peek
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable
@@ -30,7 +31,7 @@ MAY_1 = date(2021, 5, 1)
 @pytest.fixture
 def feeds(spark, tmp_path) -> OrderFeeds:
     landing = tmp_path / "landing 100%"
-    return OrderFeeds(*(new_feed(spark, landing, name) for name in ("order_detail", "order_header")))
+    return OrderFeeds(*(new_feed(spark, landing, name) for name in ORDER_TABLES))
 
 
 @pytest.fixture
@@ -85,6 +86,8 @@ def test_a_city_day_that_is_spread_over_two_runs(feeds, open_chain, totals, expe
     chain = open_chain(totals)
     chain.run()
     assert sales(chain) == expected
+    texts = rows_of(with_sales_text(chain.metrics.read()), "daily_sales_text")
+    assert texts == sorted((f"{total}.00",) for *_, total in expected)
 
 
 def test_a_moved_order_empties_its_day_and_an_idle_run_changes_nothing(feeds, open_chain, caplog):
@@ -94,7 +97,8 @@ def test_a_moved_order_empties_its_day_and_an_idle_run_changes_nothing(feeds, op
     deliver(feeds.lines, line(1, 1), line(2, 2))
     chain.run()
     untouched = rows_of(chain.metrics.read())[0]
-    assert "2 order changes are pending, on dates such as ['2021-04-01', '2021-05-01']" in caplog.text
+    report = "2 order changes are pending, on dates such as ['2021-04-01', '2021-05-01']"
+    assert report in caplog.text
 
     deliver(feeds.headers, header(1, "2021-05-02", truck_id=2))
     chain.run()
@@ -159,12 +163,13 @@ def test_corrections_write_only_what_changes(spark, feeds, open_chain):
 
 def test_any_split_into_loads_gives_the_result_of_one_run(spark, warehouse, feeds, awkward_dir):
     export, tables, dice = Export(spark, awkward_dir), awkward_tables(seed=1), Random(6)
-    chain = Chain.open(warehouse, ViewChanges.open(warehouse, feeds, export.masters()), export.weather())
+    changes = ViewChanges.open(warehouse, feeds, export.masters())
+    chain = Chain.open(warehouse, changes, export.weather())
     as_large = KeyedTable(chain.orders.log, replace(chain.orders.layout, small_rows=0))
     chain = replace(chain, orders=as_large)
     loads = {
         name: dice.choices(range(4), weights=[60, 1, 30, 2], k=len(tables[name]))
-        for name in ("order_detail", "order_header")
+        for name in ORDER_TABLES
     }
     for load in range(4):
         for feed, name in [(feeds.lines, "order_detail"), (feeds.headers, "order_header")]:

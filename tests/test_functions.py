@@ -30,7 +30,8 @@ def test_all_forms_of_the_temperature_conversion_agree(spark, warehouse):
         units.register_python_conversion(spark),
     ]
     for expression in [units.celsius("value"), *(F.expr(f"{name}(value)") for name in names)]:
-        assert apply(spark, "decimal(18,4)", [32, 212, -40, None], expression) == [0, 100, -40, None]
+        converted = apply(spark, "decimal(18,4)", [32, 212, -40, None], expression)
+        assert converted == [0, 100, -40, None]
 
 
 def test_inches_convert_exactly_with_halves_away_from_zero(spark, warehouse):

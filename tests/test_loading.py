@@ -66,7 +66,8 @@ def test_a_stage_can_have_another_file_format(tmp_path, target):
     (tmp_path / "t").mkdir()
     (tmp_path / "t/a.csv").write_text("name;id\nsoup;7\n")
     target.create(columns(id=BIGINT, name=TEXT))
-    copy_into(target, Stage(str(tmp_path), FileFormat("csv", {"header": "true", "sep": ";"})), ["t"])
+    stage = Stage(str(tmp_path), FileFormat("csv", {"header": "true", "sep": ";"}))
+    copy_into(target, stage, ["t"])
     assert rows_of(target.read()) == [(7, "soup")]
 
 

@@ -81,12 +81,13 @@ def test_lost_sales_recovers_a_planted_effect(spark):
         for n in range(365)
     ]
     readings = [
-        reading(day, dice.randint(45, 55), int(wet and not storm), max_wind_speed_100m_mph=80 * storm)
+        reading(day, dice.randint(45, 55), int(wet and not storm))
+        | {"max_wind_speed_100m_mph": 80 * storm}
         for day, wet, storm in days
     ]
-    open_days = [(day, "Alby", "Norland", 1000 - 400 * wet) for day, wet, storm in days if not storm]
+    sold = [(day, "Alby", "Norland", 1000 - 400 * wet) for day, wet, storm in days if not storm]
     schema = "date date, city_name string, country_desc string, daily_sales decimal(38,2)"
-    result = lost_sales(frame(spark, schema, open_days), city_weather(weather(spark, *readings)))
+    result = lost_sales(frame(spark, schema, sold), city_weather(weather(spark, *readings)))
     (year,) = result.collect()
 
     def beyond_normal(bad_days: list[date]) -> float:
@@ -173,7 +174,8 @@ def test_recommendations_are_new_and_beat_popularity(spark, medium_dir):
         medium_dir,
         f"""SELECT customer_id, menu_item_id, year(order_ts)
             FROM ({LATEST_HEADERS_SQL}) JOIN ({LATEST_DETAILS_SQL}) USING (order_id)
-            JOIN menu USING (menu_item_id) WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL""",
+            JOIN menu USING (menu_item_id)
+            WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL""",
     ):
         (before if year < 2022 else after)[customer].add(item)
     suggested = defaultdict(list)

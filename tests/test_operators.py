@@ -37,8 +37,9 @@ def test_only_colliding_columns_get_the_suffix(spark):
 
 
 def test_a_suffix_that_collides_again_is_refused(spark):
+    left, right = frame(spark, "id int, id_r int", []), frame(spark, "id int", [])
     with pytest.raises(ValueError, match="unique"):
-        join_suffixed(frame(spark, "id int, id_r int", []), frame(spark, "id int", []), ["id"], "_r")
+        join_suffixed(left, right, ["id"], "_r")
 
 
 def test_null_keys_can_match_each_other(spark):

@@ -64,7 +64,8 @@ def test_identity_groups(spark, data_dir):
 
 def test_frequent_item_sets(spark, data_dir):
     holders = defaultdict(set)
-    for order, item in fetch(data_dir, f"SELECT order_id, menu_item_id FROM ({LATEST_DETAILS_SQL})"):
+    lines = fetch(data_dir, f"SELECT order_id, menu_item_id FROM ({LATEST_DETAILS_SQL})")
+    for order, item in lines:
         if order is not None and item is not None:
             holders[item].add(order)
     everyone = set().union(*holders.values())

@@ -24,6 +24,7 @@ from curbside.plans import (
     loyalty,
     menu,
     monitoring,
+    order_level,
     order_quality,
     raw_quality,
     sales,
@@ -58,10 +59,14 @@ REPORTS = {
     menu.top_items_per_city: menu.TOP_ITEMS_SQL,
     monitoring.run_lineage: monitoring.LINEAGE_SQL,
     monitoring.task_daily_health: monitoring.DAILY_HEALTH_SQL,
+    order_level.order_dates: order_level.ORDER_DATES_SQL,
+    order_level.placed_orders: order_level.PLACED_ORDERS_SQL,
     order_quality.late_arrival_profile: order_quality.ARRIVAL_DELAYS_SQL,
     order_quality.merge_key_conflicts: order_quality.KEY_CONFLICTS_SQL,
     order_quality.order_amount_reconciliation: order_quality.UNRECONCILED_ORDERS_SQL,
+    quarantine.dropped_line_losses: quarantine.LOSSES_BY_REASON_SQL,
     raw_quality.complete_lines: raw_quality.COMPLETE_LINES_SQL,
+    raw_quality.raw_link_check: raw_quality.LINK_CHECK_SQL,
     raw_quality.raw_validate: raw_quality.COLUMN_PROFILE_SQL,
     sales.franchise_monthly_statement: sales.FRANCHISE_STATEMENTS_SQL,
     sales.sales_rollup: sales.ROLLUP_SALES_SQL,
@@ -72,6 +77,7 @@ REPORTS = {
     trends.city_sales_smoothing: trends.SMOOTHED_SALES_SQL,
     trends.sales_anomalies: trends.ANOMALIES_SQL,
     weather.fahrenheit_to_celsius: weather.CELSIUS_READINGS_SQL,
+    weather.fahrenheit_to_celsius_python: weather.CELSIUS_READINGS_SQL,
     weather.inch_to_millimeter: weather.MILLIMETER_READINGS_SQL,
     weather.weather_daily: weather.WEATHER_DAILY_SQL,
     weather.weather_for_changed_dates: weather.CHANGED_DATE_READINGS_SQL,
@@ -98,6 +104,7 @@ JOBS = {
     catalog.pos_flattened: catalog.FLAT_VIEW_SQL,
     chain.daily_city_metrics_recompute: city_days.CITY_METRICS_SQL,
     chain.daily_city_metrics_update: chain.PENDING_ONLY_METRICS_SQL,
+    chain.sales_restatements: chain.RESTATEMENTS_SQL,
     chain.task_chain_run: chain.CHAIN_LEDGER_SQL,
     corrections.truck_correction_reprocess: corrections.RESPELT_CITY_METRICS_SQL,
     headers.order_header_upsert: headers.CURRENT_ORDERS_SQL,

@@ -17,6 +17,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
 LAYOUT = Layout(columns(k=BIGINT, v=BIGINT), keys=("k",), cluster_by=("k",), log_previous=("v",))
+BATCH = st.dictionaries(st.sampled_from([None, 1, 2, 3]), st.none() | st.integers(0, 9), min_size=2)
 
 small_and_large = pytest.mark.parametrize("small_rows", [1_000, 0], ids=["small", "large"])
 
@@ -141,14 +142,7 @@ def test_a_rebuild_forgets_superseded_rows(spark):
 
 @small_and_large
 @settings(max_examples=3)
-@given(
-    batches=st.lists(
-        st.dictionaries(st.sampled_from([None, 1, 2, 3]), st.none() | st.integers(0, 9), min_size=2),
-        min_size=3,
-        max_size=3,
-    ),
-    nulls_match=st.booleans(),
-)
+@given(batches=st.tuples(BATCH, BATCH, BATCH), nulls_match=st.booleans())
 def test_merges_behave_like_a_dictionary(spark, small_rows, batches, nulls_match):
     table, expected = keyed(spark, small_rows=small_rows, nulls_match=nulls_match), []
     for batch in batches:
