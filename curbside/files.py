@@ -1,4 +1,4 @@
-"""Folder listings and small text files, through the file system that Spark itself uses."""
+"""Folders and small text files, through the file system that Spark itself uses."""
 
 from __future__ import annotations
 
@@ -29,26 +29,10 @@ class Files:
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in ``folder`` that Spark doesn't treat as hidden."""
-        return [status.getPath().getName() for status in self._visible(folder)]
-
-    def last_name(self, folder: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        statuses = self._visible(folder)
-        return statuses[-1].getPath().getName() if len(statuses) else None
-
-    def sizes(self, folder: str) -> dict[str, int]:
-        """The size in bytes of every visible file below ``folder``, by its path within it."""
-        found = {}
-        for status in self._visible(folder):
-            name = status.getPath().getName()
-            if status.isDirectory():
-                below = self.sizes(f"{folder}/{name}")
-                found.update({f"{name}/{path}": size for path, size in below.items()})
-            else:
-                found[name] = status.getLen()
-        return found
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last path, in sort order, that the glob ``pattern`` matches."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -76,6 +60,3 @@ class Files:
         # Hadoop moves a folder *into* a target that somebody else created in the meantime.
         if self.exists(f"{target}/{source.getName()}"):
             raise FileExistsError(target)
-
-    def _visible(self, folder: str):
-        return self._system.globStatus(self._path(f"{folder}/[^_.]*")) or []

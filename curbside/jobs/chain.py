@@ -50,11 +50,9 @@ class Chain:
         return cls(changes, weather, totals, *tables)
 
     @classmethod
-    def of_replay(
-        cls, replay: Replay, warehouse: Warehouse, totals: Totals = Totals.RECOMPUTE
-    ) -> Chain:
-        changes = ViewChanges.of_replay(replay, warehouse)
-        return cls.open(warehouse, changes, replay.export.weather(), totals)
+    def of_replay(cls, replay: Replay, totals: Totals = Totals.RECOMPUTE) -> Chain:
+        changes = ViewChanges.of_replay(replay)
+        return cls.open(replay.warehouse, changes, replay.export.weather(), totals)
 
     def update_orders(self) -> Outcome:
         return update_orders(self.changes, self.orders)
@@ -69,8 +67,8 @@ class Chain:
 
 
 def replay_chain(replay: Replay, totals: Totals = Totals.RECOMPUTE) -> Chain:
-    """Run both jobs after each load of ``replay``, in a scratch warehouse."""
-    chain = Chain.of_replay(replay, Warehouse.scratch(replay.export.spark), totals)
+    """Run both jobs after each load of ``replay``."""
+    chain = Chain.of_replay(replay, totals)
     for _ in replay.loads():
         chain.update_orders()
         chain.update_metrics()
@@ -96,7 +94,7 @@ def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_chain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of three executions: after the bulk load, after the increment, and idle."""
     replay = Replay.in_two(Export(spark, data_dir))
-    chain = Chain.of_replay(replay, Warehouse.scratch(spark), Totals.PENDING_ONLY)
+    chain = Chain.of_replay(replay, Totals.PENDING_ONLY)
     for _ in replay.loads():
         chain.run()
     chain.run()

@@ -6,8 +6,6 @@ from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import functions as F
-
 from curbside.jobs.outcome import Outcome
 from curbside.sources.schemas import SCHEMAS
 from curbside.tables.table import Table
@@ -54,8 +52,9 @@ def run_in_order(ledger: Table, tasks: Mapping[str, Callable[[], Outcome]]) -> l
 
 
 def _record(ledger: Table, run: Mapping[str, Any]) -> None:
-    values = (F.lit(run.get(name)).alias(name) for name in SCHEMAS["task_history"].names)
-    row = ledger.spark.range(1, numPartitions=1).select(*values)
+    names = SCHEMAS["task_history"].names
+    select = "SELECT " + ", ".join(f":{name} AS {name}" for name in names)
+    row = ledger.spark.sql(select, args={name: run.get(name) for name in names})
     ledger.append(row, executions=run["batch_id"])
 
 

@@ -19,11 +19,12 @@ from curbside.operators.narrowing import on_dates
 from curbside.plans.city_days import city_day_of_line, city_metrics, city_sales
 from curbside.plans.orders import read_current_lines
 from curbside.plans.weather import CITY_DAY, WEATHER_COLUMNS, with_weather
+from curbside.session import cached
 from curbside.sources.export import Export, WeatherTables
 from curbside.sources.schemas import DATE, TEXT, columns
 from curbside.streaming.runner import drain, for_each_batch
-from curbside.tables.keyed import AUDIT_COLUMN, CHANGE_VERSION, KeyedTable, Layout
-from curbside.tables.table import Batch
+from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
+from curbside.tables.table import VERSION_COLUMN, Batch
 from curbside.warehouse import ANALYTICS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,8 +84,7 @@ def update_metrics(
         touched = touches.groupBy(*CITY_DAY).agg(
             F.sum("changes").alias("changes"), sum_money("price").alias("daily_sales")
         )
-        touched.persist()
-        try:
+        with cached(touched):
             pending = _changes_per_date(touched)
             if not pending:
                 return
@@ -93,9 +93,7 @@ def update_metrics(
             readings = weather.history_day.where(on_dates("date_valid_std", dates))
             rows = with_weather(sales, replace(weather, history_day=readings))
             written = metrics.merge(rows, _UPSERT_OR_REMOVE, batch).note["written"]
-            outcome.add(sum(pending.values()), sum(written.values()))
-        finally:
-            touched.unpersist()
+        outcome.add(sum(pending.values()), sum(written.values()))
 
     drain(for_each_batch(_touches(orders.change_stream(), totals), metrics, "orders", refresh))
     return outcome
@@ -108,7 +106,7 @@ def restatements(metrics: KeyedTable) -> DataFrame:
         metrics.changes()
         .where(f"{CHANGE_TYPE} != '{INSERT}' AND daily_sales IS DISTINCT FROM previous_daily_sales")
         .select(
-            F.col(CHANGE_VERSION).alias("metrics_version"),
+            F.col(VERSION_COLUMN).alias("metrics_version"),
             *CITY_DAY,
             F.col("previous_daily_sales").alias("published_sales"),
             F.col("daily_sales").alias("restated_sales"),
@@ -143,7 +141,7 @@ def _changes_per_date(touched: DataFrame) -> dict[date | None, int]:
 
 
 def _recomputed(touched: DataFrame, orders: KeyedTable, dates: list[date | None]) -> DataFrame:
-    sales = city_sales(orders.read().where(on_dates("order_ts_date", dates)))
+    sales = city_sales(orders.read_where(on_dates("order_ts_date", dates)))
     return join_nulls_equal(touched.select(*CITY_DAY), sales, CITY_DAY, "left")
 
 

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.jobs.outcome import Outcome
 from curbside.operators.merge import CHANGE_TYPE, MergeRule
 from curbside.plans.city_days import LINE_CITY_DAY
 from curbside.plans.orders import FLAT_COLUMNS, FLAT_SCHEMA, LANDED_COLUMNS
+from curbside.plans.view_delta import ViewDelta
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import WALL_CLOCK, columns
 from curbside.streaming.runner import drain, for_each_batch
-from curbside.streaming.view_changes import ViewChanges, ViewDelta
-from curbside.tables.keyed import CHANGE_VERSION, KeyedTable, Layout
-from curbside.tables.table import Batch
+from curbside.streaming.view_changes import ViewChanges
+from curbside.tables.keyed import KeyedTable, Layout
+from curbside.tables.table import VERSION_COLUMN, Batch
 from curbside.tables.versions import Version
 from curbside.warehouse import HARMONIZED, Warehouse
 
@@ -31,17 +31,11 @@ ORDERS_LAYOUT = Layout(
     log_previous=LINE_CITY_DAY,
 )
 
-_SOURCE_IS_NEWER = (
-    "(source.line_landed_at, source.header_landed_at)"
-    " >= (stored.line_landed_at, stored.header_landed_at)"
-)
 # A late header can make an old version of a line join again. The line then counts as written, but
 # its newer values stay.
 KEEP_NEWEST = MergeRule(
-    update={
-        name: f"IF({_SOURCE_IS_NEWER}, source.{name}, stored.{name})"
-        for name in ORDERS_LAYOUT.schema.names
-    }
+    keep_if="(stored.line_landed_at, stored.header_landed_at)"
+    " > (source.line_landed_at, source.header_landed_at)"
 )
 
 
@@ -64,12 +58,12 @@ def update_orders(changes: ViewChanges, orders: KeyedTable) -> Outcome:
 
 def upsert_delta(orders: KeyedTable, delta: ViewDelta, batch: Batch) -> Version:
     """Write every line that gained a row in the view."""
-    return orders.merge(delta.newest_rows(), KEEP_NEWEST, batch, delta.lines, tally=["view_rows"])
+    return orders.merge(delta.newest_rows(), KEEP_NEWEST, batch, tally=["view_rows"])
 
 
-def replay_orders(replay: Replay, warehouse: Warehouse) -> KeyedTable:
+def replay_orders(replay: Replay) -> KeyedTable:
     """Run the orders job after each load of ``replay``."""
-    changes, orders = ViewChanges.of_replay(replay, warehouse), orders_table(warehouse)
+    changes, orders = ViewChanges.of_replay(replay), orders_table(replay.warehouse)
     for _ in replay.loads():
         update_orders(changes, orders)
     return orders
@@ -77,16 +71,14 @@ def replay_orders(replay: Replay, warehouse: Warehouse) -> KeyedTable:
 
 def orders_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after the bulk load and the increment."""
-    return replay_orders(Replay.in_two(Export(spark, data_dir)), Warehouse.scratch(spark)).read()
+    return replay_orders(Replay.in_two(Export(spark, data_dir))).read()
 
 
 def orders_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a job that follows the orders table receives over the bulk load and the increment."""
-    warehouse = Warehouse.scratch(spark)
-    orders = replay_orders(Replay.in_two(Export(spark, data_dir)), warehouse)
-    changes = orders.change_stream().select(
-        F.col(CHANGE_VERSION).alias("run_number"), CHANGE_TYPE, *FLAT_COLUMNS
-    )
-    received = warehouse.table(HARMONIZED, "order_changes")
-    drain(for_each_batch(changes, received, "order_changes", received.append))
+    replay = Replay.in_two(Export(spark, data_dir))
+    changes = replay_orders(replay).change_stream()
+    shown = changes.selectExpr(f"{VERSION_COLUMN} AS run_number", CHANGE_TYPE, *FLAT_COLUMNS)
+    received = replay.warehouse.table(HARMONIZED, "order_changes")
+    drain(for_each_batch(shown, received, "order_changes", received.append))
     return received.read()

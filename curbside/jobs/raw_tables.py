@@ -16,7 +16,6 @@ from curbside.functions.exact import sum_counts, sum_money
 from curbside.operators.columns import quoted
 from curbside.session import concurrently, scratch_folder
 from curbside.sources.export import Export
-from curbside.sources.feed import Feed
 from curbside.sources.schemas import SCHEMAS
 from curbside.sources.stage import Stage, copy_into
 from curbside.tables.table import Table
@@ -49,11 +48,6 @@ class RawTable:
     def stored(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.layer, self.name)
 
-    def feed(self, warehouse: Warehouse) -> Feed:
-        """Raw tables only grow, so their loads can be followed like any other arriving files."""
-        table = self.stored(warehouse)
-        return Feed(warehouse.spark, table.log.published, table.schema)
-
 
 RAW_TABLES = {
     table.name: table
@@ -105,7 +99,7 @@ def load_raw_tables(
         added = copy_into(stored, stage, table.folders(years))
         # A table that has had no files yet must still exist for the jobs that read it.
         stored.create(SCHEMAS[table.name])
-        attach_raw_table(warehouse, table)
+        warehouse.publish_table(table.layer, table.name)
         tag = {"loaded_by": f"curbside {__version__}", "source": f"{stage.location}/{table.folder}"}
         warehouse.comment(table.layer, table.name, json.dumps(tag))
         log.info("%s: %d rows added, columns %s", table.name, added, stored.schema.names)
@@ -115,12 +109,6 @@ def load_raw_tables(
     return {table.name: rows for table, rows in zip(tables, added)}
 
 
-def attach_raw_table(warehouse: Warehouse, table: RawTable) -> None:
-    """Enter a raw table in the catalog, or make this session see its latest loads."""
-    feed = table.feed(warehouse)
-    warehouse.attach(table.layer, table.name, feed.folder, feed.schema)
-
-
 def raw_inventory(warehouse: Warehouse) -> DataFrame:
     """The number of rows, of different rows and of columns of each raw table."""
 

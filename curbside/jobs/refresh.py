@@ -18,14 +18,12 @@ from curbside.jobs.raw_tables import (
     BULK_YEARS,
     INCREMENT_YEARS,
     RAW_TABLES,
-    attach_raw_table,
     load_raw_tables,
     scratch_stage,
 )
 from curbside.plans.city_days import CITY_METRICS_SQL
 from curbside.sources.export import Export, MasterLists, WeatherTables
 from curbside.sources.stage import Stage
-from curbside.streaming.order_files import OrderFeeds
 from curbside.streaming.view_changes import ViewChanges
 from curbside.tables.table import Batch
 from curbside.warehouse import ANALYTICS, EXTERNAL, HARMONIZED, OPS, Warehouse
@@ -47,12 +45,8 @@ class Deployment:
 
     def chain(self) -> Chain:
         """The chain over the raw tables as they are now. They must have been loaded."""
-        warehouse = self.warehouse
-        feeds = OrderFeeds(
-            RAW_TABLES["order_detail"].feed(warehouse), RAW_TABLES["order_header"].feed(warehouse)
-        )
-        changes = ViewChanges.open(warehouse, feeds, MasterLists.read(self.table))
-        return Chain.open(warehouse, changes, WeatherTables.read(self.table), self.totals)
+        changes = ViewChanges.open(self.warehouse, MasterLists.read(self.table))
+        return Chain.open(self.warehouse, changes, WeatherTables.read(self.table), self.totals)
 
     def refresh(self, stage: Stage, years: Sequence[int] | None = None) -> list[Outcome]:
         """Load what is new in ``stage`` and carry it through to the metrics.
@@ -72,7 +66,7 @@ class Deployment:
         """Enter all tables, views and functions in the catalog without running any job."""
         set_up(self.warehouse)
         for table in ALL_RAW_TABLES:
-            attach_raw_table(self.warehouse, table)
+            self.warehouse.publish_table(table.layer, table.name)
         self._publish_inputs()
         self._publish_results(self.chain())
 
@@ -94,10 +88,9 @@ class Deployment:
         publish_flat_view(self.warehouse)
 
     def _publish_results(self, chain: Chain) -> None:
-        warehouse, ledger = self.warehouse, chain.ledger
-        warehouse.publish_view(HARMONIZED, ORDERS, chain.orders.select_statement())
-        warehouse.publish_view(ANALYTICS, METRICS, chain.metrics.select_statement())
-        warehouse.attach(OPS, LEDGER, ledger.log.published, ledger.schema)
+        self.warehouse.publish_view(HARMONIZED, ORDERS, chain.orders.select_statement())
+        self.warehouse.publish_view(ANALYTICS, METRICS, chain.metrics.select_statement())
+        self.warehouse.publish_table(OPS, LEDGER)
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.tables.keyed import KeyedTable
 from curbside.tables.versions import Version, VersionLog
-from curbside.warehouse import Warehouse
 
 _JOB_OF_TABLE = {"orders": Chain.update_orders, "metrics": Chain.update_metrics}
 _AUDIT_COUNTS = ("stored_lines", "logged_inserts", "logged_updates")
@@ -92,8 +91,7 @@ def audit_chain(chain: Chain) -> DataFrame:
 def chain_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of a chain that ran the bulk load in peace and the increment with four stops."""
     replay = Replay.in_two(Export(spark, data_dir))
-    chain = Chain.of_replay(replay, Warehouse.scratch(spark))
-    loads = replay.loads()
+    chain, loads = Chain.of_replay(replay), replay.loads()
     next(loads)
     chain.update_orders()
     chain.update_metrics()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,11 +12,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty and so drops from joins."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, in its order and with its types. All must be present."""
     types = {field.name: field.dataType for field in rows.schema}
@@ -25,13 +20,12 @@ def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
         for field in schema
         if types.get(field.name) != field.dataType
     }
-    return rows.selectExpr(*map(quoted, schema.names)).withColumns(casts)
+    ordered = rows.selectExpr(*map(quoted, schema.names))
+    return ordered.withColumns(casts) if casts else ordered
 
 
 def match_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     """Like :func:`cast_to`, but a column that ``rows`` lacks in exactly that spelling is null."""
     present = set(rows.columns)
-    matched = [
-        quoted(name) if name in present else F.lit(None).alias(name) for name in schema.names
-    ]
-    return cast_to(rows.select(*matched), schema)
+    matched = (f"{quoted(n) if n in present else 'NULL'} AS {quoted(n)}" for n in schema.names)
+    return cast_to(rows.selectExpr(*matched), schema)

@@ -1,21 +1,32 @@
-"""The newest version of each key."""
+"""The newest version of each key.
+
+Rows that tie on the time must be copies of each other. Both forms reduce a key to one row inside
+every task before the shuffle, so a key with very many versions never meets in one place.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.operators.columns import quoted
+
+
+def latest(rows: DataFrame, key: str, by: str = "landed_at") -> DataFrame:
+    """One row per ``key``: the one with the greatest ``by``. Unused columns are never read."""
+    place = f"row_number() OVER (PARTITION BY {quoted(key)} ORDER BY {quoted(by)} DESC)"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
-def latest(rows: DataFrame, key: str, by: str = "landed_at", **totals: Column) -> DataFrame:
-    """One row per ``key``: the one with the greatest ``by``.
 
-    Rows that tie on ``by`` must be copies of each other. ``totals`` are further aggregates over all
-    of a key's rows; they take the place of input columns of the same name.
+def latest_with_totals(rows: DataFrame, key: str, by: str, **totals: str) -> DataFrame:
+    """:func:`latest`, with SQL aggregates over all rows of the key added or put in as ``totals``.
 
-    This is an aggregation rather than a window, so a key with very many rows shrinks to one row per
-    task before the shuffle, and columns that the caller doesn't use are never read.
+    All other columns travel as one struct, so select the ones that are needed first.
     """
-    values = {name: F.expr(f"max_by(`{name}`, `{by}`)") for name in rows.columns if name != key}
-    values = {**values, by: F.max(by), **totals}
-    newest = rows.groupBy(key).agg(*(value.alias(name) for name, value in values.items()))
-    return newest.select(*dict.fromkeys([*rows.columns, *totals]))
+    kept = ", ".join(quoted(name) for name in rows.columns if name != key and name not in totals)
+    aggregates = {"_newest": f"max_by(struct({kept}), {quoted(by)})", **totals}
+    return (
+        rows.groupBy(key)
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+        .select(key, "_newest.*", *totals)
+    )

@@ -17,11 +17,13 @@ class MergeRule:
     """The clauses of a merge, as SQL expressions over ``source.<column>`` and ``stored.<column>``.
 
     By default a matched row takes all values of its source row and any other source row is
-    inserted. ``update`` gives other values for matched rows. ``delete_if`` is tested first.
+    inserted. ``update`` gives other values for matched rows. An update for which ``keep_if`` holds
+    is stamped and logged, but leaves the stored values. ``delete_if`` is tested first.
     """
 
     update: Mapping[str, str] = field(default_factory=dict)
     update_if: str = "true"
+    keep_if: str = "false"
     insert_if: str = "true"
     delete_if: str = "false"
 
@@ -29,6 +31,12 @@ class MergeRule:
 UPSERT = MergeRule()
 
 
+def same_key(left: str, right: str, keys: Sequence[str], nulls_match: bool) -> str:
+    """SQL for whether the rows with the aliases ``left`` and ``right`` agree in all ``keys``."""
+    equals = "<=>" if nulls_match else "="
+    return " AND ".join(f"{left}.`{key}` {equals} {right}.`{key}`" for key in keys)
+
+
 def merge_changes(
     stored: DataFrame,
     source: DataFrame,
@@ -40,12 +48,11 @@ def merge_changes(
 ) -> DataFrame:
     """One row per insert, update or delete that merging ``source`` into ``stored`` makes.
 
-    Each row has ``change_type``, the new values of ``columns`` and, as ``previous_<name>``, the
+    Each row has the new values of ``columns``, the ``change_type`` and, as ``previous_<name>``, the
     stored values of ``previous``. Other source columns serve the rule only. A key that holds a null
     matches nothing unless ``nulls_match`` is set.
     """
-    equals = "<=>" if nulls_match else "="
-    same_key = " AND ".join(f"source.`{key}` {equals} stored.`{key}`" for key in keys)
+    on_key = F.expr(same_key("source", "stored", keys, nulls_match))
     matched = "stored._found IS NOT NULL"
     change_type = f"""
         CASE WHEN NOT ({matched}) THEN IF({rule.insert_if}, '{INSERT}', NULL)
@@ -54,17 +61,19 @@ def merge_changes(
         END"""
 
     def new_value(name: str) -> str:
-        offered = f"source.`{name}`" if name in source.columns else "NULL"
-        updated = offered if name in source.columns else f"stored.`{name}`"
-        return f"IF({matched}, {rule.update.get(name, updated)}, {offered})"
+        offered = f"{'source' if name in source.columns else 'stored'}.`{name}`"
+        if name in rule.update:
+            offered = f"IF({matched}, {rule.update[name]}, {offered})"
+        return f"IF(_keeps, stored.`{name}`, {offered})" if name in stored.columns else offered
 
     return (
         source.alias("source")
-        .join(stored.withColumn("_found", F.lit(True)).alias("stored"), F.expr(same_key), "left")
+        .join(stored.selectExpr("*", "true AS _found").alias("stored"), on_key, "left")
+        .selectExpr("*", f"{change_type} AS _change", f"{matched} AND ({rule.keep_if}) AS _keeps")
+        .where("_change IS NOT NULL")
         .selectExpr(
-            f"{change_type} AS {CHANGE_TYPE}",
             *(f"{new_value(name)} AS `{name}`" for name in columns),
+            f"_change AS {CHANGE_TYPE}",
             *(f"stored.`{name}` AS `previous_{name}`" for name in previous),
         )
-        .where(f"{CHANGE_TYPE} IS NOT NULL")
     )

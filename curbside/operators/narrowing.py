@@ -2,57 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
-# The most keys that are ever broadcast: some 30 MB of ids, or 130 MB of row positions.
-BROADCAST_KEY_LIMIT = 1_000_000
+from curbside.operators.columns import quoted
 
+SEARCHABLE_TYPES = (IntegralType, DateType, TimestampNTZType)
+# The bitmap has at most this many rows of 64 bits, 64 MB in all, however many keys a batch has. The
+# number is prime, so that keys that rise in even steps don't pile up in a few rows.
+BITMAP_WORDS = 3_999_971
 
-@dataclass(frozen=True)
-class KeySpan:
-    """The least and greatest id or date in a batch, and how many rows have one."""
-
-    low: int | date | None = None
-    high: int | date | None = None
-    rows: int = 0
-
-    @classmethod
-    def of(cls, batch: DataFrame, key: str) -> KeySpan:
-        return cls(*batch.agg(F.min(key), F.max(key), F.count(key)).first())
-
-    def __add__(self, other: KeySpan) -> KeySpan:
-        if not (self.rows and other.rows):
-            return self if self.rows else other
-        return KeySpan(min(self.low, other.low), max(self.high, other.high), self.rows + other.rows)
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """The values of one key in a batch, as their range and as a bitmap of bounded size.
 
-def narrow(history: DataFrame, key: str, batch: DataFrame, span: KeySpan) -> DataFrame:
-    """At least the ``history`` rows whose ``key`` occurs in ``batch``, and never a null key.
-
-    The range reaches the Parquet scan and skips whole row groups. If the batch is small its keys
-    are broadcast as well; a large batch leaves the exact filtering to the join that follows.
+    The range reaches the Parquet scan and skips whole row groups. The bitmap is broadcast and drops
+    most of the remaining rows. Ids that follow each other share its rows, which keeps it tiny; keys
+    that lie far apart may share a bit, so the exact match is left to the join that follows.
     """
-    if not span.rows:
-        return history.limit(0)
-    in_range = history.where(F.col(key).between(span.low, span.high))
-    if span.rows > BROADCAST_KEY_LIMIT:
-        return in_range
-    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
-
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Have ``keys`` broadcast or shuffled by their ``count``; their files understate their size."""
-    return keys.hint("broadcast" if count <= BROADCAST_KEY_LIMIT else "merge")
+    in_range: str
+    number: str
+    bitmap: DataFrame
 
-
-def on_dates(column: str, dates: list[date | None]) -> Column:
-    """A filter for ``dates``, null included if listed, that reaches the scan."""
+    @classmethod
+    def of(cls, batch: DataFrame, key: str) -> KeyFilter:
+        """The filter for ``key``, which must have one of the ``SEARCHABLE_TYPES``."""
+        key_type, key = batch.schema[key].dataType, quoted(key)
+        if not isinstance(key_type, SEARCHABLE_TYPES):
+            raise TypeError(f"cannot search by {key}, which is a {key_type.simpleString()}")
+        ((low, high),) = batch.selectExpr(f"string(min({key}))", f"string(max({key}))").collect()
+        in_range = f"{key} IS NULL"
+        if low is not None:
+            sql_type = key_type.simpleString()
+            in_range += f" OR {key} >= '{low}'::{sql_type} AND {key} <= '{high}'::{sql_type}"
+        is_id = isinstance(key_type, IntegralType)
+        number = f"bigint(zeroifnull({key}))" if is_id else f"xxhash64({key})"
+        bitmap = batch.groupBy(F.expr(f"{_word(number)} AS _word")).agg(
+            F.expr(f"bit_or(shiftleft(1L, {_bit(number)})) AS _bits")
+        )
+        return cls(in_range, number, bitmap)
+
+    def narrow(self, history: DataFrame) -> DataFrame:
+        """At least the rows of ``history`` whose key, null included, occurs in the batch."""
+        is_set = f"_word = {_word(self.number)} AND bit_get(_bits, {_bit(self.number)}) = 1"
+        return history.where(self.in_range).join(F.broadcast(self.bitmap), F.expr(is_set), "semi")
+
+
+def _word(number: str) -> str:
+    return f"pmod(shiftright({number}, 6), {BITMAP_WORDS})"
+
+
+def _bit(number: str) -> str:
+    return f"int({number} & 63)"
+
+
+def on_dates(column: str, dates: Sequence[date | None]) -> str:
+    """A SQL condition for ``dates``, null included if listed, that reaches the scan."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates if day is not None)
-    tests = [f"`{column}` IN ({listed})"] if listed else []
+    tests = [f"{quoted(column)} IN ({listed})"] if listed else []
     if None in dates:
-        tests.append(f"`{column}` IS NULL")
-    return F.expr(" OR ".join(tests) or "false")
+        tests.append(f"{quoted(column)} IS NULL")
+    return " OR ".join(tests) or "false"

@@ -15,7 +15,7 @@ from curbside.plans.city_days import (
     city_day_of_line,
     city_sales,
 )
-from curbside.plans.orders import current_lines
+from curbside.plans.orders import current_lines, mark_changed_lines
 from curbside.plans.weather import CITY_DAY
 from curbside.session import materialize
 from curbside.sources.export import Export, MasterLists
@@ -48,14 +48,14 @@ def pending_only_drift(
     """
     before = F.col("landed_at") < wall_clock(cutover)
     first_run = city_sales(current_lines(lines.where(before), headers.where(before), masters))
-    was_pending = F.col("changed_at") >= wall_clock(cutover)
     parts = materialize(
-        current_lines(lines, headers, masters)
-        .groupBy(*city_day_of_line(), was_pending.alias("was_pending"))
+        mark_changed_lines(lines, headers, masters, cutover)
+        .join(masters.truck, "truck_id")
+        .groupBy(*city_day_of_line(), "has_changed")
         .agg(sum_money("price").alias("daily_sales")),
         "city-sales",
     )
-    second_run = parts.where("was_pending")
+    second_run = parts.where("has_changed")
     untouched = first_run.join(second_run, [*CITY_DAY], "left_anti")
     return sales_drift(untouched.unionByName(second_run, allowMissingColumns=True), parts)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.plans.orders import FLAT_COLUMNS, current_headers, with_owner
+from curbside.plans.orders import FLAT_COLUMNS, current_headers, flat_expressions, with_owner
 from curbside.sources.export import Export, MasterLists
 from curbside.sources.schemas import SCHEMAS
 
@@ -15,11 +15,8 @@ ORDER_COLUMNS = tuple(name for name in FLAT_COLUMNS if name not in _LINE_COLUMNS
 
 def describe_orders(headers: DataFrame, masters: MasterLists) -> DataFrame:
     """The header that each order's current lines carry, also for orders without lines."""
-    return (
-        with_owner(current_headers(headers, masters), masters.truck, masters.franchise.distinct())
-        .withColumn("order_ts_date", F.col("order_ts").cast("date"))
-        .select(*ORDER_COLUMNS)
-    )
+    orders = with_owner(current_headers(headers, masters), masters)
+    return orders.selectExpr(*flat_expressions(ORDER_COLUMNS))
 
 
 def placed_orders(spark: SparkSession, data_dir: str) -> DataFrame:

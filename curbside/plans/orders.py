@@ -6,11 +6,15 @@ keeps every combination of delivered versions; reports use the current lines, wh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.clock import wall_clock
 from curbside.operators.joins import lookup
-from curbside.operators.latest import latest
+from curbside.operators.latest import latest, latest_with_totals
 from curbside.sources.export import Export, MasterLists
 from curbside.sources.replay import CUTOVER_SQL
 from curbside.sources.schemas import BIGINT, DATE, INT, MONEY, SCHEMAS, TEXT, WALL_CLOCK, columns
@@ -48,16 +52,15 @@ FLAT_COLUMNS = tuple(FLAT_SCHEMA.names)
 LANDED_COLUMNS = ("line_landed_at", "header_landed_at")
 
 
-def with_owner(rows: DataFrame, truck: DataFrame, franchise: DataFrame) -> DataFrame:
-    """Join ``rows`` to their truck and its franchisee.
+def with_owner(rows: DataFrame, masters: MasterLists) -> DataFrame:
+    """Add the truck and the franchisee's name to rows that are known to have both; none multiply.
 
     The lists are joined one at a time on purpose. Spark broadcasts each after checking its size,
-    whereas it takes a join of two lists to be large and would shuffle ``rows`` to meet it.
+    whereas it takes a join of two lists to be large and would shuffle ``rows`` to meet it. It drops
+    the outer join altogether if the names aren't used.
     """
-    names = {"first_name": "franchisee_first_name", "last_name": "franchisee_last_name"}
-    trucks = truck.select(*SCHEMAS["truck"].names)
-    owners = franchise.select("franchise_id", *names).withColumnsRenamed(names)
-    return rows.join(trucks, "truck_id").join(owners, "franchise_id")
+    owners = _owners(masters).dropDuplicates(["franchise_id"])
+    return rows.join(_trucks(masters), "truck_id").join(owners, "franchise_id", "left")
 
 
 def flatten(lines: DataFrame, headers: DataFrame, masters: MasterLists) -> DataFrame:
@@ -65,20 +68,29 @@ def flatten(lines: DataFrame, headers: DataFrame, masters: MasterLists) -> DataF
 
     The two large tables meet first, so no text has to go through the shuffle.
     """
-    placed = lines.join(headers, "order_id").join(
-        masters.truck_location.select("location_id"), "location_id"
-    )
+    return with_list_entries(lines.join(headers, "order_id"), masters)
+
+
+def with_list_entries(lines: DataFrame, masters: MasterLists) -> DataFrame:
+    """The flat rows of lines that carry a header: one for each combination of list entries."""
     return (
-        with_owner(placed, masters.truck, masters.franchise)
+        lines.join(masters.truck_location.select("location_id"), "location_id")
+        .join(_trucks(masters), "truck_id")
+        .join(_owners(masters), "franchise_id")
         .join(masters.menu, "menu_item_id")
-        .withColumn("order_ts_date", F.col("order_ts").cast("date"))
-        .select(*FLAT_COLUMNS)
+        .selectExpr(*flat_expressions(FLAT_COLUMNS))
     )
 
 
+def flat_expressions(names: Sequence[str]) -> list[str]:
+    """SQL for some columns of the flat view, of which only the order's date is derived."""
+    derived = {"order_ts_date": "CAST(order_ts AS date) AS order_ts_date"}
+    return [derived.get(name, name) for name in names]
+
+
 def joinable_lines(lines: DataFrame, masters: MasterLists) -> DataFrame:
     """The line rows whose item is on the menu."""
-    listed = lines.join(masters.menu.select("menu_item_id"), "menu_item_id", "left_semi")
+    listed = lines.join(masters.menu, "menu_item_id", "left_semi")
     return listed.withColumnRenamed("landed_at", "line_landed_at")
 
 
@@ -107,35 +119,69 @@ def weighted_headers(headers: DataFrame, masters: MasterLists) -> DataFrame:
     )
 
 
-def _copies(rows: DataFrame, entity: str) -> DataFrame:
-    return rows.groupBy(f"{entity}_id").agg(F.count("*").alias(f"{entity}_copies"))
+def current_headers(headers: DataFrame, masters: MasterLists) -> DataFrame:
+    """The newest joinable header of each order."""
+    return latest(joinable_headers(headers, masters), "order_id", by="header_landed_at")
+
+
+def with_current_header(lines: DataFrame, headers: DataFrame, masters: MasterLists) -> DataFrame:
+    """Every joinable line row with the newest joinable header of its order."""
+    return lookup(joinable_lines(lines, masters), current_headers(headers, masters), "order_id")
 
 
-def describe(lines: DataFrame, masters: MasterLists) -> DataFrame:
-    """Complete lines that already carry their header with names and dates, adding no rows."""
+def describe(lines: DataFrame, masters: MasterLists, *also: str) -> DataFrame:
+    """One flat row for each joinable line that carries a header, with its landing times."""
     return (
-        with_owner(lines, masters.truck, masters.franchise.distinct())
+        with_owner(lines, masters)
         .join(masters.menu, "menu_item_id")
-        .withColumn("order_ts_date", F.col("order_ts").cast("date"))
+        .selectExpr(*flat_expressions(FLAT_COLUMNS), *LANDED_COLUMNS, *also)
     )
 
 
-def current_headers(headers: DataFrame, masters: MasterLists) -> DataFrame:
-    """The newest joinable header of each order."""
-    return latest(joinable_headers(headers, masters), "order_id", by="header_landed_at")
-
-
 def current_lines(lines: DataFrame, headers: DataFrame, masters: MasterLists) -> DataFrame:
     """One flat row per order line: its newest joinable version with the newest joinable header.
 
     This equals picking the newest row of :func:`flatten`, but headers are reduced before the join,
     so versions and copies never multiply, and text is attached only after both shuffles.
-    ``changed_at`` is when the line last gained a row in the flat view.
     """
-    joined = lookup(joinable_lines(lines, masters), current_headers(headers, masters), "order_id")
-    changed_at = F.max(F.greatest(*LANDED_COLUMNS))
-    newest = latest(joined, "order_detail_id", by="line_landed_at", changed_at=changed_at)
-    return describe(newest, masters).select(*FLAT_COLUMNS, *LANDED_COLUMNS, "changed_at")
+    joined = with_current_header(lines, headers, masters)
+    return describe(latest(joined, "order_detail_id", by="line_landed_at"), masters)
+
+
+def mark_changed_lines(
+    lines: DataFrame, headers: DataFrame, masters: MasterLists, since: datetime
+) -> DataFrame:
+    """Each current line's date, truck and price, and whether it ``has_changed`` ``since``.
+
+    A line counts as changed when the flat view gains a row for it, even one that doesn't win.
+    """
+    gained = F.greatest(*LANDED_COLUMNS) >= wall_clock(since)
+    rows = (
+        with_current_header(lines, headers, masters)
+        .withColumn("has_changed", gained)
+        .selectExpr(
+            *flat_expressions(["order_detail_id", "order_ts_date", "truck_id", "price"]),
+            "line_landed_at",
+            "has_changed",
+        )
+    )
+    return latest_with_totals(
+        rows, "order_detail_id", by="line_landed_at", has_changed="any(has_changed)"
+    )
+
+
+def _trucks(masters: MasterLists) -> DataFrame:
+    return masters.truck.selectExpr(*SCHEMAS["truck"].names)
+
+
+def _owners(masters: MasterLists) -> DataFrame:
+    return masters.franchise.selectExpr(
+        "franchise_id", "first_name AS franchisee_first_name", "last_name AS franchisee_last_name"
+    )
+
+
+def _copies(rows: DataFrame, entity: str) -> DataFrame:
+    return rows.groupBy(f"{entity}_id").agg(F.expr(f"count(*) AS {entity}_copies"))
 
 
 def read_current_lines(export: Export) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.clock import wall_clock
 from curbside.functions.exact import rounded_quotient, rounded_quotient_sql
 from curbside.functions.units import (
     FREEZING_POINT_F,
@@ -15,7 +14,7 @@ from curbside.functions.units import (
     register_python_conversion,
 )
 from curbside.operators.joins import join_suffixed, lookup
-from curbside.plans.orders import CURRENT_LINES_SQL, JOINED_ROWS_SQL, read_current_lines
+from curbside.plans.orders import CURRENT_LINES_SQL, JOINED_ROWS_SQL, mark_changed_lines
 from curbside.sources.export import Export, WeatherTables
 from curbside.sources.replay import CUTOVER, CUTOVER_SQL
 
@@ -131,7 +130,8 @@ def weather_geo_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_for_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings needed to refresh the days whose lines were written since the bulk load."""
     export = Export(spark, data_dir)
-    changed = read_current_lines(export).where(F.col("changed_at") >= wall_clock(CUTOVER))
+    lines, headers = export.table("order_detail"), export.table("order_header")
+    changed = mark_changed_lines(lines, headers, export.masters(), CUTOVER).where("has_changed")
     return readings_for_lines(export.table("history_day"), changed)
 
 

@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from curbside.files import Files
-from curbside.functions.clock import wall_clock
-from curbside.session import concurrently, scratch_folder
+from curbside.session import concurrently
 from curbside.sources.export import Export
-from curbside.sources.feed import Feed
 from curbside.sources.schemas import SCHEMAS
+from curbside.tables.table import Table
+from curbside.warehouse import RAW_POS, Warehouse
 
 ORDER_TABLES = ("order_detail", "order_header")
 # The end of the initial bulk load. Everything from here on arrives as an increment.
@@ -22,20 +20,18 @@ CUTOVER_SQL = f"TIMESTAMP '{CUTOVER}'"
 
 
 class Replay:
-    """Splits tables of an export into numbered loads and lands them in feeds, rows unchanged.
+    """Appends tables of an export to those of a scratch ``warehouse`` in parts, rows unchanged.
 
-    ``load`` gives each row's load number. Numbers in ``always`` land even without rows.
+    ``loads`` has one SQL condition per load; each row must meet exactly one of them.
     """
 
-    def __init__(
-        self, export: Export, tables: Sequence[str], load: Column, always: Sequence[int] = ()
-    ):
+    def __init__(self, export: Export, tables: Sequence[str], loads: Sequence[str]):
         self.export = export
+        self.warehouse = Warehouse.scratch(export.spark)
         self._tables = tables
-        self._folder = scratch_folder(export.spark, "replay")
-        self._files = Files(export.spark, self._folder)
-        found = concurrently(export.spark, lambda name: self._split(name, load), tables)
-        self._numbers = sorted({*always}.union(*found))
+        self._remaining = enumerate(loads, start=1)
+        for name in tables:
+            self.table(name).create(SCHEMAS[name])
 
     @classmethod
     def in_two(
@@ -46,34 +42,38 @@ class Replay:
         cutover: datetime = CUTOVER,
     ) -> Replay:
         """Load 1 has the rows from before ``cutover``, load 2 the rest."""
-        return cls(export, tables, F.when(F.col(by) < wall_clock(cutover), 1).otherwise(2), (1, 2))
+        before = f"{by} < TIMESTAMP_NTZ '{cutover}'"
+        return cls(export, tables, [before, f"NOT ({before})"])
 
     @classmethod
     def by_year(cls, export: Export, tables: Sequence[str] = ORDER_TABLES) -> Replay:
         """One load for each year in which rows landed."""
-        return cls(export, tables, F.year("landed_at"))
+        years = {year for name in tables for year in landing_years(export.table(name))}
+        return cls(export, tables, [landed_in(year) for year in sorted(years)])
 
-    def feed(self, table: str) -> Feed:
-        return Feed(self.export.spark, f"{self._folder}/landed/{table}", SCHEMAS[table])
+    def table(self, name: str) -> Table:
+        """The table in which the loads of ``name`` land."""
+        return self.warehouse.table(RAW_POS, name)
 
     def loads(self) -> Iterator[int]:
         """Land the next load at each step, oldest first, and yield its number."""
-        while self._numbers:
-            number = self._numbers.pop(0)
-            for table in self._tables:
-                self._land(table, number)
+        for number, condition in self._remaining:
+            self._land(condition)
             yield number
 
-    def _split(self, table: str, load: Column) -> set[int]:
-        held = f"{self._folder}/held/{table}"
-        self.export.table(table).withColumn("load", load).write.partitionBy("load").parquet(held)
-        self._files.make_folder(self.feed(table).folder)
-        return {int(name.removeprefix("load=")) for name in self._files.names(held)}
-
-    def _land(self, table: str, number: int) -> None:
-        held = f"{self._folder}/held/{table}/load={number}"
-        target = f"{self.feed(table).folder}/{number}"
-        if self._files.exists(held):
-            self._files.move(held, target)
-        else:
-            self.export.table(table).limit(0).write.parquet(target)
+    def _land(self, condition: str) -> None:
+        def append(name: str) -> None:
+            self.table(name).append(self.export.table(name).where(condition))
+
+        concurrently(self.export.spark, append, self._tables)
+
+
+def landing_years(rows: DataFrame) -> list[int]:
+    """The years in which any of ``rows`` landed, oldest first."""
+    return sorted(year for (year,) in rows.selectExpr("year(landed_at)").distinct().collect())
+
+
+def landed_in(year: int) -> str:
+    """A SQL condition for the rows that landed in ``year``, in a form that reaches the scan."""
+    start, end = (f"make_timestamp_ntz({number}, 1, 1, 0, 0, 0)" for number in (year, year + 1))
+    return f"landed_at >= {start} AND landed_at < {end}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -13,6 +15,8 @@ from curbside.operators.columns import match_by_name
 from curbside.session import session_with
 from curbside.tables.table import Table
 
+_LOAD_HISTORY = "loaded array<struct<path string, length bigint>>"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -32,15 +36,16 @@ class Stage:
     location: str
     file_format: FileFormat = PARQUET
 
-    def files(self, spark: SparkSession, folder: str) -> dict[str, int]:
-        """The absolute path and size of every file below ``folder``; a missing folder has none."""
+    def locate(self, spark: SparkSession, folders: Sequence[str]) -> list[str]:
+        """The absolute paths of those ``folders`` that exist."""
         files = Files(spark, self.location)
-        path = files.absolute(f"{self.location}/{folder}")
-        return {f"{path}/{name}": size for name, size in files.sizes(path).items()}
+        paths = (files.absolute(f"{self.location}/{folder}") for folder in folders)
+        return [path for path in paths if files.exists(path)]
 
     def read(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
         """The rows of ``files``, with the columns that they carry."""
-        return spark.read.load(list(files), self.file_format.source, **self.file_format.options)
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+        return spark.read.load(literal, self.file_format.source, **self.file_format.options)
 
     def put(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to ``folder`` as new files."""
@@ -55,24 +60,31 @@ def copy_into(table: Table, stage: Stage, folders: Sequence[str], force: bool =
     are dropped, and table columns that nothing fills are null. A missing table is created with the
     columns of the first folder that has files.
 
-    Files are known by path and size, and that list is committed together with the rows, so neither
-    a rerun nor a crash loads a file twice. ``force`` loads them again regardless.
+    Files are known by path and size, and each load's list is committed together with its rows, so
+    neither a rerun nor a crash loads a file twice. ``force`` loads them again regardless.
     """
-    loaded = table.version().note.get("loaded", {}) if table.exists() else {}
-    taken: dict[str, int] = {}
-    file_sets = []
-    for folder in folders:
-        known = taken if force else loaded | taken
-        listed = stage.files(table.spark, folder)
-        if unseen := {path: size for path, size in listed.items() if known.get(path) != size}:
-            file_sets.append(list(unseen))
-            taken |= unseen
-    if not taken:
+    roots = stage.locate(table.spark, folders)
+    new_files = _list_files(table, roots, skip_loaded=table.exists() and not force) if roots else {}
+    if not new_files:
         return 0
 
+    by_folder = defaultdict(list)
+    for path in new_files:
+        by_folder[next(root for root in roots if f"{path}/".startswith(f"{root}/"))].append(path)
     exact_names = session_with(table.spark, {"spark.sql.caseSensitive": "true"})
-    deliveries = [stage.read(exact_names, files) for files in file_sets]
+    deliveries = [stage.read(exact_names, by_folder[r]) for r in sorted(by_folder, key=roots.index)]
     table.create(deliveries[0].schema)
     schema = table.schema
     rows = reduce(DataFrame.union, (match_by_name(part, schema) for part in deliveries))
-    return table.append(rows, loaded=loaded | taken).note["written"]["insert"]
+    loaded = [{"path": path, "length": length} for path, length in new_files.items()]
+    return table.append(rows, loaded=loaded).note["written"]["insert"]
+
+
+def _list_files(table: Table, roots: list[str], skip_loaded: bool) -> dict[str, int]:
+    """The size of each file to load. Spark lists and compares, so only new names are fetched."""
+    listing = table.spark.read.load(roots, "binaryFile", recursiveFileLookup="true")
+    files = listing.select("path", "length")
+    if skip_loaded:
+        loaded = table.log.notes(_LOAD_HISTORY).selectExpr("inline(loaded)")
+        files = files.join(loaded, ["path", "length"], "left_anti")
+    return dict(sorted(files.collect()))

@@ -105,8 +105,8 @@ class BoundedOrderJoin:
 def stream_bounded_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with their headers, or without any, after two loads with a stop in between."""
     replay = Replay.in_two(Export(spark, data_dir))
-    join = BoundedOrderJoin.open(Warehouse.scratch(spark))
-    lines, headers = replay.feed("order_detail").stream(), replay.feed("order_header").stream()
+    join = BoundedOrderJoin.open(replay.warehouse)
+    lines, headers = replay.table("order_detail").stream(), replay.table("order_header").stream()
     drain_each_load(replay, join.writer(lines, headers))
     return join.result()
 

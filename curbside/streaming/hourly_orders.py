@@ -37,7 +37,7 @@ _ORDERS_LAYOUT = Layout(
 )
 _COUNTS_LAYOUT = Layout(
     columns(**_COUNT_COLUMNS),
-    keys=("truck_id", "window_start"),
+    keys=("window_start", "truck_id"),
     cluster_by=("window_start", "truck_id"),
 )
 _ON_TIME_WINS = MergeRule(update_if="source.on_time_orders > stored.on_time_orders")
@@ -69,8 +69,8 @@ def count_hourly_orders(headers: DataFrame, counts: RunningTotals) -> DataStream
 def stream_hourly_truck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts after two loads, with a stop in between."""
     replay = Replay.in_two(Export(spark, data_dir), ["order_header"])
-    counts = hourly_orders_table(Warehouse.scratch(spark))
-    drain_each_load(replay, count_hourly_orders(replay.feed("order_header").stream(), counts))
+    counts = hourly_orders_table(replay.warehouse)
+    drain_each_load(replay, count_hourly_orders(replay.table("order_header").stream(), counts))
     return counts.read()
 
 

@@ -7,25 +7,33 @@ the largest table as its state. Each batch is checked against the stored table i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.operators.joins import join_nulls_equal
-from curbside.operators.narrowing import KeySpan, narrow
+from curbside.operators.narrowing import KeyFilter
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
+from curbside.sources.schemas import SCHEMAS
 from curbside.streaming.runner import drain_each_load, for_each_batch
 from curbside.tables.table import Batch, Table
-from curbside.warehouse import HARMONIZED, Warehouse
+from curbside.warehouse import HARMONIZED
+
+LINE_VALUES = tuple(name for name in SCHEMAS["order_detail"].names if name != "landed_at")
 
 
 def ingest_lines(lines: DataFrame, table: Table) -> DataStreamWriter:
     """A writer that appends each of the streamed ``lines`` unless ``table`` has its values."""
-    values = lines.drop("landed_at")
+    values = lines.select(*LINE_VALUES)
     table.create(values.schema)
 
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
-        stored = narrow(table.read(), "order_detail_id", rows, KeySpan.of(rows, "order_detail_id"))
-        table.append(join_nulls_equal(rows.distinct(), stored, rows.columns, "left_anti"), batch)
+        seen = rows.selectExpr("*", "false AS is_stored")
+        if table.version().note["rows"]:
+            stored = KeyFilter.of(rows, "order_detail_id").narrow(table.read())
+            seen = seen.union(stored.selectExpr("*", "true AS is_stored"))
+        # One grouping drops both the copies within the batch and the lines that are stored already.
+        different = seen.groupBy(*LINE_VALUES).agg(F.expr("any(is_stored) AS is_stored"))
+        table.append(different.where("NOT is_stored"), batch)
 
     return for_each_batch(values, table, "line_ingest", append_unseen)
 
@@ -33,8 +41,8 @@ def ingest_lines(lines: DataFrame, table: Table) -> DataStreamWriter:
 def stream_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested lines after two loads, with a stop in between."""
     replay = Replay.in_two(Export(spark, data_dir), ["order_detail"])
-    table = Warehouse.scratch(spark).table(HARMONIZED, "distinct_lines")
-    drain_each_load(replay, ingest_lines(replay.feed("order_detail").stream(), table))
+    table = replay.warehouse.table(HARMONIZED, "distinct_lines")
+    drain_each_load(replay, ingest_lines(replay.table("order_detail").stream(), table))
     return table.read()
 
 

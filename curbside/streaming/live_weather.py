@@ -17,7 +17,7 @@ from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, DATE, TEXT, columns
 from curbside.streaming.runner import drain_each_load, upsert_updates
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
-from curbside.warehouse import ANALYTICS, Warehouse
+from curbside.warehouse import ANALYTICS
 
 CITY_WEATHER_LAYOUT = Layout(
     columns(
@@ -41,7 +41,7 @@ def stream_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city weather after two loads of readings, with a stop in between."""
     export = Export(spark, data_dir)
     replay = Replay.in_two(export, ["history_day"], by="date_valid_std")
-    table = Warehouse.scratch(spark).keyed_table(ANALYTICS, "city_weather", CITY_WEATHER_LAYOUT)
-    readings = replay.feed("history_day").stream()
+    table = replay.warehouse.keyed_table(ANALYTICS, "city_weather", CITY_WEATHER_LAYOUT)
+    readings = replay.table("history_day").stream()
     drain_each_load(replay, track_weather(readings, export.weather(), table))
     return table.read().drop(AUDIT_COLUMN)

@@ -13,11 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.sources.replay import Replay
 from curbside.tables.keyed import KeyedTable
-from curbside.tables.table import Batch, Table
+from curbside.tables.table import Batch, VersionedTable
 
 
 def for_each_batch(
-    stream: DataFrame, table: Table, name: str, apply: Callable[[DataFrame, Batch], object]
+    stream: DataFrame,
+    table: VersionedTable,
+    name: str,
+    apply: Callable[[DataFrame, Batch], object],
 ) -> DataStreamWriter:
     """A writer that passes each batch to ``apply``, which writes to ``table`` under that batch."""
     return stream.writeStream.option("checkpointLocation", table.checkpoint(name)).foreachBatch(

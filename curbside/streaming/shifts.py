@@ -15,20 +15,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.functions.clock import epoch_micros, seconds_between
 from curbside.operators.merge import MergeRule
-from curbside.operators.narrowing import KeySpan, narrow
+from curbside.operators.narrowing import KeyFilter
+from curbside.session import cached
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, WALL_CLOCK, columns
 from curbside.streaming.runner import drain_each_load, for_each_batch
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
 from curbside.tables.table import Batch, Table
-from curbside.warehouse import ANALYTICS, HARMONIZED, Warehouse
+from curbside.warehouse import ANALYTICS, HARMONIZED
 
 LONGEST_PAUSE_SECONDS = 2 * 3_600
 
 SHIFTS_LAYOUT = Layout(
     columns(truck_id=BIGINT, shift_start=WALL_CLOCK, shift_end=WALL_CLOCK, order_count=BIGINT),
-    keys=("truck_id", "shift_start"),
+    keys=("shift_start", "truck_id"),
     cluster_by=("truck_id", "shift_start"),
 )
 _UPSERT_OR_REMOVE = MergeRule(delete_if="source.order_count IS NULL")
@@ -46,16 +47,13 @@ def track_shifts(headers: DataFrame, shifts: KeyedTable, slot_orders: Table) ->
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         slot_orders.append(rows.drop("order_ts"), batch)
-        grown = _grown_shifts(rows, shifts.read()).persist()
-        try:
+        with cached(_grown_shifts(rows, shifts.read())) as grown:
             absorbed = grown.selectExpr(
                 "truck_id", "explode(array_remove(stored_starts, shift_start)) AS shift_start"
             )
             counted = _with_order_counts(grown, slot_orders.read())
             source = counted.unionByName(absorbed, allowMissingColumns=True)
             shifts.merge(source, _UPSERT_OR_REMOVE, batch)
-        finally:
-            grown.unpersist()
 
     return for_each_batch(stamps, shifts, "headers", apply)
 
@@ -94,7 +92,8 @@ def _with_order_counts(shifts: DataFrame, slot_orders: DataFrame) -> DataFrame:
         *shift, F.explode(F.sequence(_slot("shift_start"), _slot("shift_end"))).alias("slot")
     )
     return (
-        narrow(slot_orders, "slot", slots, KeySpan.of(slots, "slot"))
+        KeyFilter.of(slots, "slot")
+        .narrow(slot_orders)
         .join(slots, ["truck_id", "slot"])
         .groupBy(*shift)
         .agg(F.count_distinct("order_id").alias("order_count"))
@@ -104,10 +103,10 @@ def _with_order_counts(shifts: DataFrame, slot_orders: DataFrame) -> DataFrame:
 def stream_truck_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shifts after two loads, with a stop in between."""
     replay = Replay.in_two(Export(spark, data_dir), ["order_header"])
-    warehouse = Warehouse.scratch(spark)
-    shifts = warehouse.keyed_table(ANALYTICS, "truck_shifts", SHIFTS_LAYOUT)
-    slot_orders = warehouse.table(HARMONIZED, "truck_slot_orders")
-    drain_each_load(replay, track_shifts(replay.feed("order_header").stream(), shifts, slot_orders))
+    shifts = replay.warehouse.keyed_table(ANALYTICS, "truck_shifts", SHIFTS_LAYOUT)
+    slot_orders = replay.warehouse.table(HARMONIZED, "truck_slot_orders")
+    headers = replay.table("order_header").stream()
+    drain_each_load(replay, track_shifts(headers, shifts, slot_orders))
     return shifts.read().drop(AUDIT_COLUMN)
 
 

@@ -22,7 +22,7 @@ from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, TEXT, WALL_CLOCK, columns
 from curbside.streaming.runner import drain_each_load, upsert_updates
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
-from curbside.warehouse import OPS, Warehouse
+from curbside.warehouse import OPS
 
 # The state function counts time in microseconds.
 _HOUR = 3_600_000_000
@@ -118,8 +118,8 @@ def stream_silent_truck_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts, cleared and open, after two loads with a stop in between."""
     export = Export(spark, data_dir)
     replay = Replay.in_two(export, ["order_header"])
-    alerts = Warehouse.scratch(spark).keyed_table(OPS, "silent_trucks", ALERTS_LAYOUT)
-    headers = replay.feed("order_header").stream()
+    alerts = replay.warehouse.keyed_table(OPS, "silent_trucks", ALERTS_LAYOUT)
+    headers = replay.table("order_header").stream()
     drain_each_load(replay, watch_trucks(headers, export.table("truck"), alerts))
     return alerts.read().drop(AUDIT_COLUMN)
 

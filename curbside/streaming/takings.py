@@ -65,9 +65,9 @@ def track_takings(headers: DataFrame, truck: DataFrame, takings: RunningTotals)
 
 def stream_city_takings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live takings after two loads, with a stop in between."""
-    export, takings = Export(spark, data_dir), city_takings_table(Warehouse.scratch(spark))
+    export = Export(spark, data_dir)
     replay = Replay.in_two(export, ["order_header"])
-    headers = replay.feed("order_header").stream()
+    headers, takings = replay.table("order_header").stream(), city_takings_table(replay.warehouse)
     drain_each_load(replay, track_takings(headers, export.table("truck"), takings))
     return takings.read()
 

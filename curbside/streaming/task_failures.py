@@ -14,7 +14,7 @@ from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, TEXT, WALL_CLOCK, columns
 from curbside.streaming.runner import drain_each_load, upsert_updates
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
-from curbside.warehouse import OPS, Warehouse
+from curbside.warehouse import OPS
 
 FAILURES_LAYOUT = Layout(
     columns(task_name=TEXT, window_start=WALL_CLOCK, run_count=BIGINT, failed=BIGINT),
@@ -43,8 +43,8 @@ def stream_task_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours with failures after the log up to its last day, a stop, and then the rest."""
     last_day = EXPORTED_AT - timedelta(days=1)
     replay = Replay.in_two(Export(spark, data_dir), ["task_history"], "scheduled_time", last_day)
-    table = Warehouse.scratch(spark).keyed_table(OPS, "task_failures", FAILURES_LAYOUT)
-    drain_each_load(replay, watch_failures(replay.feed("task_history").stream(), table))
+    table = replay.warehouse.keyed_table(OPS, "task_failures", FAILURES_LAYOUT)
+    drain_each_load(replay, watch_failures(replay.table("task_history").stream(), table))
     return table.read().drop(AUDIT_COLUMN)
 
 

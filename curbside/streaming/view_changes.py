@@ -1,145 +1,77 @@
 """The change stream of the flat order view.
 
 A line may arrive months before or after its header. A stream-stream join would therefore have to
-keep both tables in its state store for ever. The files that were consumed earlier already hold
-those rows, so each batch is instead joined to just the part of them that shares its order ids.
+keep both tables in its state store for ever. The raw tables already hold those rows, so each batch
+is instead joined to just the part of the earlier loads that shares its order ids.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.operators.joins import lookup, mark_listed
-from curbside.operators.latest import latest
-from curbside.operators.narrowing import narrow
-from curbside.plans.orders import (
-    FLAT_COLUMNS,
-    FLAT_COLUMNS_SQL,
-    LANDED_COLUMNS,
-    ROWS_BY_RUN_SQL,
-    describe,
-    flatten,
-    joinable_lines,
-    owned_trucks,
-    weighted_headers,
-)
-from curbside.session import materialize
+from curbside.operators.narrowing import KeyFilter
+from curbside.plans.orders import FLAT_COLUMNS_SQL, ROWS_BY_RUN_SQL
+from curbside.plans.view_delta import ViewDelta
+from curbside.session import concurrently, materialize
 from curbside.sources.export import Export, MasterLists
 from curbside.sources.replay import Replay
-from curbside.streaming.order_files import Arrivals, OrderFeeds
 from curbside.streaming.runner import drain, drain_each_load
-from curbside.tables.table import Batch, Table
+from curbside.tables.table import VERSION_COLUMN, Batch, Table
 from curbside.tables.versions import VersionLog
-from curbside.warehouse import HARMONIZED, Warehouse
+from curbside.warehouse import HARMONIZED, RAW_POS, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class ViewDelta:
-    """The rows that the flat view gained: those whose line or header is new.
+class Position:
+    """How far the two raw order tables have been read, as their version numbers."""
 
-    ``lines`` and ``headers`` hold the new rows and the earlier ones that they may join, told apart
-    by the column ``is_new``.
-    """
-
-    lines: DataFrame
-    headers: DataFrame
-    masters: MasterLists
-
-    @classmethod
-    def of_new_entries(
-        cls, lines: DataFrame, headers: DataFrame, before: MasterLists, after: MasterLists
-    ) -> ViewDelta:
-        """The rows that the view gains from ids that are listed ``after`` but not ``before``."""
-        lines = mark_listed(lines, before.menu, "menu_item_id", "had_item")
-        headers = mark_listed(headers, owned_trucks(before), "truck_id", "had_truck")
-        headers = mark_listed(headers, before.truck_location, "location_id", "had_location")
-        return cls(
-            lines.withColumn("is_new", F.expr("NOT had_item")),
-            headers.withColumn("is_new", F.expr("NOT (had_truck AND had_location)")),
-            after,
-        )
-
-    def rows(self) -> DataFrame:
-        """Every gained row, as often as the view has it."""
-        new_lines = flatten(self.lines.where("is_new"), self.headers, self.masters)
-        new_headers = self.headers.where("is_new")
-        return new_lines.union(flatten(self.lines.where("NOT is_new"), new_headers, self.masters))
-
-    def newest_rows(self) -> DataFrame:
-        """The newest row of each line that gained any; ``view_rows`` counts what it gained.
-
-        The count is worked out from weights, so copies and versions never multiply.
-        """
-        orders = latest(
-            weighted_headers(self.headers, self.masters),
-            "order_id",
-            by="header_landed_at",
-            copies=F.sum("copies"),
-            new_copies=F.expr("sum(IF(is_new, copies, 0))"),
-        ).drop("is_new")
-        gained = (
-            lookup(joinable_lines(self.lines, self.masters), orders, "order_id")
-            .withColumn("view_rows", F.expr("IF(is_new, copies, new_copies)"))
-            .where("view_rows > 0")
-        )
-        newest = latest(gained, "order_detail_id", "line_landed_at", view_rows=F.sum("view_rows"))
-        return describe(newest, self.masters).select(*FLAT_COLUMNS, *LANDED_COLUMNS, "view_rows")
-
-    def rows_per_date(self) -> DataFrame:
-        """The number of gained rows for each order date, counted without producing them."""
-        lines = (
-            joinable_lines(self.lines, self.masters)
-            .groupBy("order_id")
-            .agg(F.count("*").alias("all_lines"), F.count_if("is_new").alias("new_lines"))
-        )
-        return (
-            lookup(weighted_headers(self.headers, self.masters), lines, "order_id")
-            .groupBy(F.col("order_ts").cast("date").alias("date"))
-            .agg(F.expr("sum(copies * IF(is_new, all_lines, new_lines)) AS pending_rows"))
-            .where("pending_rows > 0")
-        )
-
-    def has_rows(self) -> bool:
-        return not self.rows_per_date().isEmpty()
+    lines: int = 0
+    headers: int = 0
 
 
 @dataclass(frozen=True)
 class ViewChanges:
-    """One consumer's position in the view's changes; ``progress`` lists the files it has used."""
+    """One consumer's view of the changes; ``progress`` has its position after each batch."""
 
-    feeds: OrderFeeds
+    lines: Table
+    headers: Table
     masters: MasterLists
     progress: VersionLog
 
     @classmethod
     def open(
-        cls, warehouse: Warehouse, feeds: OrderFeeds, masters: MasterLists, name: str = "pos_stream"
+        cls, warehouse: Warehouse, masters: MasterLists, name: str = "pos_stream"
     ) -> ViewChanges:
-        """The stream called ``name``. Each consumer needs a name of its own."""
-        return cls(feeds, masters, warehouse.log(HARMONIZED, name))
+        """The stream called ``name`` on the raw tables. Each consumer needs a name of its own."""
+        tables = warehouse.table(RAW_POS, "order_detail"), warehouse.table(RAW_POS, "order_header")
+        return cls(*tables, masters, warehouse.log(HARMONIZED, name))
 
     @classmethod
-    def of_replay(cls, replay: Replay, warehouse: Warehouse) -> ViewChanges:
-        feeds = OrderFeeds(replay.feed("order_detail"), replay.feed("order_header"))
-        return cls.open(warehouse, feeds, replay.export.masters())
+    def of_replay(cls, replay: Replay) -> ViewChanges:
+        return cls.open(replay.warehouse, replay.export.masters())
+
+    def position(self) -> Position:
+        """What has been consumed."""
+        last = self.progress.latest()
+        return Position(**last.note) if last else Position()
 
     def pending(self) -> ViewDelta:
         """What the next run would consume. Looking doesn't consume it."""
-        used = self._used()
-        return self._delta(*self.feeds.arrivals_besides(used["lines"] + used["headers"]), used)
+        loaded = Position(self.lines.version().number, self.headers.version().number)
+        return self._delta(self.position(), loaded)
 
     def newly_listed(self, before: MasterLists) -> ViewDelta:
-        """The rows that files consumed with the lists ``before`` lost for want of an entry."""
-        used, feeds = self._used(), self.feeds
-        consumed = feeds.lines.read_files(used["lines"]), feeds.headers.read_files(used["headers"])
+        """The rows that loads consumed with the lists ``before`` lost for want of an entry."""
+        done = self.position()
+        consumed = self.lines.read(done.lines), self.headers.read(done.headers)
         return ViewDelta.of_new_entries(*consumed, before, self.masters)
 
     def consumer(self, apply: Callable[[ViewDelta, int], object]) -> DataStreamWriter:
@@ -149,37 +81,44 @@ class ViewChanges:
         again, so it must write under the batch number.
         """
 
-        def consume(lines: Arrivals, headers: Arrivals, number: int) -> None:
+        def consume(arrived: DataFrame, number: int) -> None:
             last = self.progress.latest()
             if last and last.number >= number:
                 return
-            used = self._used()
-            apply(self._delta(lines, headers, used), number)
-            now = {"lines": used["lines"] + lines.files, "headers": used["headers"] + headers.files}
-            self.progress.publish(self.progress.draft(), number, now)
-
-        return self.feeds.for_each_batch(f"{self.progress.root}/checkpoint", consume)
+            start = self.position()
+            ((lines, headers),) = arrived.selectExpr("max(lines)", "max(headers)").collect()
+            end = Position(lines or start.lines, headers or start.headers)
+            # Spark cannot prune or filter inside a micro-batch, so the delta reopens its folders.
+            apply(self._delta(start, end), number)
+            self.progress.publish(self.progress.draft(), number, asdict(end))
+
+        lines = self.lines.stream().selectExpr(f"{VERSION_COLUMN} AS lines", "0 AS headers")
+        headers = self.headers.stream().selectExpr("0 AS lines", f"{VERSION_COLUMN} AS headers")
+        writer = lines.union(headers).writeStream.foreachBatch(consume)
+        return writer.option("checkpointLocation", f"{self.progress.root}/checkpoint")
 
     def skip_pending(self) -> None:
         """Consume what is pending without using it, to follow the view from now on only."""
         drain(self.consumer(lambda delta, number: None))
 
-    def _used(self) -> dict[str, list[str]]:
-        last = self.progress.latest()
-        return last.note if last else {"lines": [], "headers": []}
+    def _delta(self, start: Position, end: Position) -> ViewDelta:
+        new_lines = self.lines.appended(start.lines, end.lines)
+        new_headers = self.headers.appended(start.headers, end.headers)
+        sides = [
+            (new_lines, self.lines, start.lines, new_headers),
+            (new_headers, self.headers, start.headers, new_lines),
+        ]
+        lines, headers = concurrently(self.lines.spark, lambda side: _with_partners(*side), sides)
+        return ViewDelta(lines, headers, self.masters)
 
-    def _delta(self, lines: Arrivals, headers: Arrivals, used: dict[str, list[str]]) -> ViewDelta:
-        def with_partners(new: Arrivals, earlier: DataFrame, other: Arrivals) -> DataFrame:
-            partners = narrow(earlier, "order_id", other.rows, other.orders)
-            return new.rows.withColumn("is_new", F.lit(True)).unionByName(
-                partners.withColumn("is_new", F.lit(False))
-            )
 
-        return ViewDelta(
-            with_partners(lines, self.feeds.lines.read_files(used["lines"]), headers),
-            with_partners(headers, self.feeds.headers.read_files(used["headers"]), lines),
-            self.masters,
-        )
+def _with_partners(new: DataFrame, table: Table, consumed: int, other_side: DataFrame) -> DataFrame:
+    """The ``new`` rows of ``table``, and those ``consumed`` before that ``other_side`` may join."""
+    rows = new.selectExpr("*", "true AS is_new")
+    if not consumed:
+        return rows
+    partners = KeyFilter.of(other_side, "order_id").narrow(table.read(consumed))
+    return rows.union(partners.selectExpr("*", "false AS is_new"))
 
 
 def store_changes(changes: ViewChanges, table: Table) -> DataStreamWriter:
@@ -202,9 +141,9 @@ def peek(changes: ViewChanges) -> DataFrame:
 
 def pos_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the view's change stream emits over the bulk load, the increment and an idle run."""
-    replay, warehouse = Replay.in_two(Export(spark, data_dir)), Warehouse.scratch(spark)
-    emitted = warehouse.table(HARMONIZED, "pos_changes")
-    writer = store_changes(ViewChanges.of_replay(replay, warehouse), emitted)
+    replay = Replay.in_two(Export(spark, data_dir))
+    emitted = replay.warehouse.table(HARMONIZED, "pos_changes")
+    writer = store_changes(ViewChanges.of_replay(replay), emitted)
     drain_each_load(replay, writer)
     drain(writer)
     return emitted.read()
@@ -213,8 +152,7 @@ def pos_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_changes_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is pending, per date, once the bulk load is consumed and the increment has landed."""
     replay = Replay.in_two(Export(spark, data_dir))
-    changes = ViewChanges.of_replay(replay, Warehouse.scratch(spark))
-    loads = replay.loads()
+    changes, loads = ViewChanges.of_replay(replay), replay.loads()
     next(loads)
     changes.skip_pending()
     next(loads)

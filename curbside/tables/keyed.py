@@ -1,26 +1,23 @@
 """Upserts with a change log, on plain Parquet.
 
-``MERGE INTO`` needs a table format that a stock Spark doesn't ship, so a merge is a join whose
-result is appended: the new files are the change log and part of the table at once. The rows that
-they supersede are listed by position, and readers leave them out with an anti join. A file is
-rewritten only when a good part of it is superseded, so a few late corrections that are scattered
-over years cost about as much as they weigh.
+``MERGE INTO`` needs a table format that a stock Spark doesn't ship, and rewriting partitions is no
+way out when each delivery corrects a few rows of every past month. So a merge is a join whose
+result is appended, and those rows are the change log and part of the table at once::
+
+    table = (rows of the last full write + changes since) ANTI JOIN the keys that changes replaced
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructType, TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
-from curbside.functions.exact import sum_counts
 from curbside.operators.columns import cast_to, quoted
-from curbside.operators.joins import join_nulls_equal
 from curbside.operators.merge import (
     CHANGE_TYPE,
     DELETE,
@@ -29,22 +26,21 @@ from curbside.operators.merge import (
     UPSERT,
     MergeRule,
     merge_changes,
+    same_key,
 )
-from curbside.operators.narrowing import KeySpan, broadcast_if_few, narrow
-from curbside.session import materialize
-from curbside.sources.schemas import BIGINT, INT, TEXT, columns
-from curbside.tables.table import Batch, Table, write_parquet
+from curbside.operators.narrowing import SEARCHABLE_TYPES, KeyFilter
+from curbside.session import cached
+from curbside.sources.schemas import INT, TEXT, columns
+from curbside.tables.table import ROWS, VERSION_COLUMN, Batch, VersionedTable, write_parquet
 from curbside.tables.versions import Version, VersionLog
 
 AUDIT_COLUMN = "meta_updated_at"
-CHANGE_VERSION = "change_version"
-# A file is rewritten once its superseded rows reach this share of the rows of an average file.
-REWRITE_SHARE = 0.1
+# A table is compacted once readers have to skip this many replaced rows per current row.
+COMPACTION_SHARE = 0.25
+# A small table is also compacted after this many merges, to keep its files few.
+COMPACTION_MERGES = 24
 
-_IS_LIVE = f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'"
-_POSITION = columns(file_name=TEXT, row_index=BIGINT)
-_PREVIOUS_POSITION = columns(previous_file_name=TEXT, previous_row_index=BIGINT)
-_NONE_SUPERSEDED = {"files": [], "rows": 0}
+_CHANGES, _REPLACED = "changes", "replaced"
 
 
 class AmbiguousMergeError(ValueError):
@@ -57,13 +53,14 @@ class Layout:
 
     Attributes:
         schema: The columns, without the audit column that every keyed table gets.
-        keys: The columns by which source rows find stored rows.
+        keys: The columns by which source rows find stored rows. A large table is searched by the
+            first id, date or time among them.
         cluster_by: Rows that are equal in the first of these share files, sorted by all of them.
             Choose what late corrections and readers have in common, usually a date.
         nulls_match: Whether a null key value matches a null.
         internal: Columns that the jobs need but that readers don't see.
         log_previous: Columns whose old value the change log keeps as ``previous_<name>``.
-        small_rows: Up to this size the table is cheaper to join and rewrite than to search.
+        small_rows: Up to this size the table is cheaper to join whole than to search.
     """
 
     schema: StructType
@@ -79,204 +76,225 @@ class Layout:
         return StructType([*self.schema]).add(AUDIT_COLUMN, TimestampType())
 
     @property
-    def change_schema(self) -> StructType:
-        about = {CHANGE_VERSION: INT, CHANGE_TYPE: TEXT}
+    def visible(self) -> list[str]:
+        return [name for name in self.stored_schema.names if name not in self.internal]
+
+    @property
+    def change_details(self) -> StructType:
+        """The columns that say what a change did."""
         previous = {f"previous_{name}": self.schema[name].dataType for name in self.log_previous}
-        return StructType([*columns(**about), *self.stored_schema, *columns(**previous)])
+        return columns(**{CHANGE_TYPE: TEXT}, **previous)
 
     @property
-    def visible(self) -> list[str]:
-        return [name for name in self.stored_schema.names if name not in self.internal]
+    def replaced_schema(self) -> StructType:
+        """What is kept of a replaced row, and the version that it was ``replaced_in``."""
+        kept = [field for field in self.schema if field.name in self.keys + self.log_previous]
+        return StructType(kept).add("replaced_in", INT)
+
+    @property
+    def is_replaced(self) -> str:
+        """SQL for whether the row ``stored`` is older than the entry ``replaced`` for its key."""
+        same = same_key("stored", "replaced", self.keys, self.nulls_match)
+        return f"{same} AND stored.{VERSION_COLUMN} < replaced.replaced_in"
+
+    @property
+    def search_key(self) -> str | None:
+        usable = (k for k in self.keys if isinstance(self.schema[k].dataType, SEARCHABLE_TYPES))
+        return next(usable, None)
 
 
-class KeyedTable(Table):
-    """A table that takes merges and logs them. Opening it creates it if it is missing."""
+class KeyedTable(VersionedTable):
+    """A table that takes merges and logs them. Opening it creates it if it is missing.
+
+    Its notes also count the ``merges`` and the ``replaced`` rows since the last full write.
+    """
 
     def __init__(self, log: VersionLog, layout: Layout):
         super().__init__(log)
         self.layout = layout
+        self._file_schema = StructType(
+            [*layout.stored_schema.add(VERSION_COLUMN, INT), *layout.change_details]
+        )
         self.create(layout.stored_schema)
 
     def read(self, version: int | None = None) -> DataFrame:
-        chosen = self.version(version)
-        rows = _without(self._rows_in(chosen.note["files"]), self._superseded(chosen))
+        """The rows of a version, by default the latest. Later writes don't change the result."""
+        return self._current(self.version(version)).selectExpr(*map(quoted, self.layout.visible))
+
+    def read_where(self, condition: str) -> DataFrame:
+        """``read().where(condition)`` for a condition on the keys and ``log_previous`` columns.
+
+        It also cuts down the list of replaced rows, so its cost doesn't grow with the table.
+        """
+        rows = self._current(self.version(), lambda part: part.where(condition))
         return rows.selectExpr(*map(quoted, self.layout.visible))
 
+    def changes(self, version: int | None = None) -> DataFrame:
+        """The change log of one version, by default of all."""
+        versions = f"{self.log.published}/*" if version is None else self.log.folder(version)
+        folders = f"{versions}/{_CHANGES}"
+        is_logged = self.log.files.last_match(folders) is not None
+        return self._scan([folders] if is_logged else [], self._file_schema)
+
+    def change_stream(self) -> DataFrame:
+        """The change log as a stream, from the table's creation on. Batches hold whole merges."""
+        reader = self.spark.readStream.schema(self._file_schema)
+        return reader.parquet(f"{self.log.published}/*/{_CHANGES}")
+
     def rebuild(self, rows: DataFrame) -> Version:
         """Make ``rows`` the whole table. The change log doesn't record this."""
-        return self.replace(self._clustered(_stamped(rows)), superseded=_NONE_SUPERSEDED)
+        return self._write_whole(_stamped(self._clustered(rows)))
+
+    def compact(self) -> Version:
+        """Rewrite the table as it is, so that readers have no replaced rows to skip."""
+        return self._write_whole(self._clustered(self._current(self.version())))
 
     def merge(
         self,
         source: DataFrame,
         rule: MergeRule = UPSERT,
         batch: Batch | None = None,
-        probe: DataFrame | None = None,
         tally: Sequence[str] = (),
     ) -> Version:
         """Apply ``source`` by ``rule``; a ``batch`` that was applied before changes nothing.
 
-        Columns that the source lacks keep their stored value. A large table is searched for the
-        source's keys first; if ``probe`` has at least those keys, the source needn't be staged for
-        that. The version's note counts the rows ``written`` by kind, and its ``tallies`` sum the
-        source columns in ``tally`` over them.
+        Columns that the source lacks keep their stored value. The version's note counts the rows
+        ``written`` by kind, and its ``tallies`` sum the source columns in ``tally`` over them.
         """
         if replayed := self.applied(batch):
             return replayed
-        base, draft = self.version(), self.log.draft()
-        if base.note["rows"] <= self.layout.small_rows:
-            stored = _without(self._rows_in(base.note["files"]), self._superseded(base))
-        else:
-            if probe is None:
-                source = probe = materialize(source, "merge-source")
-            stored = self._rows_with_keys(base, probe)
-
-        seen = self._write_changes(base, draft, stored, source, rule, tally)
-        note = {"files": base.note["files"]}
-        if seen[UPDATE] or seen[DELETE]:
-            note = self._supersede(base, draft, seen[UPDATE] + seen[DELETE])
-        if seen[INSERT] or seen[UPDATE]:
-            note["files"] = note["files"] + self._drafted(base, draft, "changes")
-        return self._publish(
-            base,
-            draft,
-            batch,
-            rows=base.note["rows"] + seen[INSERT] - seen[DELETE],
-            written={kind: seen[kind] for kind in (INSERT, UPDATE, DELETE)},
-            tallies={name: seen[name] for name in tally},
-            **note,
-        )
-
-    def changes(self, version: int | None = None) -> DataFrame:
-        """The change log of one version, by default of all."""
-        numbers = range(self.version().number + 1) if version is None else [version]
-        folders = [f"{self.log.name(number)}/changes" for number in numbers]
-        logged = [f for f in folders if self.log.files.exists(f"{self.log.published}/{f}")]
-        return self._scan(logged, self.layout.change_schema)
-
-    def change_stream(self) -> DataFrame:
-        """The change log as a stream, from the table's creation on. Batches hold whole merges."""
-        reader = self.spark.readStream.schema(self.layout.change_schema)
-        return reader.parquet(f"{self.log.published}/*/changes")
+        base = self.version()
+        if self._needs_compaction(base):
+            base = self.compact()
+        key = self.layout.search_key
+        if key is None or self._is_small(base):
+            return self._merge(base, self._current(base), source, rule, batch, tally)
+        with cached(source):
+            stored = self._current(base, KeyFilter.of(source, key).narrow)
+            return self._merge(base, stored, source, rule, batch, tally)
 
     def select_statement(self) -> str:
         """:meth:`read` as SQL, to define a catalog view of the latest version with."""
-        note, schema, visible = self.version().note, self.layout.stored_schema, self.layout.visible
-        if not note["files"]:
-            nulls = (f"NULL::{schema[c].dataType.simpleString()} AS {quoted(c)}" for c in visible)
+        version, layout = self.version(), self.layout
+        if not version.note["rows"]:
+            types = {field.name: field.dataType.simpleString() for field in layout.stored_schema}
+            nulls = (f"NULL::{types[name]} AS {quoted(name)}" for name in layout.visible)
             return f"SELECT {', '.join(nulls)} WHERE false"
 
-        def relation(files: Sequence[str]) -> str:
-            return "parquet." + quoted(f"{self.log.published}/{{{','.join(files)}}}")
-
-        listed, position = ", ".join(map(quoted, visible)), ", ".join(_POSITION.names)
-        logged = [file for file in note["files"] if "/changes/" in file]
-        others = sorted(set(note["files"]) - set(logged))
-        rows = " UNION ALL ".join(
-            f"SELECT {listed}, _metadata.file_name, _metadata.row_index"
-            f" FROM {relation(files)} WHERE {condition}"
-            for files, condition in ((logged, _IS_LIVE), (others, "true"))
-            if files
+        def parquet(path: str) -> str:
+            return f"parquet.{quoted(path)}"
+
+        full_writes, merges = _history(version)
+        listed = ", ".join(map(quoted, layout.visible))
+        parts = [parquet(folder) for folder in self._folders(ROWS, full_writes)]
+        if merges:
+            parts.append(
+                f"{parquet(f'{self.log.published}/*/{_CHANGES}')} WHERE {CHANGE_TYPE} != '{DELETE}'"
+                f" AND {VERSION_COLUMN} BETWEEN {merges[0]} AND {merges[-1]}"
+            )
+        rows = " UNION ALL ".join(f"SELECT {listed}, {VERSION_COLUMN} FROM {p}" for p in parts)
+        if not version.note.get("replaced"):
+            return f"SELECT {listed} FROM ({rows})"
+        return (
+            f"SELECT {listed} FROM ({rows}) AS stored"
+            f" ANTI JOIN {parquet(f'{self.log.published}/*/{_REPLACED}')} AS replaced"
+            f" ON {layout.is_replaced} AND replaced.replaced_in <= {version.number}"
         )
-        superseded = note.get("superseded", _NONE_SUPERSEDED)["files"]
-        without = f"ANTI JOIN {relation(superseded)} USING ({position})" if superseded else ""
-        return f"SELECT {listed} FROM ({rows}) {without}"
-
-    def _rows_in(self, files: Sequence[str]) -> DataFrame:
-        """The rows in ``files`` with their positions, superseded ones included."""
-        schema = self.layout.stored_schema.add(CHANGE_TYPE, TEXT)
-        if not files:
-            return self._scan(files, StructType([*self.layout.stored_schema, *_POSITION]))
-        rows = self._scan(files, schema).select("*", "_metadata.file_name", "_metadata.row_index")
-        return rows.where(_IS_LIVE).drop(CHANGE_TYPE)
-
-    def _superseded(self, version: Version) -> DataFrame:
-        listed = version.note.get("superseded", _NONE_SUPERSEDED)
-        return broadcast_if_few(self._scan(listed["files"], _POSITION), listed["rows"])
-
-    def _rows_with_keys(self, base: Version, probe: DataFrame) -> DataFrame:
-        """The stored rows with a key of ``probe``. Other files give up their key columns only."""
-        keys, files = self.layout.keys, base.note["files"]
-        stored = self._rows_in(files)
-        is_ordinal = isinstance(self.layout.schema[keys[0]].dataType, IntegralType | DateType)
-        if is_ordinal and not self.layout.nulls_match:
-            stored = narrow(stored, keys[0], probe, KeySpan.of(probe, keys[0]))
-        matching = join_nulls_equal(stored, probe.select(*keys), keys, "left_semi")
-        positions = _without(matching.select(*_POSITION.names), self._superseded(base))
-        found = materialize(positions, "merge-matches")
-        per_file = dict(found.groupBy("file_name").count().collect())
-        return self._rows_in(_named(files, per_file)).join(
-            broadcast_if_few(found, sum(per_file.values())), _POSITION.names, "left_semi"
+
+    def _is_small(self, version: Version) -> bool:
+        return version.note["rows"] <= self.layout.small_rows
+
+    def _needs_compaction(self, version: Version) -> bool:
+        note = version.note
+        return note.get("replaced", 0) > COMPACTION_SHARE * note["rows"] or (
+            self._is_small(version) and note.get("merges", 0) >= COMPACTION_MERGES
         )
 
-    def _write_changes(
+    def _current(
+        self, version: Version, keep: Callable[[DataFrame], DataFrame] = lambda part: part
+    ) -> DataFrame:
+        """The rows of ``version`` with all stored columns, as far as ``keep`` lets them pass."""
+        full_writes, merges = _history(version)
+        folders = self._folders(ROWS, full_writes) + self._folders(_CHANGES, merges)
+        rows = keep(self._scan(folders, self._file_schema)).where(
+            f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'"
+        )
+        if not version.note.get("replaced"):
+            return rows
+        replaced = self._scan(self._folders(_REPLACED, merges), self.layout.replaced_schema)
+        return self._join_replaced(rows, keep(replaced), "left_anti")
+
+    def _join_replaced(self, stored: DataFrame, replaced: DataFrame, how: str) -> DataFrame:
+        is_replaced = F.expr(self.layout.is_replaced)
+        return stored.alias("stored").join(replaced.alias("replaced"), is_replaced, how)
+
+    def _write_whole(self, rows: DataFrame) -> Version:
+        return self._store(rows, None, keep=False, merges=0, replaced=0)
+
+    def _merge(
         self,
         base: Version,
-        draft: str,
         stored: DataFrame,
         source: DataFrame,
         rule: MergeRule,
+        batch: Batch | None,
         tally: Sequence[str],
-    ) -> dict[str, int]:
-        layout = self.layout
+    ) -> Version:
+        layout, draft, kinds = self.layout, self.log.draft(), (INSERT, UPDATE, DELETE)
+        values = StructType([*layout.schema, *(source.schema[name] for name in tally)])
         changes = merge_changes(
-            stored,
-            source,
-            layout.keys,
-            [*layout.schema.names, *tally],
-            rule,
-            layout.nulls_match,
-            previous=[*layout.log_previous, *_POSITION.names],
-        ).withColumn(CHANGE_VERSION, F.lit(base.number + 1))
-        tallied = [source.schema[name] for name in tally]
-        file_schema = StructType([*layout.change_schema, *_PREVIOUS_POSITION, *tallied])
-        return write_parquet(
-            self._clustered(cast_to(_stamped(changes), file_schema)),
-            f"{draft}/changes",
-            **{kind: F.count_if(F.col(CHANGE_TYPE) == kind) for kind in (INSERT, UPDATE, DELETE)},
-            **{name: sum_counts(name) for name in tally},
+            stored, source, layout.keys, values.names, rule, layout.nulls_match, layout.log_previous
+        )
+        changes = self._clustered(cast_to(changes, StructType([*values, *layout.change_details])))
+        seen = write_parquet(
+            _stamped(changes).withColumn(VERSION_COLUMN, F.lit(base.number + 1)),
+            f"{draft}/{_CHANGES}",
+            **{kind: f"count_if({CHANGE_TYPE} = '{kind}')" for kind in kinds},
+            **{name: f"zeroifnull(sum({name}))" for name in tally},
+        )
+        replacements = seen[UPDATE] + seen[DELETE]
+        self._list_replaced(draft, stored, replacements)
+        return self._publish(
+            base,
+            draft,
+            batch,
+            rows=base.note["rows"] + seen[INSERT] - seen[DELETE],
+            merges=base.note.get("merges", 0) + 1,
+            replaced=base.note.get("replaced", 0) + replacements,
+            written={kind: seen[kind] for kind in kinds},
+            tallies={name: seen[name] for name in tally},
         )
 
-    def _supersede(self, base: Version, draft: str, replacements: int) -> dict[str, Any]:
-        """Take out the rows that the drafted changes replace; returns that part of the new note."""
-        note = base.note
-        replaced = self.spark.read.schema(_PREVIOUS_POSITION).parquet(f"{draft}/changes").dropna()
-        earlier = note.get("superseded", _NONE_SUPERSEDED)
-        positions = self._scan(earlier["files"], _POSITION).union(replaced)
-        per_file = dict(positions.distinct().groupBy("file_name").count().collect())
-        if sum(per_file.values()) < earlier["rows"] + replacements:
+    def _list_replaced(self, draft: str, stored: DataFrame, replacements: int) -> None:
+        """List the stored rows that the drafted changes replace, and check that none has two."""
+        layout, folder = self.layout, f"{draft}/{_REPLACED}"
+        if not replacements:
+            self.log.files.make_folder(folder)
+            return
+        origins = {name: f"previous_{name}" for name in layout.log_previous}
+        origins.update({key: key for key in layout.keys}, replaced_in=VERSION_COLUMN)
+        replaced = (
+            self._scan([f"{draft}/{_CHANGES}"], self._file_schema)
+            .where(f"{CHANGE_TYPE} != '{INSERT}'")
+            .selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in origins.items()))
+        )
+        if write_parquet(replaced.distinct(), folder)["rows"] == replacements:
+            return
+        # A key was replaced repeatedly. That is in order if it was stored just as often.
+        if self._join_replaced(stored, replaced, "left_semi").count() < replacements:
             raise AmbiguousMergeError(f"several source rows match one row of {self.log.root}")
 
-        is_small = note["rows"] <= self.layout.small_rows
-        tolerated = 0 if is_small else REWRITE_SHARE * note["rows"] / len(note["files"])
-        worn = {name for name, count in per_file.items() if count >= tolerated}
-        files = sorted(set(note["files"]) - set(_named(note["files"], worn)))
-        if worn:
-            rows = self._rows_in(_named(note["files"], worn))
-            kept = _without(rows, broadcast_if_few(positions, sum(per_file.values())))
-            if write_parquet(kept.drop(*_POSITION.names), f"{draft}/rows")["rows"]:
-                files += self._drafted(base, draft, "rows")
-        if len(worn) == len(per_file):
-            return {"files": files, "superseded": _NONE_SUPERSEDED}
-        remaining = positions.where(~F.col("file_name").isin(worn)).hint("rebalance")
-        count = write_parquet(remaining, f"{draft}/superseded")["rows"]
-        superseded = {"files": self._drafted(base, draft, "superseded"), "rows": count}
-        return {"files": files, "superseded": superseded}
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing splits a hot value over several files and packs rare values together."""
         order = self.layout.cluster_by
         return rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
 
 
-def _without(rows: DataFrame, positions: DataFrame) -> DataFrame:
-    return rows.join(positions, _POSITION.names, "left_anti")
+def _history(version: Version) -> tuple[range, range]:
+    """The versions that count: the last full write, if there was one, and the merges since."""
+    first_merge = version.number + 1 - version.note.get("merges", 0)
+    return range(version.note["since"], first_merge), range(first_merge, version.number + 1)
 
 
 def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(AUDIT_COLUMN, F.lit(datetime.now(UTC)))
-
-
-def _named(files: Sequence[str], names: Collection[str]) -> list[str]:
-    """The ``files`` with one of the base ``names``, which Spark makes unique for each write."""
-    return [file for file in files if file.rpartition("/")[2] in names]

@@ -1,18 +1,22 @@
-"""A Parquet table whose writes appear whole and happen once."""
+"""Parquet tables whose writes appear whole and happen once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.operators.columns import cast_to, empty_frame
+from curbside.operators.columns import cast_to
 from curbside.tables.versions import Version, VersionLog
 
+# Every stored row carries the number of the version that wrote it. Streams and change logs show it.
+VERSION_COLUMN = "meta_version"
+ROWS = "rows"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -22,8 +26,12 @@ class Batch:
     number: int
 
 
-class Table:
-    """Each version's note lists the files that make up the table at that point."""
+class VersionedTable:
+    """What all tables share: each write is one version of a :class:`VersionLog`.
+
+    A version's note has the table's ``schema``, its number of ``rows``, the version ``since`` which
+    folders count, what this version has ``written`` and each writer's last of the ``batches``.
+    """
 
     def __init__(self, log: VersionLog):
         self.log = log
@@ -34,7 +42,7 @@ class Table:
 
     def create(self, schema: StructType) -> Version:
         """Create the table empty, as version 0, unless it exists. Returns its latest version."""
-        note = {"schema": schema.jsonValue(), "files": [], "rows": 0, "written": {}, "batches": {}}
+        note = {"schema": schema.jsonValue(), "rows": 0, "since": 1, "written": {}, "batches": {}}
         return self.log.latest() or self.log.publish(self.log.draft(), 0, note)
 
     def version(self, number: int | None = None) -> Version:
@@ -48,11 +56,6 @@ class Table:
     def schema(self) -> StructType:
         return _schema_of(self.version())
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later writes don't change the result."""
-        chosen = self.version(version)
-        return self._scan(chosen.note["files"], _schema_of(chosen))
-
     def applied(self, batch: Batch | None) -> Version | None:
         """If ``batch`` was written before, the last version by its writer."""
         latest = self.log.latest() if batch else None
@@ -61,46 +64,30 @@ class Table:
             return None
         return self.log.get(last["version"])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **note: Any) -> Version:
-        """Add ``rows``; the first write creates the table. ``note`` is committed with them."""
-        return self._store(rows, batch, note, keep=True)
-
-    def replace(self, rows: DataFrame, batch: Batch | None = None, **note: Any) -> Version:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._store(rows, batch, note, keep=False)
-
     def checkpoint(self, writer: str) -> str:
         """Where a stream into this table keeps its progress, so that both are moved together."""
         return f"{self.log.root}/checkpoints/{writer}"
 
-    def _store(
-        self, rows: DataFrame, batch: Batch | None, note: Mapping[str, Any], keep: bool
-    ) -> Version:
+    def _store(self, rows: DataFrame, batch: Batch | None, keep: bool, **note: Any) -> Version:
+        """Write ``rows`` as the next version, in addition to the present ones if ``keep``."""
         if replayed := self.applied(batch):
             return replayed
         base, draft = self.create(rows.schema), self.log.draft()
-        count = write_parquet(cast_to(rows, _schema_of(base)), f"{draft}/rows")["rows"]
-        files = self._drafted(base, draft, "rows") if count else []
-        return self._publish(
-            base,
-            draft,
-            batch,
-            files=base.note["files"] + files if keep else files,
-            rows=base.note["rows"] + count if keep else count,
-            written={"insert": count},
-            **note,
-        )
-
-    def _scan(self, files: Sequence[str], schema: StructType) -> DataFrame:
-        if not files:
-            return empty_frame(self.spark, schema)
-        paths = [f"{self.log.published}/{file}" for file in files]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _drafted(self, base: Version, draft: str, part: str) -> list[str]:
-        """The files in one part of a draft, by the names they will have once it is published."""
-        folder = f"{self.log.name(base.number + 1)}/{part}"
-        return [f"{folder}/{name}" for name in self.log.files.names(f"{draft}/{part}")]
+        stored = cast_to(rows, _schema_of(base)).withColumn(VERSION_COLUMN, F.lit(base.number + 1))
+        count = write_parquet(stored, f"{draft}/{ROWS}")["rows"]
+        if keep:
+            note.update(rows=base.note["rows"] + count)
+        else:
+            note.update(rows=count, since=base.number + 1)
+        return self._publish(base, draft, batch, written={"insert": count}, **note)
+
+    def _folders(self, part: str, versions: Iterable[int]) -> list[str]:
+        return [f"{self.log.folder(number)}/{part}" for number in versions]
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        # The limit tells the optimizer that there is nothing to join.
+        return rows if folders else rows.limit(0)
 
     def _publish(self, base: Version, draft: str, batch: Batch | None, **note: Any) -> Version:
         number, batches = base.number + 1, dict(base.note["batches"])
@@ -109,10 +96,41 @@ class Table:
         return self.log.publish(draft, number, {**base.note, **note, "batches": batches})
 
 
-def write_parquet(rows: DataFrame, folder: str, **measures: Column) -> dict[str, Any]:
-    """Write a new folder, and in the same pass count its ``rows`` and take the ``measures``."""
+class Table(VersionedTable):
+    """A table that is appended to or replaced whole. The first write creates it."""
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the latest. Later writes don't change the result."""
+        chosen = self.version(version)
+        return self.appended(chosen.note["since"] - 1, chosen.number)
+
+    def appended(self, after: int, through: int) -> DataFrame:
+        """The rows that were written ``after`` one version, up to and including another."""
+        return self._scan(self._folders(ROWS, range(after + 1, through + 1)), self.schema)
+
+    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """The written rows as a file stream, starting with all that are already there.
+
+        Batches hold whole writes, unless ``max_batch_bytes`` is given to split a long backlog.
+        """
+        reader = self.spark.readStream.schema(self.schema.add(VERSION_COLUMN, "integer"))
+        if max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.parquet(f"{self.log.published}/*/{ROWS}")
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, **note: Any) -> Version:
+        """Add ``rows``. ``note`` is committed with them."""
+        return self._store(rows, batch, keep=True, **note)
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None, **note: Any) -> Version:
+        """Make ``rows`` the whole table. They may be computed from the table itself."""
+        return self._store(rows, batch, keep=False, **note)
+
+
+def write_parquet(rows: DataFrame, folder: str, **measures: str) -> dict[str, Any]:
+    """Write a new folder, and in the same pass count its ``rows`` and take the SQL ``measures``."""
     seen = Observation()
-    named = (value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items())
+    named = (F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(*)", **measures}.items())
     rows.observe(seen, *named).write.parquet(folder)
     return seen.get
 

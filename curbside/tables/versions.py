@@ -12,11 +12,11 @@ import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from curbside.files import Files
 
-_NOTE = "_note.json"
+_NOTE = "note.json"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -36,22 +36,24 @@ class VersionLog:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.published = f"{root}/versions"
         self.files = Files(spark, root)
+        self.root = self.files.absolute(root)
+        self.published = f"{self.root}/versions"
 
-    @staticmethod
-    def name(number: int) -> str:
-        return f"{number:010d}"
+    def folder(self, number: int) -> str:
+        return f"{self.published}/{number:010d}"
 
     def get(self, number: int) -> Version:
-        text = self.files.read_text(f"{self.published}/{self.name(number)}/{_NOTE}")
-        return Version(number, json.loads(text))
+        return Version(number, json.loads(self.files.read_text(f"{self.folder(number)}/{_NOTE}")))
 
     def latest(self) -> Version | None:
-        name = self.files.last_name(self.published)
+        name = self.files.last_match(f"{self.published}/[0-9]*")
         return None if name is None else self.get(int(name))
 
+    def notes(self, schema: str) -> DataFrame:
+        """One row per version, with the entries of its note that ``schema`` names."""
+        return self.spark.read.json(f"{self.published}/*/{_NOTE}", schema, mode="FAILFAST")
+
     def draft(self) -> str:
         """A new place to write to. Its name hides it from Spark wherever it ends up."""
         return f"{self.root}/drafts/_{uuid.uuid4().hex}"
@@ -59,7 +61,7 @@ class VersionLog:
     def publish(self, draft: str, number: int, note: dict[str, Any]) -> Version:
         self.files.write_text(f"{draft}/{_NOTE}", json.dumps(note))
         try:
-            self.files.move(draft, f"{self.published}/{self.name(number)}")
+            self.files.move(draft, self.folder(number))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.root} already has version {number}") from taken
         return Version(number, note)

@@ -68,7 +68,7 @@ class Warehouse:
     def from_catalog(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 
-    def attach(self, layer: str, table: str, path: str, schema: StructType) -> None:
+    def attach(self, layer: str, table: str, path: str, schema: StructType, **options: str) -> None:
         """Make the Parquet files at or below ``path`` readable by name, where they are."""
         name = self.name(layer, table)
         if self.in_catalog(layer, table):
@@ -76,9 +76,14 @@ class Warehouse:
         else:
             location = Files(self.spark, path).absolute(path)
             self.spark.catalog.createTable(
-                name, location, "parquet", schema, recursiveFileLookup="true"
+                name, location, "parquet", schema, recursiveFileLookup="true", **options
             )
 
+    def publish_table(self, layer: str, table: str) -> None:
+        """Enter a table that only grows in the catalog, or make this session see its new rows."""
+        stored = self.table(layer, table)
+        self.attach(layer, table, stored.log.published, stored.schema, pathGlobFilter="*.parquet")
+
     def comment(self, layer: str, table: str, text: str) -> None:
         self.spark.sql(
             "COMMENT ON TABLE IDENTIFIER(:name) IS :text",

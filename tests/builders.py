@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -16,8 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
 from curbside.sources.export import MasterLists, WeatherTables
-from curbside.sources.feed import Feed
 from curbside.sources.schemas import SCHEMAS
+from curbside.tables.table import Table
+from curbside.warehouse import RAW_POS, Warehouse
 
 Record = Mapping[str, Any]
 
@@ -101,11 +101,14 @@ def write_export(folder: Path, **tables: Sequence[Record]) -> str:
     return str(folder)
 
 
-def new_feed(spark: SparkSession, parent: Path, name: str) -> Feed:
-    (parent / name).mkdir(parents=True)
-    return Feed(spark, str(parent / name), SCHEMAS[name])
+def raw_table(warehouse: Warehouse, name: str) -> Table:
+    """An empty table in which deliveries of one of the input tables land."""
+    landing = warehouse.table(RAW_POS, name)
+    landing.create(SCHEMAS[name])
+    return landing
 
 
-def deliver(feed: Feed, *records: Record) -> None:
-    """Land one more file in ``feed``."""
-    pq.write_table(arrow_table(feed.schema, records), f"{feed.folder}/{uuid.uuid4().hex}.parquet")
+def deliver(landing: Table, *records: Record) -> None:
+    """Land one more file."""
+    rows = landing.spark.createDataFrame(arrow_table(landing.schema, records), landing.schema)
+    landing.append(rows.coalesce(1))

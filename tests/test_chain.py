@@ -4,6 +4,7 @@ import logging
 from dataclasses import replace
 from datetime import date
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 
@@ -18,26 +19,31 @@ from curbside.plans.monitoring import finished_graphs
 from curbside.plans.orders import CURRENT_LINES_SQL
 from curbside.sources.export import Export
 from curbside.sources.replay import ORDER_TABLES
-from curbside.streaming.order_files import OrderFeeds
 from curbside.streaming.view_changes import ViewChanges, peek
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable
+from curbside.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.builders import LISTS, deliver, header, line, masters, new_feed, reading, weather
+from tests.builders import LISTS, deliver, header, line, masters, raw_table, reading, weather
 from tests.compare import assert_matches_sql, rows_of
 
 MAY_1 = date(2021, 5, 1)
 
 
 @pytest.fixture
-def feeds(spark, tmp_path) -> OrderFeeds:
-    landing = tmp_path / "landing 100%"
-    return OrderFeeds(*(new_feed(spark, landing, name) for name in ORDER_TABLES))
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse 100%"))
+
+
+@pytest.fixture
+def feeds(warehouse) -> SimpleNamespace:
+    lines, headers = (raw_table(warehouse, name) for name in ORDER_TABLES)
+    return SimpleNamespace(lines=lines, headers=headers)
 
 
 @pytest.fixture
 def open_chain(spark, warehouse, feeds):
     def opened(totals: Totals = Totals.RECOMPUTE, **lists) -> Chain:
-        changes = ViewChanges.open(warehouse, feeds, masters(spark, **lists))
+        changes = ViewChanges.open(warehouse, masters(spark, **lists))
         return Chain.open(warehouse, changes, weather(spark, reading()), totals)
 
     return opened
@@ -163,7 +169,7 @@ def test_corrections_write_only_what_changes(spark, feeds, open_chain):
 
 def test_any_split_into_loads_gives_the_result_of_one_run(spark, warehouse, feeds, awkward_dir):
     export, tables, dice = Export(spark, awkward_dir), awkward_tables(seed=1), Random(6)
-    changes = ViewChanges.open(warehouse, feeds, export.masters())
+    changes = ViewChanges.open(warehouse, export.masters())
     chain = Chain.open(warehouse, changes, export.weather())
     as_large = KeyedTable(chain.orders.log, replace(chain.orders.layout, small_rows=0))
     chain = replace(chain, orders=as_large)

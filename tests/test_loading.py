@@ -45,13 +45,21 @@ def test_each_file_is_loaded_once_unless_forced(tmp_path, target):
     put(tmp_path / "t/a.parquet", id=[1, 1])
     assert copy_into(target, stage, ["t", "missing"]) == 2
     assert copy_into(target, stage, ["t"]) == 0
-    put(tmp_path / "t/later/b c.parquet", id=[2])
+    put(tmp_path / "t/later/b [c] 100%.parquet", id=[2])
     assert copy_into(target, stage, ["t", "t/later"]) == 1
     assert copy_into(target, Stage(f"file:{tmp_path}/"), ["t/later"]) == 0
     assert copy_into(target, stage, ["t/later"], force=True) == 1
     assert rows_of(target.read()) == [(1,), (1,), (2,), (2,)]
 
 
+def test_a_file_that_is_delivered_again_with_another_size_is_new(tmp_path, target):
+    put(tmp_path / "t/a.parquet", id=[1])
+    copy_into(target, Stage(str(tmp_path)), ["t"])
+    put(tmp_path / "t/a.parquet", id=[2, 3, 4])
+    assert copy_into(target, Stage(str(tmp_path)), ["t"]) == 3
+    assert copy_into(target, Stage(str(tmp_path)), ["t/a.parquet"]) == 0
+
+
 def test_a_broken_file_loads_nothing_and_can_be_retried(tmp_path, target):
     put(tmp_path / "t/a.parquet", id=[1])
     # Deliberately corrupt content, made up for the test.

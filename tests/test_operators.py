@@ -14,8 +14,8 @@ from curbside.operators import narrowing
 from curbside.operators.cooccurrence import cooccurrence
 from curbside.operators.graphs import connected_components, paths_to_top
 from curbside.operators.joins import join_as_of, join_nulls_equal, join_suffixed
-from curbside.operators.latest import latest
-from curbside.operators.narrowing import KeySpan, narrow, on_dates
+from curbside.operators.latest import latest, latest_with_totals
+from curbside.operators.narrowing import KeyFilter, on_dates
 from curbside.operators.ranking import exact_median
 from curbside.operators.series import value_history
 from tests.brute_force import least_connected
@@ -26,6 +26,8 @@ from tests.compare import rows_of
 def test_latest_keeps_the_nulls_of_the_newest_row(spark):
     rows = frame(spark, "id int, v int, at int", [(1, 5, 1), (1, None, 2), (1, None, 2), (2, 7, 0)])
     assert rows_of(latest(rows, "id", by="at")) == [(1, None, 2), (2, 7, 0)]
+    counted = latest_with_totals(rows, "id", by="at", deliveries="count(*)")
+    assert rows_of(counted) == [(1, None, 2, 3), (2, 7, 0, 1)]
 
 
 def test_only_colliding_columns_get_the_suffix(spark):
@@ -72,12 +74,29 @@ def test_history_skips_repeats_but_not_a_return_to_old_values(spark):
     ]
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(3, [2, 5]), (1, [2, 3, 4, 5])])
-def test_narrowing_broadcasts_only_few_keys(spark, monkeypatch, limit, kept):
-    monkeypatch.setattr(narrowing, "BROADCAST_KEY_LIMIT", limit)
-    batch = frame(spark, "id bigint", [(2,), (5,), (None,)])
-    narrowed = narrow(spark.range(10), "id", batch, KeySpan.of(batch, "id"))
-    assert rows_of(narrowed) == [(key,) for key in kept]
+@pytest.mark.parametrize(
+    ("key_type", "history"),
+    [
+        ("bigint", [-(2**63), -65, -64, 63, 2**63 - 1]),
+        ("int", [1, 2, 3, 4, 5]),
+        ("date", [f"2021-05-0{day}" for day in range(1, 6)]),
+        ("timestamp_ntz", [f"2021-03-14 02:30:00.00000{micro}" for micro in range(5)]),
+    ],
+)
+def test_a_key_filter_keeps_the_keys_of_its_batch(spark, key_type, history):
+    def keys(*values):
+        return frame(spark, f"k {key_type}", [(value,) for value in values])
+
+    for batch in (keys(*history[1::2]), keys(*history[::2], None), keys(None), keys()):
+        assert rows_of(KeyFilter.of(batch, "k").narrow(keys(*history, None))) == rows_of(batch)
+
+
+def test_a_full_key_filter_stays_bounded_and_loses_no_key(spark, monkeypatch):
+    monkeypatch.setattr(narrowing, "BITMAP_WORDS", 7)
+    wanted = KeyFilter.of(spark.range(500, 50_000, 100), "id")
+    kept = {key for (key,) in wanted.narrow(spark.range(60_000)).collect()}
+    assert wanted.bitmap.count() == 7
+    assert set(range(500, 50_000, 100)) < kept < set(range(500, 50_000))
 
 
 def test_date_filter_keeps_nulls_only_if_listed(spark):

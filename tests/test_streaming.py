@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -25,10 +24,10 @@ from curbside.streaming.silent_trucks import ALERTS_LAYOUT, watch_trucks
 from curbside.streaming.takings import CITY_TAKINGS_SQL, city_takings_table, track_takings
 from curbside.streaming.task_failures import FAILURES_LAYOUT, watch_failures
 from curbside.tables.keyed import AUDIT_COLUMN
-from curbside.tables.table import Table
+from curbside.tables.table import VersionedTable
 from curbside.warehouse import ANALYTICS
 from tests.awkward import awkward_tables
-from tests.builders import deliver, header, line, masters, new_feed, reading, weather
+from tests.builders import deliver, header, line, masters, raw_table, reading, weather
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -37,7 +36,7 @@ def at(hour: float, day: int = 1) -> datetime:
 
 
 @contextmanager
-def crash_after_write_to(table: Table):
+def crash_after_write_to(table: VersionedTable):
     publish = table.log.publish
 
     def publish_and_crash(*arguments):
@@ -51,13 +50,13 @@ def crash_after_write_to(table: Table):
 
 
 @pytest.fixture
-def headers(spark, tmp_path):
-    return new_feed(spark, tmp_path, "order_header")
+def headers(warehouse):
+    return raw_table(warehouse, "order_header")
 
 
 @pytest.fixture
-def lines(spark, tmp_path):
-    return new_feed(spark, tmp_path, "order_detail")
+def lines(warehouse):
+    return raw_table(warehouse, "order_detail")
 
 
 def test_ingest_drops_unchanged_lines_however_late(warehouse, lines):
@@ -105,11 +104,11 @@ def test_header_jobs_do_not_depend_on_arrival_order(spark, warehouse, headers, a
     shuffled = awkward_tables(seed=1)["order_header"]
     for part in range(3):
         deliver(headers, *shuffled[part::3])
-    file_by_file = replace(headers, max_batch_bytes=1).stream()
+    file_by_file = headers.stream(max_batch_bytes=1)
     drain(track_takings(file_by_file, Export(spark, awkward_dir).table("truck"), takings))
     drain(count_hourly_orders(file_by_file, hourly))
     drain(track_shifts(file_by_file, shifts, warehouse.table(ANALYTICS, "slots")))
-    assert shifts.version().number == 3
+    assert shifts.version().note["batches"]["headers"]["number"] == 2
     assert_matches_sql(takings.read(), CITY_TAKINGS_SQL, awkward_dir)
     assert_matches_sql(hourly.read(), HOURLY_ORDERS_SQL, awkward_dir)
     assert_matches_sql(shifts.read().drop(AUDIT_COLUMN), SHIFTS_SQL, awkward_dir)
@@ -135,8 +134,8 @@ def test_the_bounded_join_waits_exactly_a_week_and_then_forgets(warehouse, lines
     assert rows_of(join.result(), "order_detail_id") == [(1,), (2,), (3,), (4,)]
 
 
-def test_late_readings_complete_their_day_across_a_crash(spark, warehouse, tmp_path):
-    readings = new_feed(spark, tmp_path, "history_day")
+def test_late_readings_complete_their_day_across_a_crash(spark, warehouse):
+    readings = raw_table(warehouse, "history_day")
     table = warehouse.keyed_table(ANALYTICS, "weather", CITY_WEATHER_LAYOUT)
     writer = track_weather(readings.stream(), weather(spark), table)
     deliver(readings, reading(fahrenheit=50), reading("2030-01-01", fahrenheit=None))
@@ -150,8 +149,8 @@ def test_late_readings_complete_their_day_across_a_crash(spark, warehouse, tmp_p
     ]
 
 
-def test_a_failure_reports_the_runs_that_came_before_it(spark, warehouse, tmp_path):
-    runs = new_feed(spark, tmp_path, "task_history")
+def test_a_failure_reports_the_runs_that_came_before_it(warehouse):
+    runs = raw_table(warehouse, "task_history")
     table = warehouse.keyed_table(ANALYTICS, "failures", FAILURES_LAYOUT)
     for state, hour in [("SUCCEEDED", 11.25), ("FAILED", 12)]:
         deliver(runs, {"task_name": "load", "state": state, "completed_at": at(hour)})

@@ -92,9 +92,10 @@ def test_a_merge_updates_inserts_stamps_and_logs(spark, small_rows):
         (MergeRule(insert_if="false"), [(1, 5), (2, 0)]),
         (MergeRule(update_if="false"), [(1, 1), (2, 2), (3, 3)]),
         (MergeRule(update={"v": "stored.v + source.v"}), [(1, 6), (2, 2), (3, 3)]),
+        (MergeRule(keep_if="source.v < stored.v"), [(1, 5), (2, 2), (3, 3)]),
         (MergeRule(delete_if="source.v = 0"), [(1, 5), (3, 3)]),
     ],
-    ids=["update only", "insert only", "computed update", "delete"],
+    ids=["update only", "insert only", "computed update", "keep", "delete"],
 )
 def test_merge_rules(spark, rule, expected):
     table = keyed(spark, (1, 1), (2, 2))
@@ -115,25 +116,53 @@ def test_several_source_rows_may_be_inserted_but_may_not_update_one_row(spark, s
 
 def test_scattered_updates_rewrite_no_file_until_they_add_up(spark):
     table = keyed(spark, small_rows=0)
-    loaded = set(table.merge(spark.range(1_000).selectExpr("id AS k", "0L AS v")).note["files"])
-    expected = dict.fromkeys(range(1_000), 0)
+    table.merge(spark.range(1_000).selectExpr("id AS k", "0L AS v"))
+    loaded, expected = set(table.read().inputFiles()), dict.fromkeys(range(1_000), 0)
 
-    def update(keys, value):
+    def files_after_update(keys, value):
         expected.update(dict.fromkeys(keys, value))
-        note = table.merge(pairs(spark, *((key, value) for key in keys))).note
+        table.merge(pairs(spark, *((key, value) for key in keys)))
         assert content(table) == sorted(expected.items())
         assert rows_of(spark.sql(table.select_statement())) == rows_of(table.read())
-        return note
+        return set(table.read().inputFiles())
 
-    assert loaded <= set(update([3, 700], 1)["files"])
-    assert loaded <= set(update([3, 900], 2)["files"])
-    note = update(range(100, 500), 3)
-    assert not loaded & set(note["files"])
-    assert note["superseded"]["rows"] == 1
-    update([3, 100, 700], 4)
+    assert loaded <= files_after_update([3, 700], 1)
+    assert loaded <= files_after_update([3, 900], 2)
+    assert loaded <= files_after_update(range(100, 500), 3)
+    assert not loaded & files_after_update([3, 100, 700], 4)
+    assert table.version().note["replaced"] == 3
 
 
-def test_a_rebuild_forgets_superseded_rows(spark):
+def test_compaction_changes_neither_rows_nor_stamps_nor_the_log(spark):
+    table = keyed(spark, (1, 1), (2, 2), (None, 0))
+    merged = table.merge(pairs(spark, (2, 5)), batch=Batch("job", 0))
+    rows, logged, view = rows_of(table.read()), rows_of(table.changes()), table.select_statement()
+    compacted = table.compact()
+    assert rows_of(table.read()) == rows_of(spark.sql(table.select_statement())) == rows
+    assert rows_of(table.changes()) == logged and table.changes(compacted.number).isEmpty()
+    assert table.merge(pairs(spark, (2, 6)), batch=Batch("job", 0)) == merged
+
+    table.merge(pairs(spark, (1, 7), (3, 3)))
+    assert rows_of(table.read(merged.number)) == rows_of(spark.sql(view)) == rows
+
+
+def test_a_small_table_does_not_pile_up_files(spark, monkeypatch):
+    monkeypatch.setattr("curbside.tables.keyed.COMPACTION_MERGES", 3)
+    table = keyed(spark)
+    for key in range(4):
+        table.merge(pairs(spark, (key, 0)))
+    assert len(content(table)) == 4 and len(table.read().inputFiles()) == 2
+
+
+def test_a_filtered_read_sees_rows_move_in_and_out(spark):
+    table = keyed(spark, *((key, key % 2) for key in range(20)))
+    table.merge(pairs(spark, (0, 1), (1, 0)))
+    table.merge(pairs(spark, (0, 0), (3, None)))
+    for condition in ("v = 0", "v = 1", "v IS NULL", "k < 2"):
+        assert rows_of(table.read_where(condition)) == rows_of(table.read().where(condition))
+
+
+def test_a_rebuild_forgets_replaced_rows(spark):
     table = keyed(spark, *((key, 0) for key in range(50)), small_rows=0)
     table.merge(pairs(spark, (1, 1)))
     table.rebuild(pairs(spark, (1, 7)))
