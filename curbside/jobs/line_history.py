@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.operators.series import value_history
+from curbside.operators.history import value_history
 from curbside.sources.export import Export
 from curbside.tables.table import Table
 from curbside.warehouse import HARMONIZED, Warehouse
 
+_LANDING_MINUTE = "(landed_at - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MINUTE"
+
 
 def rebuild_line_history(history: Table, order_detail: DataFrame) -> None:
     """Replace ``history`` by the versions of all delivered lines."""
-    history.replace(value_history(order_detail, "order_detail_id", "landed_at"))
+    history.replace(value_history(order_detail, "order_detail_id", "landed_at", _LANDING_MINUTE))
 
 
 def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,17 +9,17 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import IntegralType, LongType
 
 from curbside.operators.columns import quoted
 
-_LISTING = (
-    StructType()
-    .add("table_name", "string")
-    .add("column_name", "string")
-    .add("column_position", "integer")
-    .add("data_type", "string")
-)
+_LISTING = {
+    "column_id": pa.int32(),
+    "table_name": pa.string(),
+    "column_name": pa.string(),
+    "column_position": pa.int32(),
+    "data_type": pa.string(),
+}
 _COUNTS = ("row_count", "null_count", "distinct_count")
 
 
@@ -31,29 +31,40 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     listing, stacks = [], defaultdict(list)
     for table, rows in tables.items():
-        cells: dict[DataType, list[str]] = defaultdict(list)
+        cells = defaultdict(list)
         for position, field in enumerate(rows.schema, start=1):
-            cells[field.dataType].append(quoted(field.name))
-            listing.append((table, field.name, position, field.dataType.simpleString()))
-        for data_type, names in cells.items():
-            stacked = rows.unpivot([], names, "column_name", "value")
-            stacks[data_type].append(stacked.withColumn("table_name", F.lit(table)))
+            if isinstance(field.dataType, IntegralType):
+                cells[LongType()].append(f"{len(listing)}, bigint({quoted(field.name)})")
+            else:
+                cells[field.dataType].append(f"{len(listing)}, {quoted(field.name)}")
+            described = len(listing), table, field.name, position, field.dataType.simpleString()
+            listing.append(dict(zip(_LISTING, described, strict=True)))
+        for data_type, pairs in cells.items():
+            stack = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_id, value)"
+            stacks[data_type].append(rows.selectExpr(stack))
 
     counts = (_count_values(reduce(DataFrame.union, parts)) for parts in stacks.values())
     spark = next(iter(tables.values())).sparkSession
-    described = spark.createDataFrame(pa.table(dict(zip(_LISTING.names, zip(*listing)))), _LISTING)
-    filled = described.join(reduce(DataFrame.union, counts), ["table_name", "column_name"], "left")
-    return filled.fillna(0, _COUNTS)
+    return (
+        spark.createDataFrame(pa.Table.from_pylist(listing, pa.schema(_LISTING)))
+        .join(reduce(DataFrame.union, counts), "column_id", "left")
+        .fillna(0, _COUNTS)
+        .drop("column_id")
+    )
 
 
 def _count_values(cells: DataFrame) -> DataFrame:
+    group, different = "value", "least(count(value), 1)"
+    if cells.schema["value"].dataType == LongType():
+        # Ids follow each other, so 64 neighbours share one group as the bits of a number.
+        group, different = "value >> 6", "bit_count(bit_or(shiftleft(1L, int(value & 63))))"
     return (
-        cells.groupBy("table_name", "column_name", "value")
-        .count()
-        .groupBy("table_name", "column_name")
+        cells.groupBy("column_id", F.expr(f"{group} AS value_group"))
+        .agg(F.expr("count(*) AS cells"), F.expr(f"{different} AS different"))
+        .groupBy("column_id")
         .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
+            F.expr("sum(cells) AS row_count"),
+            F.expr("sum(IF(value_group IS NULL, cells, 0)) AS null_count"),
+            F.expr("sum(different) AS distinct_count"),
         )
     )

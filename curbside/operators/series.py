@@ -13,29 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def value_history(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """One row per ``key`` and stretch of time in which its other columns didn't change.
-
-    ``time`` gives way to ``version_number``, ``valid_from`` and ``valid_to``, which is null for the
-    current version. Rows that are equal in ``key`` and ``time`` must be copies. These are merged
-    before the shuffle, so a key never has more rows than there were deliveries.
-    """
-    kept = [name for name in rows.columns if name != time]
-    values = F.struct(*(name for name in kept if name != key))
-    in_order = Window.partitionBy(key).orderBy(time)
-    starts = (
-        rows.distinct()
-        .withColumn("_repeats", values.eqNullSafe(F.lag(values).over(in_order)))
-        .where("NOT _repeats")
-    )
-    return starts.select(
-        *kept,
-        F.row_number().over(in_order).alias("version_number"),
-        F.col(time).alias("valid_from"),
-        F.lead(time).over(in_order).alias("valid_to"),
-    )
-
-
 def date_gaps(rows: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
     """``gap_start``, ``gap_end`` and ``missing_days`` of each run of days that a key skips."""
     following = F.lead(date).over(Window.partitionBy(*keys).orderBy(date))

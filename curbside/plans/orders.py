@@ -52,6 +52,13 @@ FLAT_COLUMNS = tuple(FLAT_SCHEMA.names)
 LANDED_COLUMNS = ("line_landed_at", "header_landed_at")
 
 
+def franchisees(franchise: DataFrame) -> DataFrame:
+    """The franchise list under the names of the flat view, copies included."""
+    return franchise.selectExpr(
+        "franchise_id", "first_name AS franchisee_first_name", "last_name AS franchisee_last_name"
+    )
+
+
 def with_owner(rows: DataFrame, masters: MasterLists) -> DataFrame:
     """Add the truck and the franchisee's name to rows that are known to have both; none multiply.
 
@@ -59,7 +66,7 @@ def with_owner(rows: DataFrame, masters: MasterLists) -> DataFrame:
     whereas it takes a join of two lists to be large and would shuffle ``rows`` to meet it. It drops
     the outer join altogether if the names aren't used.
     """
-    owners = _owners(masters).dropDuplicates(["franchise_id"])
+    owners = franchisees(masters.franchise).dropDuplicates(["franchise_id"])
     return rows.join(_trucks(masters), "truck_id").join(owners, "franchise_id", "left")
 
 
@@ -76,7 +83,7 @@ def with_list_entries(lines: DataFrame, masters: MasterLists) -> DataFrame:
     return (
         lines.join(masters.truck_location.select("location_id"), "location_id")
         .join(_trucks(masters), "truck_id")
-        .join(_owners(masters), "franchise_id")
+        .join(franchisees(masters.franchise), "franchise_id")
         .join(masters.menu, "menu_item_id")
         .selectExpr(*flat_expressions(FLAT_COLUMNS))
     )
@@ -174,12 +181,6 @@ def _trucks(masters: MasterLists) -> DataFrame:
     return masters.truck.selectExpr(*SCHEMAS["truck"].names)
 
 
-def _owners(masters: MasterLists) -> DataFrame:
-    return masters.franchise.selectExpr(
-        "franchise_id", "first_name AS franchisee_first_name", "last_name AS franchisee_last_name"
-    )
-
-
 def _copies(rows: DataFrame, entity: str) -> DataFrame:
     return rows.groupBy(f"{entity}_id").agg(F.expr(f"count(*) AS {entity}_copies"))
 

@@ -17,6 +17,7 @@ from curbside.operators.ranking import top_per_group
 from curbside.plans.orders import (
     CURRENT_LINES_SQL,
     LATEST_HEADERS_SQL,
+    franchisees,
     read_current_lines,
     read_latest_headers,
 )
@@ -32,17 +33,21 @@ _ORDER_AMOUNTS = {
 }
 
 
-def rollup_sales(lines: DataFrame) -> DataFrame:
+def rollup_sales(lines: DataFrame, truck: DataFrame) -> DataFrame:
     """Totals at each ``depth`` of the hierarchy, from the grand total (0) to the truck (4).
 
     All lines of an order carry the same truck, so order counts add up. The lines are therefore
-    grouped once, by truck, and only those few rows are rolled up.
+    grouped once, by truck id, and only those few rows get their place names and are rolled up.
     """
-    trucks = lines.groupBy(*HIERARCHY).agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("quantity").alias("units"),
-        F.sum("price").alias("sales_amount"),
+    trucks = (
+        lines.groupBy("truck_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            F.sum("quantity").alias("units"),
+            F.sum("price").alias("sales_amount"),
+        )
+        .join(truck, "truck_id")
     )
     levels = trucks.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(HIERARCHY)))))
     even_if_empty = lines.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("depth"))
@@ -75,19 +80,28 @@ def year_over_year(lines: DataFrame) -> DataFrame:
     )
 
 
-def franchise_statements(lines: DataFrame) -> DataFrame:
+def franchise_statements(lines: DataFrame, franchise: DataFrame) -> DataFrame:
     """Each franchisee's month. Lines are folded into orders first, so order amounts count once."""
-    names = ("franchisee_first_name", "franchisee_last_name")
-    order = ("order_id", "truck_id", "order_ts", "franchise_id", *names, *_ORDER_AMOUNTS.values())
-    return (
-        lines.groupBy(*order)
+    statement = ("franchise_id", "month_start")
+    amounts = ("line_sales", *_ORDER_AMOUNTS)
+    truck_months = (
+        lines.withColumn("month_start", month_start("order_ts"))
+        .groupBy("order_id", "truck_id", *statement, *_ORDER_AMOUNTS.values())
         .agg(F.sum("price").alias("line_sales"))
-        .groupBy("franchise_id", month_start("order_ts").alias("month_start"), *names)
+        .groupBy("truck_id", *statement)
         .agg(
-            F.count_distinct("truck_id").alias("truck_count"),
             F.count("*").alias("order_count"),
-            sum_money("line_sales").alias("line_sales"),
-            *(sum_money(column).alias(name) for name, column in _ORDER_AMOUNTS.items()),
+            F.sum("line_sales").alias("line_sales"),
+            *(F.sum(column).alias(name) for name, column in _ORDER_AMOUNTS.items()),
+        )
+    )
+    return (
+        truck_months.join(franchisees(franchise).distinct(), "franchise_id")
+        .groupBy(*statement, "franchisee_first_name", "franchisee_last_name")
+        .agg(
+            F.count("*").alias("truck_count"),
+            F.sum("order_count").alias("order_count"),
+            *(sum_money(name).alias(name) for name in amounts),
         )
     )
 
@@ -117,7 +131,8 @@ def best_locations(
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by truck, city, region and country, with every subtotal and the grand total."""
-    return rollup_sales(read_current_lines(Export(spark, data_dir)))
+    export = Export(spark, data_dir)
+    return rollup_sales(read_current_lines(export), export.table("truck"))
 
 
 def sales_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +142,8 @@ def sales_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def franchise_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each franchisee's orders, sales, tax, discounts and takings per month."""
-    return franchise_statements(read_current_lines(Export(spark, data_dir)))
+    export = Export(spark, data_dir)
+    return franchise_statements(read_current_lines(export), export.table("franchise"))
 
 
 def top_locations_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from curbside.sources.export import Export
 from curbside.sources.schemas import WEATHER_MEASURES
 
 MAX_WEATHER_AGE_DAYS = 7
+_NORMALS_SCANS = 5
 _TEMPERATURES = ("avg_temperature_fahrenheit", "avg_temperature_celsius")
 
 
@@ -57,24 +61,25 @@ def with_recent_temperature(
 
 
 def monthly_normals(history_day: DataFrame) -> DataFrame:
-    """The count, range and mean of every measure, per city and month of the year."""
-    place = ("country", "city_name")
-    return (
-        history_day.select(
-            *place,
-            F.month("date_valid_std").alias("month_number"),
-            F.posexplode(F.array(*WEATHER_MEASURES)).alias("position", "value"),
-        )
-        .groupBy(*place, "month_number", "position")
-        .agg(
-            F.expr(f"array{WEATHER_MEASURES}[position] AS measure"),
-            F.count("value").alias("reading_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            rounded_quotient(F.sum("value"), F.count("value"), 18, 4).alias("mean_value"),
+    """The count, range and mean of every measure, per city and month of the year.
+
+    The totals are turned into long form, not the readings. Each scan reads and sums only a few of
+    the measures, because Spark generates no code for an aggregation as wide as all of them.
+    """
+    group = ("country", "city_name", "month_number")
+    months = history_day.withColumn("month_number", F.month("date_valid_std")).groupBy(*group)
+
+    def totals(measures: Sequence[str]) -> DataFrame:
+        summaries = ", ".join(
+            f"struct('{name}' AS measure, count({name}) AS reading_count,"
+            f" min({name}) AS min_value, max({name}) AS max_value, sum({name}) AS total)"
+            for name in measures
         )
-        .drop("position")
-    )
+        return months.agg(F.expr(f"inline(array({summaries}))"))
+
+    parts = (totals(WEATHER_MEASURES[first::_NORMALS_SCANS]) for first in range(_NORMALS_SCANS))
+    mean = rounded_quotient(F.col("total"), F.col("reading_count"), 18, 4)
+    return reduce(DataFrame.union, parts).withColumn("mean_value", mean).drop("total")
 
 
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

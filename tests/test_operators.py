@@ -3,7 +3,8 @@ from __future__ import annotations
 import statistics
 from collections import Counter
 from datetime import date
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement, groupby, pairwise
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -20,7 +21,7 @@ from curbside.operators.ranking import exact_median
 from curbside.operators.series import value_history
 from tests.brute_force import least_connected
 from tests.builders import frame
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 
 def test_latest_keeps_the_nulls_of_the_newest_row(spark):
@@ -66,7 +67,7 @@ def test_as_of_join_takes_the_latest_row_that_is_not_later(spark):
 
 def test_history_skips_repeats_but_not_a_return_to_old_values(spark):
     deliveries = [(1, None, 1), (1, None, 1), (1, None, 2), (1, 5, 3), (1, None, 4)]
-    history = value_history(frame(spark, "id int, v int, at int", deliveries), "id", "at")
+    history = value_history(frame(spark, "id int, v int, at int", deliveries), "id", "at", "at")
     assert rows_of(history, "version_number", "v", "valid_from", "valid_to") == [
         (1, None, 1, 3),
         (2, 5, 3, 4),
@@ -74,6 +75,20 @@ def test_history_skips_repeats_but_not_a_return_to_old_values(spark):
     ]
 
 
+@pytest.mark.parametrize("time_slice", ["at", "at DIV 3", "at DIV 50"])
+def test_the_history_of_hot_keys_is_stitched_from_slices(spark, time_slice):
+    dice, deliveries, expected = Random(7), [], []
+    for key, count in enumerate([1, 4, 30, 200]):
+        times = sorted(dice.sample(range(-100, 300), count))
+        values = dice.choices([None, None, None, 1, 2], k=count)
+        deliveries += [(key, v, at) for v, at in zip(values, times) for _ in range(1 + at % 2)]
+        starts = [next(run) for _, run in groupby(zip(values, times), key=itemgetter(0))]
+        for number, ((v, start), (_, end)) in enumerate(pairwise([*starts, (None, None)]), 1):
+            expected.append((key, v, number, start, end))
+    rows = frame(spark, "id int, v int, at int", deliveries)
+    assert_same_rows(rows_of(value_history(rows, "id", "at", time_slice, hot_rows=10)), expected)
+
+
 @pytest.mark.parametrize(
     ("key_type", "history"),
     [
