@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside import jobs, models, plans, streaming
 from curbside.jobs.corrections import refresh_weather
 from curbside.jobs.metrics import Totals
+from curbside.jobs.quarantine import losses_by_reason, rebuild_quarantine
 from curbside.jobs.raw_tables import load_raw_tables, stage_export
 from curbside.jobs.refresh import Deployment
 from curbside.session import build_session
-from curbside.sources.export import Export
+from curbside.sources.export import Export, MasterLists
 from curbside.sources.stage import Stage
+from curbside.streaming.live_tables import LIVE_TABLES
+from curbside.streaming.runner import drain
 from curbside.streaming.view_changes import peek
 from curbside.warehouse import Warehouse
 
@@ -68,6 +71,33 @@ def _refresh_weather(options: Namespace) -> None:
     print(f"the weather of {changed} city days changed")
 
 
+def _quarantine(options: Namespace) -> None:
+    """Store the loaded lines that the flat view drops, and show what each reason loses."""
+    site = _deployment(options)
+    lines, headers = site.table("order_detail"), site.table("order_header")
+    dropped = rebuild_quarantine(site.warehouse, lines, headers, MasterLists.read(site.table))
+    _deliver(losses_by_reason(dropped), options)
+
+
+def _compact(options: Namespace) -> None:
+    """Rewrite the orders and metrics tables now, instead of when a refresh finds it due."""
+    deployment = _deployment(options)
+    chain = deployment.chain()
+    for table in (chain.orders, chain.metrics):
+        print(f"{table.log.root}: {table.compact().note['rows']} rows rewritten")
+    deployment.publish()
+
+
+def _follow(options: Namespace) -> None:
+    """Bring a live table up to date and show it, or keep it current with --every."""
+    live = LIVE_TABLES[options.name](_deployment(options))
+    if options.every:
+        live.writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        drain(live.writer)
+        _deliver(live.read(), options)
+
+
 def _pending(options: Namespace) -> None:
     """Show the loaded changes that the orders table still lacks, without consuming them."""
     _deliver(peek(_deployment(options).chain().changes), options)
@@ -136,6 +166,11 @@ def _parser() -> ArgumentParser:
     command("load", _load, load)
     command("refresh", _refresh, load)
     command("refresh-weather", _refresh_weather, site)
+    command("quarantine", _quarantine, site, result)
+    command("compact", _compact, site)
+    follow = command("follow", _follow, site, result)
+    follow.add_argument("name", choices=LIVE_TABLES)
+    follow.add_argument("--every", help="look for new files at this interval, such as '1 minute'")
     command("pending", _pending, site, result)
     command("sql", _sql, site, result).add_argument("statement")
     run = command("run", _run, export, result)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,10 +35,14 @@ def month_start(moment: str) -> Column:
     return F.trunc(F.col(moment).cast("date"), "month")
 
 
-def hour_start(moment: str) -> Column:
-    """``moment`` cut to the full hour."""
-    midnight = F.col(moment).cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(hours=F.hour(moment))
+def time_slot(moment: Column, width: timedelta) -> Column:
+    """The number of the slot that holds ``moment``, if time is cut into slots of ``width``."""
+    return F.call_function("div", moment - wall_clock(datetime.min), F.lit(width))
+
+
+def slot_start(moment: Column, width: timedelta) -> Column:
+    """``moment`` cut to a multiple of ``width``, such as the full hour."""
+    return wall_clock(datetime.min) + time_slot(moment, width) * width
 
 
 def utc_instant(moment: str) -> Column:
@@ -46,11 +50,6 @@ def utc_instant(moment: str) -> Column:
     return F.timestamp_seconds(seconds_between(wall_clock(_EPOCH), F.col(moment)))
 
 
-def epoch_micros(moment: str) -> Column:
-    """The microseconds on the wall clock since the start of 1970."""
-    return F.unix_micros(utc_instant(moment))
-
-
 def from_epoch_micros(micros: str) -> Column:
-    """The inverse of :func:`epoch_micros`."""
+    """The wall-clock time that lies ``micros`` microseconds after the start of 1970."""
     return wall_clock(_EPOCH) + F.col(micros) * F.expr("INTERVAL 1 MICROSECOND")

@@ -45,12 +45,8 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
-def rounded_quotient_sql(total: str, count: str, precision: int, scale: int) -> str:
-    """:func:`rounded_quotient` in DuckDB's whole numbers, for a total of up to four decimals."""
-    units = f"CAST(({total}) * 10000 AS HUGEINT)"
-    divisor = f"(nullif({count}, 0)::HUGEINT * {10 ** (4 - scale)})"
-    rounded = f"sign({units}) * ((2 * abs({units}) + {divisor}) // (2 * {divisor}))"
-    return (
-        f"CAST(CAST({rounded} AS DECIMAL(30,0)) * {Decimal(1).scaleb(-scale)}"
-        f" AS DECIMAL({precision},{scale}))"
-    )
+# The same rounding in DuckDB's whole numbers, for a total and a scale of up to four decimals.
+ROUNDED_QUOTIENT_SQL = """
+    (sign({total}) * ((2 * abs(({total}) * 10000)::HUGEINT * 1e{scale}::HUGEINT + ({count}) * 10000)
+                      // nullif(({count})::HUGEINT * 20000, 0)))::DECIMAL(30,0)
+    * '1e-{scale}'::DECIMAL(5,4)"""

@@ -15,12 +15,12 @@ from curbside.jobs.outcome import Outcome
 from curbside.plans.city_days import CITY_SALES_SQL, PENDING_ONLY_SALES_SQL, SALES_BY_RUN_SQL
 from curbside.plans.orders import ROWS_BY_RUN_SQL
 from curbside.plans.weather import WEATHER_DAILY_SQL
-from curbside.sources.export import Export, WeatherTables
+from curbside.sources.export import Export, MasterLists, WeatherTables
 from curbside.sources.replay import CUTOVER_SQL, Replay
+from curbside.sources.site import Site
 from curbside.streaming.view_changes import ViewChanges
 from curbside.tables.keyed import KeyedTable
 from curbside.tables.table import Table
-from curbside.warehouse import Warehouse
 
 ORDERS_TASK = "orders_update_task"
 METRICS_TASK = "daily_city_metrics_update_task"
@@ -38,21 +38,17 @@ class Chain:
     ledger: Table
 
     @classmethod
-    def open(
-        cls,
-        warehouse: Warehouse,
-        changes: ViewChanges,
-        weather: WeatherTables,
-        totals: Totals = Totals.RECOMPUTE,
-    ) -> Chain:
-        """The chain of ``warehouse``, creating the tables that are missing."""
-        tables = orders_table(warehouse), metrics_table(warehouse, totals), ledger_table(warehouse)
-        return cls(changes, weather, totals, *tables)
-
-    @classmethod
-    def of_replay(cls, replay: Replay, totals: Totals = Totals.RECOMPUTE) -> Chain:
-        changes = ViewChanges.of_replay(replay)
-        return cls.open(replay.warehouse, changes, replay.export.weather(), totals)
+    def open(cls, site: Site, totals: Totals = Totals.RECOMPUTE) -> Chain:
+        """The chain of ``site`` with its lists as they stand, creating the missing tables."""
+        warehouse = site.warehouse
+        return cls(
+            ViewChanges.open(warehouse, MasterLists.read(site.table)),
+            WeatherTables.read(site.table),
+            totals,
+            orders_table(warehouse),
+            metrics_table(warehouse, totals),
+            ledger_table(warehouse),
+        )
 
     def update_orders(self) -> Outcome:
         return update_orders(self.changes, self.orders)
@@ -68,7 +64,7 @@ class Chain:
 
 def replay_chain(replay: Replay, totals: Totals = Totals.RECOMPUTE) -> Chain:
     """Run both jobs after each load of ``replay``."""
-    chain = Chain.of_replay(replay, totals)
+    chain = Chain.open(replay, totals)
     for _ in replay.loads():
         chain.update_orders()
         chain.update_metrics()
@@ -94,7 +90,7 @@ def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_chain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of three executions: after the bulk load, after the increment, and idle."""
     replay = Replay.in_two(Export(spark, data_dir))
-    chain = Chain.of_replay(replay, Totals.PENDING_ONLY)
+    chain = Chain.open(replay, Totals.PENDING_ONLY)
     for _ in replay.loads():
         chain.run()
     chain.run()

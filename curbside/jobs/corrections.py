@@ -6,6 +6,9 @@ whose values change.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +18,26 @@ from curbside.jobs.orders import orders_table
 from curbside.operators.joins import join_nulls_equal
 from curbside.operators.merge import MergeRule
 from curbside.plans.city_days import CITY_METRICS_SQL, city_metrics
-from curbside.plans.orders import read_current_lines
+from curbside.plans.orders import read_current_lines, with_owner
 from curbside.plans.weather import CITY_DAY, WEATHER_COLUMNS, with_weather
-from curbside.sources.export import Export, WeatherTables
+from curbside.sources.export import Export, MasterLists, WeatherTables
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable
 from curbside.tables.versions import Version
 from curbside.warehouse import Warehouse
 
-# The columns of a truck that orders copy and that don't decide whether a line joins.
-TRUCK_DETAILS = ("primary_city", "region", "country", "franchise_flag")
+# The columns that an order line copies from the master lists.
+LIST_DETAILS = (
+    "truck_brand_name",
+    "menu_type",
+    "menu_item_name",
+    "primary_city",
+    "region",
+    "country",
+    "franchise_flag",
+    "franchise_id",
+    "franchisee_first_name",
+    "franchisee_last_name",
+)
 
 _UPDATE_ONLY = MergeRule(insert_if="false")
 _UPDATE_CHANGED_WEATHER = MergeRule(
@@ -44,20 +58,21 @@ def respell_cities(truck: DataFrame, country_city: DataFrame) -> DataFrame:
     )
 
 
-def apply_truck_details(orders: KeyedTable, truck: DataFrame) -> Version:
-    """Update the stored lines whose truck details differ from ``truck``.
+def apply_list_details(
+    orders: KeyedTable, masters: MasterLists, details: Sequence[str] = LIST_DETAILS
+) -> Version:
+    """Update the stored lines whose ``details`` differ from what ``masters`` now say.
 
     The updates go to the change log like any other, so the next metrics run refreshes both the city
     days that the lines left and those that they joined.
     """
-    details = F.struct(*TRUCK_DETAILS)
-    outdated = (
-        orders.read()
-        .select("order_detail_id", "truck_id", details.alias("stored_details"))
-        .join(truck, "truck_id")
-        .where(details != F.col("stored_details"))
+    together = f"struct({', '.join(details)})"
+    stored = orders.read().selectExpr(
+        "order_detail_id", "truck_id", "menu_item_id", f"{together} AS stored_details"
     )
-    return orders.merge(outdated.select("order_detail_id", *TRUCK_DETAILS), _UPDATE_ONLY)
+    described = with_owner(stored, masters).join(masters.menu, "menu_item_id")
+    outdated = described.where(f"{together} != stored_details")
+    return orders.merge(outdated.select("order_detail_id", *details), _UPDATE_ONLY)
 
 
 def refresh_weather(metrics: KeyedTable, weather: WeatherTables) -> DataFrame:
@@ -79,7 +94,8 @@ def truck_correction_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     orders.rebuild(read_current_lines(export))
     metrics.rebuild(city_metrics(orders.read(), weather))
 
-    apply_truck_details(orders, respell_cities(export.table("truck"), weather.country_city))
+    respelt = respell_cities(export.table("truck"), weather.country_city)
+    apply_list_details(orders, replace(export.masters(), truck=respelt), ["primary_city"])
     update_metrics(orders, metrics, weather)
     return metrics.read().drop(AUDIT_COLUMN)
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbside.functions.clock import time_slot
 from curbside.operators.history import value_history
 from curbside.sources.export import Export
 from curbside.tables.table import Table
 from curbside.warehouse import HARMONIZED, Warehouse
 
-_LANDING_MINUTE = "(landed_at - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MINUTE"
-
 
 def rebuild_line_history(history: Table, order_detail: DataFrame) -> None:
     """Replace ``history`` by the versions of all delivered lines."""
-    history.replace(value_history(order_detail, "order_detail_id", "landed_at", _LANDING_MINUTE))
+    minute = time_slot(F.col("landed_at"), timedelta(minutes=1))
+    history.replace(value_history(order_detail, "order_detail_id", "landed_at", minute))
 
 
 def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def upsert_delta(orders: KeyedTable, delta: ViewDelta, batch: Batch) -> Version:
 
 def replay_orders(replay: Replay) -> KeyedTable:
     """Run the orders job after each load of ``replay``."""
-    changes, orders = ViewChanges.of_replay(replay), orders_table(replay.warehouse)
+    changes = ViewChanges.open(replay.warehouse, replay.export.masters())
+    orders = orders_table(replay.warehouse)
     for _ in replay.loads():
         update_orders(changes, orders)
     return orders

@@ -29,12 +29,16 @@ INCREMENT_YEARS = (2022,)
 
 @dataclass(frozen=True)
 class RawTable:
-    """A raw table and where its files lie: ``<area>/<name>``, in ``year=YYYY`` if ``by_year``."""
+    """A raw table and where its files lie: ``<area>/<name>``, in ``year=YYYY`` if ``by_year``.
+
+    A master list has an ``entry_id``. An id that a later load lists again is a correction.
+    """
 
     name: str
     area: str = "pos"
     layer: str = RAW_POS
     by_year: bool = False
+    entry_id: str | None = None
 
     @property
     def folder(self) -> str:
@@ -48,16 +52,21 @@ class RawTable:
     def stored(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.layer, self.name)
 
+    def read(self, warehouse: Warehouse, version: int | None = None) -> DataFrame:
+        """The loaded rows, without list entries that were corrected since."""
+        table = self.stored(warehouse)
+        return table.read_latest(self.entry_id, version) if self.entry_id else table.read(version)
+
 
 RAW_TABLES = {
     table.name: table
     for table in (
         RawTable("order_detail", by_year=True),
         RawTable("order_header", by_year=True),
-        RawTable("truck"),
-        RawTable("franchise"),
-        RawTable("truck_location"),
-        RawTable("menu"),
+        RawTable("truck", entry_id="truck_id"),
+        RawTable("franchise", entry_id="franchise_id"),
+        RawTable("truck_location", entry_id="location_id"),
+        RawTable("menu", entry_id="menu_item_id"),
         RawTable("country_city"),
         RawTable("customer_loyalty", area="customer", layer=RAW_CUSTOMER),
     )

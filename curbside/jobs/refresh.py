@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.jobs.catalog import PROVIDER_TABLES, attach_export, publish_flat_view, set_up
 from curbside.jobs.chain import Chain
-from curbside.jobs.ledger import LEDGER
+from curbside.jobs.corrections import apply_list_details
+from curbside.jobs.ledger import LEDGER, ledger_table
 from curbside.jobs.metrics import METRICS, Totals
 from curbside.jobs.orders import ORDERS, upsert_delta
 from curbside.jobs.outcome import Outcome
@@ -22,9 +23,8 @@ from curbside.jobs.raw_tables import (
     scratch_stage,
 )
 from curbside.plans.city_days import CITY_METRICS_SQL
-from curbside.sources.export import Export, MasterLists, WeatherTables
+from curbside.sources.export import Export, MasterLists
 from curbside.sources.stage import Stage
-from curbside.streaming.view_changes import ViewChanges
 from curbside.tables.table import Batch
 from curbside.warehouse import ANALYTICS, EXTERNAL, HARMONIZED, OPS, Warehouse
 
@@ -41,12 +41,19 @@ class Deployment:
         """A raw table, or one of the provider's."""
         if name in PROVIDER_TABLES:
             return self.provider.table(name)
-        return RAW_TABLES[name].stored(self.warehouse).read()
+        return RAW_TABLES[name].read(self.warehouse)
+
+    def stream(self, name: str) -> DataFrame:
+        """A raw table, one of the provider's or the ledger, as a file stream."""
+        if name in PROVIDER_TABLES:
+            return self.provider.stream(name)
+        if name == LEDGER:
+            return ledger_table(self.warehouse).stream()
+        return RAW_TABLES[name].stored(self.warehouse).stream()
 
     def chain(self) -> Chain:
         """The chain over the raw tables as they are now. They must have been loaded."""
-        changes = ViewChanges.open(self.warehouse, MasterLists.read(self.table))
-        return Chain.open(self.warehouse, changes, WeatherTables.read(self.table), self.totals)
+        return Chain.open(self, self.totals)
 
     def refresh(self, stage: Stage, years: Sequence[int] | None = None) -> list[Outcome]:
         """Load what is new in ``stage`` and carry it through to the metrics.
@@ -57,7 +64,7 @@ class Deployment:
         load_raw_tables(self.warehouse, stage, years)
         self._publish_inputs()
         chain = self.chain()
-        self._admit_newly_listed(chain)
+        self._follow_lists(chain)
         outcomes = chain.run()
         self._publish_results(chain)
         return outcomes
@@ -70,16 +77,21 @@ class Deployment:
         self._publish_inputs()
         self._publish_results(self.chain())
 
-    def _admit_newly_listed(self, chain: Chain) -> None:
-        """If a master list has grown since the last refresh, add the lines that only now join."""
-        lists = {f.name: RAW_TABLES[f.name].stored(self.warehouse) for f in fields(MasterLists)}
-        versions = {name: table.version().number for name, table in lists.items()}
-        progress, edition = self.warehouse.log(HARMONIZED, "list_editions"), sum(versions.values())
+    def _follow_lists(self, chain: Chain) -> None:
+        """After a load of master lists, correct the stored lines and add those that only now join.
+
+        Both steps can be repeated without harm, so the lists' versions are recorded last.
+        """
+        warehouse = self.warehouse
+        lists = (table for table in ALL_RAW_TABLES if table.entry_id)
+        versions = {table.name: table.stored(warehouse).version().number for table in lists}
+        progress, edition = warehouse.log(HARMONIZED, "list_editions"), sum(versions.values())
         last = progress.latest()
         if last and last.number == edition:
             return
         if last:
-            before = MasterLists.read(lambda name: lists[name].read(last.note[name]))
+            before = MasterLists.read(lambda n: RAW_TABLES[n].read(warehouse, last.note[n]))
+            apply_list_details(chain.orders, chain.changes.masters)
             upsert_delta(chain.orders, chain.changes.newly_listed(before), Batch("lists", edition))
         progress.publish(progress.draft(), edition, versions)
 

@@ -91,7 +91,7 @@ def audit_chain(chain: Chain) -> DataFrame:
 def chain_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of a chain that ran the bulk load in peace and the increment with four stops."""
     replay = Replay.in_two(Export(spark, data_dir))
-    chain, loads = Chain.of_replay(replay), replay.loads()
+    chain, loads = Chain.open(replay), replay.loads()
     next(loads)
     chain.update_orders()
     chain.update_metrics()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.columns import quoted
@@ -18,7 +18,7 @@ _PERIODS = ("key", "value", "version_number", "valid_from", "valid_to")
 
 
 def value_history(
-    rows: DataFrame, key: str, time: str, time_slice: str, hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame, key: str, time: str, time_slice: Column, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """One row per ``key`` and stretch of time in which its other columns didn't change.
 
@@ -26,16 +26,16 @@ def value_history(
     current version. Rows that are equal in ``key`` and ``time`` must be copies.
 
     Keys with more than about ``hot_rows`` rows are worked on in slices, which are then stitched
-    together; ``time_slice`` is SQL for a row's slice, which must never fall as the time rises. Both
+    together; ``time_slice`` numbers a row's slice and must never fall as the time rises. Both
     ways give the same result, so a sample is enough to choose between them.
     """
     kept = [name for name in rows.columns if name != time]
     values = ", ".join(quoted(name) for name in kept if name != key)
-    deliveries = rows.selectExpr(
-        f"{quoted(key)} AS key",
-        f"struct({values}) AS value",
-        f"{quoted(time)} AS valid_from",
-        f"{time_slice} AS slice",
+    deliveries = rows.select(
+        F.col(quoted(key)).alias("key"),
+        F.expr(f"struct({values}) AS value"),
+        F.col(quoted(time)).alias("valid_from"),
+        time_slice.alias("slice"),
     )
     hot = _hot_keys(deliveries, hot_rows)
     if hot.isEmpty():

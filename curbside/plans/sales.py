@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import month_start
 from curbside.functions.exact import (
+    ROUNDED_QUOTIENT_SQL,
     ratio,
     rounded_quotient,
-    rounded_quotient_sql,
     sum_counts,
     sum_money,
 )
@@ -196,7 +196,9 @@ WITH places AS (
         USING (location_id)
     WHERE order_ts IS NOT NULL GROUP BY ALL),
 means AS (
-    SELECT *, {rounded_quotient_sql("takings", "trading_days", 38, 2)} AS mean_takings FROM places)
+    SELECT *, ({ROUNDED_QUOTIENT_SQL.format(total="takings", count="trading_days", scale=2)}
+              )::DECIMAL(38,2) AS mean_takings
+    FROM places)
 SELECT city_id, weekday,
        (row_number() OVER (PARTITION BY city_id, weekday
                            ORDER BY mean_takings DESC, location_id))::INTEGER AS location_rank,

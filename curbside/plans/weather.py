@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.exact import rounded_quotient, rounded_quotient_sql
+from curbside.functions.exact import ROUNDED_QUOTIENT_SQL, rounded_quotient
 from curbside.functions.units import (
     FREEZING_POINT_F,
     LENGTH,
@@ -167,12 +167,18 @@ JOIN postal_codes p ON p.postal_code = w.postal_code AND p.country = w.country
 JOIN country_city c ON c.iso_country = w.country AND c.city = w.city_name
 """
 
+_MEANS_SQL = ", ".join(
+    f"({ROUNDED_QUOTIENT_SQL.format(total=total, count=count, scale=2)})::DECIMAL(18,2) AS {name}"
+    for name, total, count in [
+        ("avg_temperature_fahrenheit", "sum(f)", "count(f)"),
+        ("avg_temperature_celsius", "sum(f - 32) * 5", "count(f) * 9"),
+        ("avg_precipitation_inches", "sum(p)", "count(p)"),
+        ("avg_precipitation_millimeters", "sum(mm)", "count(mm)"),
+    ]
+)
+
 CITY_WEATHER_SQL = f"""
-SELECT date_valid_std AS date, city_name, country_c AS country_desc,
-       {rounded_quotient_sql("sum(f)", "count(f)", 18, 2)} AS avg_temperature_fahrenheit,
-       {rounded_quotient_sql("sum(f - 32) * 5", "count(f) * 9", 18, 2)} AS avg_temperature_celsius,
-       {rounded_quotient_sql("sum(p)", "count(p)", 18, 2)} AS avg_precipitation_inches,
-       {rounded_quotient_sql("sum(mm)", "count(mm)", 18, 2)} AS avg_precipitation_millimeters,
+SELECT date_valid_std AS date, city_name, country_c AS country_desc, {_MEANS_SQL},
        round(max(max_wind_speed_100m_mph), 2)::DECIMAL(18,2) AS max_wind_speed_100m_mph,
        count(*) AS reading_count
 FROM (SELECT *, avg_temperature_air_2m_f AS f, tot_precipitation_in AS p,

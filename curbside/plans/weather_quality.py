@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.exact import rounded_quotient, rounded_quotient_sql, sum_money
+from curbside.functions.exact import ROUNDED_QUOTIENT_SQL, rounded_quotient, sum_money
 from curbside.operators.joins import join_as_of
 from curbside.operators.series import date_gaps
 from curbside.plans.city_days import CITY_SALES_SQL, read_city_sales
@@ -147,7 +147,8 @@ QUALIFY row_number() OVER (
 MONTHLY_NORMALS_SQL = f"""
 SELECT country, city_name, month(date_valid_std)::INTEGER AS month_number, measure,
        count(value) AS reading_count, min(value) AS min_value, max(value) AS max_value,
-       {rounded_quotient_sql("sum(value)", "count(value)", 18, 4)} AS mean_value
+       ({ROUNDED_QUOTIENT_SQL.format(total="sum(value)", count="count(value)", scale=4)}
+       )::DECIMAL(18,4) AS mean_value
 FROM history_day UNPIVOT INCLUDE NULLS (value FOR measure IN ({", ".join(WEATHER_MEASURES)}))
 GROUP BY ALL
 """

@@ -51,6 +51,12 @@ class Export:
         """The table with its declared columns."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def stream(self, name: str) -> DataFrame:
+        """The table as a file stream, which follows new files if the table is a folder."""
+        # The braces make the name a pattern; a stream can't be given a single file otherwise.
+        pattern = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+
     def as_stored(self, name: str) -> DataFrame:
         """The table with whatever columns its files carry."""
         return self.spark.read.parquet(self.path(name))

@@ -31,7 +31,7 @@ class Replay:
         self._tables = tables
         self._remaining = enumerate(loads, start=1)
         for name in tables:
-            self.table(name).create(SCHEMAS[name])
+            self._landing(name).create(SCHEMAS[name])
 
     @classmethod
     def in_two(
@@ -51,9 +51,13 @@ class Replay:
         years = {year for name in tables for year in landing_years(export.table(name))}
         return cls(export, tables, [landed_in(year) for year in sorted(years)])
 
-    def table(self, name: str) -> Table:
-        """The table in which the loads of ``name`` land."""
-        return self.warehouse.table(RAW_POS, name)
+    def table(self, name: str) -> DataFrame:
+        """What has landed of a replayed table, or all of any other."""
+        return self._landing(name).read() if name in self._tables else self.export.table(name)
+
+    def stream(self, name: str) -> DataFrame:
+        """A replayed table as a file stream."""
+        return self._landing(name).stream()
 
     def loads(self) -> Iterator[int]:
         """Land the next load at each step, oldest first, and yield its number."""
@@ -61,9 +65,12 @@ class Replay:
             self._land(condition)
             yield number
 
+    def _landing(self, name: str) -> Table:
+        return self.warehouse.table(RAW_POS, name)
+
     def _land(self, condition: str) -> None:
         def append(name: str) -> None:
-            self.table(name).append(self.export.table(name).where(condition))
+            self._landing(name).append(self.export.table(name).where(condition))
 
         concurrently(self.export.spark, append, self._tables)
 

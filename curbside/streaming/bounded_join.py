@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.functions.clock import wall_clock
+from curbside.operators.interval_join import IntervalJoin
+from curbside.session import cached
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
-from curbside.streaming.runner import drain_each_load, for_each_batch
+from curbside.sources.site import Site
+from curbside.streaming.runner import LiveTable, for_each_batch, replay_into
 from curbside.tables.table import Batch, Table
 from curbside.warehouse import HARMONIZED, Warehouse
 
 _LINE_COLUMNS = ("order_detail_id", "order_id", "price", "line_landed_at")
-_HEADER_COLUMNS = ("header_landed_at", "truck_id", "order_ts")
+_HEADER_COLUMNS = ("order_id", "header_landed_at", "truck_id", "order_ts")
 _LANDED = ("line_landed_at", "header_landed_at")
 
 
@@ -47,50 +50,52 @@ class BoundedOrderJoin:
         line_rows = lines.withColumnRenamed("landed_at", "line_landed_at")
         header_rows = headers.withColumnRenamed("landed_at", "header_landed_at")
         both = line_rows.selectExpr(*_LINE_COLUMNS, "false AS matched").unionByName(
-            header_rows.select("order_id", *_HEADER_COLUMNS), allowMissingColumns=True
+            header_rows.select(*_HEADER_COLUMNS), allowMissingColumns=True
         )
         self.waiting.create(both.schema)
         self.joined.create(both.drop("matched").schema)
-        return for_each_batch(both, self.joined, "orders", self._join_batch)
+
+        def join_batch(arrived: DataFrame, batch: Batch) -> None:
+            with cached(arrived):
+                self._join_batch(arrived, batch)
+
+        return for_each_batch(both, self.joined, "orders", join_batch)
 
     def result(self) -> DataFrame:
         """The joined rows if the streams ended now: lines still waiting have found no header."""
-        unmatched = self.waiting.read().where("NOT matched").drop("matched")
-        return self.joined.read().unionByName(unmatched)
+        settled = self.waiting.version()
+        unmatched = self.waiting.read(settled.number).where("NOT matched").drop("matched")
+        return self.joined.read(settled.note.get("joined_version", 0)).unionByName(unmatched)
 
     def _join_batch(self, arrived: DataFrame, batch: Batch) -> None:
-        clocks = self._clocks(arrived)
-        rows = arrived.withColumn("is_new", F.lit(True)).unionByName(
-            self.waiting.read().withColumn("is_new", F.lit(False))
+        clocks, near = self._clocks(arrived), IntervalJoin("order_id", *_LANDED, self.max_wait)
+        rows = arrived.selectExpr("*", "true AS is_new").unionByName(
+            self.waiting.read().selectExpr("*", "false AS is_new")
         )
         lines = rows.where("line_landed_at IS NOT NULL").select(*_LINE_COLUMNS, "matched", "is_new")
         headers = rows.where("header_landed_at IS NOT NULL").selectExpr(
-            "order_id AS header_order_id", *_HEADER_COLUMNS, "is_new AS header_is_new"
+            *_HEADER_COLUMNS, "is_new AS header_is_new"
         )
-        apart = F.abs(F.col("line_landed_at") - F.col("header_landed_at"))
-        match = (F.col("order_id") == F.col("header_order_id")) & (apart <= self.max_wait)
         line_waits = self._can_meet("line_landed_at", clocks.get("header_landed_at"))
         header_waits = self._can_meet("header_landed_at", clocks.get("line_landed_at"))
 
-        is_due = F.when(F.isnull("header_order_id"), ~F.col("matched") & ~line_waits).otherwise(
-            F.col("is_new") | F.col("header_is_new")
-        )
-        self.joined.append(lines.join(headers, match, "left").where(is_due), batch)
+        pairs = near.pairs(lines, headers).where("is_new OR header_is_new")
+        given_up = near.unmatched(lines.where(~F.col("matched") & ~line_waits), headers)
+        written = self.joined.append(pairs.unionByName(given_up, allowMissingColumns=True), batch)
 
         open_lines = lines.where(line_waits)
-        open_headers = headers.where(header_waits).withColumnRenamed("header_order_id", "order_id")
         waiting = (
-            open_lines.join(headers, match, "left_semi")
+            near.matched(open_lines, headers)
             .withColumn("matched", F.lit(True))
-            .unionByName(open_lines.join(headers, match, "left_anti"))
-            .unionByName(open_headers, allowMissingColumns=True)
+            .unionByName(near.unmatched(open_lines, headers))
+            .unionByName(headers.where(header_waits), allowMissingColumns=True)
         )
-        self.waiting.replace(waiting, batch, clocks=clocks)
+        self.waiting.replace(waiting, batch, clocks=clocks, joined_version=written.number)
 
     def _clocks(self, arrived: DataFrame) -> dict[str, str]:
         """The latest landing time that each stream has reached, in ISO form."""
         clocks = dict(self.waiting.version().note.get("clocks", {}))
-        for name, newest in zip(_LANDED, arrived.agg(*map(F.max, _LANDED)).first()):
+        for name, newest in zip(_LANDED, arrived.agg(*map(F.max, _LANDED)).first(), strict=True):
             if newest is not None:
                 clocks[name] = max(clocks.get(name, ""), newest.isoformat())
         return clocks
@@ -99,16 +104,19 @@ class BoundedOrderJoin:
         """Whether a row can still match one that the other stream has yet to deliver."""
         if other_clock is None:
             return F.lit(True)
-        return F.col(landed) >= wall_clock(datetime.fromisoformat(other_clock) - self.max_wait)
+        return F.col(landed) >= wall_clock(datetime.fromisoformat(other_clock)) - self.max_wait
+
+
+def live_joined_lines(site: Site) -> LiveTable:
+    """Each line with the headers that landed within a week of it, or without any."""
+    join = BoundedOrderJoin.open(site.warehouse)
+    writer = join.writer(site.stream("order_detail"), site.stream("order_header"))
+    return LiveTable(writer, join.result)
 
 
 def stream_bounded_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with their headers, or without any, after two loads with a stop in between."""
-    replay = Replay.in_two(Export(spark, data_dir))
-    join = BoundedOrderJoin.open(replay.warehouse)
-    lines, headers = replay.table("order_detail").stream(), replay.table("order_header").stream()
-    drain_each_load(replay, join.writer(lines, headers))
-    return join.result()
+    return replay_into(live_joined_lines, Replay.in_two(Export(spark, data_dir)))
 
 
 BOUNDED_JOIN_SQL = """

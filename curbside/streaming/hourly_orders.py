@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.functions.clock import hour_start
+from curbside.functions.clock import slot_start
 from curbside.operators.merge import MergeRule
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, WALL_CLOCK, columns
-from curbside.streaming.runner import drain_each_load, for_each_batch
+from curbside.sources.site import Site
+from curbside.streaming.runner import LiveTable, for_each_batch, replay_into
 from curbside.streaming.running_totals import RunningTotals
 from curbside.tables.keyed import Layout
 from curbside.tables.table import Batch
@@ -52,7 +53,7 @@ def count_hourly_orders(headers: DataFrame, counts: RunningTotals) -> DataStream
     deliveries = headers.dropna(subset=["truck_id", "order_ts"]).select(
         "order_id",
         "truck_id",
-        hour_start("order_ts").alias("window_start"),
+        slot_start(F.col("order_ts"), timedelta(hours=1)).alias("window_start"),
         (F.col("landed_at") - F.col("order_ts") <= ON_TIME_WITHIN).alias("on_time"),
     )
 
@@ -66,12 +67,15 @@ def count_hourly_orders(headers: DataFrame, counts: RunningTotals) -> DataStream
     return for_each_batch(deliveries, counts.totals, "headers", apply)
 
 
+def live_hourly_orders(site: Site) -> LiveTable:
+    """Each truck's on-time and late orders per clock hour."""
+    counts = hourly_orders_table(site.warehouse)
+    return LiveTable(count_hourly_orders(site.stream("order_header"), counts), counts.read)
+
+
 def stream_hourly_truck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts after two loads, with a stop in between."""
-    replay = Replay.in_two(Export(spark, data_dir), ["order_header"])
-    counts = hourly_orders_table(replay.warehouse)
-    drain_each_load(replay, count_hourly_orders(replay.table("order_header").stream(), counts))
-    return counts.read()
+    return replay_into(live_hourly_orders, Replay.in_two(Export(spark, data_dir), ["order_header"]))
 
 
 HOURLY_ORDERS_SQL = """

@@ -14,7 +14,8 @@ from curbside.operators.narrowing import KeyFilter
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import SCHEMAS
-from curbside.streaming.runner import drain_each_load, for_each_batch
+from curbside.sources.site import Site
+from curbside.streaming.runner import LiveTable, for_each_batch, replay_into
 from curbside.tables.table import Batch, Table
 from curbside.warehouse import HARMONIZED
 
@@ -38,12 +39,16 @@ def ingest_lines(lines: DataFrame, table: Table) -> DataStreamWriter:
     return for_each_batch(values, table, "line_ingest", append_unseen)
 
 
+def live_distinct_lines(site: Site) -> LiveTable:
+    """The order lines without their unchanged redeliveries."""
+    table = site.warehouse.table(HARMONIZED, "distinct_lines")
+    return LiveTable(ingest_lines(site.stream("order_detail"), table), table.read)
+
+
 def stream_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingested lines after two loads, with a stop in between."""
     replay = Replay.in_two(Export(spark, data_dir), ["order_detail"])
-    table = replay.warehouse.table(HARMONIZED, "distinct_lines")
-    drain_each_load(replay, ingest_lines(replay.table("order_detail").stream(), table))
-    return table.read()
+    return replay_into(live_distinct_lines, replay)
 
 
 DISTINCT_LINES_SQL = "SELECT DISTINCT * EXCLUDE (landed_at) FROM order_detail"

@@ -15,8 +15,9 @@ from curbside.plans.weather import CITY_DAY, WEATHER_COLUMNS, city_weather
 from curbside.sources.export import Export, WeatherTables
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, DATE, TEXT, columns
-from curbside.streaming.runner import drain_each_load, upsert_updates
-from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
+from curbside.sources.site import Site
+from curbside.streaming.runner import LiveTable, replay_into, upsert_updates
+from curbside.tables.keyed import KeyedTable, Layout
 from curbside.warehouse import ANALYTICS
 
 CITY_WEATHER_LAYOUT = Layout(
@@ -37,11 +38,14 @@ def track_weather(readings: DataFrame, lists: WeatherTables, table: KeyedTable)
     return upsert_updates(city_weather(replace(lists, history_day=readings)), table, "readings")
 
 
+def live_city_weather(site: Site) -> LiveTable:
+    """Each city's weather per day, with the number of readings so far."""
+    table = site.warehouse.keyed_table(ANALYTICS, "city_weather", CITY_WEATHER_LAYOUT)
+    writer = track_weather(site.stream("history_day"), WeatherTables.read(site.table), table)
+    return LiveTable(writer, table.read)
+
+
 def stream_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city weather after two loads of readings, with a stop in between."""
-    export = Export(spark, data_dir)
-    replay = Replay.in_two(export, ["history_day"], by="date_valid_std")
-    table = replay.warehouse.keyed_table(ANALYTICS, "city_weather", CITY_WEATHER_LAYOUT)
-    readings = replay.table("history_day").stream()
-    drain_each_load(replay, track_weather(readings, export.weather(), table))
-    return table.read().drop(AUDIT_COLUMN)
+    replay = Replay.in_two(Export(spark, data_dir), ["history_day"], by="date_valid_std")
+    return replay_into(live_city_weather, replay)

@@ -7,15 +7,25 @@ and stops; ``writer.trigger(processingTime="1 minute").start()`` keeps the same
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.sources.replay import Replay
-from curbside.tables.keyed import KeyedTable
+from curbside.sources.site import Site
+from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable
 from curbside.tables.table import Batch, VersionedTable
 
 
+@dataclass(frozen=True)
+class LiveTable:
+    """A result that a stream keeps current: the job's ``writer``, and how to ``read`` it."""
+
+    writer: DataStreamWriter
+    read: Callable[[], DataFrame]
+
+
 def for_each_batch(
     stream: DataFrame,
     table: VersionedTable,
@@ -46,7 +56,9 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def drain_each_load(replay: Replay, writer: DataStreamWriter) -> None:
-    """Start the job from its checkpoint after each load of ``replay``, and stop it in between."""
+def replay_into(job: Callable[[Site], LiveTable], replay: Replay) -> DataFrame:
+    """The result of ``job`` if it is started from its checkpoint after each load and then stops."""
+    live = job(replay)
     for _ in replay.loads():
-        drain(writer)
+        drain(live.writer)
+    return live.read().drop(AUDIT_COLUMN)

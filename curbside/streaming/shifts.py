@@ -9,23 +9,26 @@ one shift, so shifts are formed from slots and not from orders, however busy the
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.functions.clock import epoch_micros, seconds_between
+from curbside.functions.clock import time_slot
 from curbside.operators.merge import MergeRule
 from curbside.operators.narrowing import KeyFilter
 from curbside.session import cached
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, WALL_CLOCK, columns
-from curbside.streaming.runner import drain_each_load, for_each_batch
-from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
+from curbside.sources.site import Site
+from curbside.streaming.runner import LiveTable, for_each_batch, replay_into
+from curbside.tables.keyed import KeyedTable, Layout
 from curbside.tables.table import Batch, Table
 from curbside.warehouse import ANALYTICS, HARMONIZED
 
-LONGEST_PAUSE_SECONDS = 2 * 3_600
+LONGEST_PAUSE = timedelta(hours=2)
 
 SHIFTS_LAYOUT = Layout(
     columns(truck_id=BIGINT, shift_start=WALL_CLOCK, shift_end=WALL_CLOCK, order_count=BIGINT),
@@ -59,8 +62,7 @@ def track_shifts(headers: DataFrame, shifts: KeyedTable, slot_orders: Table) ->
 
 
 def _slot(moment: str) -> Column:
-    micros, width = epoch_micros(moment), LONGEST_PAUSE_SECONDS * 1_000_000
-    return F.call_function("div", micros - F.pmod(micros, width), F.lit(width))
+    return time_slot(F.col(moment), LONGEST_PAUSE)
 
 
 def _grown_shifts(stamps: DataFrame, stored: DataFrame) -> DataFrame:
@@ -70,10 +72,9 @@ def _grown_shifts(stamps: DataFrame, stored: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("truck_id").orderBy("shift_start")
     reached = F.max("shift_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = seconds_between(reached, F.col("shift_start")) > LONGEST_PAUSE_SECONDS
     return (
         spans.unionByName(stored, allowMissingColumns=True)
-        .withColumn("after_pause", after_pause)
+        .withColumn("after_pause", F.col("shift_start") - reached > LONGEST_PAUSE)
         .withColumn("shift", F.count_if("after_pause").over(in_order))
         .groupBy("truck_id", "shift")
         .agg(
@@ -100,14 +101,16 @@ def _with_order_counts(shifts: DataFrame, slot_orders: DataFrame) -> DataFrame:
     )
 
 
+def live_truck_shifts(site: Site) -> LiveTable:
+    """Each truck's shifts, the open ones included."""
+    shifts = site.warehouse.keyed_table(ANALYTICS, "truck_shifts", SHIFTS_LAYOUT)
+    slot_orders = site.warehouse.table(HARMONIZED, "truck_slot_orders")
+    return LiveTable(track_shifts(site.stream("order_header"), shifts, slot_orders), shifts.read)
+
+
 def stream_truck_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shifts after two loads, with a stop in between."""
-    replay = Replay.in_two(Export(spark, data_dir), ["order_header"])
-    shifts = replay.warehouse.keyed_table(ANALYTICS, "truck_shifts", SHIFTS_LAYOUT)
-    slot_orders = replay.warehouse.table(HARMONIZED, "truck_slot_orders")
-    headers = replay.table("order_header").stream()
-    drain_each_load(replay, track_shifts(headers, shifts, slot_orders))
-    return shifts.read().drop(AUDIT_COLUMN)
+    return replay_into(live_truck_shifts, Replay.in_two(Export(spark, data_dir), ["order_header"]))
 
 
 SHIFTS_SQL = """

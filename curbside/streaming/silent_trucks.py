@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from curbside.functions.clock import from_epoch_micros, utc_instant
+from curbside.functions.clock import from_epoch_micros, slot_start, utc_instant
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, TEXT, WALL_CLOCK, columns
-from curbside.streaming.runner import drain_each_load, upsert_updates
-from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
+from curbside.sources.site import Site
+from curbside.streaming.runner import LiveTable, replay_into, upsert_updates
+from curbside.tables.keyed import KeyedTable, Layout
 from curbside.warehouse import OPS
 
 # The state function counts time in microseconds.
@@ -87,9 +89,10 @@ def silence_alerts(headers: DataFrame, truck: DataFrame, rule: SilenceRule) -> D
         if alerts:
             yield pd.DataFrame(alerts, columns=["truck_id", *_ALERT_TIMES], dtype=object)
 
-    # One row per truck and delivery reaches Python, however many orders the delivery holds.
+    # At most one row per truck and minute reaches Python, however many orders land in it.
     deliveries = (
         headers.join(truck, "truck_id", "left_semi")
+        .withColumn("landed_at", slot_start(F.col("landed_at"), timedelta(minutes=1)))
         .select("truck_id", utc_instant("landed_at").alias("landed"))
         .withWatermark("landed", f"{late_hours} hours")
         .dropDuplicates()
@@ -114,14 +117,16 @@ def watch_trucks(
     return upsert_updates(silence_alerts(headers, truck, rule), alerts, "headers")
 
 
+def live_silent_trucks(site: Site) -> LiveTable:
+    """The alerts for silent tills, cleared and open."""
+    alerts = site.warehouse.keyed_table(OPS, "silent_trucks", ALERTS_LAYOUT)
+    writer = watch_trucks(site.stream("order_header"), site.table("truck"), alerts)
+    return LiveTable(writer, alerts.read)
+
+
 def stream_silent_truck_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts, cleared and open, after two loads with a stop in between."""
-    export = Export(spark, data_dir)
-    replay = Replay.in_two(export, ["order_header"])
-    alerts = replay.warehouse.keyed_table(OPS, "silent_trucks", ALERTS_LAYOUT)
-    headers = replay.table("order_header").stream()
-    drain_each_load(replay, watch_trucks(headers, export.table("truck"), alerts))
-    return alerts.read().drop(AUDIT_COLUMN)
+    return replay_into(live_silent_trucks, Replay.in_two(Export(spark, data_dir), ["order_header"]))
 
 
 SILENCE_ALERTS_SQL = f"""
@@ -129,7 +134,7 @@ WITH deliveries AS (
     SELECT *, landed_at + INTERVAL {DEFAULT_RULE.silent_hours} HOUR AS due,
            lead(landed_at) OVER (PARTITION BY truck_id ORDER BY landed_at) AS next_delivery,
            max(landed_at) OVER () - INTERVAL {DEFAULT_RULE.late_hours} HOUR AS settled
-    FROM (SELECT DISTINCT truck_id, primary_city, landed_at
+    FROM (SELECT DISTINCT truck_id, primary_city, date_trunc('minute', landed_at) AS landed_at
           FROM order_header JOIN truck USING (truck_id))),
 stretches AS (
     SELECT *, count(*) FILTER (next_delivery > due)

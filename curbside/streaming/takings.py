@@ -13,7 +13,8 @@ from curbside.plans.weather import CITY_DAY
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, DATE, INT, MONEY, TEXT, WALL_CLOCK, columns
-from curbside.streaming.runner import drain_each_load, for_each_batch
+from curbside.sources.site import Site
+from curbside.streaming.runner import LiveTable, for_each_batch, replay_into
 from curbside.streaming.running_totals import RunningTotals
 from curbside.tables.keyed import Layout
 from curbside.tables.table import Batch
@@ -63,13 +64,16 @@ def track_takings(headers: DataFrame, truck: DataFrame, takings: RunningTotals)
     return for_each_batch(needed, takings.totals, "headers", apply)
 
 
+def live_city_takings(site: Site) -> LiveTable:
+    """The orders and takings of each city day."""
+    takings = city_takings_table(site.warehouse)
+    writer = track_takings(site.stream("order_header"), site.table("truck"), takings)
+    return LiveTable(writer, takings.read)
+
+
 def stream_city_takings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live takings after two loads, with a stop in between."""
-    export = Export(spark, data_dir)
-    replay = Replay.in_two(export, ["order_header"])
-    headers, takings = replay.table("order_header").stream(), city_takings_table(replay.warehouse)
-    drain_each_load(replay, track_takings(headers, export.table("truck"), takings))
-    return takings.read()
+    return replay_into(live_city_takings, Replay.in_two(Export(spark, data_dir), ["order_header"]))
 
 
 CITY_TAKINGS_SQL = f"""

@@ -12,8 +12,9 @@ from curbside.plans.monitoring import EXPORTED_AT
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, TEXT, WALL_CLOCK, columns
-from curbside.streaming.runner import drain_each_load, upsert_updates
-from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
+from curbside.sources.site import Site
+from curbside.streaming.runner import LiveTable, replay_into, upsert_updates
+from curbside.tables.keyed import KeyedTable, Layout
 from curbside.warehouse import OPS
 
 FAILURES_LAYOUT = Layout(
@@ -39,13 +40,17 @@ def watch_failures(runs: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return upsert_updates(failing_hours(runs), table, "runs")
 
 
+def live_task_failures(site: Site) -> LiveTable:
+    """The sliding hours in which a task failed."""
+    table = site.warehouse.keyed_table(OPS, "task_failures", FAILURES_LAYOUT)
+    return LiveTable(watch_failures(site.stream("task_history"), table), table.read)
+
+
 def stream_task_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours with failures after the log up to its last day, a stop, and then the rest."""
     last_day = EXPORTED_AT - timedelta(days=1)
     replay = Replay.in_two(Export(spark, data_dir), ["task_history"], "scheduled_time", last_day)
-    table = replay.warehouse.keyed_table(OPS, "task_failures", FAILURES_LAYOUT)
-    drain_each_load(replay, watch_failures(replay.table("task_history").stream(), table))
-    return table.read().drop(AUDIT_COLUMN)
+    return replay_into(live_task_failures, replay)
 
 
 FAILING_HOURS_SQL = """

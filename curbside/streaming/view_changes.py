@@ -21,7 +21,7 @@ from curbside.plans.view_delta import ViewDelta
 from curbside.session import concurrently, materialize
 from curbside.sources.export import Export, MasterLists
 from curbside.sources.replay import Replay
-from curbside.streaming.runner import drain, drain_each_load
+from curbside.streaming.runner import drain
 from curbside.tables.table import VERSION_COLUMN, Batch, Table
 from curbside.tables.versions import VersionLog
 from curbside.warehouse import HARMONIZED, RAW_POS, Warehouse
@@ -54,10 +54,6 @@ class ViewChanges:
         tables = warehouse.table(RAW_POS, "order_detail"), warehouse.table(RAW_POS, "order_header")
         return cls(*tables, masters, warehouse.log(HARMONIZED, name))
 
-    @classmethod
-    def of_replay(cls, replay: Replay) -> ViewChanges:
-        return cls.open(replay.warehouse, replay.export.masters())
-
     def position(self) -> Position:
         """What has been consumed."""
         last = self.progress.latest()
@@ -143,8 +139,9 @@ def pos_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the view's change stream emits over the bulk load, the increment and an idle run."""
     replay = Replay.in_two(Export(spark, data_dir))
     emitted = replay.warehouse.table(HARMONIZED, "pos_changes")
-    writer = store_changes(ViewChanges.of_replay(replay), emitted)
-    drain_each_load(replay, writer)
+    writer = store_changes(ViewChanges.open(replay.warehouse, replay.export.masters()), emitted)
+    for _ in replay.loads():
+        drain(writer)
     drain(writer)
     return emitted.read()
 
@@ -152,7 +149,7 @@ def pos_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_changes_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is pending, per date, once the bulk load is consumed and the increment has landed."""
     replay = Replay.in_two(Export(spark, data_dir))
-    changes, loads = ViewChanges.of_replay(replay), replay.loads()
+    changes, loads = ViewChanges.open(replay.warehouse, replay.export.masters()), replay.loads()
     next(loads)
     changes.skip_pending()
     next(loads)

@@ -108,6 +108,16 @@ class Table(VersionedTable):
         """The rows that were written ``after`` one version, up to and including another."""
         return self._scan(self._folders(ROWS, range(after + 1, through + 1)), self.schema)
 
+    def read_latest(self, key: str, version: int | None = None) -> DataFrame:
+        """:meth:`read`, but each ``key`` has only its rows from the last write that named it."""
+        chosen = self.version(version)
+        folders = self._folders(ROWS, range(chosen.note["since"], chosen.number + 1))
+        rows = self._scan(folders, _schema_of(chosen).add(VERSION_COLUMN, "integer"))
+        if len(folders) > 1:
+            last_write = F.max(VERSION_COLUMN).alias(VERSION_COLUMN)
+            rows = rows.join(rows.groupBy(key).agg(last_write), [key, VERSION_COLUMN], "left_semi")
+        return rows.drop(VERSION_COLUMN)
+
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """The written rows as a file stream, starting with all that are already there.
 

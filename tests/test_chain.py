@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from curbside.jobs.chain import METRICS_TASK, ORDERS_TASK, Chain
-from curbside.jobs.corrections import apply_truck_details, refresh_weather, respell_cities
+from curbside.jobs.corrections import apply_list_details, refresh_weather, respell_cities
 from curbside.jobs.ledger import ledger_table, run_in_order
 from curbside.jobs.metrics import Totals, with_sales_text
 from curbside.jobs.outcome import Outcome
@@ -19,11 +19,11 @@ from curbside.plans.monitoring import finished_graphs
 from curbside.plans.orders import CURRENT_LINES_SQL
 from curbside.sources.export import Export
 from curbside.sources.replay import ORDER_TABLES
-from curbside.streaming.view_changes import ViewChanges, peek
+from curbside.streaming.view_changes import peek
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable
 from curbside.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.builders import LISTS, deliver, header, line, masters, raw_table, reading, weather
+from tests.builders import LISTS, deliver, header, line, raw_table, reading, table, weather
 from tests.compare import assert_matches_sql, rows_of
 
 MAY_1 = date(2021, 5, 1)
@@ -43,8 +43,9 @@ def feeds(warehouse) -> SimpleNamespace:
 @pytest.fixture
 def open_chain(spark, warehouse, feeds):
     def opened(totals: Totals = Totals.RECOMPUTE, **lists) -> Chain:
-        changes = ViewChanges.open(warehouse, masters(spark, **lists))
-        return Chain.open(warehouse, changes, weather(spark, reading()), totals)
+        inputs = {**LISTS, "history_day": [reading()], **lists}
+        site = SimpleNamespace(warehouse=warehouse, table=lambda n: table(spark, n, inputs[n]))
+        return Chain.open(site, totals)
 
     return opened
 
@@ -137,13 +138,13 @@ def test_a_stopped_write_is_wholly_invisible_or_wholly_visible_and_happens_once(
     deliver(feeds.headers, header(1))
     deliver(feeds.lines, line(1, 1))
     for name, finish in [("orders", Chain.update_orders), ("metrics", Chain.update_metrics)]:
-        table = getattr(open_chain(), name)
+        target = getattr(open_chain(), name)
         assert interrupt(open_chain(), name, visible=False)
-        assert table.read().isEmpty() and table.changes().isEmpty()
+        assert target.read().isEmpty() and target.changes().isEmpty()
         assert interrupt(open_chain(), name, visible=True)
-        written = rows_of(table.read())
+        written = rows_of(target.read())
         assert finish(open_chain()).rows_out == len(written) == 1
-        assert rows_of(table.read()) == written and table.changes().count() == 1
+        assert rows_of(target.read()) == written and target.changes().count() == 1
 
 
 def test_corrections_write_only_what_changes(spark, feeds, open_chain):
@@ -154,8 +155,9 @@ def test_corrections_write_only_what_changes(spark, feeds, open_chain):
     chain.run()
 
     trucks = respell_cities(chain.changes.masters.truck, chain.weather.country_city)
-    assert apply_truck_details(chain.orders, trucks).note["written"]["update"] == 1
-    assert apply_truck_details(chain.orders, trucks).note["written"]["update"] == 0
+    corrected = replace(chain.changes.masters, truck=trucks)
+    assert apply_list_details(chain.orders, corrected).note["written"]["update"] == 1
+    assert apply_list_details(chain.orders, corrected).note["written"]["update"] == 0
     assert chain.update_metrics().rows_out == 2
     shown = ("city_name", "daily_sales", "avg_temperature_fahrenheit")
     assert rows_of(chain.metrics.read(), *shown) == [("Alby", 10, 50), ("Brin", 10, None)]
@@ -169,8 +171,7 @@ def test_corrections_write_only_what_changes(spark, feeds, open_chain):
 
 def test_any_split_into_loads_gives_the_result_of_one_run(spark, warehouse, feeds, awkward_dir):
     export, tables, dice = Export(spark, awkward_dir), awkward_tables(seed=1), Random(6)
-    changes = ViewChanges.open(warehouse, export.masters())
-    chain = Chain.open(warehouse, changes, export.weather())
+    chain = Chain.open(SimpleNamespace(warehouse=warehouse, table=export.table))
     as_large = KeyedTable(chain.orders.log, replace(chain.orders.layout, small_rows=0))
     chain = replace(chain, orders=as_large)
     loads = {

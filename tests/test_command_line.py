@@ -40,6 +40,22 @@ def test_a_warehouse_through_its_life(spark, tmp_path, capsys):
     assert metrics() == [(40, 10)]
     assert "|       4|" in run("sql", "SELECT count(*) FROM cli_harmonized.orders")
     assert spark.table("cli_ops.task_history").count() == 8
+    assert "Alby|     Norland|          2|  20.00|" in run("follow", "city_takings")
+    assert "50.00|" in run("follow", "city_weather", weather="third")
+    assert "orders_update_task" not in run("follow", "task_failures")
+
+    corrections = {
+        "truck": [{**LISTS["truck"][0], "primary_city": "Brin"}],
+        "franchise": [{**LISTS["franchise"][0], "last_name": "Renamed"}] * 2,
+        "order_detail": [line(5, 1), line(6, 99)],
+    }
+    main(["stage", "--data", write_export(tmp_path / "fourth", **corrections), *stage])
+    run("refresh", *stage, weather="third")
+    assert "5 rows rewritten" in run("compact")
+    assert metrics() == [(50, None)]
+    described = ("primary_city", "franchisee_last_name")
+    assert rows_of(spark.table("cli_harmonized.orders"), *described) == [("Brin", "Renamed")] * 5
+    assert "|no_header|        1| 10.00|" in run("quarantine")
 
 
 def test_reports_can_be_listed_and_written(spark, tmp_path, small_dir, capsys):

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
@@ -66,9 +66,9 @@ def test_wall_clocks_ignore_daylight_saving(spark):
     midnight = clock.wall_clock(datetime(2021, 3, 14))
     row = (
         frame(spark, "value timestamp_ntz", [(skipped_in_new_york,)])
-        .withColumn("micros", clock.epoch_micros("value"))
+        .withColumn("micros", F.unix_micros(clock.utc_instant("value")))
         .select(
-            clock.hour_start("value"),
+            clock.slot_start(F.col("value"), timedelta(hours=1)),
             clock.seconds_between(midnight, F.col("value")),
             clock.whole_seconds_between(F.col("value"), midnight),
             clock.from_epoch_micros("micros"),

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import statistics
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import combinations_with_replacement, groupby, pairwise
 from operator import itemgetter
 from random import Random
@@ -10,15 +10,17 @@ from random import Random
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from curbside.operators import narrowing
 from curbside.operators.cooccurrence import cooccurrence
 from curbside.operators.graphs import connected_components, paths_to_top
+from curbside.operators.history import value_history
+from curbside.operators.interval_join import IntervalJoin
 from curbside.operators.joins import join_as_of, join_nulls_equal, join_suffixed
 from curbside.operators.latest import latest, latest_with_totals
 from curbside.operators.narrowing import KeyFilter, on_dates
 from curbside.operators.ranking import exact_median
-from curbside.operators.series import value_history
 from tests.brute_force import least_connected
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
@@ -67,7 +69,8 @@ def test_as_of_join_takes_the_latest_row_that_is_not_later(spark):
 
 def test_history_skips_repeats_but_not_a_return_to_old_values(spark):
     deliveries = [(1, None, 1), (1, None, 1), (1, None, 2), (1, 5, 3), (1, None, 4)]
-    history = value_history(frame(spark, "id int, v int, at int", deliveries), "id", "at", "at")
+    rows = frame(spark, "id int, v int, at int", deliveries)
+    history = value_history(rows, "id", "at", rows["at"])
     assert rows_of(history, "version_number", "v", "valid_from", "valid_to") == [
         (1, None, 1, 3),
         (2, 5, 3, 4),
@@ -86,7 +89,27 @@ def test_the_history_of_hot_keys_is_stitched_from_slices(spark, time_slice):
         for number, ((v, start), (_, end)) in enumerate(pairwise([*starts, (None, None)]), 1):
             expected.append((key, v, number, start, end))
     rows = frame(spark, "id int, v int, at int", deliveries)
-    assert_same_rows(rows_of(value_history(rows, "id", "at", time_slice, hot_rows=10)), expected)
+    history = value_history(rows, "id", "at", F.expr(time_slice), hot_rows=10)
+    assert_same_rows(rows_of(history), expected)
+
+
+def test_interval_join_equals_comparing_all_pairs(spark):
+    dice, hour = Random(8), timedelta(hours=1)
+
+    def some_rows(count):
+        start = datetime(1969, 12, 30)
+        keys = dice.choices([None, 1, 2, 3], k=count)
+        return [(key, start + dice.randrange(120) * hour) for key in keys] * 2
+
+    left, right = some_rows(150), some_rows(30)
+    sides = [frame(spark, f"k int, {t} timestamp_ntz", r) for t, r in [("a", left), ("b", right)]]
+    near = 5 * hour
+    pairs = [(k, a, b) for k, a in left for j, b in right if k and k == j and abs(a - b) <= near]
+    matched = {pair[:2] for pair in pairs}
+    join = IntervalJoin("k", "a", "b", near)
+    assert_same_rows(rows_of(join.pairs(*sides)), pairs)
+    assert_same_rows(rows_of(join.matched(*sides)), [row for row in left if row in matched])
+    assert_same_rows(rows_of(join.unmatched(*sides)), [row for row in left if row not in matched])
 
 
 @pytest.mark.parametrize(
