@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from curbside.functions.clock import duration_seconds, wall_clock, whole_seconds_between
 from curbside.functions.exact import sum_counts
 from curbside.operators.graphs import paths_to_top
+from curbside.operators.joins import lookup
 from curbside.operators.ranking import exact_median
 from curbside.sources.export import Export
 
 # When the exported logs were read. Reports on a live log pass the present as ``now`` instead.
 EXPORTED_AT = datetime(2023, 1, 1)
 REPORT_ROWS = 100
+GRACE = timedelta(minutes=5)
 # The states in which a run is over. The first that any of its runs has is a graph's outcome.
 FINAL_STATES = ("FAILED", "CANCELLED", "SUCCEEDED", "SKIPPED")
 
@@ -42,6 +44,32 @@ def scheduled_runs(runs: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def stalled_runs(runs: DataFrame, now: datetime, grace: timedelta = GRACE) -> DataFrame:
+    """The runs that should have started (``overdue``) or ended (``stuck``) at least ``grace`` ago.
+
+    A run should end within the time that the slowest successful run of its task took.
+    """
+    slowest = (
+        runs.where("state = 'SUCCEEDED' AND completed_at >= started_at")
+        .groupBy("task_name")
+        .agg(F.expr("max(completed_at - started_at) AS longest"))
+    )
+    expected_at = """
+        IF(state = 'SCHEDULED', scheduled_time,
+           coalesce(started_at, scheduled_time) + coalesce(longest, INTERVAL 0 SECOND))"""
+    return (
+        lookup(runs.where("state IN ('SCHEDULED', 'EXECUTING')"), slowest, "task_name", how="left")
+        .selectExpr(
+            "run_id",
+            "task_name",
+            "IF(state = 'SCHEDULED', 'overdue', 'stuck') AS problem",
+            f"{expected_at} AS expected_at",
+        )
+        .where(F.col("expected_at") <= wall_clock(now - grace))
+        .withColumn("late_seconds", whole_seconds_between(F.col("expected_at"), wall_clock(now)))
+    )
+
+
 def open_graphs(runs: DataFrame) -> DataFrame:
     """The graphs with a run that isn't over; they are EXECUTING once any run has started."""
     return (
@@ -142,6 +170,11 @@ def runs_scheduled(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_
     return scheduled_runs(Export(spark, data_dir).table("task_history"), now)
 
 
+def runs_stalled(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
+    """The task runs that are overdue, or that have run for longer than their task ever needed."""
+    return stalled_runs(Export(spark, data_dir).table("task_history"), now)
+
+
 def run_graphs_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chains of task runs that are planned or in progress."""
     return open_graphs(Export(spark, data_dir).table("task_history"))
@@ -176,6 +209,18 @@ SELECT run_id, date_sub('second', {NOW_SQL}, scheduled_time) AS next_run, schedu
 FROM task_history WHERE state = 'SCHEDULED' ORDER BY completed_at DESC NULLS FIRST, run_id
 """
 
+STALLED_RUNS_SQL = f"""
+WITH open AS (
+    SELECT run_id, task_name, IF(state = 'SCHEDULED', 'overdue', 'stuck') AS problem,
+           IF(state = 'SCHEDULED', scheduled_time, coalesce(started_at, scheduled_time) + coalesce(
+               (SELECT max(s.completed_at - s.started_at) FROM task_history s
+                WHERE s.task_name = r.task_name AND s.state = 'SUCCEEDED'
+                  AND s.completed_at >= s.started_at), INTERVAL 0 SECOND)) AS expected_at
+    FROM task_history r WHERE state IN ('SCHEDULED', 'EXECUTING'))
+SELECT *, date_sub('second', expected_at, {NOW_SQL}) AS late_seconds
+FROM open WHERE late_seconds >= {GRACE.total_seconds()}
+"""
+
 _GRAPHS_SQL = f"""
 SELECT root_run_id, max(task_name) FILTER (run_id = root_run_id) AS root_task_name,
        list(state) AS states, min(scheduled_time) AS scheduled_time, min(started_at) AS started_at,

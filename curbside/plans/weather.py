@@ -27,17 +27,10 @@ WEATHER_COLUMNS = (
     "avg_precipitation_millimeters",
     "max_wind_speed_100m_mph",
 )
-# What identifies a reading, and the three measures that the city metrics use.
-READING_COLUMNS = (
-    "postal_code",
-    "city_name",
-    "country",
-    "date_valid_std",
-    "avg_temperature_air_2m_f",
-    "tot_precipitation_in",
-    "max_wind_speed_100m_mph",
-)
-_STATION_DAY = ("postal_code", "country", "date_valid_std")
+# The provider's measures from which those columns are made.
+CITY_MEASURES = ("avg_temperature_air_2m_f", "tot_precipitation_in", "max_wind_speed_100m_mph")
+READING_COLUMNS = ("postal_code", "city_name", "country", "date_valid_std", *CITY_MEASURES)
+STATION_DAY = ("postal_code", "country", "date_valid_std")
 
 
 def locate_readings(weather: WeatherTables) -> DataFrame:
@@ -110,7 +103,7 @@ def temperatures(history_day: DataFrame, conversion: str) -> DataFrame:
     """Each reading's mean temperature, and what the function named ``conversion`` makes of it."""
     temp_f = F.col("avg_temperature_air_2m_f")
     temp_c = F.call_function(conversion, temp_f.cast("double"))
-    return history_day.select(*_STATION_DAY, temp_f.alias("temp_f"), temp_c.alias("temp_c"))
+    return history_day.select(*STATION_DAY, temp_f.alias("temp_f"), temp_c.alias("temp_c"))
 
 
 def _mean(total: str, count: str) -> Column:
@@ -152,7 +145,7 @@ def inch_to_millimeter(spark: SparkSession, data_dir: str) -> DataFrame:
     register_conversions(spark)
     readings = Export(spark, data_dir).table("history_day")
     return readings.select(
-        *_STATION_DAY, F.col("tot_precipitation_in").cast(LENGTH).alias("inches")
+        *STATION_DAY, F.col("tot_precipitation_in").cast(LENGTH).alias("inches")
     ).withColumn("millimeters", F.call_function("inch_to_millimeter", F.col("inches")))
 
 

@@ -1,5 +1,9 @@
 """Alerts for working trucks whose till stops delivering orders.
 
+Some trucks serve breakfast and others work at night, so a silence alone says nothing: it is mostly
+the end of a shift. The job therefore learns, for each truck and hour of the day, how often a
+delivery was followed by another, and alerts only where the truck nearly always goes on.
+
 Time is the ``landed_at`` of the stream itself, so a replay raises the same alerts as a live run. A
 timer raises an alert as soon as the other trucks' deliveries show that the silence is long enough.
 """
@@ -10,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from datetime import timedelta
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +31,12 @@ from curbside.warehouse import OPS
 
 # The state function counts time in microseconds.
 _HOUR = 3_600_000_000
-_DAY = 24 * _HOUR
 _ALERT_TIMES = ("last_delivery_at", "raised_at", "cleared_at")
+_TRUCK_STATE = "last bigint, is_alerted boolean, seen array<bigint>, continued array<bigint>"
 
 ALERTS_LAYOUT = Layout(
     columns(truck_id=BIGINT, primary_city=TEXT, **dict.fromkeys(_ALERT_TIMES, WALL_CLOCK)),
-    keys=("truck_id", "last_delivery_at"),
+    keys=("last_delivery_at", "truck_id"),
     cluster_by=("truck_id", "last_delivery_at"),
 )
 
@@ -43,15 +46,17 @@ class SilenceRule:
     """When a silence is worth an alert.
 
     Attributes:
-        silent_hours: A longer pause between deliveries is a silence.
-        working_deliveries: A truck is working after this many deliveries without a silence.
-        closing_hour: A silence that gets long enough only after this hour is the end of the day.
+        silent_hours: A longer pause between deliveries is a silence. An order that is older than
+            this when it lands is no sign of work.
+        usual_percent: A truck is working if at least this share of its earlier deliveries in the
+            same hour of the day were not followed by a silence.
+        min_history: It takes this many such deliveries to tell.
         late_hours: How far deliveries may trail the newest one; later ones are ignored.
     """
 
-    silent_hours: int = 3
-    working_deliveries: int = 3
-    closing_hour: int = 20
+    silent_hours: int = 2
+    usual_percent: int = 90
+    min_history: int = 3
     late_hours: int = 1
 
 
@@ -60,54 +65,64 @@ DEFAULT_RULE = SilenceRule()
 
 def silence_alerts(headers: DataFrame, truck: DataFrame, rule: SilenceRule) -> DataFrame:
     """A stream with a row when an alert is raised, and again with ``cleared_at`` when it ends."""
-    silent_hours, working_deliveries, closing_hour, late_hours = astuple(rule)
-    silence = silent_hours * _HOUR
+    age = F.col("landed_at") - F.col("order_ts")
+    # At most one row per truck and minute reaches Python, however many orders land in it.
+    deliveries = (
+        headers.where(age.between(timedelta(0), timedelta(hours=rule.silent_hours)))
+        .join(truck, "truck_id", "left_semi")
+        .withColumn("minute", slot_start(F.col("landed_at"), timedelta(minutes=1)))
+        .select("truck_id", utc_instant("minute").alias("landed"))
+        .withWatermark("landed", f"{rule.late_hours} hours")
+        .dropDuplicates()
+        .withColumn("micros", F.unix_micros("landed"))
+    )
+    times = (from_epoch_micros(name).alias(name) for name in _ALERT_TIMES)
+    alerts = _follow_trucks(deliveries, rule)
+    return alerts.join(truck, "truck_id").select("truck_id", "primary_city", *times)
 
-    def is_working(last: int, streak: int) -> bool:
-        return streak >= working_deliveries and last % _DAY + silence <= closing_hour * _HOUR
+
+def _follow_trucks(deliveries: DataFrame, rule: SilenceRule) -> DataFrame:
+    silent_hours, usual_percent, min_history, _ = astuple(rule)
+    silence = silent_hours * _HOUR
 
     def follow(
         key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        last, streak = state.get if state.exists else (None, 0)
+        last, is_alerted, seen, continued = state.getOption or (None, False, [0] * 24, [0] * 24)
         alerts = []
-        for moment in np.unique(np.concatenate([chunk["micros"] for chunk in chunks])).tolist():
-            if last is not None and moment <= last:
-                continue
-            if last is not None and moment > last + silence:
-                if is_working(last, streak):
+
+        def is_working(hour: int) -> bool:
+            return seen[hour] >= min_history and 100 * continued[hour] >= usual_percent * seen[hour]
+
+        for moment in sorted(micros for chunk in chunks for micros in chunk["micros"].tolist()):
+            if last is not None:
+                if moment <= last:
+                    continue
+                hour, went_on = last // _HOUR % 24, moment <= last + silence
+                if is_alerted or (is_working(hour) and not went_on):
                     alerts.append((*key, last, last + silence, moment))
-                streak = 0
-            last, streak = moment, streak + 1
-        state.update((last, streak))
-        if is_working(last, streak):
+                seen[hour] += 1
+                continued[hour] += went_on
+            last, is_alerted = moment, False
+
+        if is_working(last // _HOUR % 24) and not is_alerted:
             due_ms = (last + silence) // 1_000
-            if due_ms < state.getCurrentWatermarkMs():
+            is_alerted = due_ms < state.getCurrentWatermarkMs()
+            if is_alerted:
                 alerts.append((*key, last, last + silence, None))
             else:
                 state.setTimeoutTimestamp(due_ms)
+        state.update((last, is_alerted, seen, continued))
         if alerts:
             yield pd.DataFrame(alerts, columns=["truck_id", *_ALERT_TIMES], dtype=object)
 
-    # At most one row per truck and minute reaches Python, however many orders land in it.
-    deliveries = (
-        headers.join(truck, "truck_id", "left_semi")
-        .withColumn("landed_at", slot_start(F.col("landed_at"), timedelta(minutes=1)))
-        .select("truck_id", utc_instant("landed_at").alias("landed"))
-        .withWatermark("landed", f"{late_hours} hours")
-        .dropDuplicates()
-        .withColumn("micros", F.unix_micros("landed"))
-    )
-    alerts = deliveries.groupBy("truck_id").applyInPandasWithState(
+    return deliveries.groupBy("truck_id").applyInPandasWithState(
         follow,
         outputStructType=columns(truck_id=BIGINT, **dict.fromkeys(_ALERT_TIMES, BIGINT)),
-        stateStructType=columns(last=BIGINT, streak=BIGINT),
+        stateStructType=_TRUCK_STATE,
         outputMode="update",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    return alerts.join(truck, "truck_id").select(
-        "truck_id", "primary_city", *(from_epoch_micros(name).alias(name) for name in _ALERT_TIMES)
-    )
 
 
 def watch_trucks(
@@ -129,21 +144,23 @@ def stream_silent_truck_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_into(live_silent_trucks, Replay.in_two(Export(spark, data_dir), ["order_header"]))
 
 
+_SILENCE_SQL = f"INTERVAL {DEFAULT_RULE.silent_hours} HOUR"
+
 SILENCE_ALERTS_SQL = f"""
 WITH deliveries AS (
-    SELECT *, landed_at + INTERVAL {DEFAULT_RULE.silent_hours} HOUR AS due,
-           lead(landed_at) OVER (PARTITION BY truck_id ORDER BY landed_at) AS next_delivery,
-           max(landed_at) OVER () - INTERVAL {DEFAULT_RULE.late_hours} HOUR AS settled
-    FROM (SELECT DISTINCT truck_id, primary_city, date_trunc('minute', landed_at) AS landed_at
-          FROM order_header JOIN truck USING (truck_id))),
-stretches AS (
-    SELECT *, count(*) FILTER (next_delivery > due)
-                  OVER (PARTITION BY truck_id ORDER BY landed_at DESC) AS stretch
-    FROM deliveries)
-SELECT truck_id, primary_city, landed_at AS last_delivery_at, due AS raised_at,
+    SELECT *, landed + {_SILENCE_SQL} AS due,
+           lead(landed) OVER (PARTITION BY truck_id ORDER BY landed) AS next_delivery,
+           max(landed) OVER () - INTERVAL {DEFAULT_RULE.late_hours} HOUR AS settled
+    FROM (SELECT DISTINCT truck_id, primary_city, date_trunc('minute', landed_at) AS landed
+          FROM order_header JOIN truck USING (truck_id)
+          WHERE landed_at BETWEEN order_ts AND order_ts + {_SILENCE_SQL}))
+SELECT truck_id, primary_city, landed AS last_delivery_at, due AS raised_at,
        next_delivery AS cleared_at
-FROM stretches
+FROM deliveries
+WINDOW habit AS (PARTITION BY truck_id, hour(landed) ORDER BY landed
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 QUALIFY coalesce(next_delivery, settled) > due
-    AND count(*) OVER (PARTITION BY truck_id, stretch) >= {DEFAULT_RULE.working_deliveries}
-    AND due <= landed_at::DATE + INTERVAL {DEFAULT_RULE.closing_hour} HOUR
+    AND count(*) OVER habit >= {DEFAULT_RULE.min_history}
+    AND 100 * count(*) FILTER (next_delivery <= due) OVER habit
+        >= {DEFAULT_RULE.usual_percent} * count(*) OVER habit
 """

@@ -20,6 +20,7 @@ from curbside.jobs import (
 from curbside.plans import (
     baskets,
     city_days,
+    double_counting,
     drift,
     loyalty,
     menu,
@@ -27,6 +28,7 @@ from curbside.plans import (
     order_level,
     order_quality,
     raw_quality,
+    reading_checks,
     sales,
     statements,
     trends,
@@ -51,6 +53,7 @@ from tests.compare import assert_matches_sql
 REPORTS = {
     baskets.basket_pairs: baskets.ITEM_AFFINITIES_SQL,
     city_days.daily_city_sales: city_days.CITY_SALES_SQL,
+    double_counting.view_double_counting: double_counting.OVERSTATED_SALES_SQL,
     drift.metrics_drift_audit: drift.SALES_DRIFT_SQL,
     loyalty.loyalty_cohort_retention: loyalty.COHORT_RETENTION_SQL,
     loyalty.loyalty_customer_metrics: loyalty.ACCOUNT_METRICS_SQL,
@@ -58,6 +61,7 @@ REPORTS = {
     menu.menu_price_history: menu.PRICE_PERIODS_SQL,
     menu.top_items_per_city: menu.TOP_ITEMS_SQL,
     monitoring.run_lineage: monitoring.LINEAGE_SQL,
+    monitoring.runs_stalled: monitoring.STALLED_RUNS_SQL,
     monitoring.task_daily_health: monitoring.DAILY_HEALTH_SQL,
     order_level.order_dates: order_level.ORDER_DATES_SQL,
     order_level.placed_orders: order_level.PLACED_ORDERS_SQL,
@@ -68,6 +72,8 @@ REPORTS = {
     raw_quality.complete_lines: raw_quality.COMPLETE_LINES_SQL,
     raw_quality.raw_link_check: raw_quality.LINK_CHECK_SQL,
     raw_quality.raw_validate: raw_quality.COLUMN_PROFILE_SQL,
+    reading_checks.weather_conflicting_reports: reading_checks.CONFLICTING_REPORTS_SQL,
+    reading_checks.weather_impossible_values: reading_checks.BROKEN_RULES_SQL,
     sales.franchise_monthly_statement: sales.FRANCHISE_STATEMENTS_SQL,
     sales.sales_rollup: sales.ROLLUP_SALES_SQL,
     sales.sales_year_over_year: sales.YEAR_OVER_YEAR_SQL,

@@ -166,12 +166,32 @@ def test_a_failure_reports_the_runs_that_came_before_it(warehouse):
 def test_an_alert_is_raised_during_the_silence_and_cleared_after_it(spark, warehouse, headers):
     alerts = warehouse.keyed_table(ANALYTICS, "alerts", ALERTS_LAYOUT)
 
-    def alerts_after(*deliveries: tuple[int, float]):
-        deliver(headers, *(header(1, at(hour), truck_id=truck) for truck, hour in deliveries))
+    def alerts_after(*deliveries: tuple[int, datetime]):
+        deliver(headers, *(header(1, t, truck_id=truck, order_ts=t) for truck, t in deliveries))
         drain(watch_trucks(headers.stream(), masters(spark).truck, alerts))
         return rows_of(alerts.read().drop(AUDIT_COLUMN))
 
-    assert alerts_after((1, 8), (1, 9), (1, 10), (2, 10)) == []
-    assert alerts_after((2, 15)) == [(1, "Alby", at(10), at(13), None)]
-    closing_for_the_night = [(1, 16), (1, 17), (1, 18), (2, 32)]
-    assert alerts_after(*closing_for_the_night) == [(1, "Alby", at(10), at(13), at(16))]
+    usual_mornings = [(1, at(hour, day)) for day in (1, 2, 3) for hour in (8, 9, 10)]
+    assert alerts_after(*usual_mornings, (1, at(8, 4)), (1, at(9, 4)), (2, at(12, 4))) == []
+    assert alerts_after((2, at(13, 4))) == [(1, "Alby", at(9, 4), at(11, 4), None)]
+    resumed = [(1, at(15, 4)), (1, at(9, 5)), (1, at(10, 5)), (2, at(20, 5))]
+    assert alerts_after(*resumed) == [(1, "Alby", at(9, 4), at(11, 4), at(15, 4))]
+
+
+def test_outages_are_told_from_the_ends_of_shifts_and_from_days_off(spark, warehouse, headers):
+    shift_hours, outages = {1: range(7, 12), 2: range(21, 27)}, {(1, 11): 9, (2, 16): 24}
+    orders = [
+        header(1, at(hour, day), truck_id=truck, order_ts=at(hour - 0.5, day))
+        for truck, hours in shift_hours.items()
+        for day in range(1, 29)
+        for hour in hours
+        if day % 7 and hour <= outages.get((truck, day), hour)
+    ]
+    correction_on_a_day_off = header(1, at(8, day=21), order_ts=at(8, day=20))
+    deliver(headers, *orders, correction_on_a_day_off)
+    alerts = warehouse.keyed_table(ANALYTICS, "alerts", ALERTS_LAYOUT)
+    drain(watch_trucks(headers.stream(), masters(spark).truck, alerts))
+    assert rows_of(alerts.read(), "truck_id", "last_delivery_at", "cleared_at") == [
+        (1, at(9, day=11), at(7, day=12)),
+        (2, at(24, day=16), at(21, day=17)),
+    ]
