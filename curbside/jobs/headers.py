@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from curbside.operators.latest import latest
 from curbside.operators.merge import INSERT, UPDATE, MergeRule
 from curbside.sources.export import Export
-from curbside.sources.replay import landed_in, landing_years
+from curbside.sources.replay import yearly_loads
 from curbside.sources.schemas import INT, SCHEMAS, TEXT, columns
 from curbside.tables.keyed import KeyedTable, Layout
 from curbside.tables.table import Batch
@@ -34,8 +34,8 @@ def upsert_headers(table: KeyedTable, headers: DataFrame, batch: Batch) -> None:
 
 def backfill_headers(table: KeyedTable, headers: DataFrame) -> None:
     """Upsert ``headers`` one year of landing at a time. A rerun skips the years done."""
-    for year in landing_years(headers):
-        upsert_headers(table, headers.where(landed_in(year)), Batch("yearly_backfill", year))
+    for year, condition in yearly_loads(headers).items():
+        upsert_headers(table, headers.where(condition), Batch("yearly_backfill", year))
 
 
 def order_header_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

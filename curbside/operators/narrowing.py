@@ -22,9 +22,9 @@ BITMAP_WORDS = 3_999_971
 class KeyFilter:
     """The values of one key in a batch, as their range and as a bitmap of bounded size.
 
-    The range reaches the Parquet scan and skips whole row groups. The bitmap is broadcast and drops
-    most of the remaining rows. Ids that follow each other share its rows, which keeps it tiny; keys
-    that lie far apart may share a bit, so the exact match is left to the join that follows.
+    A range of ids or dates lets the Parquet scan skip whole row groups. The bitmap is broadcast and
+    drops most of the other rows. Ids that follow each other share its rows, which keeps it tiny;
+    keys that lie far apart may share a bit, so the exact match is left to the join that follows.
     """
 
     in_range: str

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -48,8 +49,7 @@ class Replay:
     @classmethod
     def by_year(cls, export: Export, tables: Sequence[str] = ORDER_TABLES) -> Replay:
         """One load for each year in which rows landed."""
-        years = {year for name in tables for year in landing_years(export.table(name))}
-        return cls(export, tables, [landed_in(year) for year in sorted(years)])
+        return cls(export, tables, list(yearly_loads(*map(export.table, tables)).values()))
 
     def table(self, name: str) -> DataFrame:
         """What has landed of a replayed table, or all of any other."""
@@ -75,12 +75,7 @@ class Replay:
         concurrently(self.export.spark, append, self._tables)
 
 
-def landing_years(rows: DataFrame) -> list[int]:
-    """The years in which any of ``rows`` landed, oldest first."""
-    return sorted(year for (year,) in rows.selectExpr("year(landed_at)").distinct().collect())
-
-
-def landed_in(year: int) -> str:
-    """A SQL condition for the rows that landed in ``year``, in a form that reaches the scan."""
-    start, end = (f"make_timestamp_ntz({number}, 1, 1, 0, 0, 0)" for number in (year, year + 1))
-    return f"landed_at >= {start} AND landed_at < {end}"
+def yearly_loads(*tables: DataFrame) -> dict[int, str]:
+    """A SQL condition for each year in which any row of ``tables`` landed, oldest first."""
+    landed = reduce(DataFrame.union, (rows.selectExpr("year(landed_at)") for rows in tables))
+    return {year: f"year(landed_at) = {year}" for (year,) in sorted(landed.distinct().collect())}
