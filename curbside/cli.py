@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside import jobs, models, plans, streaming
 from curbside.jobs.corrections import refresh_weather
-from curbside.jobs.metrics import Totals
+from curbside.jobs.metrics import Totals, rebuild_metrics
 from curbside.jobs.quarantine import losses_by_reason, rebuild_quarantine
 from curbside.jobs.raw_tables import load_raw_tables, stage_export
 from curbside.jobs.refresh import Deployment
@@ -71,6 +71,15 @@ def _refresh_weather(options: Namespace) -> None:
     print(f"the weather of {changed} city days changed")
 
 
+def _rebuild_metrics(options: Namespace) -> None:
+    """Compute the whole metrics table again from the stored orders."""
+    deployment = _deployment(options)
+    chain = deployment.chain()
+    version = rebuild_metrics(chain.metrics, chain.orders.read(), chain.weather)
+    deployment.publish()
+    print(f"{version.note['rows']} city days written")
+
+
 def _quarantine(options: Namespace) -> None:
     """Store the loaded lines that the flat view drops, and show what each reason loses."""
     site = _deployment(options)
@@ -166,6 +175,7 @@ def _parser() -> ArgumentParser:
     command("load", _load, load)
     command("refresh", _refresh, load)
     command("refresh-weather", _refresh_weather, site)
+    command("rebuild-metrics", _rebuild_metrics, site)
     command("quarantine", _quarantine, site, result)
     command("compact", _compact, site)
     follow = command("follow", _follow, site, result)

@@ -46,7 +46,7 @@ class Chain:
             WeatherTables.read(site.table),
             totals,
             orders_table(warehouse),
-            metrics_table(warehouse, totals),
+            metrics_table(warehouse),
             ledger_table(warehouse),
         )
 

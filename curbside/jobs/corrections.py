@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.text import folded_name
-from curbside.jobs.metrics import metrics_table, update_metrics
+from curbside.jobs.metrics import metrics_table, rebuild_metrics, update_metrics
 from curbside.jobs.orders import orders_table
 from curbside.operators.joins import join_nulls_equal
 from curbside.operators.merge import MergeRule
-from curbside.plans.city_days import CITY_METRICS_SQL, city_metrics
+from curbside.plans.city_days import CITY_METRICS_SQL
 from curbside.plans.orders import read_current_lines, with_owner
 from curbside.plans.weather import CITY_DAY, WEATHER_COLUMNS, with_weather
 from curbside.sources.export import Export, MasterLists, WeatherTables
@@ -92,7 +92,7 @@ def truck_correction_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
     orders, metrics, weather = orders_table(warehouse), metrics_table(warehouse), export.weather()
     orders.rebuild(read_current_lines(export))
-    metrics.rebuild(city_metrics(orders.read(), weather))
+    rebuild_metrics(metrics, orders.read(), weather)
 
     respelt = respell_cities(export.table("truck"), weather.country_city)
     apply_list_details(orders, replace(export.masters(), truck=respelt), ["primary_city"])

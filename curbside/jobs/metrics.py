@@ -25,6 +25,7 @@ from curbside.sources.schemas import DATE, TEXT, columns
 from curbside.streaming.runner import drain, for_each_batch
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
 from curbside.tables.table import VERSION_COLUMN, Batch
+from curbside.tables.versions import Version
 from curbside.warehouse import ANALYTICS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,11 +47,6 @@ METRICS_LAYOUT = Layout(
     log_previous=("daily_sales",),
 )
 
-# A city day whose lines have all moved away comes without sales.
-_UPSERT_OR_REMOVE = MergeRule(
-    insert_if="source.daily_sales IS NOT NULL", delete_if="source.daily_sales IS NULL"
-)
-
 
 class Totals(StrEnum):
     """Where a run takes a changed city day's sales from.
@@ -65,10 +61,25 @@ class Totals(StrEnum):
     PENDING_ONLY = "pending-only"
 
 
-def metrics_table(warehouse: Warehouse, totals: Totals = Totals.RECOMPUTE) -> KeyedTable:
+_MERGE_RULES = {
+    # A city day whose lines have all moved away comes without sales.
+    Totals.RECOMPUTE: MergeRule(
+        insert_if="source.daily_sales IS NOT NULL", delete_if="source.daily_sales IS NULL"
+    ),
+    Totals.PENDING_ONLY: MergeRule(
+        match_if=" AND ".join(f"source.{key} IS NOT NULL" for key in CITY_DAY)
+    ),
+}
+
+
+def metrics_table(warehouse: Warehouse) -> KeyedTable:
     """Open the metrics table, creating it empty if it is missing."""
-    layout = replace(METRICS_LAYOUT, nulls_match=totals is Totals.RECOMPUTE)
-    return warehouse.keyed_table(ANALYTICS, METRICS, layout)
+    return warehouse.keyed_table(ANALYTICS, METRICS, METRICS_LAYOUT)
+
+
+def rebuild_metrics(metrics: KeyedTable, lines: DataFrame, weather: WeatherTables) -> Version:
+    """Replace the metrics by those of all current ``lines``: a first fill, or a repair."""
+    return metrics.rebuild(city_metrics(lines, weather))
 
 
 def update_metrics(
@@ -92,7 +103,7 @@ def update_metrics(
             sales = _recomputed(touched, orders, dates) if totals is Totals.RECOMPUTE else touched
             readings = weather.history_day.where(on_dates("date_valid_std", dates))
             rows = with_weather(sales, replace(weather, history_day=readings))
-            written = metrics.merge(rows, _UPSERT_OR_REMOVE, batch).note["written"]
+            written = metrics.merge(rows, _MERGE_RULES[totals], batch).note["written"]
         outcome.add(sum(pending.values()), sum(written.values()))
 
     drain(for_each_batch(_touches(orders.change_stream(), totals), metrics, "orders", refresh))
@@ -148,5 +159,5 @@ def _recomputed(touched: DataFrame, orders: KeyedTable, dates: list[date | None]
 def daily_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the metrics table from all orders of an export in one run, and read it back."""
     export, metrics = Export(spark, data_dir), metrics_table(Warehouse.scratch(spark))
-    metrics.rebuild(city_metrics(read_current_lines(export), export.weather()))
+    rebuild_metrics(metrics, read_current_lines(export), export.weather())
     return metrics.read().drop(AUDIT_COLUMN)

@@ -16,11 +16,18 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 class MergeRule:
     """The clauses of a merge, as SQL expressions over ``source.<column>`` and ``stored.<column>``.
 
-    By default a matched row takes all values of its source row and any other source row is
-    inserted. ``update`` gives other values for matched rows. An update for which ``keep_if`` holds
-    is stamped and logged, but leaves the stored values. ``delete_if`` is tested first.
+    By default a matched row takes all values of its source row and any other one is inserted.
+
+    Attributes:
+        match_if: What must hold for a match, besides equal keys.
+        update: Other values for some columns of a matched row.
+        update_if: Whether a matched row is updated.
+        keep_if: Whether an update leaves the stored values; it is stamped and logged all the same.
+        insert_if: Whether a source row without a match is inserted.
+        delete_if: Whether a matched row is deleted. This goes before ``update_if``.
     """
 
+    match_if: str = "true"
     update: Mapping[str, str] = field(default_factory=dict)
     update_if: str = "true"
     keep_if: str = "false"
@@ -52,7 +59,7 @@ def merge_changes(
     stored values of ``previous``. Other source columns serve the rule only. A key that holds a null
     matches nothing unless ``nulls_match`` is set.
     """
-    on_key = F.expr(same_key("source", "stored", keys, nulls_match))
+    on_key = F.expr(f"{same_key('source', 'stored', keys, nulls_match)} AND ({rule.match_if})")
     matched = "stored._found IS NOT NULL"
     change_type = f"""
         CASE WHEN NOT ({matched}) THEN IF({rule.insert_if}, '{INSERT}', NULL)

@@ -97,6 +97,14 @@ def test_a_city_day_that_is_spread_over_two_runs(feeds, open_chain, totals, expe
     assert texts == sorted((f"{total}.00",) for *_, total in expected)
 
 
+def test_the_stored_metrics_read_the_same_in_both_modes(feeds, open_chain):
+    deliver(feeds.headers, header(1, order_ts=None))
+    for line_id in (1, 2):
+        deliver(feeds.lines, line(line_id, 1))
+        open_chain(Totals.RECOMPUTE).run()
+    assert [sales(open_chain(totals)) for totals in Totals] == [[(None, "Alby", 20)]] * 2
+
+
 def test_a_moved_order_empties_its_day_and_an_idle_run_changes_nothing(feeds, open_chain, caplog):
     caplog.set_level(logging.INFO, "curbside")
     chain = open_chain()

@@ -53,6 +53,7 @@ def test_a_warehouse_through_its_life(spark, tmp_path, capsys):
     run("refresh", *stage, weather="third")
     assert "5 rows rewritten" in run("compact")
     assert metrics() == [(50, None)]
+    assert "1 city days written" in run("rebuild-metrics") and metrics() == [(50, None)]
     described = ("primary_city", "franchisee_last_name")
     assert rows_of(spark.table("cli_harmonized.orders"), *described) == [("Brin", "Renamed")] * 5
     assert "|no_header|        1| 10.00|" in run("quarantine")

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from curbside.operators.merge import MergeRule
@@ -55,6 +56,18 @@ def test_a_failed_write_leaves_no_trace(spark, warehouse):
     assert rows_of(table.read()) == [(1, 1)]
 
 
+def test_the_rows_of_a_task_that_dies_midway_are_stored_and_counted_once(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("planned failure")
+
+    table = warehouse.table(HARMONIZED, "t")
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(die_once, "id bigint")
+    assert table.append(rows).note["rows"] == 100_000
+    assert table.read().count() == table.read().distinct().count() == 100_000
+
+
 def test_only_one_of_two_writers_gets_a_version(warehouse):
     log = warehouse.log(HARMONIZED, "t")
     log.publish(log.draft(), 0, {"by": "first"})
