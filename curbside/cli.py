@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside import jobs, models, plans, streaming
 from curbside.jobs.corrections import refresh_weather
-from curbside.jobs.metrics import Totals, rebuild_metrics
+from curbside.jobs.metrics import METRICS, Totals, rebuild_metrics
+from curbside.jobs.orders import ORDERS
 from curbside.jobs.quarantine import losses_by_reason, rebuild_quarantine
 from curbside.jobs.raw_tables import load_raw_tables, stage_export
 from curbside.jobs.refresh import Deployment
@@ -92,8 +93,8 @@ def _compact(options: Namespace) -> None:
     """Rewrite the orders and metrics tables now, instead of when a refresh finds it due."""
     deployment = _deployment(options)
     chain = deployment.chain()
-    for table in (chain.orders, chain.metrics):
-        print(f"{table.log.root}: {table.compact().note['rows']} rows rewritten")
+    for name, table in [(ORDERS, chain.orders), (METRICS, chain.metrics)]:
+        print(f"{name}: {table.compact().note['rows']} rows rewritten")
     deployment.publish()
 
 

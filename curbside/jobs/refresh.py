@@ -11,8 +11,8 @@ from curbside.jobs.catalog import PROVIDER_TABLES, attach_export, publish_flat_v
 from curbside.jobs.chain import Chain
 from curbside.jobs.corrections import apply_list_details
 from curbside.jobs.ledger import LEDGER, ledger_table
-from curbside.jobs.metrics import METRICS, Totals
-from curbside.jobs.orders import ORDERS, upsert_delta
+from curbside.jobs.metrics import METRICS, METRICS_LAYOUT, Totals
+from curbside.jobs.orders import ORDERS, ORDERS_LAYOUT, upsert_delta
 from curbside.jobs.outcome import Outcome
 from curbside.jobs.raw_tables import (
     ALL_RAW_TABLES,
@@ -66,7 +66,7 @@ class Deployment:
         chain = self.chain()
         self._follow_lists(chain)
         outcomes = chain.run()
-        self._publish_results(chain)
+        self._publish_results()
         return outcomes
 
     def publish(self) -> None:
@@ -75,7 +75,7 @@ class Deployment:
         for table in ALL_RAW_TABLES:
             self.warehouse.publish_table(table.layer, table.name)
         self._publish_inputs()
-        self._publish_results(self.chain())
+        self._publish_results()
 
     def _follow_lists(self, chain: Chain) -> None:
         """After a load of master lists, correct the stored lines and add those that only now join.
@@ -99,9 +99,9 @@ class Deployment:
         attach_export(self.warehouse, EXTERNAL, self.provider, PROVIDER_TABLES)
         publish_flat_view(self.warehouse)
 
-    def _publish_results(self, chain: Chain) -> None:
-        self.warehouse.publish_view(HARMONIZED, ORDERS, chain.orders.select_statement())
-        self.warehouse.publish_view(ANALYTICS, METRICS, chain.metrics.select_statement())
+    def _publish_results(self) -> None:
+        self.warehouse.publish_keyed_table(HARMONIZED, ORDERS, ORDERS_LAYOUT)
+        self.warehouse.publish_keyed_table(ANALYTICS, METRICS, METRICS_LAYOUT)
         self.warehouse.publish_table(OPS, LEDGER)
 
 

@@ -85,6 +85,6 @@ def _list_files(table: Table, roots: list[str], skip_loaded: bool) -> dict[str,
     listing = table.spark.read.load(roots, "binaryFile", recursiveFileLookup="true")
     files = listing.select("path", "length")
     if skip_loaded:
-        loaded = table.log.notes(_LOAD_HISTORY).selectExpr("inline(loaded)")
-        files = files.join(loaded, ["path", "length"], "left_anti")
+        loads = table.log.notes(range(table.version().number + 1), _LOAD_HISTORY)
+        files = files.join(loads.selectExpr("inline(loaded)"), ["path", "length"], "left_anti")
     return dict(sorted(files.collect()))

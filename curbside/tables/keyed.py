@@ -85,6 +85,11 @@ class Layout:
         previous = {f"previous_{name}": self.schema[name].dataType for name in self.log_previous}
         return columns(**{CHANGE_TYPE: TEXT}, **previous)
 
+    @property
+    def file_schema(self) -> StructType:
+        """The columns of the change log. The rows of a full write have no change details."""
+        return StructType([*self.stored_schema.add(VERSION_COLUMN, INT), *self.change_details])
+
     @property
     def replaced_schema(self) -> StructType:
         """What is kept of a replaced row, and the version that it was ``replaced_in``."""
@@ -106,15 +111,12 @@ class Layout:
 class KeyedTable(VersionedTable):
     """A table that takes merges and logs them. Opening it creates it if it is missing.
 
-    Its notes also count the ``merges`` and the ``replaced`` rows since the last full write.
+    Its notes also list the ``full_writes`` and count the rows ``replaced`` since the last of them.
     """
 
     def __init__(self, log: VersionLog, layout: Layout):
         super().__init__(log)
         self.layout = layout
-        self._file_schema = StructType(
-            [*layout.stored_schema.add(VERSION_COLUMN, INT), *layout.change_details]
-        )
         self.create(layout.stored_schema)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -131,23 +133,24 @@ class KeyedTable(VersionedTable):
 
     def changes(self, version: int | None = None) -> DataFrame:
         """The change log of one version, by default of all."""
-        versions = f"{self.log.published}/*" if version is None else self.log.folder(version)
-        folders = f"{versions}/{_CHANGES}"
-        is_logged = self.log.files.last_match(folders) is not None
-        return self._scan([folders] if is_logged else [], self._file_schema)
+        latest = self.version()
+        wanted = range(latest.number + 1) if version is None else [version]
+        merges = sorted(set(wanted) - {0, *latest.note.get("full_writes", ())})
+        return self._scan(self._folders(_CHANGES, merges), self.layout.file_schema)
 
     def change_stream(self) -> DataFrame:
         """The change log as a stream, from the table's creation on. Batches hold whole merges."""
-        reader = self.spark.readStream.schema(self._file_schema)
+        reader = self.spark.readStream.schema(self.layout.file_schema)
         return reader.parquet(f"{self.log.published}/*/{_CHANGES}")
 
     def rebuild(self, rows: DataFrame) -> Version:
         """Make ``rows`` the whole table. The change log doesn't record this."""
-        return self._write_whole(_stamped(self._clustered(rows)))
+        return self._write_whole(self.version(), _stamped(self._clustered(rows)))
 
     def compact(self) -> Version:
         """Rewrite the table as it is, so that readers have no replaced rows to skip."""
-        return self._write_whole(self._clustered(self._current(self.version())))
+        base = self.version()
+        return self._write_whole(base, self._clustered(self._current(base)))
 
     def merge(
         self,
@@ -173,50 +176,44 @@ class KeyedTable(VersionedTable):
             stored = self._current(base, KeyFilter.of(source, key).narrow)
             return self._merge(base, stored, source, rule, batch, tally)
 
-    def select_statement(self) -> str:
-        """:meth:`read` as SQL, to define a catalog view of the latest version with."""
-        version, layout = self.version(), self.layout
-        if not version.note["rows"]:
-            types = {field.name: field.dataType.simpleString() for field in layout.stored_schema}
-            nulls = (f"NULL::{types[name]} AS {quoted(name)}" for name in layout.visible)
-            return f"SELECT {', '.join(nulls)} WHERE false"
-
-        def parquet(path: str) -> str:
-            return f"parquet.{quoted(path)}"
-
-        full_writes, merges = _history(version)
-        listed = ", ".join(map(quoted, layout.visible))
-        parts = [parquet(folder) for folder in self._folders(ROWS, full_writes)]
-        if merges:
-            parts.append(
-                f"{parquet(f'{self.log.published}/*/{_CHANGES}')} WHERE {CHANGE_TYPE} != '{DELETE}'"
-                f" AND {VERSION_COLUMN} BETWEEN {merges[0]} AND {merges[-1]}"
-            )
-        rows = " UNION ALL ".join(f"SELECT {listed}, {VERSION_COLUMN} FROM {p}" for p in parts)
-        if not version.note.get("replaced"):
-            return f"SELECT {listed} FROM ({rows})"
-        return (
-            f"SELECT {listed} FROM ({rows}) AS stored"
-            f" ANTI JOIN {parquet(f'{self.log.published}/*/{_REPLACED}')} AS replaced"
-            f" ON {layout.is_replaced} AND replaced.replaced_in <= {version.number}"
-        )
+    def view_definitions(self, files: str) -> tuple[str, str]:
+        """:meth:`read` and :meth:`changes` as SQL on ``files``, a table over all of the folders.
+
+        They follow later merges and compactions, and have to be renewed only after a rebuild.
+        """
+        listed = ", ".join(map(quoted, self.layout.visible))
+        details = ", ".join(map(quoted, [VERSION_COLUMN, *self.layout.change_details.names]))
+        since = self.version().note["since"]
+
+        def lies_in(part: str) -> str:
+            return f"_metadata.file_path RLIKE '/{part}/[^/]+$'"
+
+        current = f"""
+            SELECT {listed}
+            FROM (SELECT * FROM {files}
+                  WHERE {VERSION_COLUMN} >= {since} AND {CHANGE_TYPE} != '{DELETE}'
+                     OR {VERSION_COLUMN} = {since} AND {CHANGE_TYPE} IS NULL) AS stored
+            ANTI JOIN (SELECT * FROM {files}
+                       WHERE {lies_in(_REPLACED)} AND replaced_in > {since}) AS replaced
+              ON {self.layout.is_replaced}"""
+        return current, f"SELECT {details}, {listed} FROM {files} WHERE {lies_in(_CHANGES)}"
 
     def _is_small(self, version: Version) -> bool:
         return version.note["rows"] <= self.layout.small_rows
 
     def _needs_compaction(self, version: Version) -> bool:
-        note = version.note
-        return note.get("replaced", 0) > COMPACTION_SHARE * note["rows"] or (
-            self._is_small(version) and note.get("merges", 0) >= COMPACTION_MERGES
+        _, merges = _history(version)
+        return version.note.get("replaced", 0) > COMPACTION_SHARE * version.note["rows"] or (
+            self._is_small(version) and len(merges) >= COMPACTION_MERGES
         )
 
     def _current(
         self, version: Version, keep: Callable[[DataFrame], DataFrame] = lambda part: part
     ) -> DataFrame:
         """The rows of ``version`` with all stored columns, as far as ``keep`` lets them pass."""
-        full_writes, merges = _history(version)
-        folders = self._folders(ROWS, full_writes) + self._folders(_CHANGES, merges)
-        rows = keep(self._scan(folders, self._file_schema)).where(
+        full_write, merges = _history(version)
+        folders = self._folders(ROWS, full_write) + self._folders(_CHANGES, merges)
+        rows = keep(self._scan(folders, self.layout.file_schema)).where(
             f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'"
         )
         if not version.note.get("replaced"):
@@ -228,8 +225,9 @@ class KeyedTable(VersionedTable):
         is_replaced = F.expr(self.layout.is_replaced)
         return stored.alias("stored").join(replaced.alias("replaced"), is_replaced, how)
 
-    def _write_whole(self, rows: DataFrame) -> Version:
-        return self._store(rows, None, keep=False, merges=0, replaced=0)
+    def _write_whole(self, base: Version, rows: DataFrame) -> Version:
+        full_writes = [*base.note.get("full_writes", ()), base.number + 1]
+        return self._store(base, rows, None, keep=False, full_writes=full_writes, replaced=0)
 
     def _merge(
         self,
@@ -259,7 +257,6 @@ class KeyedTable(VersionedTable):
             draft,
             batch,
             rows=base.note["rows"] + seen[INSERT] - seen[DELETE],
-            merges=base.note.get("merges", 0) + 1,
             replaced=base.note.get("replaced", 0) + replacements,
             written={kind: seen[kind] for kind in kinds},
             tallies={name: seen[name] for name in tally},
@@ -274,7 +271,7 @@ class KeyedTable(VersionedTable):
         origins = {name: f"previous_{name}" for name in layout.log_previous}
         origins.update({key: key for key in layout.keys}, replaced_in=VERSION_COLUMN)
         replaced = (
-            self._scan([f"{draft}/{_CHANGES}"], self._file_schema)
+            self._scan([f"{draft}/{_CHANGES}"], self.layout.file_schema)
             .where(f"{CHANGE_TYPE} != '{INSERT}'")
             .selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in origins.items()))
         )
@@ -290,10 +287,10 @@ class KeyedTable(VersionedTable):
         return rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
 
 
-def _history(version: Version) -> tuple[range, range]:
+def _history(version: Version) -> tuple[list[int], range]:
     """The versions that count: the last full write, if there was one, and the merges since."""
-    first_merge = version.number + 1 - version.note.get("merges", 0)
-    return range(version.note["since"], first_merge), range(first_merge, version.number + 1)
+    last_write = version.note.get("full_writes", [])[-1:]
+    return last_write, range(max(last_write, default=0) + 1, version.number + 1)
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

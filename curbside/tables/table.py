@@ -68,11 +68,13 @@ class VersionedTable:
         """Where a stream into this table keeps its progress, so that both are moved together."""
         return f"{self.log.root}/checkpoints/{writer}"
 
-    def _store(self, rows: DataFrame, batch: Batch | None, keep: bool, **note: Any) -> Version:
-        """Write ``rows`` as the next version, in addition to the present ones if ``keep``."""
+    def _store(
+        self, base: Version, rows: DataFrame, batch: Batch | None, keep: bool, **note: Any
+    ) -> Version:
+        """Write ``rows`` as the version after ``base``, in addition to its rows if ``keep``."""
         if replayed := self.applied(batch):
             return replayed
-        base, draft = self.create(rows.schema), self.log.draft()
+        draft = self.log.draft()
         stored = cast_to(rows, _schema_of(base)).withColumn(VERSION_COLUMN, F.lit(base.number + 1))
         count = write_parquet(stored, f"{draft}/{ROWS}")["rows"]
         if keep:
@@ -130,11 +132,11 @@ class Table(VersionedTable):
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **note: Any) -> Version:
         """Add ``rows``. ``note`` is committed with them."""
-        return self._store(rows, batch, keep=True, **note)
+        return self._store(self.create(rows.schema), rows, batch, keep=True, **note)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **note: Any) -> Version:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._store(rows, batch, keep=False, **note)
+        return self._store(self.create(rows.schema), rows, batch, keep=False, **note)
 
 
 def write_parquet(rows: DataFrame, folder: str, **measures: str) -> dict[str, Any]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -50,9 +51,10 @@ class VersionLog:
         name = self.files.last_match(f"{self.published}/[0-9]*")
         return None if name is None else self.get(int(name))
 
-    def notes(self, schema: str) -> DataFrame:
-        """One row per version, with the entries of its note that ``schema`` names."""
-        return self.spark.read.json(f"{self.published}/*/{_NOTE}", schema, mode="FAILFAST")
+    def notes(self, numbers: Iterable[int], schema: str) -> DataFrame:
+        """One row for each of these versions, with the note entries that ``schema`` names."""
+        paths = [f"{self.folder(number)}/{_NOTE}" for number in numbers]
+        return self.spark.read.json(paths, schema, mode="FAILFAST")
 
     def draft(self) -> str:
         """A new place to write to. Its name hides it from Spark wherever it ends up."""

@@ -84,6 +84,15 @@ class Warehouse:
         stored = self.table(layer, table)
         self.attach(layer, table, stored.log.published, stored.schema, pathGlobFilter="*.parquet")
 
+    def publish_keyed_table(self, layer: str, table: str, layout: Layout) -> None:
+        """Define the views ``<table>`` and ``<table>_changes``, or make this session see merges."""
+        stored, files = self.keyed_table(layer, table, layout), f"{table}_files"
+        schema = layout.file_schema.add("replaced_in", "integer")
+        self.attach(layer, files, stored.log.published, schema, pathGlobFilter="*.parquet")
+        current, changes = stored.view_definitions(self.name(layer, files))
+        self.publish_view(layer, table, current)
+        self.publish_view(layer, f"{table}_changes", changes)
+
     def comment(self, layer: str, table: str, text: str) -> None:
         self.spark.sql(
             "COMMENT ON TABLE IDENTIFIER(:name) IS :text",

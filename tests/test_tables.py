@@ -27,13 +27,20 @@ def pairs(spark, *rows):
     return frame(spark, "k bigint, v bigint", rows)
 
 
-def keyed(spark, *rows, **layout) -> KeyedTable:
-    table = Warehouse.scratch(spark).keyed_table(HARMONIZED, "t", replace(LAYOUT, **layout))
+def keyed(spark, *rows, warehouse=None, **layout) -> KeyedTable:
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = warehouse.keyed_table(HARMONIZED, "t", replace(LAYOUT, **layout))
     if rows:
         table.merge(pairs(spark, *rows))
     return table
 
 
+def published(warehouse: Warehouse, view: str = "t"):
+    warehouse.create_namespaces(HARMONIZED)
+    warehouse.publish_keyed_table(HARMONIZED, "t", LAYOUT)
+    return warehouse.from_catalog(HARMONIZED, view)
+
+
 def content(table: KeyedTable):
     return rows_of(table.read(), "k", "v")
 
@@ -110,11 +117,11 @@ def test_a_merge_updates_inserts_stamps_and_logs(spark, small_rows):
     ],
     ids=["update only", "insert only", "computed update", "keep", "delete"],
 )
-def test_merge_rules(spark, rule, expected):
-    table = keyed(spark, (1, 1), (2, 2))
+def test_merge_rules(spark, warehouse, rule, expected):
+    table = keyed(spark, (1, 1), (2, 2), warehouse=warehouse)
     table.merge(pairs(spark, (1, 5), (2, 0), (3, 3)), rule)
     assert content(table) == expected
-    assert rows_of(spark.sql(table.select_statement()), "k", "v") == expected
+    assert rows_of(published(warehouse), "k", "v") == expected
 
 
 @small_and_large
@@ -127,8 +134,8 @@ def test_several_source_rows_may_be_inserted_but_may_not_update_one_row(spark, s
     assert content(table) == [(1, 9), (1, 9)]
 
 
-def test_scattered_updates_rewrite_no_file_until_they_add_up(spark):
-    table = keyed(spark, small_rows=0)
+def test_scattered_updates_rewrite_no_file_until_they_add_up(spark, warehouse):
+    table = keyed(spark, warehouse=warehouse, small_rows=0)
     table.merge(spark.range(1_000).selectExpr("id AS k", "0L AS v"))
     loaded, expected = set(table.read().inputFiles()), dict.fromkeys(range(1_000), 0)
 
@@ -136,7 +143,7 @@ def test_scattered_updates_rewrite_no_file_until_they_add_up(spark):
         expected.update(dict.fromkeys(keys, value))
         table.merge(pairs(spark, *((key, value) for key in keys)))
         assert content(table) == sorted(expected.items())
-        assert rows_of(spark.sql(table.select_statement())) == rows_of(table.read())
+        assert rows_of(published(warehouse)) == rows_of(table.read())
         return set(table.read().inputFiles())
 
     assert loaded <= files_after_update([3, 700], 1)
@@ -149,14 +156,29 @@ def test_scattered_updates_rewrite_no_file_until_they_add_up(spark):
 def test_compaction_changes_neither_rows_nor_stamps_nor_the_log(spark):
     table = keyed(spark, (1, 1), (2, 2), (None, 0))
     merged = table.merge(pairs(spark, (2, 5)), batch=Batch("job", 0))
-    rows, logged, view = rows_of(table.read()), rows_of(table.changes()), table.select_statement()
+    rows, logged = rows_of(table.read()), rows_of(table.changes())
     compacted = table.compact()
-    assert rows_of(table.read()) == rows_of(spark.sql(table.select_statement())) == rows
+    assert rows_of(table.read()) == rows
     assert rows_of(table.changes()) == logged and table.changes(compacted.number).isEmpty()
     assert table.merge(pairs(spark, (2, 6)), batch=Batch("job", 0)) == merged
 
     table.merge(pairs(spark, (1, 7), (3, 3)))
-    assert rows_of(table.read(merged.number)) == rows_of(spark.sql(view)) == rows
+    assert rows_of(table.read(merged.number)) == rows
+
+
+def test_published_views_follow_merges_and_compactions(spark, warehouse):
+    table = keyed(spark, warehouse=warehouse)
+    assert published(warehouse).isEmpty()
+    table.merge(pairs(spark, (1, 1), (2, 2), (3, 3)))
+    table.compact()
+    table.merge(pairs(spark, (1, 5), (2, 0), (4, 4)), MergeRule(delete_if="source.v = 0"))
+    spark.catalog.refreshTable(warehouse.name(HARMONIZED, "t"))
+    assert rows_of(warehouse.from_catalog(HARMONIZED, "t"), "k", "v") == [(1, 5), (3, 3), (4, 4)]
+
+    table.rebuild(pairs(spark, (9, 9)))
+    assert rows_of(published(warehouse), "k", "v") == [(9, 9)]
+    logged = table.changes()
+    assert rows_of(published(warehouse, "t_changes"), *logged.columns) == rows_of(logged)
 
 
 def test_a_small_table_does_not_pile_up_files(spark, monkeypatch):
