@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.exact import ratio
 from curbside.operators.cooccurrence import cooccurrence
+from curbside.operators.itemsets import frequent_subsets
 from curbside.plans.orders import LATEST_DETAILS_SQL, read_latest_details
 from curbside.session import materialize
 from curbside.sources.export import Export
@@ -54,14 +54,11 @@ def frequent_sets(
     """All sets of items that lie in at least ``min_support`` of the baskets and ``min_baskets``."""
     total = orders.count()
     needed = max(min_baskets, math.ceil(min_support * total))
-    # Half a basket less keeps floating point from pushing the threshold up to the next count.
-    growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / max(total, needed))
-    enough = orders if total >= needed else orders.limit(0)
-    return growth.fit(enough).freqItemsets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("item_ids"),
+    return frequent_subsets(orders, "items", needed).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("item_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        ratio("freq", F.lit(total)).alias("support"),
+        F.col("sets").alias("basket_count"),
+        ratio("sets", F.lit(total)).alias("support"),
     )
 
 

@@ -53,8 +53,8 @@ class Layout:
 
     Attributes:
         schema: The columns, without the audit column that every keyed table gets.
-        keys: The columns by which source rows find stored rows. A large table is searched by the
-            first id, date or time among them.
+        keys: The columns by which source rows find stored rows; rows that share a key are replaced
+            together. A large table is searched by the first id, date or time among them.
         cluster_by: Rows that are equal in the first of these share files, sorted by all of them.
             Choose what late corrections and readers have in common, usually a date.
         nulls_match: Whether a null key value matches a null.

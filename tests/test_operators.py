@@ -3,7 +3,7 @@ from __future__ import annotations
 import statistics
 from collections import Counter
 from datetime import date, datetime, timedelta
-from itertools import combinations_with_replacement, groupby, pairwise
+from itertools import combinations, combinations_with_replacement, groupby, pairwise
 from operator import itemgetter
 from random import Random
 
@@ -12,11 +12,12 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curbside.operators import narrowing
+from curbside.operators import itemsets, narrowing
 from curbside.operators.cooccurrence import cooccurrence
 from curbside.operators.graphs import connected_components, paths_to_top
 from curbside.operators.history import value_history
 from curbside.operators.interval_join import IntervalJoin
+from curbside.operators.itemsets import frequent_subsets
 from curbside.operators.joins import join_as_of, join_nulls_equal, join_suffixed
 from curbside.operators.latest import latest, latest_with_totals
 from curbside.operators.narrowing import KeyFilter, on_dates
@@ -165,6 +166,17 @@ def test_cooccurrence_equals_counting_pairs(spark, item_range):
     assert dict(zip(zip(counted["item_a"], counted["item_b"]), counted["sets"])) == expected
 
 
+@pytest.mark.parametrize("per_pass", [itemsets.CANDIDATES_PER_PASS, 150])
+def test_frequent_subsets_equal_counting_all_subsets(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", per_pass)
+    dice, items = Random(9), [-(2**63), *range(9), 2**63 - 1]
+    sets = [dice.sample(items, dice.randint(0, 5)) for _ in range(300)] + [items[::2]] * 4
+    subsets = (c for s in sets for size in range(1, 7) for c in combinations(sorted(s), size))
+    expected = sorted((list(subset), n) for subset, n in Counter(subsets).items() if n >= 4)
+    rows = frame(spark, "items array<bigint>", [(s,) for s in sets])
+    assert rows_of(frequent_subsets(rows, "items", 4)) == expected
+
+
 @given(st.lists(st.tuples(st.integers(-5, 40), st.integers(-5, 40)), max_size=40))
 @example(list(pairwise(Random(5).sample(range(300), 300))))
 def test_components_equal_union_find(spark, edges):
