@@ -19,7 +19,7 @@ PREVIEW_ROWS = 100
 _FLAT_VIEW_INPUTS = ("order_detail", "order_header", "truck", "franchise", "truck_location", "menu")
 # A stored view must be SQL text. This is ``plans.orders.flatten`` over the raw tables.
 _FLAT_VIEW_DEFINITION = """
-SELECT {columns}
+SELECT /*+ MERGE(order_detail) */ {columns}
 FROM {raw}.order_detail
 JOIN (SELECT *, CAST(order_ts AS date) AS order_ts_date FROM {raw}.order_header) USING (order_id)
 JOIN (SELECT location_id FROM {raw}.truck_location) USING (location_id)

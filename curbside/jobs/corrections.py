@@ -20,6 +20,7 @@ from curbside.operators.merge import MergeRule
 from curbside.plans.city_days import CITY_METRICS_SQL
 from curbside.plans.orders import read_current_lines, with_owner
 from curbside.plans.weather import CITY_DAY, WEATHER_COLUMNS, with_weather
+from curbside.session import materialize
 from curbside.sources.export import Export, MasterLists, WeatherTables
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable
 from curbside.tables.versions import Version
@@ -47,15 +48,19 @@ _UPDATE_CHANGED_WEATHER = MergeRule(
 
 
 def respell_cities(truck: DataFrame, country_city: DataFrame) -> DataFrame:
-    """Give a truck's city the listed spelling if it differs only in case and outer spaces."""
+    """Give a truck's city the listed spelling if it differs only in case and outer spaces.
+
+    The result is stored. Spark would otherwise take this join to be larger than the orders.
+    """
     spellings = country_city.groupBy(folded_name("city").alias("folded")).agg(
         F.min("city").alias("listed")
     )
-    return (
+    respelt = (
         truck.join(spellings, folded_name("primary_city") == F.col("folded"), "left")
         .withColumn("primary_city", F.coalesce("listed", "primary_city"))
         .select(*truck.columns)
     )
+    return materialize(respelt, "respelt-trucks")
 
 
 def apply_list_details(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.exact import sum_money
-from curbside.operators.joins import lookup, mark_listed
+from curbside.operators.joins import mark_listed
+from curbside.plans.orders import join_on_order
 from curbside.sources.export import Export, MasterLists
 from curbside.warehouse import OPS, Warehouse
 
@@ -38,7 +39,7 @@ def unjoined_lines(lines: DataFrame, headers: DataFrame, masters: MasterLists) -
         F.get(F.lit(list(_MISSING_LINK)), F.zeroifnull("links")),
         F.when(~F.col("on_menu"), "no_menu_item"),
     )
-    with_links = lookup(lines, orders, "order_id", how="left")
+    with_links = join_on_order(lines, orders, "left")
     return (
         mark_listed(with_links, masters.menu, "menu_item_id", "on_menu")
         .select(*lines.columns, reason.alias("reason"))

@@ -79,7 +79,7 @@ def audit_chain(chain: Chain) -> DataFrame:
     )
     counts = (
         chain.orders.read()
-        .join(logged, "order_detail_id", "left")
+        .join(logged.hint("merge"), "order_detail_id", "left")
         .groupBy(*city_day_of_line())
         .agg(F.count("*"), sum_counts("inserts"), sum_counts("updates"))
         .toDF(*CITY_DAY, *_AUDIT_COUNTS)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import wall_clock
 from curbside.operators.cooccurrence import cooccurrence
-from curbside.operators.joins import lookup
-from curbside.plans.orders import read_latest_details, read_latest_headers
+from curbside.plans.orders import join_on_order, read_latest_details, read_latest_headers
 from curbside.session import materialize
 from curbside.sources.export import Export
 
@@ -22,7 +21,7 @@ def purchase_counts(lines: DataFrame, orders: DataFrame, menu: DataFrame) -> Dat
     """How many ``times`` each customer bought each item of the menu."""
     buyers = orders.select("order_id", "customer_id").dropna()
     return (
-        lookup(lines.join(menu, "menu_item_id", "left_semi"), buyers, "order_id")
+        join_on_order(lines.join(menu, "menu_item_id", "left_semi"), buyers)
         .groupBy("customer_id", "menu_item_id")
         .agg(F.count("*").alias("times"))
     )

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import month_start
 from curbside.functions.exact import sum_money
-from curbside.operators.joins import lookup
 from curbside.operators.latest import latest_with_totals
 from curbside.plans.orders import (
     CURRENT_LINES_SQL,
     JOINED_ROWS_SQL,
+    join_on_order,
     joinable_lines,
     weighted_headers,
 )
@@ -46,7 +46,7 @@ def overstated_sales(lines: DataFrame, headers: DataFrame, masters: MasterLists)
         "order_detail_id", "order_id", "price", "line_landed_at"
     )
     current = latest_with_totals(
-        lookup(priced, orders.drop("header_landed_at"), "order_id"),
+        join_on_order(priced, orders.drop("header_landed_at")),
         "order_detail_id",
         by="line_landed_at",
         with_lines="sum(price)",

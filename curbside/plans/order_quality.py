@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import month_start, wall_clock, whole_seconds_between
 from curbside.functions.exact import money, ratio
-from curbside.operators.joins import lookup
 from curbside.plans.orders import (
     FLAT_COLUMNS,
     FLAT_COLUMNS_SQL,
     LATEST_DETAILS_SQL,
     LATEST_HEADERS_SQL,
     ROWS_BY_RUN_SQL,
+    join_on_order,
     joinable_lines,
     read_latest_details,
     read_latest_headers,
@@ -60,7 +60,7 @@ def key_conflicts(
         )
     )
     return (
-        lookup(variants(joinable_lines(lines, masters), "line_landed_at", "1"), orders, "order_id")
+        join_on_order(variants(joinable_lines(lines, masters), "line_landed_at", "1"), orders)
         .groupBy("order_detail_id")
         .agg(
             F.expr("sum(old * old_headers) AS rows_1"),
@@ -114,7 +114,7 @@ def arrival_delays(orders: DataFrame, order_detail: DataFrame) -> DataFrame:
     month_total = F.sum("order_count").over(Window.partitionBy("month_start"))
     return (
         orders.where("order_ts IS NOT NULL")
-        .join(last_lines, "order_id", "left")
+        .join(last_lines.hint("merge"), "order_id", "left")
         .select(month_start("order_ts").alias("month_start"), delay.alias("delay"))
         .groupBy("month_start", F.coalesce(*bands, F.lit("later")).alias("delay_band"))
         .agg(F.count("*").alias("order_count"), F.max("delay").alias("max_delay_seconds"))

@@ -52,6 +52,14 @@ FLAT_COLUMNS = tuple(FLAT_SCHEMA.names)
 LANDED_COLUMNS = ("line_landed_at", "header_landed_at")
 
 
+def join_on_order(rows: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two sides that grow with the data, such that Spark can split a hot order.
+
+    Spark judges a side by its compressed files, and would broadcast millions of rows if let.
+    """
+    return lookup(rows, orders.hint("merge"), "order_id", how=how)
+
+
 def franchisees(franchise: DataFrame) -> DataFrame:
     """The franchise list under the names of the flat view, copies included."""
     return franchise.selectExpr(
@@ -75,7 +83,7 @@ def flatten(lines: DataFrame, headers: DataFrame, masters: MasterLists) -> DataF
 
     The two large tables meet first, so no text has to go through the shuffle.
     """
-    return with_list_entries(lines.join(headers, "order_id"), masters)
+    return with_list_entries(join_on_order(lines, headers), masters)
 
 
 def with_list_entries(lines: DataFrame, masters: MasterLists) -> DataFrame:
@@ -133,7 +141,7 @@ def current_headers(headers: DataFrame, masters: MasterLists) -> DataFrame:
 
 def with_current_header(lines: DataFrame, headers: DataFrame, masters: MasterLists) -> DataFrame:
     """Every joinable line row with the newest joinable header of its order."""
-    return lookup(joinable_lines(lines, masters), current_headers(headers, masters), "order_id")
+    return join_on_order(joinable_lines(lines, masters), current_headers(headers, masters))
 
 
 def describe(lines: DataFrame, masters: MasterLists, *also: str) -> DataFrame:

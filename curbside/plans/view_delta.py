@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.joins import lookup, mark_listed
+from curbside.operators.joins import mark_listed
 from curbside.operators.latest import latest_with_totals
 from curbside.plans.orders import (
     FLAT_COLUMNS,
     LANDED_COLUMNS,
     describe,
+    join_on_order,
     joinable_lines,
     owned_trucks,
     weighted_headers,
@@ -50,7 +51,7 @@ class ViewDelta:
     def rows(self) -> DataFrame:
         """Every gained row, as often as the view has it."""
         headers = self.headers.withColumnRenamed("is_new", "header_is_new")
-        gained = self.lines.join(headers, "order_id").where("is_new OR header_is_new")
+        gained = join_on_order(self.lines, headers).where("is_new OR header_is_new")
         return with_list_entries(gained, self.masters)
 
     def newest_rows(self) -> DataFrame:
@@ -65,7 +66,7 @@ class ViewDelta:
             copies="sum(copies)",
             new_copies="sum(IF(is_new, copies, 0))",
         ).drop("is_new")
-        joined = lookup(joinable_lines(self.lines, self.masters), orders, "order_id")
+        joined = join_on_order(joinable_lines(self.lines, self.masters), orders)
         kept = [name for name in joined.columns if name in FLAT_COLUMNS + LANDED_COLUMNS]
         gained = joined.selectExpr(*kept, "IF(is_new, copies, new_copies) AS view_rows")
         newest = latest_with_totals(
@@ -84,7 +85,7 @@ class ViewDelta:
             .agg(F.expr("count(*) AS all_lines"), F.expr("count_if(is_new) AS new_lines"))
         )
         return (
-            lookup(weighted_headers(self.headers, self.masters), lines, "order_id")
+            join_on_order(weighted_headers(self.headers, self.masters), lines)
             .groupBy(F.expr("CAST(order_ts AS date) AS date"))
             .agg(F.expr("sum(copies * IF(is_new, all_lines, new_lines)) AS pending_rows"))
             .where("pending_rows > 0")
