@@ -76,6 +76,8 @@ def _rebuild_metrics(options: Namespace) -> None:
     """Compute the whole metrics table again from the stored orders."""
     deployment = _deployment(options)
     chain = deployment.chain()
+    # The rebuilt table includes the pending changes, so no later run may apply them again.
+    chain.update_metrics()
     version = rebuild_metrics(chain.metrics, chain.orders.read(), chain.weather)
     deployment.publish()
     print(f"{version.note['rows']} city days written")
@@ -153,7 +155,13 @@ def _parser() -> ArgumentParser:
     site.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     site.add_argument("--weather", required=True, help="folder with the weather provider's tables")
     site.add_argument("--prefix", default="", help="put before the name of each namespace")
-    site.add_argument("--totals", type=Totals, choices=list(Totals), default=Totals.RECOMPUTE)
+    site.add_argument(
+        "--totals",
+        type=Totals,
+        choices=list(Totals),
+        default=Totals.RECOMPUTE,
+        help="where a changed city day's sales come from; default %(default)s",
+    )
     export = ArgumentParser(add_help=False)
     export.add_argument("--data", required=True, help="export folder with <table>.parquet")
     staged = ArgumentParser(add_help=False)

@@ -19,7 +19,7 @@ from curbside.sources.export import Export, MasterLists, WeatherTables
 from curbside.sources.replay import CUTOVER_SQL, Replay
 from curbside.sources.site import Site
 from curbside.streaming.view_changes import ViewChanges
-from curbside.tables.keyed import KeyedTable
+from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable
 from curbside.tables.table import Table
 
 ORDERS_TASK = "orders_update_task"
@@ -82,6 +82,12 @@ def daily_city_metrics_recompute(spark: SparkSession, data_dir: str) -> DataFram
     return replay_chain(Replay.by_year(Export(spark, data_dir))).metrics.read()
 
 
+def daily_city_metrics_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics after the bulk load and the increment, kept right from the change log alone."""
+    replay = Replay.in_two(Export(spark, data_dir))
+    return replay_chain(replay, Totals.ADJUST).metrics.read().drop(AUDIT_COLUMN)
+
+
 def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city days published after the bulk load whose sales the increment changed."""
     return restatements(replay_chain(Replay.in_two(Export(spark, data_dir))).metrics)

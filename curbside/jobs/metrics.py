@@ -16,12 +16,12 @@ from curbside.jobs.outcome import Outcome
 from curbside.operators.joins import join_nulls_equal
 from curbside.operators.merge import CHANGE_TYPE, INSERT, MergeRule
 from curbside.operators.narrowing import on_dates
-from curbside.plans.city_days import city_day_of_line, city_metrics, city_sales
+from curbside.plans.city_days import city_day_of_line, city_sales
 from curbside.plans.orders import read_current_lines
 from curbside.plans.weather import CITY_DAY, WEATHER_COLUMNS, with_weather
 from curbside.session import cached
 from curbside.sources.export import Export, WeatherTables
-from curbside.sources.schemas import DATE, TEXT, columns
+from curbside.sources.schemas import BIGINT, DATE, TEXT, columns
 from curbside.streaming.runner import drain, for_each_batch
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
 from curbside.tables.table import VERSION_COLUMN, Batch
@@ -40,10 +40,12 @@ METRICS_LAYOUT = Layout(
         country_desc=TEXT,
         daily_sales=DecimalType(38, 2),
         **dict.fromkeys(WEATHER_COLUMNS, DecimalType(18, 2)),
+        line_count=BIGINT,
     ),
     keys=CITY_DAY,
     cluster_by=CITY_DAY,
     nulls_match=True,
+    internal=("line_count",),
     log_previous=("daily_sales",),
 )
 
@@ -51,21 +53,31 @@ METRICS_LAYOUT = Layout(
 class Totals(StrEnum):
     """Where a run takes a changed city day's sales from.
 
-    ``RECOMPUTE`` adds up all stored lines of the day and is right whatever arrives late.
-    ``PENDING_ONLY`` adds up just the pending changes and never reads the orders table. That is only
-    right if no city day is spread over two runs: a later run replaces the total with its own part,
-    and adds another row if the key holds a null.
+    Attributes:
+        RECOMPUTE: All stored lines of the day. This is right whatever arrives late, and it mends a
+            total that was wrong before.
+        ADJUST: The stored total, plus the new and minus the old prices in the change log. This is
+            just as right and never reads the orders table, so it suits frequent runs on a long
+            history. It relies on the stored totals being right.
+        PENDING_ONLY: The pending changes alone. That is right only if no city day is spread over
+            two runs: a later run replaces the total with its own part, and adds another row if the
+            key holds a null.
     """
 
     RECOMPUTE = "recompute"
+    ADJUST = "adjust"
     PENDING_ONLY = "pending-only"
 
 
+_ADDED = {name: f"stored.{name} + source.{name}" for name in ("daily_sales", "line_count")}
 _MERGE_RULES = {
     # A city day whose lines have all moved away comes without sales.
     Totals.RECOMPUTE: MergeRule(
         insert_if="source.daily_sales IS NOT NULL", delete_if="source.daily_sales IS NULL"
     ),
+    Totals.ADJUST: MergeRule(
+        update=_ADDED, insert_if="source.line_count > 0", delete_if=f"{_ADDED['line_count']} = 0"
+    ),
     Totals.PENDING_ONLY: MergeRule(
         match_if=" AND ".join(f"source.{key} IS NOT NULL" for key in CITY_DAY)
     ),
@@ -79,7 +91,7 @@ def metrics_table(warehouse: Warehouse) -> KeyedTable:
 
 def rebuild_metrics(metrics: KeyedTable, lines: DataFrame, weather: WeatherTables) -> Version:
     """Replace the metrics by those of all current ``lines``: a first fill, or a repair."""
-    return metrics.rebuild(city_metrics(lines, weather))
+    return metrics.rebuild(with_weather(city_sales(lines), weather))
 
 
 def update_metrics(
@@ -93,7 +105,9 @@ def update_metrics(
 
     def refresh(touches: DataFrame, batch: Batch) -> None:
         touched = touches.groupBy(*CITY_DAY).agg(
-            F.sum("changes").alias("changes"), sum_money("price").alias("daily_sales")
+            F.expr("count_if(lines > 0) AS changes"),
+            F.sum("lines").alias("line_count"),
+            sum_money("price").alias("daily_sales"),
         )
         with cached(touched):
             pending = _changes_per_date(touched)
@@ -132,15 +146,15 @@ def with_sales_text(metrics: DataFrame) -> DataFrame:
 
 
 def _touches(changes: DataFrame, totals: Totals) -> DataFrame:
-    """One row for the city day that each change is in and, to recompute, one for where it was."""
-    now = F.struct(*city_day_of_line(), "price", F.lit(1).alias("changes"))
+    """A row that adds each changed line to its city day, and one that takes its old values out."""
+    added = F.struct(*city_day_of_line(), "price", F.expr("1 AS lines"))
     if totals is Totals.PENDING_ONLY:
-        return changes.select(F.inline(F.array(now)))
-    before = F.struct(
-        *city_day_of_line("previous_"), F.lit(None).alias("price"), F.lit(0).alias("changes")
+        return changes.select(F.inline(F.array(added)))
+    taken_out = F.struct(
+        *city_day_of_line("previous_"), F.expr("-previous_price AS price"), F.expr("-1 AS lines")
     )
-    is_new = F.col(CHANGE_TYPE) == INSERT
-    return changes.select(F.inline(F.when(is_new, F.array(now)).otherwise(F.array(now, before))))
+    if_new = F.when(F.col(CHANGE_TYPE) == INSERT, F.array(added))
+    return changes.select(F.inline(if_new.otherwise(F.array(added, taken_out))))
 
 
 def _changes_per_date(touched: DataFrame) -> dict[date | None, int]:

@@ -27,8 +27,8 @@ ORDERS_LAYOUT = Layout(
     keys=("order_detail_id",),
     cluster_by=("order_ts_date", "order_detail_id"),
     internal=LANDED_COLUMNS,
-    # A corrected line may move, and the metrics must then also refresh the day that it left.
-    log_previous=LINE_CITY_DAY,
+    # A corrected line may move, and the metrics must then take its old price off the day it left.
+    log_previous=(*LINE_CITY_DAY, "price"),
 )
 
 # A late header can make an old version of a line join again. The line then counts as written, but

@@ -76,18 +76,20 @@ class BoundedOrderJoin:
         headers = rows.where("header_landed_at IS NOT NULL").selectExpr(
             *_HEADER_COLUMNS, "is_new AS header_is_new"
         )
-        line_waits = self._can_meet("line_landed_at", clocks.get("header_landed_at"))
-        header_waits = self._can_meet("header_landed_at", clocks.get("line_landed_at"))
+        line_clock, header_clock = (clocks.get(name) for name in _LANDED)
+        line_waits = _is_recent("line_landed_at", header_clock, self.max_wait)
+        header_waits = _is_recent("header_landed_at", line_clock, self.max_wait)
 
         pairs = near.pairs(lines, headers).where("is_new OR header_is_new")
         given_up = near.unmatched(lines.where(~F.col("matched") & ~line_waits), headers)
         written = self.joined.append(pairs.unionByName(given_up, allowMissingColumns=True), batch)
 
         open_lines = lines.where(line_waits)
+        in_reach = headers.where(_is_recent("header_landed_at", header_clock, 2 * self.max_wait))
         waiting = (
-            near.matched(open_lines, headers)
+            near.matched(open_lines, in_reach)
             .withColumn("matched", F.lit(True))
-            .unionByName(near.unmatched(open_lines, headers))
+            .unionByName(near.unmatched(open_lines, in_reach))
             .unionByName(headers.where(header_waits), allowMissingColumns=True)
         )
         self.waiting.replace(waiting, batch, clocks=clocks, joined_version=written.number)
@@ -100,11 +102,12 @@ class BoundedOrderJoin:
                 clocks[name] = max(clocks.get(name, ""), newest.isoformat())
         return clocks
 
-    def _can_meet(self, landed: str, other_clock: str | None) -> Column:
-        """Whether a row can still match one that the other stream has yet to deliver."""
-        if other_clock is None:
-            return F.lit(True)
-        return F.col(landed) >= wall_clock(datetime.fromisoformat(other_clock)) - self.max_wait
+
+def _is_recent(landed: str, clock: str | None, limit: timedelta) -> Column:
+    """Whether a row landed at most ``limit`` before a stream's ``clock``, if that has started."""
+    if clock is None:
+        return F.lit(True)
+    return F.col(landed) >= wall_clock(datetime.fromisoformat(clock)) - limit
 
 
 def live_joined_lines(site: Site) -> LiveTable:

@@ -11,7 +11,7 @@ import pytest
 from curbside.jobs.chain import METRICS_TASK, ORDERS_TASK, Chain
 from curbside.jobs.corrections import apply_list_details, refresh_weather, respell_cities
 from curbside.jobs.ledger import ledger_table, run_in_order
-from curbside.jobs.metrics import Totals, with_sales_text
+from curbside.jobs.metrics import Totals, metrics_table, update_metrics, with_sales_text
 from curbside.jobs.outcome import Outcome
 from curbside.jobs.restart_drill import interrupt
 from curbside.plans.city_days import CITY_METRICS_SQL
@@ -82,6 +82,7 @@ def test_an_older_version_that_arrives_later_does_not_win(feeds, open_chain):
     ("totals", "expected"),
     [
         (Totals.RECOMPUTE, [(None, "Alby", 12), (MAY_1, "Alby", 11)]),
+        (Totals.ADJUST, [(None, "Alby", 12), (MAY_1, "Alby", 11)]),
         (Totals.PENDING_ONLY, [(None, "Alby", 2), (None, "Alby", 10), (MAY_1, "Alby", 1)]),
     ],
 )
@@ -97,12 +98,24 @@ def test_a_city_day_that_is_spread_over_two_runs(feeds, open_chain, totals, expe
     assert texts == sorted((f"{total}.00",) for *_, total in expected)
 
 
-def test_the_stored_metrics_read_the_same_in_both_modes(feeds, open_chain):
+def test_the_stored_metrics_read_the_same_in_every_mode(feeds, open_chain):
     deliver(feeds.headers, header(1, order_ts=None))
     for line_id in (1, 2):
         deliver(feeds.lines, line(line_id, 1))
         open_chain(Totals.RECOMPUTE).run()
-    assert [sales(open_chain(totals)) for totals in Totals] == [[(None, "Alby", 20)]] * 2
+    assert [sales(open_chain(totals)) for totals in Totals] == [[(None, "Alby", 20)]] * len(Totals)
+
+
+def test_adjusting_follows_an_order_that_moved_twice_between_runs(feeds, open_chain):
+    deliver(feeds.headers, header(1))
+    deliver(feeds.lines, line(1, 1), line(2, 1, price=-10))
+    open_chain(Totals.RECOMPUTE).run()
+    chain = open_chain(Totals.ADJUST)
+    deliver(feeds.headers, header(1, "2021-05-02", order_ts=None))
+    chain.update_orders()
+    deliver(feeds.headers, header(1, "2021-05-03", truck_id=2))
+    chain.run()
+    assert sales(chain) == [(MAY_1, "Brin", 0)]
 
 
 def test_a_moved_order_empties_its_day_and_an_idle_run_changes_nothing(feeds, open_chain, caplog):
@@ -182,6 +195,7 @@ def test_any_split_into_loads_gives_the_result_of_one_run(spark, warehouse, feed
     chain = Chain.open(SimpleNamespace(warehouse=warehouse, table=export.table))
     as_large = KeyedTable(chain.orders.log, replace(chain.orders.layout, small_rows=0))
     chain = replace(chain, orders=as_large)
+    adjusted = metrics_table(Warehouse.scratch(spark))
     loads = {
         name: dice.choices(range(4), weights=[60, 1, 30, 2], k=len(tables[name]))
         for name in ORDER_TABLES
@@ -190,5 +204,8 @@ def test_any_split_into_loads_gives_the_result_of_one_run(spark, warehouse, feed
         for feed, name in [(feeds.lines, "order_detail"), (feeds.headers, "order_header")]:
             deliver(feed, *(row for row, n in zip(tables[name], loads[name]) if n == load))
         chain.run()
+        if load != 1:
+            update_metrics(chain.orders, adjusted, chain.weather, Totals.ADJUST)
+    assert_matches_sql(adjusted.read().drop(AUDIT_COLUMN), CITY_METRICS_SQL, awkward_dir)
     assert_matches_sql(chain.orders.read().drop(AUDIT_COLUMN), CURRENT_LINES_SQL, awkward_dir)
     assert_matches_sql(chain.metrics.read().drop(AUDIT_COLUMN), CITY_METRICS_SQL, awkward_dir)

@@ -36,7 +36,8 @@ from curbside.plans import (
     weather_effects,
     weather_quality,
 )
-from curbside.plans.orders import CURRENT_LINES_SQL, ORDER_CHANGES_SQL
+from curbside.plans.orders import CURRENT_LINES_SQL, ORDER_CHANGES_SQL, flatten
+from curbside.sources.export import Export
 from curbside.streaming import (
     bounded_join,
     hourly_orders,
@@ -108,6 +109,7 @@ SORTED_REPORTS = {
 
 JOBS = {
     catalog.pos_flattened: catalog.FLAT_VIEW_SQL,
+    chain.daily_city_metrics_adjust: city_days.CITY_METRICS_SQL,
     chain.daily_city_metrics_recompute: city_days.CITY_METRICS_SQL,
     chain.daily_city_metrics_update: chain.PENDING_ONLY_METRICS_SQL,
     chain.sales_restatements: chain.RESTATEMENTS_SQL,
@@ -150,6 +152,12 @@ def test_report(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), REPORTS[query], data_dir)
 
 
+def test_the_flat_view_as_a_data_frame(spark, data_dir):
+    export = Export(spark, data_dir)
+    flat = flatten(export.table("order_detail"), export.table("order_header"), export.masters())
+    assert_matches_sql(flat, catalog.FLAT_VIEW_SQL, data_dir)
+
+
 @for_each(SORTED_REPORTS)
 def test_sorted_report(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), SORTED_REPORTS[query], data_dir, ordered=True)
