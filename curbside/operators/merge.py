@@ -73,9 +73,11 @@ def merge_changes(
             offered = f"IF({matched}, {rule.update[name]}, {offered})"
         return f"IF(_keeps, stored.`{name}`, {offered})" if name in stored.columns else offered
 
+    # The left side decides the session. That of a stateful stream has no adaptive execution.
     return (
-        source.alias("source")
-        .join(stored.selectExpr("*", "true AS _found").alias("stored"), on_key, "left")
+        stored.selectExpr("*", "true AS _found")
+        .alias("stored")
+        .join(source.alias("source"), on_key, "right")
         .selectExpr("*", f"{change_type} AS _change", f"{matched} AND ({rule.keep_if}) AS _keeps")
         .where("_change IS NOT NULL")
         .selectExpr(
