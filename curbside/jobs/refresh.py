@@ -23,6 +23,7 @@ from curbside.jobs.raw_tables import (
     scratch_stage,
 )
 from curbside.plans.city_days import CITY_METRICS_SQL
+from curbside.plans.view_delta import ViewDelta
 from curbside.sources.export import Export, MasterLists
 from curbside.sources.stage import Stage
 from curbside.tables.table import Batch
@@ -91,8 +92,10 @@ class Deployment:
             return
         if last:
             before = MasterLists.read(lambda n: RAW_TABLES[n].read(warehouse, last.note[n]))
+            lines, headers = self.table("order_detail"), self.table("order_header")
+            gained = ViewDelta.of_new_entries(lines, headers, before, chain.changes.masters)
             apply_list_details(chain.orders, chain.changes.masters)
-            upsert_delta(chain.orders, chain.changes.newly_listed(before), Batch("lists", edition))
+            upsert_delta(chain.orders, gained, Batch("lists", edition))
         progress.publish(progress.draft(), edition, versions)
 
     def _publish_inputs(self) -> None:

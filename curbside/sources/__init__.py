@@ -1 +1 @@
-"""Where data comes from: exports, staged files, file feeds and the catalog."""
+"""Where data comes from: exports, staged files and replays."""

@@ -83,7 +83,8 @@ def copy_into(table: Table, stage: Stage, folders: Sequence[str], force: bool =
 def _list_files(table: Table, roots: list[str], skip_loaded: bool) -> dict[str, int]:
     """The size of each file to load. Spark lists and compares, so only new names are fetched."""
     listing = table.spark.read.load(roots, "binaryFile", recursiveFileLookup="true")
-    files = listing.select("path", "length")
+    # No content is read, so the usual task for every 128 MB would be wasted.
+    files = listing.select("path", "length").coalesce(table.spark.sparkContext.defaultParallelism)
     if skip_loaded:
         loads = table.log.notes(range(table.version().number + 1), _LOAD_HISTORY)
         files = files.join(loads.selectExpr("inline(loaded)"), ["path", "length"], "left_anti")

@@ -64,12 +64,6 @@ class ViewChanges:
         loaded = Position(self.lines.version().number, self.headers.version().number)
         return self._delta(self.position(), loaded)
 
-    def newly_listed(self, before: MasterLists) -> ViewDelta:
-        """The rows that loads consumed with the lists ``before`` lost for want of an entry."""
-        done = self.position()
-        consumed = self.lines.read(done.lines), self.headers.read(done.headers)
-        return ViewDelta.of_new_entries(*consumed, before, self.masters)
-
     def consumer(self, apply: Callable[[ViewDelta, int], object]) -> DataStreamWriter:
         """A writer that calls ``apply(delta, batch number)``; the first delta is the whole view.
 

@@ -7,7 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from curbside.jobs.catalog import pos_flattened
+from curbside.jobs.quarantine import dropped_line_losses
 from curbside.plans.city_days import city_sales, daily_city_sales
 from curbside.plans.menu import top_items_per_city
 from curbside.plans.order_quality import key_conflicts
@@ -16,8 +19,10 @@ from curbside.plans.statements import queries_last_hour
 from curbside.plans.weather import fahrenheit_to_celsius, weather_daily
 from curbside.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, session_with
 from curbside.sources.export import Export
-from curbside.sources.replay import CUTOVER
-from tests.builders import header, line, masters, table
+from curbside.sources.replay import CUTOVER, ORDER_TABLES
+from curbside.streaming.view_changes import ViewChanges
+from curbside.warehouse import Warehouse
+from tests.builders import deliver, header, line, masters, raw_table, table
 from tests.compare import rows_of
 
 
@@ -56,6 +61,26 @@ def test_order_rows_are_never_shuffled_to_meet_a_master_list(cluster, medium_dir
     assert plan_of(daily_city_sales(cluster, medium_dir)).count("SortMergeJoin") == 1
 
 
+def test_one_order_table_is_never_broadcast_to_the_other(spark, medium_dir):
+    for query in (pos_flattened, daily_city_sales, dropped_line_losses):
+        joins = re.findall(r"(\w+Join) \[order_id#", plan_of(query(spark, medium_dir)))
+        assert joins == ["SortMergeJoin"]
+
+
+def test_a_small_load_is_joined_to_just_its_part_of_the_history(cluster):
+    warehouse = Warehouse.scratch(cluster)
+    lines, headers = (raw_table(warehouse, name) for name in ORDER_TABLES)
+    for landing, name, record in zip((lines, headers), ORDER_TABLES, (line(0, 0), header(0))):
+        landing.append(repeated(cluster, name, record, 50_000).withColumn("order_id", F.col("id")))
+    changes = ViewChanges.open(warehouse, masters(cluster))
+    changes.skip_pending()
+    deliver(headers, header(700, "2021-06-01"), header(40_000, "2021-06-01"))
+
+    delta = changes.pending()
+    assert rows_of(delta.lines, "order_id") == [(700,), (40_000,)] and delta.headers.count() == 2
+    assert "GreaterThanOrEqual(order_id,700)" in plan_of(delta.lines)
+
+
 def test_an_order_with_a_third_of_all_lines_is_split(cluster):
     lines = repeated(cluster, "order_detail", line(0, 0), 300_000).selectExpr(
         "* EXCEPT (id, order_detail_id, order_id)",
@@ -87,7 +112,9 @@ def test_weather_reads_only_the_measures_it_needs_and_stays_in_the_jvm(cluster,
 def test_limits_and_time_filters_act_before_any_shuffle(cluster, medium_dir):
     recent = plan_of(queries_last_hour(cluster, medium_dir))
     assert "TakeOrderedAndProject" in recent and "GreaterThanOrEqual(start_time" in recent
-    assert re.search("WindowGroupLimit .*Partial", plan_of(top_items_per_city(cluster, medium_dir)))
+    ranking = plan_of(top_items_per_city(cluster, medium_dir))
+    limited = re.findall(r"WindowGroupLimit \[(\w+)#.*Partial", ranking)
+    assert limited == ["primary_city", "order_detail_id", "order_id"]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
