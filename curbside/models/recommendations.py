@@ -1,4 +1,4 @@
-"""Menu items to suggest to each loyalty customer: what people with the same favourite also buy."""
+"""Menu items to suggest to each loyalty customer: what the others at their usual truck buy."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import wall_clock
-from curbside.operators.cooccurrence import cooccurrence
+from curbside.operators.joins import lookup
 from curbside.plans.orders import join_on_order, read_latest_details, read_latest_headers
 from curbside.session import materialize
 from curbside.sources.export import Export
@@ -18,11 +18,11 @@ LEARN_BEFORE = datetime(2022, 1, 1)
 
 
 def purchase_counts(lines: DataFrame, orders: DataFrame, menu: DataFrame) -> DataFrame:
-    """How many ``times`` each customer bought each item of the menu."""
-    buyers = orders.select("order_id", "customer_id").dropna()
+    """How many ``times`` each customer bought each item of the menu at each truck."""
+    buyers = orders.select("order_id", "customer_id", "truck_id").where("customer_id IS NOT NULL")
     return (
         join_on_order(lines.join(menu, "menu_item_id", "left_semi"), buyers)
-        .groupBy("customer_id", "menu_item_id")
+        .groupBy("customer_id", "truck_id", "menu_item_id")
         .agg(F.count("*").alias("times"))
     )
 
@@ -30,49 +30,52 @@ def purchase_counts(lines: DataFrame, orders: DataFrame, menu: DataFrame) -> Dat
 def recommend(purchases: DataFrame, menu: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """For each customer, the ``count`` best items that they haven't bought.
 
-    A customer's favourite is the item bought most often, discounted by how common it is. An item's
-    ``score`` is the share of the favourite's buyers who bought it too. The whole menu is ranked
-    once per favourite, so customers are never paired with all items.
+    People who meet at one truck have the same other trucks within reach. So an item's ``score`` is
+    the share of the visitors of the customer's usual truck who bought it, there or elsewhere. The
+    menu is ranked once per truck, so customers are never paired with all items.
     """
     purchases = materialize(purchases, "purchases")
-    bought = F.collect_list("menu_item_id").alias("bought")
-    item_sets = purchases.groupBy("customer_id").agg(bought)
-    pairs = materialize(cooccurrence(item_sets, "bought"), "item-pairs")
-    buyers = pairs.where("item_a = item_b").selectExpr("item_a AS menu_item_id", "sets AS buyers")
-    also_bought = pairs.where("item_a < item_b").selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (favourite, menu_item_id)", "sets"
-    )
-    liking = "struct(-times / sqrt(buyers), menu_item_id AS favourite, buyers AS favourite_buyers)"
-    customers = (
-        purchases.join(buyers, "menu_item_id")
-        .groupBy("customer_id")
-        .agg(bought, F.expr(f"min({liking}) AS best"))
-        .select("customer_id", "bought", "best.favourite", "best.favourite_buyers")
-    )
-    ranked = F.array_union(F.coalesce("related", F.array()), _by_popularity(menu, buyers).scalar())
-    chosen = F.slice(F.array_except(ranked, "bought"), 1, count)
+    bought = purchases.groupBy("customer_id").agg(F.collect_set("menu_item_id").alias("bought"))
+    times = purchases.groupBy("customer_id", "truck_id").agg(F.sum("times").alias("times"))
+    visits = lookup(times, bought, "customer_id")
+    scores = materialize(_shares_of_visitors(visits), "item-scores")
+
+    usual = "min_by(truck_id, struct(truck_id IS NULL, -times, truck_id)) AS truck_id"
+    customers = times.groupBy("customer_id").agg(F.expr(usual)).join(bought, "customer_id")
+    by_score = _in_order(scores.groupBy("truck_id"), "score")
+    fallback = _by_popularity(menu, purchases).scalar()
+    ranked = F.array_union(F.coalesce("ranked", F.array()), fallback)
     return (
-        customers.join(_in_order(also_bought.groupBy("favourite"), "sets"), "favourite", "left")
-        .withColumn("chosen", chosen)
+        lookup(customers, by_score, "truck_id", how="left")
+        .withColumn("chosen", F.slice(F.array_except(ranked, "bought"), 1, count))
         .select("*", F.posexplode("chosen").alias("position", "menu_item_id"))
-        .join(also_bought, ["favourite", "menu_item_id"], "left")
+        .join(scores, ["truck_id", "menu_item_id"], "left")
         .selectExpr(
-            "customer_id",
-            "position + 1 AS item_rank",
-            "menu_item_id",
-            "zeroifnull(sets) / favourite_buyers AS score",
+            "customer_id", "position + 1 AS item_rank", "menu_item_id", "zeroifnull(score) AS score"
         )
     )
 
 
-def _by_popularity(menu: DataFrame, buyers: DataFrame) -> DataFrame:
+def _shares_of_visitors(visits: DataFrame) -> DataFrame:
+    visitors = visits.groupBy("truck_id").agg(F.count("*").alias("visitors"))
+    return (
+        visits.select("truck_id", F.explode("bought").alias("menu_item_id"))
+        .groupBy("truck_id", "menu_item_id")
+        .count()
+        .join(visitors, "truck_id")
+        .selectExpr("truck_id", "menu_item_id", "count / visitors AS score")
+    )
+
+
+def _by_popularity(menu: DataFrame, purchases: DataFrame) -> DataFrame:
+    buyers = purchases.groupBy("menu_item_id").agg(F.count_distinct("customer_id").alias("buyers"))
     return _in_order(menu.join(buyers, "menu_item_id", "left").groupBy(), "zeroifnull(buyers)")
 
 
 def _in_order(items: GroupedData, weight: str) -> DataFrame:
-    """Each group's item ids as ``related``, greatest ``weight`` first. The menu bounds the list."""
+    """Each group's item ids as ``ranked``, greatest ``weight`` first. The menu bounds the list."""
     return items.agg(
-        F.expr(f"sort_array(collect_list(struct(-{weight}, menu_item_id))).menu_item_id AS related")
+        F.expr(f"sort_array(collect_list(struct(-{weight}, menu_item_id))).menu_item_id AS ranked")
     )
 
 

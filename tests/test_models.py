@@ -197,8 +197,9 @@ def test_recommendations_are_new_and_beat_popularity(spark, medium_dir):
 
 
 def test_recommendations_fall_back_on_the_rest_of_the_menu(spark):
-    bought = [(1, 1, 1), (2, 2, 3), (2, 3, 1), (3, 2, 1)]
-    purchases = frame(spark, "customer_id bigint, menu_item_id bigint, times bigint", bought)
+    bought = [(1, None, 1, 1), (2, 7, 2, 3), (2, 8, 3, 1), (3, 7, 2, 1)]
+    columns = "customer_id bigint, truck_id bigint, menu_item_id bigint, times bigint"
+    purchases = frame(spark, columns, bought)
     menu = frame(spark, "menu_item_id bigint", [(1,), (2,), (3,), (4,)])
     assert rows_of(recommend(purchases, menu)) == [
         *[(1, 1, 2, 0), (1, 2, 3, 0), (1, 3, 4, 0)],
