@@ -1,7 +1,11 @@
-"""Folders and small text files, through the file system that Spark itself uses."""
+"""Folders and small files, through the file system that Spark itself uses."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -22,12 +26,22 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
-    def make_temporary(self, folder: str) -> None:
-        """Create ``folder``, which must be new, and have it removed when the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def make_temporary(self, prefix: str) -> str:
+        """Create a new folder whose path starts with ``prefix``; it goes with the application."""
+        folder = f"{prefix}-{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Like ``make_temporary``, but the new folder goes as soon as the block ends."""
+        folder = self.make_temporary(prefix)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+            self._system.cancelDeleteOnExit(self._path(folder))
 
     def last_match(self, pattern: str) -> str | None:
         """The name of the last path, in sort order, that the glob ``pattern`` matches."""
@@ -35,17 +49,23 @@ class Files:
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; an existing one is never replaced."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import lookup
-from curbside.session import materialize
+from curbside.session import interim, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,11 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is a star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
     ordered = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = materialize(ordered.where("high != low").distinct(), "links")
-    while not _is_star_forest(links):
-        links = materialize(_large_star(links), "large-star")
-        links = materialize(_small_star(links), "small-star")
-    return links.toDF("node", "component")
+    with interim(edges.sparkSession) as store:
+        links = store(ordered.where("high != low").distinct())
+        while not _is_star_forest(links):
+            links = store(_small_star(store(_large_star(links))))
+        return materialize(links.toDF("node", "component"), "components")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +19,10 @@ from curbside.files import Files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ARCHIVE = "curbside-library.zip"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,9 +68,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors can reach and that lasts as long as the application."""
-    folder = f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary(folder)
-    return folder
+    shared = _shared_folder(spark)
+    return Files(spark, shared).make_temporary(f"{shared}/{purpose}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -74,10 +78,30 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it gives the planner the true
     size of the rows when it chooses how to join them.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def interim(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like ``materialize`` for steps that nothing reads once the block ends."""
+    shared = _shared_folder(spark)
+    with Files(spark, shared).temporary(f"{shared}/interim") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable inside tasks, also where the executors don't have it."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    path = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
+    files = Files(spark, path)
+    files.write_bytes(path, content.getvalue())
+    context.addPyFile(files.absolute(path))
 
 
 @contextmanager
@@ -98,6 +122,11 @@ def concurrently(
         return [future.result() for future in running]
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
