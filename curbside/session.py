@@ -19,7 +19,7 @@ from curbside.files import Files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _ARCHIVE = "curbside-library.zip"
@@ -86,7 +86,7 @@ def interim(spark: SparkSession) -> Iterator[Store]:
     """Yield a function like ``materialize`` for steps that nothing reads once the block ends."""
     shared = _shared_folder(spark)
     with Files(spark, shared).temporary(f"{shared}/interim") as folder:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, **options: _written(rows, f"{folder}/{uuid.uuid4().hex}", **options)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -122,8 +122,8 @@ def concurrently(
         return [future.result() for future in running]
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, **options: int | str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
