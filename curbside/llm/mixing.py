@@ -100,18 +100,18 @@ def _tokens_per_weight(sources: DataFrame, budget_share: float) -> float:
 def repeat_documents(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Each document floor(rate) times, and once more with the probability of the rate's fraction.
 
-    The copies are numbered from 1 in ``copy``. The draw is a hash of ``seed`` and ``doc_id``, so
-    reruns and retried tasks agree, and rows with equal or null ids draw alike. The text plays no
-    part. Spark broadcasts ``rates`` if it finds them small, and else splits a hot source.
+    The columns stay as they are. The draw is a hash of ``seed`` and ``doc_id``, so reruns and
+    retried tasks agree, and rows with equal or null ids draw alike. The text plays no part. Spark
+    broadcasts ``rates`` if it finds them small, and else splits a hot source.
     """
-    source, rate = unused_name(docs, "rated_source"), unused_name(docs, "rate")
+    source, rate, copy = (unused_name(docs, name) for name in ("source", "rate", "copy"))
     theirs = rates.select(F.col("source").alias(source), F.col("rate").alias(rate))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
     copies = (F.floor(rate) + (draw < F.col(rate) % 1).cast("int")).cast("int")
     return (
         docs.join(theirs, F.col("source").eqNullSafe(F.col(source)))
-        .withColumn("copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
-        .drop(source, rate)
+        .withColumn(copy, F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
+        .drop(source, rate, copy)
     )
 
 
