@@ -51,7 +51,8 @@ class FormatAutomaton:
             parent, symbol, state = max(frontier, key=lambda edge: edge[2].counts.total())
             alike = [other for other in settled if _compatible(other, state, significance)]
             if alike:
-                target = max(alike, key=lambda other: (_fit(other, state), other is parent))
+                # Few examples fit anywhere; a loop is then the smallest claim about the format.
+                target = max(alike, key=lambda other: (other is parent, _fit(other, state)))
                 parent.children[symbol] = target
                 _fold(target, state)
             else:

@@ -88,7 +88,7 @@ def _chunks_with_repeated_hash(docs: DataFrame, min_lines: int, window: int) ->
 
     def hashed(lines: Column) -> Column:
         def entry(chunk: Column) -> Column:
-            digest = let(_content(lines, chunk), lambda x: F.when(x.rlike(r"\S"), F.xxhash64(x)))
+            digest = let(_content(lines, chunk), _chunk_hash)
             return F.struct(chunk.alias("chunk"), digest.alias("hash"))
 
         entries = F.transform(chunk_ranges(lines, min_lines, window), entry)
@@ -142,6 +142,10 @@ def _without(chunks: Column) -> Column:
     return let(_lines(), rest)
 
 
+def _chunk_hash(content: Column) -> Column:
+    return F.when(content.rlike(r"\S"), F.xxhash64(content))
+
+
 def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 

@@ -156,10 +156,11 @@ def _mailbox(value: Column, permute: Permute) -> Column:
     return F.concat(_interleave(name, sign, renewed), F.lit("@"), domain)
 
 
+_ISSUER = r"(?:2[2-7]|[3-6]\d)\d\d"
 _YEAR = r"(?:19|20)\d\d"
 _MAILBOX = Format("email", r"[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,8}[A-Za-z]{2,}+", _mailbox)
 _NUMBERS = (
-    Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
+    Format("card", _ISSUER + r"(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
     Format("phone", r"\+1(?:[ .-]?\d){10}|\+[2-9]\d{0,2}(?:[ -]?\d){7,12}", _phone),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),

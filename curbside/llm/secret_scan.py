@@ -68,13 +68,13 @@ class Formats:
     background: np.ndarray
 
     def evidence(self, candidate: str) -> float:
-        """By how many bits per character the best format explains it better than ordinary text."""
+        """By how many bits the best format explains it better than ordinary text."""
         fitting = (own for own in self.automata.values() if len(candidate) >= own.shortest_example)
         best = max((own.log2_probability(candidate) for own in fitting), default=-np.inf)
         if best == -np.inf:
             return best
         codes = np.frombuffer(f" {candidate.lower()} ".encode(), np.uint8)
-        return (best - self.background[codes[:-1], codes[1:]].sum()) / len(candidate)
+        return best - self.background[codes[:-1], codes[1:]].sum()
 
 
 def labelled_by_rules(docs: DataFrame) -> DataFrame:
@@ -114,13 +114,13 @@ def learn_formats(credentials: DataFrame, docs: DataFrame, examples_per_kind: in
     return Formats({kind: FormatAutomaton.infer(own) for kind, own in examples.items()}, background)
 
 
-def find_secrets(docs: DataFrame, formats: Formats, min_evidence: float = 1.5) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: Formats, min_evidence: float = 20.0) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, by start and then by kind.
 
     Places count code points from 0, with the end excluded. The spans of the ``RULES`` are whole
     matches and may overlap across kinds. A candidate that none of them covers is added with the
-    kind ``format`` if it has ``min_evidence``. Null and empty texts have no secrets, and each row
-    is scanned on its own, without a shuffle.
+    kind ``format`` if it has ``min_evidence`` bits, odds of a million to one. Null and empty texts
+    have no secrets, and each row is scanned on its own, without a shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(formats)
 

@@ -21,6 +21,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +115,7 @@ def write_tokens(
         packer = zstandard.ZstdCompressor(
             level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
         )
-        system, path = pyarrow.fs.FileSystem.from_uri(location)
+        system, path = _file_system(location)
         name, ids_before = f"{first['part'][0].as_py():08d}-{uuid.uuid4().hex}.bin", 0
         with system.open_output_stream(f"{path}/{name}") as file:
             for part in itertools.chain([first], parts):
@@ -159,7 +160,7 @@ def _trained_dictionary(docs: DataFrame, encoder: Encoder, count: int, size: int
 
 def _read_frames(location: str, entries: pa.RecordBatch) -> Iterator[memoryview]:
     """The frames of index ``entries``, with one read for each stretch of neighbours."""
-    system, path = pyarrow.fs.FileSystem.from_uri(location)
+    system, path = _file_system(location)
     names = entries["file"].to_numpy(zero_copy_only=False)
     starts = entries["offset"].to_numpy()
     ends = starts + entries["length"].to_numpy()
@@ -171,6 +172,11 @@ def _read_frames(location: str, entries: pa.RecordBatch) -> Iterator[memoryview]
         yield from (stretch[starts[row] - first : ends[row] - first] for row in rows)
 
 
+def _file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Hadoop spells paths as they are, while Arrow expects them escaped."""
+    return pyarrow.fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), "/:@"))
+
+
 def word_encoder(tokenizer_dir: str | None = None) -> Encoder:
     """The word-level BPE tokenizer in ``tokenizer_dir`` or ``$TOKENIZER_DIR``, with end id 2."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
