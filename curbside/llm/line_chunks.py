@@ -32,22 +32,25 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
     """
     if min_lines < 2 or window < 1:
         raise ValueError("chunks need at least two lines, and the rolling hash at least one")
-    suspects, firsts = unused_name(docs, "suspects"), unused_name(docs, "firsts")
-    marked = _attach(docs, _chunks_with_repeated_hash(docs, min_lines, window), suspects)
-    judged = _attach(marked, _first_occurrences(marked, suspects), firsts)
+    key, suspects, firsts = (unused_name(docs, name) for name in ("key", "suspects", "firsts"))
 
-    kept = F.coalesce(firsts, F.array())
-    removed = F.coalesce(F.array_except(suspects, kept), F.array())
+    def attach(rows: DataFrame, chunks: DataFrame, name: str) -> DataFrame:
+        # Both joins and the byte comparison share one shuffle of the texts, which are never sorted.
+        return rows.join(chunks.toDF(key, name).hint("shuffle_hash"), key, "left")
+
+    repeated = _chunks_with_repeated_hash(docs, min_lines, window)
+    marked = attach(docs.withColumn(key, _document()), repeated, suspects)
+    judged = attach(marked, _first_occurrences(marked, key, suspects), firsts)
+
+    removed = F.coalesce(F.array_except(suspects, F.coalesce(firsts, F.array())), F.array())
     return judged.withColumns(
         {
             "text": F.when(F.size(removed) > 0, _without(removed)).otherwise(F.col("text")),
             "n_lines": F.zeroifnull(F.array_size(_lines())).cast("long"),
             "removed_chunks": F.size(removed).cast("long"),
-            "removed_lines": F.aggregate(
-                removed, F.lit(0).cast("long"), lambda total, chunk: total + chunk["length"]
-            ),
+            "removed_lines": F.size(_line_numbers(removed)).cast("long"),
         }
-    ).drop(suspects, firsts)
+    ).drop(key, suspects, firsts)
 
 
 def chunk_ranges(lines: Column, min_lines: int, window: int) -> Column:
@@ -91,7 +94,7 @@ def _chunks_with_repeated_hash(docs: DataFrame, min_lines: int, window: int) ->
             digest = let(_content(lines, chunk), _chunk_hash)
             return F.struct(chunk.alias("chunk"), digest.alias("hash"))
 
-        entries = F.transform(chunk_ranges(lines, min_lines, window), entry)
+        entries = F.transform(F.transform(chunk_ranges(lines, min_lines, window), _packed), entry)
         return F.when(F.size(lines) >= min_lines, entries)
 
     listed = docs.select(_document().alias("document"), let(_lines(), hashed).alias("entries"))
@@ -102,7 +105,7 @@ def _chunks_with_repeated_hash(docs: DataFrame, min_lines: int, window: int) ->
         return materialize(suspects.agg(F.collect_set("chunk").alias("chunks")), "suspects")
 
 
-def _first_occurrences(marked: DataFrame, suspects: str) -> DataFrame:
+def _first_occurrences(marked: DataFrame, key: str, suspects: str) -> DataFrame:
     """Per ``document``, those suspect ``chunks`` that no earlier chunk equals byte for byte."""
 
     def spelt_out(lines: Column) -> Column:
@@ -113,30 +116,28 @@ def _first_occurrences(marked: DataFrame, suspects: str) -> DataFrame:
 
     return (
         marked.where(F.col(suspects).isNotNull())
-        .select(_document().alias("document"), let(_lines(), spelt_out).alias("entries"))
-        .select("document", F.inline("entries"))
+        .select("doc_id", F.col(key).alias("document"), let(_lines(), spelt_out).alias("entries"))
+        .select("doc_id", "document", F.inline("entries"))
         .groupBy("content")
-        .agg(F.min(F.struct("document", "chunk")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "document", "chunk")).alias("first"))
         .groupBy(F.col("first.document").alias("document"))
         .agg(F.collect_list("first.chunk").alias("chunks"))
     )
 
 
-def _attach(docs: DataFrame, per_document: DataFrame, name: str) -> DataFrame:
-    """Add each document's ``chunks`` as the column ``name``, without sorting the texts."""
-    key = unused_name(docs, "document")
-    theirs = per_document.toDF(key, name).hint("shuffle_hash")
-    return docs.join(theirs, _document() == F.col(key), "left").drop(key)
+def _line_numbers(chunks: Column) -> Column:
+    def numbers(chunk: Column) -> Column:
+        first, length = _unpacked(chunk)
+        return F.sequence(first, first + length - 1)
+
+    return F.flatten(F.transform(chunks, numbers))
 
 
 def _without(chunks: Column) -> Column:
     """The text without the lines of ``chunks``."""
-    gone = F.flatten(
-        F.transform(chunks, lambda c: F.sequence(c["first"], c["first"] + c["length"] - 1))
-    )
 
     def rest(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), _line_numbers(chunks))
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     return let(_lines(), rest)
@@ -147,7 +148,17 @@ def _chunk_hash(content: Column) -> Column:
 
 
 def _document() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    """What tells one document from another, as one string, by which Spark can partition."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
+
+
+def _packed(chunk: Column) -> Column:
+    """A chunk as one number; Spark compares arrays of numbers, unlike structs, in linear time."""
+    return F.shiftleft(chunk["first"].cast("long"), 32) + chunk["length"]
+
+
+def _unpacked(chunk: Column) -> tuple[Column, Column]:
+    return F.shiftright(chunk, 32).cast("int"), (chunk % (1 << 32)).cast("int")
 
 
 def _lines() -> Column:
@@ -155,7 +166,8 @@ def _lines() -> Column:
 
 
 def _content(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk["first"] + 1, chunk["length"]), "\n")
+    first, length = _unpacked(chunk)
+    return F.array_join(F.slice(lines, first + 1, length), "\n")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

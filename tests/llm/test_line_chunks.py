@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from curbside.llm import line_chunks
 from curbside.llm.line_chunks import chunk_ranges, deduplicated_lines, remove_repeated_chunks
 from tests.compare import rows_of
-from tests.llm.samples import ODD_TEXTS, documents, prose, rows, runs_python, stored, with_clashes
+from tests.llm.samples import (
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    rows,
+    runs_python,
+    stored,
+    with_clashes,
+)
 
 
 def chunks_of(spark, texts, min_lines=2, window=2) -> list[list[str]]:
@@ -79,5 +88,6 @@ def test_odd_rows(spark):
 
 def test_the_sample_corpus_equals_a_sequential_pass(spark, small_dir):
     texts = [text for _, text in sorted(stored(small_dir).items())]
-    result = rows_of(deduplicated_lines(spark, small_dir))
-    assert [row[1] for row in result] == one_after_the_other(spark, texts) != texts
+    result = deduplicated_lines(spark, small_dir)
+    assert [row[1] for row in rows_of(result)] == one_after_the_other(spark, texts) != texts
+    assert "ReusedExchange" in plan_of(result)
