@@ -2,45 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A block of sets is halved until it has at most this many different items, or only one set.
-_BLOCK_ITEMS = 512
+# Sets are cut into blocks of this many items. No row stands for more pairs than two blocks have.
+_BLOCK_ITEMS = 256
 
 
 def cooccurrence(sets: DataFrame, column: str) -> DataFrame:
     """``item_a <= item_b`` and the number of ``sets`` that hold both, for all pairs that occur.
 
-    ``column`` holds arrays of distinct whole numbers. A pair of equal items counts that item. Tasks
-    multiply the 0/1 matrix of each batch of sets by itself, so no set is expanded into its pairs.
+    ``column`` holds arrays of distinct values. A pair of equal items counts that item. The pairs of
+    blocks are counted first, which unites equal small sets and spreads a large one over the tasks.
     """
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = [batch.column(0)]
-            while blocks:
-                block = blocks.pop()
-                items, position = np.unique(block.flatten().to_numpy(), return_inverse=True)
-                if len(items) > _BLOCK_ITEMS and len(block) > 1:
-                    blocks += [block[: len(block) // 2], block[len(block) // 2 :]]
-                    continue
-                owner = np.repeat(np.arange(len(block)), block.value_lengths().to_numpy())
-                holds = np.zeros((len(block), len(items)))
-                holds[owner, position] = 1
-                together = np.triu(holds.T @ holds).astype(np.int64)
-                a, b = together.nonzero()
-                yield pa.record_batch(
-                    {"item_a": items[a], "item_b": items[b], "sets": together[a, b]}
-                )
-
+    blocks = f"""
+        transform(sequence(1, size(items), {_BLOCK_ITEMS}),
+                  start -> slice(items, start, {_BLOCK_ITEMS})) AS blocks"""
     return (
-        sets.select(F.col(column).cast("array<bigint>"))
-        .mapInArrow(count_pairs, "item_a bigint, item_b bigint, sets bigint")
+        sets.select(F.sort_array(column).alias("items"))
+        .where("size(items) > 0")
+        .selectExpr(blocks)
+        .selectExpr("blocks", "posexplode(blocks) AS (place, block_a)")
+        .selectExpr("block_a", "explode(slice(blocks, place + 1, size(blocks))) AS block_b")
+        .groupBy("block_a", "block_b")
+        .count()
+        .selectExpr("explode(block_a) AS item_a", "block_b", "count")
+        .selectExpr("item_a", "explode(block_b) AS item_b", "count")
+        .where("item_a <= item_b")
         .groupBy("item_a", "item_b")
-        .agg(F.sum("sets").alias("sets"))
+        .agg(F.sum("count").alias("sets"))
     )

@@ -1,83 +1,58 @@
-"""The subsets that many sets have in common, found level by level.
+"""The subsets that many sets have in common, found level by level with joins.
 
-This is Apriori with count distribution (Agrawal and Shafer, "Parallel Mining of Association Rules",
-1996): the sets stay where they are and only counts are shuffled. FP-growth would instead gather all
-different sets that hold an item in one task's memory, and those grow with the data.
+Each frequent subset carries what remains of the sets that hold it, after its last item: its
+projected database (Agarwal, Aggarwal and Prasad, "A Tree Projection Algorithm", 2001). Those stay
+rows of a table. FP-growth would gather them per item in one task's memory, and they grow with the
+data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.cooccurrence import cooccurrence
-from curbside.session import materialize
-
-# The most candidates that are sent to the tasks at once. A level with more takes several passes.
-CANDIDATES_PER_PASS = 500_000
-# Tasks test this many candidates at a time against a batch of sets.
-_BLOCK = 4_096
+from curbside.session import interim, materialize
 
 
 def frequent_subsets(sets: DataFrame, column: str, min_sets: int) -> DataFrame:
     """The sorted ``items`` of each subset that lies in at least ``min_sets``, and that number.
 
-    ``column`` holds arrays of distinct whole numbers. ``sets`` is read once per size of subset.
+    ``column`` holds arrays of distinct values. Neither sets nor subsets are limited in size.
     """
-    pairs = cooccurrence(sets, column).where(F.col("sets") >= min_sets)
-    listed = pairs.selectExpr("array_distinct(array(item_a, item_b)) AS items", "sets")
-    found = [materialize(listed, "frequent-pairs")]
-    level = [found[0].where("size(items) = 2")]
-    while level:
-        candidates = _candidates(reduce(DataFrame.union, level))
-        counted = (_count_supersets(sets, column, some) for some in candidates)
-        level = [materialize(c.where(F.col("sets") >= min_sets), "frequent-sets") for c in counted]
-        found += level
-    return reduce(DataFrame.union, found)
-
-
-def _candidates(level: DataFrame) -> Iterator[np.ndarray]:
-    """The sets of the next size that are frequent without their first and without their last."""
-    heads = level.selectExpr("items", "slice(items, 2, size(items)) AS middle")
-    tails = level.selectExpr(
-        "slice(items, 1, size(items) - 1) AS middle", "element_at(items, -1) AS added"
+    nothing = F.array().cast(sets.schema[column].dataType).alias("items")
+    projected = sets.select(nothing, F.sort_array(column).alias("rest"), F.lit(1).alias("sets"))
+    with interim(sets.sparkSession) as store:
+        levels = [store(_frequent_extensions(projected, min_sets))]
+        while not levels[-1].isEmpty():
+            options = levels[-1].groupBy("items").agg(F.collect_list("added").alias("options"))
+            projected = store(_extended(projected, store(options)))
+            levels.append(store(_frequent_extensions(projected, min_sets)))
+        found = reduce(DataFrame.union, levels)
+        return materialize(found.selectExpr("array_append(items, added) AS items", "sets"))
+
+
+def _frequent_extensions(projected: DataFrame, min_sets: int) -> DataFrame:
+    """The items that can be ``added`` to each subset so that it stays frequent."""
+    return (
+        projected.selectExpr("items", "explode(rest) AS added", "sets")
+        .groupBy("items", "added")
+        .agg(F.sum("sets").alias("sets"))
+        .where(F.col("sets") >= min_sets)
     )
-    rows = heads.join(tails, "middle").selectExpr("array_append(items, added)").toLocalIterator()
-    while some := [items for (items,) in islice(rows, CANDIDATES_PER_PASS)]:
-        yield np.array(some, dtype=np.int64)
-
-
-def _count_supersets(sets: DataFrame, column: str, candidates: np.ndarray) -> DataFrame:
-    """For each row of ``candidates``, the number of ``sets`` that hold all of its ``items``."""
-    items = np.unique(candidates)
-    members = np.searchsorted(items, candidates)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(members), dtype=np.int64)
-        for batch in batches:
-            values = batch.column(0).flatten().to_numpy()
-            owner = np.repeat(np.arange(len(batch)), batch.column(0).value_lengths().to_numpy())
-            wanted = np.isin(values, items)
-            holds = np.zeros((len(items), len(batch)), dtype=bool)
-            holds[np.searchsorted(items, values[wanted]), owner[wanted]] = True
-            holders = np.packbits(holds, axis=1)
-            for start in range(0, len(members), _BLOCK):
-                hold_all = np.bitwise_and.reduce(holders[members[start : start + _BLOCK]], axis=1)
-                totals[start : start + _BLOCK] += np.bitwise_count(hold_all).sum(1, dtype=np.int64)
-        (seen,) = totals.nonzero()
-        subsets = pa.array(items[members[seen]].tolist(), pa.list_(pa.int64()))
-        yield pa.record_batch({"items": subsets, "sets": totals[seen]})
 
+def _extended(projected: DataFrame, options: DataFrame) -> DataFrame:
+    """The next level. An item that is no option for a subset is none for its extensions either."""
     return (
-        sets.where(F.size(column) >= candidates.shape[1])
-        .select(F.col(column).cast("array<bigint>"))
-        .mapInArrow(count, "items array<bigint>, sets bigint")
-        .groupBy("items")
+        projected.join(options, "items")
+        .selectExpr("items", "array_intersect(rest, options) AS rest", "sets")
+        .selectExpr("*", "posexplode(rest) AS (place, added)")
+        .where("place + 1 < size(rest)")
+        .groupBy(
+            F.expr("array_append(items, added) AS items"),
+            F.expr("slice(rest, place + 2, size(rest)) AS rest"),
+        )
         .agg(F.sum("sets").alias("sets"))
     )
