@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.exact import money, sum_money
+from curbside.functions.exact import MONEY_TOTAL, money, sum_money
 from curbside.models.demand import WEATHER_TERMS, DemandModel, term
 from curbside.plans.city_days import read_city_sales
 from curbside.plans.weather import CITY, CITY_DAY, city_weather
@@ -14,14 +14,15 @@ from curbside.sources.export import Export
 
 
 def trading_calendar(sales: DataFrame, weather: DataFrame) -> DataFrame:
-    """The days with weather from a city's first sale to its last; closed days have sales of 0."""
+    """Every sales day, and the days with weather on which a city was closed between two of them."""
     city = Window.partitionBy(*CITY)
     sold_on = F.when(F.isnotnull("daily_sales"), F.col("date"))
     is_trading = F.col("date").between(F.min(sold_on).over(city), F.max(sold_on).over(city))
     return (
         weather.join(sales, [*CITY_DAY], "full")
         .withColumn("is_trading", is_trading)
-        .where("is_trading AND reading_count > 0")
+        .where("is_trading OR daily_sales IS NOT NULL")
+        .withColumn("is_judged", F.isnotnull("reading_count"))
         .withColumns({"is_closed": F.isnull("daily_sales"), "daily_sales": money("daily_sales")})
     )
 
@@ -31,35 +32,41 @@ def lost_sales(sales: DataFrame, weather: DataFrame) -> DataFrame:
 
     Normal weather is the city's mean for that month of the year. The demand model, fitted with the
     closed days as zeros, prices each day's distance from it. ``normal_weather_sales`` is the actual
-    sales plus the losses minus the gains. Days without any weather report are not judged.
+    sales plus the losses minus the gains. A factor that turns out to raise sales books nothing.
+
+    Days without any weather report count in ``actual_sales`` and as ``unjudged_days`` and
+    ``unjudged_sales``. A year that has only such days has null losses.
     """
     days = materialize(trading_calendar(sales, weather), "trading-calendar")
-    model = DemandModel.fit(days)
+    model = DemandModel.fit(days.where("is_judged"))
     season = Window.partitionBy(*CITY, F.month("date"))
     impacts = {
         name: (term(name) - F.avg(term(name)).over(season))
         * F.col("baseline_sales")
-        * model.effects[name]
+        * min(model.effects[name], 0.0)
         for name in WEATHER_TERMS
     }
     losses = [f"lost_to_{name}" for name in impacts]
     gains = " + ".join(f"greatest({name}, 0)" for name in impacts)
     normal = f"actual_sales + {' + '.join(losses)} - gained_in_fair_weather"
+
+    def judged(amount: str) -> Column:
+        return F.expr(f"sum(IF(is_judged, {amount}, NULL))").cast(MONEY_TOTAL)
+
     return (
-        days.join(model.cities, [*CITY])
+        days.join(model.cities, [*CITY], "left")
         .withColumns(impacts)
         .groupBy(*CITY, F.year("date").alias("sales_year"))
         .agg(
             F.count("*").alias("day_count"),
             F.count_if("is_closed").alias("closed_days"),
             sum_money("daily_sales").alias("actual_sales"),
-            *(
-                sum_money(F.expr(f"greatest(-{name}, 0)")).alias(loss)
-                for name, loss in zip(impacts, losses)
-            ),
-            sum_money(F.expr(gains)).alias("gained_in_fair_weather"),
+            F.count_if(~F.col("is_judged")).alias("unjudged_days"),
+            sum_money(F.expr("IF(is_judged, NULL, daily_sales)")).alias("unjudged_sales"),
+            *(judged(f"greatest(-{name}, 0)").alias(loss) for name, loss in zip(impacts, losses)),
+            judged(gains).alias("gained_in_fair_weather"),
         )
-        .withColumn("normal_weather_sales", money(F.expr(normal)))
+        .withColumn("normal_weather_sales", F.expr(normal).cast(MONEY_TOTAL))
     )
 
 

@@ -15,7 +15,7 @@ from curbside.models.recommendations import menu_recommendations, recommend
 from curbside.models.regression import fit_weather_slopes, sales_weather_regression
 from curbside.models.returns import loyalty_return_model, return_probabilities
 from curbside.models.segments import SHARES, location_segments, segment_locations
-from curbside.plans.city_days import KNOWN_CITY_METRICS_SQL, read_known_city_metrics
+from curbside.plans.city_days import CITY_SALES_SQL, KNOWN_CITY_METRICS_SQL, read_known_city_metrics
 from curbside.plans.orders import LATEST_DETAILS_SQL, LATEST_HEADERS_SQL, read_latest_headers
 from curbside.plans.weather import city_weather
 from curbside.plans.weather_effects import WEATHER_FACTORS
@@ -102,11 +102,26 @@ def test_lost_sales_recovers_a_planted_effect(spark):
     assert year.lost_to_cold < year.lost_to_rain / 50
 
 
+def test_a_city_that_sells_more_in_the_cold_loses_nothing_to_it(spark):
+    days = [(date(2021, 5, day), 30 + day * 7 % 40) for day in range(1, 29)]
+    sold = [(day, "Alby", "Norland", 2000 - 20 * degrees) for day, degrees in days]
+    schema = "date date, city_name string, country_desc string, daily_sales decimal(38,2)"
+    readings = weather(spark, *(reading(*day) for day in days))
+    result = lost_sales(frame(spark, schema, sold), city_weather(readings))
+    assert rows_of(result, "lost_to_cold", "gained_in_fair_weather") == [(0, 0)]
+
+
 def test_lost_sales_add_up(spark, awkward_dir):
     years = weather_lost_sales(spark, awkward_dir).collect()
-    assert years
+    sold = f"SELECT city_name, country_desc, year(date), sum(daily_sales) FROM ({CITY_SALES_SQL})"
+    actual = [(*year[:3], year.actual_sales) for year in years if year.day_count > year.closed_days]
+    assert_same_rows(actual, fetch(awkward_dir, f"{sold} GROUP BY ALL"))
+    assert 0 < sum(year.unjudged_days == year.day_count for year in years) < len(years)
     for year in years:
         losses = (year.lost_to_rain, year.lost_to_cold, year.lost_to_storms)
+        if year.unjudged_days == year.day_count:
+            assert losses == (None,) * 3 and year.unjudged_sales == year.actual_sales
+            continue
         assert min(*losses, year.gained_in_fair_weather) >= 0
         change = sum(losses) - year.gained_in_fair_weather
         assert year.normal_weather_sales == year.actual_sales + change
