@@ -26,8 +26,8 @@ def value_history(
     current version. Rows that are equal in ``key`` and ``time`` must be copies.
 
     Keys with more than about ``hot_rows`` rows are worked on in slices, which are then stitched
-    together; ``time_slice`` numbers a row's slice and must never fall as the time rises. Both
-    ways give the same result, so a sample is enough to choose between them.
+    together; ``time_slice`` numbers a row's slice and must never fall as the time rises. Slicing
+    doesn't change a key's result, so a sample is enough to find those keys.
     """
     kept = [name for name in rows.columns if name != time]
     values = ", ".join(quoted(name) for name in kept if name != key)
@@ -38,12 +38,9 @@ def value_history(
         time_slice.alias("slice"),
     )
     hot = _hot_keys(deliveries, hot_rows)
-    if hot.isEmpty():
-        periods = _periods(deliveries, "key")
-    else:
-        ordinary = _periods(deliveries.join(hot, "key", "left_anti"), "key")
-        slices = _periods(deliveries.join(hot, "key", "left_semi").distinct(), "key, slice")
-        periods = ordinary.select(*_PERIODS).union(_stitched(materialize(slices, "history-slices")))
+    ordinary = _periods(deliveries.join(hot, "key", "left_anti"), "key")
+    slices = _periods(deliveries.join(hot, "key", "left_semi").distinct(), "key, slice")
+    periods = ordinary.select(*_PERIODS).union(_stitched(materialize(slices, "history-slices")))
     restored = (f"key AS {quoted(key)}" if n == key else f"value.{quoted(n)}" for n in kept)
     return periods.selectExpr(*restored, "version_number", "valid_from", "valid_to")
 

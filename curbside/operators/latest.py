@@ -21,12 +21,10 @@ def latest(rows: DataFrame, key: str, by: str = "landed_at") -> DataFrame:
 def latest_with_totals(rows: DataFrame, key: str, by: str, **totals: str) -> DataFrame:
     """:func:`latest`, with SQL aggregates over all rows of the key added or put in as ``totals``.
 
-    All other columns travel as one struct, so select the ones that are needed first.
+    Each column is aggregated on its own, so Spark needs no sort as long as none of them is text.
     """
-    kept = ", ".join(quoted(name) for name in rows.columns if name != key and name not in totals)
-    aggregates = {"_newest": f"max_by(struct({kept}), {quoted(by)})", **totals}
-    return (
-        rows.groupBy(key)
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-        .select(key, "_newest.*", *totals)
+    kept = [name for name in rows.columns if name != key and name not in totals]
+    aggregates = {name: f"max_by({quoted(name)}, {quoted(by)})" for name in kept} | totals
+    return rows.groupBy(key).agg(
+        *(F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items())
     )
