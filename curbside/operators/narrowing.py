@@ -5,62 +5,65 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from curbside.operators.columns import quoted
+from curbside.operators.joins import join_nulls_equal
+from curbside.session import Store, materialize
 
 SEARCHABLE_TYPES = (IntegralType, DateType, TimestampNTZType)
-# The bitmap has at most this many rows of 64 bits, 64 MB in all, however many keys a batch has. The
-# number is prime, so that keys that rise in even steps don't pile up in a few rows.
-BITMAP_WORDS = 3_999_971
+# A scan tests this many ranges at most; between them lie the widest gaps in the batch's keys.
+MAX_RANGES = 16
+# Keys within about 0.1% of each other share a bucket, so there are fewer than 100,000 buckets.
+_BUCKETS_PER_LOG_UNIT = 1024
 
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """The values of one key in a batch, as their range and as a bitmap of bounded size.
+    """The values of one key in a batch, and a few ranges that cover them.
 
-    A range of ids or dates lets the Parquet scan skip whole row groups. The bitmap is broadcast and
-    drops most of the other rows. Ids that follow each other share its rows, which keeps it tiny;
-    keys that lie far apart may share a bit, so the exact match is left to the join that follows.
+    The ranges let the Parquet scan skip row groups, and a late key adds a range of its own instead
+    of widening another. The keys are stored, so Spark chooses their join from their true size.
     """
 
-    in_range: str
-    number: str
-    bitmap: DataFrame
+    in_ranges: str
+    keys: DataFrame
+    has_null: bool
 
     @classmethod
-    def of(cls, batch: DataFrame, key: str) -> KeyFilter:
+    def of(cls, batch: DataFrame, key: str, store: Store = materialize) -> KeyFilter:
         """The filter for ``key``, which must have one of the ``SEARCHABLE_TYPES``."""
         key_type, key = batch.schema[key].dataType, quoted(key)
         if not isinstance(key_type, SEARCHABLE_TYPES):
             raise TypeError(f"cannot search by {key}, which is a {key_type.simpleString()}")
-        ((low, high),) = batch.selectExpr(f"string(min({key}))", f"string(max({key}))").collect()
-        in_range = f"{key} IS NULL"
-        if low is not None:
-            sql_type = key_type.simpleString()
-            in_range += f" OR {key} >= '{low}'::{sql_type} AND {key} <= '{high}'::{sql_type}"
-        is_id = isinstance(key_type, IntegralType)
-        number = f"bigint(zeroifnull({key}))" if is_id else f"xxhash64({key})"
-        bitmap = batch.groupBy(F.expr(f"{_word(number)} AS _word")).agg(
-            F.expr(f"bit_or(shiftleft(1L, {_bit(number)})) AS _bits")
-        )
-        return cls(in_range, number, bitmap)
+        keys = store(batch.select(key).distinct())
+        place = f"double({key if isinstance(key_type, IntegralType) else f'timestamp({key})'})"
+        bucket = F.expr(f"floor(signum({place}) * log1p(abs({place})) * {_BUCKETS_PER_LOG_UNIT})")
+        spans = [row[1:] for row in keys.groupBy(bucket).agg(F.min(key), F.max(key)).collect()]
+
+        sql_type, has_null = key_type.simpleString(), (None, None) in spans
+        tests = [f"{key} IS NULL"] * has_null + [
+            f"{key} >= '{low}'::{sql_type} AND {key} <= '{high}'::{sql_type}"
+            for low, high in _covering_ranges(sorted({*spans} - {(None, None)}))
+        ]
+        return cls(" OR ".join(tests) or "false", keys, has_null)
 
     def narrow(self, history: DataFrame) -> DataFrame:
-        """At least the rows of ``history`` whose key, null included, occurs in the batch."""
-        is_set = f"_word = {_word(self.number)} AND bit_get(_bits, {_bit(self.number)}) = 1"
-        return history.where(self.in_range).join(F.broadcast(self.bitmap), F.expr(is_set), "semi")
+        """The rows of ``history`` whose key, null included, occurs in the batch."""
+        join = join_nulls_equal if self.has_null else DataFrame.join
+        kept = join(history.where(self.in_ranges), self.keys, self.keys.columns, "left_semi")
+        return kept.selectExpr(*map(quoted, history.columns))
 
 
-def _word(number: str) -> str:
-    return f"pmod(shiftright({number}, 6), {BITMAP_WORDS})"
-
-
-def _bit(number: str) -> str:
-    return f"int({number} & 63)"
+def _covering_ranges(spans: list[tuple]) -> list[tuple]:
+    """Unite sorted ``spans`` of (low, high) across all but the widest gaps."""
+    by_gap = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
+    cuts = sorted({0, *by_gap[: MAX_RANGES - 1], len(spans)})
+    return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]
 
 
 def on_dates(column: str, dates: Sequence[date | None]) -> str:

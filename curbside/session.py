@@ -72,7 +72,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark, shared).make_temporary(f"{shared}/{purpose}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it gives the planner the true

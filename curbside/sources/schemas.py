@@ -156,6 +156,21 @@ SCHEMAS = {
     ),
 }
 
+# The master lists, each with the column that identifies an entry.
+LIST_IDS = {
+    "truck": "truck_id",
+    "franchise": "franchise_id",
+    "menu": "menu_item_id",
+    "truck_location": "location_id",
+    "country_city": "city_id",
+}
+# Later versions of list entries. A row is null in the columns that its list lacks.
+SCHEMAS["list_update"] = columns(
+    list_name=TEXT,
+    landed_at=WALL_CLOCK,
+    **{field.name: field.dataType for name in LIST_IDS for field in SCHEMAS[name]},
+)
+
 # The tables that are copied into the warehouse. Weather and logs are read where they lie.
 RAW_TABLE_NAMES = (
     "order_detail",

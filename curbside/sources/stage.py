@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside.files import Files
 from curbside.operators.columns import match_by_name
-from curbside.session import session_with
+from curbside.session import cached, session_with
 from curbside.tables.table import Table
 
-_LOAD_HISTORY = "loaded array<struct<path string, length bigint>>"
+# A load fetches and reads this many file names at a time, however many it has.
+FILES_PER_READ = 10_000
+_MANIFEST = "path string, length bigint, modified timestamp"
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,7 @@ class Stage:
     def locate(self, spark: SparkSession, folders: Sequence[str]) -> list[str]:
         """The absolute paths of those ``folders`` that exist."""
         files = Files(spark, self.location)
-        paths = (files.absolute(f"{self.location}/{folder}") for folder in folders)
+        paths = dict.fromkeys(files.absolute(f"{self.location}/{folder}") for folder in folders)
         return [path for path in paths if files.exists(path)]
 
     def read(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
@@ -47,45 +51,73 @@ class Stage:
         literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
         return spark.read.load(literal, self.file_format.source, **self.file_format.options)
 
+    def listing(self, spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+        """The ``path``, ``length`` and time ``modified`` of each file at or below ``roots``."""
+        outermost = [a for a in roots if not any(a.startswith(f"{b}/") for b in roots)]
+        files = spark.read.load(outermost, "binaryFile", recursiveFileLookup="true")
+        # No content is read, so the usual task for every 128 MB would be wasted.
+        listed = files.selectExpr("path", "length", "modificationTime AS modified")
+        return listed.coalesce(spark.sparkContext.defaultParallelism)
+
+    def deliveries(self, listing: DataFrame, roots: Sequence[str]) -> Iterator[DataFrame]:
+        """The rows of the listed files, a root's at a time, with names that differ by case."""
+        exact_names = session_with(listing.sparkSession, {"spark.sql.caseSensitive": "true"})
+        paths = (path for (path,) in listing.select("path").toLocalIterator())
+        while some := list(islice(paths, FILES_PER_READ)):
+            by_root = defaultdict(list)
+            for path in some:
+                by_root[next(r for r in roots if f"{path}/".startswith(f"{r}/"))].append(path)
+            yield from (self.read(exact_names, by_root[r]) for r in roots if r in by_root)
+
     def put(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows`` to ``folder`` as new files."""
         writer = rows.write.format(self.file_format.source).options(**self.file_format.options)
         writer.mode("append").partitionBy(*partition_by).save(f"{self.location}/{folder}")
 
 
-def copy_into(table: Table, stage: Stage, folders: Sequence[str], force: bool = False) -> int:
+class StagedFileChangedError(RuntimeError):
+    """A file was replaced after it had been loaded. Nothing was loaded."""
+
+
+def copy_into(
+    table: Table, stage: Stage, folders: Sequence[str], force: bool = False, name: str | None = None
+) -> int:
     """Append the files of ``folders`` that ``table`` hasn't loaded yet; return the rows added.
 
     A file column fills the table column of exactly the same name, case included. Other file columns
     are dropped, and table columns that nothing fills are null. A missing table is created with the
-    columns of the first folder that has files.
+    columns of the first folder that has files. By its ``name`` the load can be withdrawn later.
 
-    Files are known by path and size, and each load's list is committed together with its rows, so
-    neither a rerun nor a crash loads a file twice. ``force`` loads them again regardless.
+    Each load's list of files is committed together with its rows, so neither a rerun nor a crash
+    loads a file twice. A loaded file whose size or time has changed stops the load: withdraw the
+    load that brought it, or pass ``force`` to load all files regardless.
     """
     roots = stage.locate(table.spark, folders)
-    new_files = _list_files(table, roots, skip_loaded=table.exists() and not force) if roots else {}
-    if not new_files:
+    if not roots:
         return 0
-
-    by_folder = defaultdict(list)
-    for path in new_files:
-        by_folder[next(root for root in roots if f"{path}/".startswith(f"{root}/"))].append(path)
-    exact_names = session_with(table.spark, {"spark.sql.caseSensitive": "true"})
-    deliveries = [stage.read(exact_names, by_folder[r]) for r in sorted(by_folder, key=roots.index)]
-    table.create(deliveries[0].schema)
-    schema = table.schema
-    rows = reduce(DataFrame.union, (match_by_name(part, schema) for part in deliveries))
-    loaded = [{"path": path, "length": length} for path, length in new_files.items()]
-    return table.append(rows, loaded=loaded).note["written"]["insert"]
-
-
-def _list_files(table: Table, roots: list[str], skip_loaded: bool) -> dict[str, int]:
-    """The size of each file to load. Spark lists and compares, so only new names are fetched."""
-    listing = table.spark.read.load(roots, "binaryFile", recursiveFileLookup="true")
-    # No content is read, so the usual task for every 128 MB would be wasted.
-    files = listing.select("path", "length").coalesce(table.spark.sparkContext.defaultParallelism)
-    if skip_loaded:
-        loads = table.log.notes(range(table.version().number + 1), _LOAD_HISTORY)
-        files = files.join(loads.selectExpr("inline(loaded)"), ["path", "length"], "left_anti")
-    return dict(sorted(files.collect()))
+    known = table.manifests(_MANIFEST).where(F.lit(not force))
+    with cached(_unknown_files(stage.listing(table.spark, roots), known)) as files:
+        count, changed = files.selectExpr("count(*)", "min(IF(was_loaded, path, NULL))").first()
+        if changed:
+            raise StagedFileChangedError(f"{changed} has changed since it was loaded")
+        if not count:
+            return 0
+        deliveries = stage.deliveries(files, roots)
+        first = next(deliveries)
+        table.create(first.schema)
+        parts = (match_by_name(part, table.schema) for part in chain([first], deliveries))
+        manifest = files.drop("was_loaded")
+        return table.load(_united(parts, len(roots)), manifest, name).note["written"]["insert"]
+
+
+def _unknown_files(listing: DataFrame, known: DataFrame) -> DataFrame:
+    """The listed files that aren't ``known`` as they are, and whether their path ``was_loaded``."""
+    as_known = known.groupBy("path").agg(F.collect_set(F.struct("length", "modified")).alias("as"))
+    is_same = F.array_contains("as", F.struct("length", "modified"))
+    files = listing.join(as_known, "path", "left").where(~is_same.eqNullSafe(True))
+    return files.select(*listing.columns, F.isnotnull("as").alias("was_loaded"))
+
+
+def _united(parts: Iterator[DataFrame], count: int) -> Iterator[DataFrame]:
+    while some := list(islice(parts, count)):
+        yield reduce(DataFrame.union, some)

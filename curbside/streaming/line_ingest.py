@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.operators.narrowing import KeyFilter
+from curbside.session import interim
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import SCHEMAS
@@ -28,13 +29,12 @@ def ingest_lines(lines: DataFrame, table: Table) -> DataStreamWriter:
     table.create(values.schema)
 
     def append_unseen(rows: DataFrame, batch: Batch) -> None:
-        seen = rows.selectExpr("*", "false AS is_stored")
-        if table.version().note["rows"]:
-            stored = KeyFilter.of(rows, "order_detail_id").narrow(table.read())
-            seen = seen.union(stored.selectExpr("*", "true AS is_stored"))
-        # One grouping drops both the copies within the batch and the lines that are stored already.
-        different = seen.groupBy(*LINE_VALUES).agg(F.expr("any(is_stored) AS is_stored"))
-        table.append(different.where("NOT is_stored"), batch)
+        with interim(table.spark) as store:
+            stored = KeyFilter.of(rows, "order_detail_id", store).narrow(table.read())
+            seen = rows.selectExpr("*", "false AS is_stored").union(stored.selectExpr("*", "true"))
+            # One grouping drops both the copies within the batch and the lines already stored.
+            different = seen.groupBy(*LINE_VALUES).agg(F.expr("any(is_stored) AS is_stored"))
+            table.append(different.where("NOT is_stored"), batch)
 
     return for_each_batch(values, table, "line_ingest", append_unseen)
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from curbside.operators.narrowing import KeyFilter
 from curbside.plans.orders import FLAT_COLUMNS_SQL, ROWS_BY_RUN_SQL
 from curbside.plans.view_delta import ViewDelta
-from curbside.session import concurrently, materialize
+from curbside.session import Store, concurrently, interim, materialize
 from curbside.sources.export import Export, MasterLists
 from curbside.sources.replay import Replay
 from curbside.streaming.runner import drain
@@ -62,7 +62,7 @@ class ViewChanges:
     def pending(self) -> ViewDelta:
         """What the next run would consume. Looking doesn't consume it."""
         loaded = Position(self.lines.version().number, self.headers.version().number)
-        return self._delta(self.position(), loaded)
+        return self._delta(self.position(), loaded, materialize)
 
     def consumer(self, apply: Callable[[ViewDelta, int], object]) -> DataStreamWriter:
         """A writer that calls ``apply(delta, batch number)``; the first delta is the whole view.
@@ -79,7 +79,8 @@ class ViewChanges:
             ((lines, headers),) = arrived.selectExpr("max(lines)", "max(headers)").collect()
             end = Position(lines or start.lines, headers or start.headers)
             # Spark cannot prune or filter inside a micro-batch, so the delta reopens its folders.
-            apply(self._delta(start, end), number)
+            with interim(self.lines.spark) as store:
+                apply(self._delta(start, end, store), number)
             self.progress.publish(self.progress.draft(), number, asdict(end))
 
         lines = self.lines.stream().selectExpr(f"{VERSION_COLUMN} AS lines", "0 AS headers")
@@ -91,23 +92,25 @@ class ViewChanges:
         """Consume what is pending without using it, to follow the view from now on only."""
         drain(self.consumer(lambda delta, number: None))
 
-    def _delta(self, start: Position, end: Position) -> ViewDelta:
+    def _delta(self, start: Position, end: Position, store: Store) -> ViewDelta:
         new_lines = self.lines.appended(start.lines, end.lines)
         new_headers = self.headers.appended(start.headers, end.headers)
         sides = [
-            (new_lines, self.lines, start.lines, new_headers),
-            (new_headers, self.headers, start.headers, new_lines),
+            (new_lines, self.lines, start.lines, new_headers, store),
+            (new_headers, self.headers, start.headers, new_lines, store),
         ]
         lines, headers = concurrently(self.lines.spark, lambda side: _with_partners(*side), sides)
         return ViewDelta(lines, headers, self.masters)
 
 
-def _with_partners(new: DataFrame, table: Table, consumed: int, other_side: DataFrame) -> DataFrame:
+def _with_partners(
+    new: DataFrame, table: Table, consumed: int, other_side: DataFrame, store: Store
+) -> DataFrame:
     """The ``new`` rows of ``table``, and those ``consumed`` before that ``other_side`` may join."""
     rows = new.selectExpr("*", "true AS is_new")
     if not consumed:
         return rows
-    partners = KeyFilter.of(other_side, "order_id").narrow(table.read(consumed))
+    partners = KeyFilter.of(other_side, "order_id", store).narrow(table.read(consumed))
     return rows.union(partners.selectExpr("*", "false AS is_new"))
 
 

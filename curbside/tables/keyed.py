@@ -9,7 +9,8 @@ result is appended, and those rows are the change log and part of the table at o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -29,19 +30,23 @@ from curbside.operators.merge import (
     same_key,
 )
 from curbside.operators.narrowing import SEARCHABLE_TYPES, KeyFilter
-from curbside.session import cached
+from curbside.session import cached, interim
 from curbside.sources.schemas import INT, TEXT, columns
 from curbside.tables.table import ROWS, VERSION_COLUMN, Batch, VersionedTable, write_parquet
 from curbside.tables.versions import Version, VersionLog
 
 AUDIT_COLUMN = "meta_updated_at"
+# In the change log: which run of its writer made the change, counted from 1.
+RUN_COLUMN = "meta_run"
 # A table is compacted once readers have to skip this many replaced rows per current row.
 COMPACTION_SHARE = 0.25
-# A small table is also compacted after this many merges, to keep its files few.
-COMPACTION_MERGES = 24
+# It is also compacted after this many merges, a week of hourly runs, to keep its folders few.
+COMPACTION_MERGES = 168
 
 _CHANGES, _REPLACED = "changes", "replaced"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class AmbiguousMergeError(ValueError):
     """Several source rows would change one stored row. The table stays as it was."""
@@ -54,13 +59,12 @@ class Layout:
     Attributes:
         schema: The columns, without the audit column that every keyed table gets.
         keys: The columns by which source rows find stored rows; rows that share a key are replaced
-            together. A large table is searched by the first id, date or time among them.
+            together. The table is searched by the first id, date or time among them.
         cluster_by: Rows that are equal in the first of these share files, sorted by all of them.
             Choose what late corrections and readers have in common, usually a date.
         nulls_match: Whether a null key value matches a null.
         internal: Columns that the jobs need but that readers don't see.
         log_previous: Columns whose old value the change log keeps as ``previous_<name>``.
-        small_rows: Up to this size the table is cheaper to join whole than to search.
     """
 
     schema: StructType
@@ -69,7 +73,6 @@ class Layout:
     nulls_match: bool = False
     internal: tuple[str, ...] = ()
     log_previous: tuple[str, ...] = ()
-    small_rows: int = 200_000
 
     @property
     def stored_schema(self) -> StructType:
@@ -88,7 +91,8 @@ class Layout:
     @property
     def file_schema(self) -> StructType:
         """The columns of the change log. The rows of a full write have no change details."""
-        return StructType([*self.stored_schema.add(VERSION_COLUMN, INT), *self.change_details])
+        origin = columns(**{VERSION_COLUMN: INT, RUN_COLUMN: INT})
+        return StructType([*self.stored_schema, *origin, *self.change_details])
 
     @property
     def replaced_schema(self) -> StructType:
@@ -128,8 +132,11 @@ class KeyedTable(VersionedTable):
 
         It also cuts down the list of replaced rows, so its cost doesn't grow with the table.
         """
-        rows = self._current(self.version(), lambda part: part.where(condition))
-        return rows.selectExpr(*map(quoted, self.layout.visible))
+        return self.read_part(lambda part: part.where(condition))
+
+    def read_part(self, keep: Step) -> DataFrame:
+        """Like :meth:`read_where`, for any filter on those columns, such as a semi join."""
+        return self._current(self.version(), keep).selectExpr(*map(quoted, self.layout.visible))
 
     def changes(self, version: int | None = None) -> DataFrame:
         """The change log of one version, by default of all."""
@@ -158,23 +165,46 @@ class KeyedTable(VersionedTable):
         rule: MergeRule = UPSERT,
         batch: Batch | None = None,
         tally: Sequence[str] = (),
+        describe: Step = lambda changes: changes,
     ) -> Version:
         """Apply ``source`` by ``rule``; a ``batch`` that was applied before changes nothing.
 
-        Columns that the source lacks keep their stored value. The version's note counts the rows
-        ``written`` by kind, and its ``tallies`` sum the source columns in ``tally`` over them.
+        Columns that the source lacks keep their stored value. ``describe`` may fill in columns that
+        follow from the others; it comes after the last shuffle, so those never travel. The
+        version's note counts the rows ``written`` by kind, and its ``tallies`` sum the source
+        columns in ``tally`` over them.
         """
         if replayed := self.applied(batch):
             return replayed
         base = self.version()
-        if self._needs_compaction(base):
+        if _needs_compaction(base):
             base = self.compact()
-        key = self.layout.search_key
-        if key is None or self._is_small(base):
-            return self._merge(base, self._current(base), source, rule, batch, tally)
-        with cached(source):
-            stored = self._current(base, KeyFilter.of(source, key).narrow)
-            return self._merge(base, stored, source, rule, batch, tally)
+        layout, draft, kinds = self.layout, self.log.draft(), (INSERT, UPDATE, DELETE)
+        values = StructType([*layout.schema, *(source.schema[name] for name in tally)])
+        logged = StructType([*values, *layout.change_details])
+        origin = {VERSION_COLUMN: base.number + 1, RUN_COLUMN: batch and batch.number + 1}
+
+        with self._candidates(base, source) as stored:
+            options = rule, layout.nulls_match, layout.log_previous
+            changes = merge_changes(stored, source, layout.keys, values.names, *options)
+            changes = self._clustered(changes, lambda rows: cast_to(describe(rows), logged))
+            seen = write_parquet(
+                _stamped(changes).withColumns({c: F.lit(n).cast(INT) for c, n in origin.items()}),
+                f"{draft}/{_CHANGES}",
+                **{kind: f"count_if({CHANGE_TYPE} = '{kind}')" for kind in kinds},
+                **{name: f"zeroifnull(sum({name}))" for name in tally},
+            )
+            replacements = seen[UPDATE] + seen[DELETE]
+            self._list_replaced(draft, stored, replacements)
+        return self._publish(
+            base,
+            draft,
+            batch,
+            rows=base.note["rows"] + seen[INSERT] - seen[DELETE],
+            replaced=base.note.get("replaced", 0) + replacements,
+            written={kind: seen[kind] for kind in kinds},
+            tallies={name: seen[name] for name in tally},
+        )
 
     def view_definitions(self, files: str) -> tuple[str, str]:
         """:meth:`read` and :meth:`changes` as SQL on ``files``, a table over all of the folders.
@@ -182,7 +212,8 @@ class KeyedTable(VersionedTable):
         They follow later merges and compactions, and have to be renewed only after a rebuild.
         """
         listed = ", ".join(map(quoted, self.layout.visible))
-        details = ", ".join(map(quoted, [VERSION_COLUMN, *self.layout.change_details.names]))
+        logged = [VERSION_COLUMN, RUN_COLUMN, *self.layout.change_details.names]
+        details = ", ".join(map(quoted, logged))
         since = self.version().note["since"]
 
         def lies_in(part: str) -> str:
@@ -198,18 +229,17 @@ class KeyedTable(VersionedTable):
               ON {self.layout.is_replaced}"""
         return current, f"SELECT {details}, {listed} FROM {files} WHERE {lies_in(_CHANGES)}"
 
-    def _is_small(self, version: Version) -> bool:
-        return version.note["rows"] <= self.layout.small_rows
-
-    def _needs_compaction(self, version: Version) -> bool:
-        _, merges = _history(version)
-        return version.note.get("replaced", 0) > COMPACTION_SHARE * version.note["rows"] or (
-            self._is_small(version) and len(merges) >= COMPACTION_MERGES
-        )
+    @contextmanager
+    def _candidates(self, base: Version, source: DataFrame) -> Iterator[DataFrame]:
+        """The stored rows that ``source`` may match, so that the rest is never shuffled."""
+        key = self.layout.search_key
+        if key is None or not base.note["rows"]:
+            yield self._current(base)
+            return
+        with cached(source), interim(self.spark) as store:
+            yield self._current(base, KeyFilter.of(source, key, store).narrow)
 
-    def _current(
-        self, version: Version, keep: Callable[[DataFrame], DataFrame] = lambda part: part
-    ) -> DataFrame:
+    def _current(self, version: Version, keep: Step = lambda part: part) -> DataFrame:
         """The rows of ``version`` with all stored columns, as far as ``keep`` lets them pass."""
         full_write, merges = _history(version)
         folders = self._folders(ROWS, full_write) + self._folders(_CHANGES, merges)
@@ -227,40 +257,7 @@ class KeyedTable(VersionedTable):
 
     def _write_whole(self, base: Version, rows: DataFrame) -> Version:
         full_writes = [*base.note.get("full_writes", ()), base.number + 1]
-        return self._store(base, rows, None, keep=False, full_writes=full_writes, replaced=0)
-
-    def _merge(
-        self,
-        base: Version,
-        stored: DataFrame,
-        source: DataFrame,
-        rule: MergeRule,
-        batch: Batch | None,
-        tally: Sequence[str],
-    ) -> Version:
-        layout, draft, kinds = self.layout, self.log.draft(), (INSERT, UPDATE, DELETE)
-        values = StructType([*layout.schema, *(source.schema[name] for name in tally)])
-        changes = merge_changes(
-            stored, source, layout.keys, values.names, rule, layout.nulls_match, layout.log_previous
-        )
-        changes = self._clustered(cast_to(changes, StructType([*values, *layout.change_details])))
-        seen = write_parquet(
-            _stamped(changes).withColumn(VERSION_COLUMN, F.lit(base.number + 1)),
-            f"{draft}/{_CHANGES}",
-            **{kind: f"count_if({CHANGE_TYPE} = '{kind}')" for kind in kinds},
-            **{name: f"zeroifnull(sum({name}))" for name in tally},
-        )
-        replacements = seen[UPDATE] + seen[DELETE]
-        self._list_replaced(draft, stored, replacements)
-        return self._publish(
-            base,
-            draft,
-            batch,
-            rows=base.note["rows"] + seen[INSERT] - seen[DELETE],
-            replaced=base.note.get("replaced", 0) + replacements,
-            written={kind: seen[kind] for kind in kinds},
-            tallies={name: seen[name] for name in tally},
-        )
+        return self._store(base, [rows], None, keep=False, full_writes=full_writes, replaced=0)
 
     def _list_replaced(self, draft: str, stored: DataFrame, replacements: int) -> None:
         """List the stored rows that the drafted changes replace, and check that none has two."""
@@ -281,10 +278,10 @@ class KeyedTable(VersionedTable):
         if self._join_replaced(stored, replaced, "left_semi").count() < replacements:
             raise AmbiguousMergeError(f"several source rows match one row of {self.log.root}")
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame, complete: Step = lambda rows: rows) -> DataFrame:
         """Rebalancing splits a hot value over several files and packs rare values together."""
         order = self.layout.cluster_by
-        return rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
+        return complete(rows.hint("rebalance", order[0])).sortWithinPartitions(*order)
 
 
 def _history(version: Version) -> tuple[list[int], range]:
@@ -293,5 +290,10 @@ def _history(version: Version) -> tuple[list[int], range]:
     return last_write, range(max(last_write, default=0) + 1, version.number + 1)
 
 
+def _needs_compaction(version: Version) -> bool:
+    is_littered = version.note.get("replaced", 0) > COMPACTION_SHARE * version.note["rows"]
+    return is_littered or len(_history(version)[1]) >= COMPACTION_MERGES
+
+
 def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(AUDIT_COLUMN, F.lit(datetime.now(UTC)))

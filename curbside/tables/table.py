@@ -16,6 +16,8 @@ from curbside.tables.versions import Version, VersionLog
 # Every stored row carries the number of the version that wrote it. Streams and change logs show it.
 VERSION_COLUMN = "meta_version"
 ROWS = "rows"
+# The underscore hides a load's list of files from those who read the table's folders as a whole.
+_MANIFEST = "_load/files"
 
 
 @dataclass(frozen=True)
@@ -69,14 +71,23 @@ class VersionedTable:
         return f"{self.log.root}/checkpoints/{writer}"
 
     def _store(
-        self, base: Version, rows: DataFrame, batch: Batch | None, keep: bool, **note: Any
+        self,
+        base: Version,
+        parts: Iterable[DataFrame],
+        batch: Batch | None,
+        keep: bool,
+        manifest: DataFrame | None = None,
+        **note: Any,
     ) -> Version:
-        """Write ``rows`` as the version after ``base``, in addition to its rows if ``keep``."""
+        """Write ``parts`` as the version after ``base``, in addition to its rows if ``keep``."""
         if replayed := self.applied(batch):
             return replayed
-        draft = self.log.draft()
-        stored = cast_to(rows, _schema_of(base)).withColumn(VERSION_COLUMN, F.lit(base.number + 1))
-        count = write_parquet(stored, f"{draft}/{ROWS}")["rows"]
+        draft, count, number = self.log.draft(), 0, F.lit(base.number + 1)
+        for rows in parts:
+            stored = cast_to(rows, _schema_of(base)).withColumn(VERSION_COLUMN, number)
+            count += write_parquet(stored, f"{draft}/{ROWS}")["rows"]
+        if manifest is not None:
+            manifest.withColumn(VERSION_COLUMN, number).write.parquet(f"{draft}/{_MANIFEST}")
         if keep:
             note.update(rows=base.note["rows"] + count)
         else:
@@ -108,12 +119,21 @@ class Table(VersionedTable):
 
     def appended(self, after: int, through: int) -> DataFrame:
         """The rows that were written ``after`` one version, up to and including another."""
-        return self._scan(self._folders(ROWS, range(after + 1, through + 1)), self.schema)
+        return self.written_by(self._in_force(range(after + 1, through + 1)))
+
+    def written_by(self, versions: Iterable[int]) -> DataFrame:
+        """The rows that these versions wrote, even if they were withdrawn since."""
+        return self._scan(self._folders(ROWS, versions), self.schema)
+
+    def withdrawn(self) -> list[int]:
+        """The versions whose rows no longer count, for whichever version is read."""
+        return self.version().note.get("withdrawn", [])
 
     def read_latest(self, key: str, version: int | None = None) -> DataFrame:
         """:meth:`read`, but each ``key`` has only its rows from the last write that named it."""
         chosen = self.version(version)
-        folders = self._folders(ROWS, range(chosen.note["since"], chosen.number + 1))
+        versions = self._in_force(range(chosen.note["since"], chosen.number + 1))
+        folders = self._folders(ROWS, versions)
         rows = self._scan(folders, _schema_of(chosen).add(VERSION_COLUMN, "integer"))
         if len(folders) > 1:
             last_write = F.max(VERSION_COLUMN).alias(VERSION_COLUMN)
@@ -132,18 +152,52 @@ class Table(VersionedTable):
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **note: Any) -> Version:
         """Add ``rows``. ``note`` is committed with them."""
-        return self._store(self.create(rows.schema), rows, batch, keep=True, **note)
+        return self._store(self.create(rows.schema), [rows], batch, keep=True, **note)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, **note: Any) -> Version:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._store(self.create(rows.schema), rows, batch, keep=False, **note)
+        return self._store(self.create(rows.schema), [rows], batch, keep=False, **note)
+
+    def load(self, parts: Iterable[DataFrame], manifest: DataFrame, name: str | None) -> Version:
+        """Append ``parts`` in one commit with the ``manifest`` of the files that they came from."""
+        base = self.version()
+        load = {"name": name, "version": base.number + 1}
+        return self._store(base, parts, None, keep=True, manifest=manifest, last_load=load)
+
+    def manifests(self, schema: str) -> DataFrame:
+        """The manifests of all loads that are in force."""
+        layout = StructType.fromDDL(schema).add(VERSION_COLUMN, "integer")
+        if not self.exists() or "last_load" not in self.version().note:
+            return self._scan([], layout)
+        listed = self._scan([f"{self.log.published}/*/{_MANIFEST}"], layout)
+        return listed.where(~F.col(VERSION_COLUMN).isin(self.withdrawn()))
+
+    def withdraw(self, name: str) -> int:
+        """Take the loads called ``name`` out of the table; returns the number of their rows."""
+        base = self.version()
+        loads = [
+            version
+            for version in map(self.log.get, self._in_force(range(1, base.number + 1)))
+            if version.note.get("last_load") == {"name": name, "version": version.number}
+        ]
+        count = sum(version.note["written"]["insert"] for version in loads)
+        if loads:
+            draft = self.log.draft()
+            self.log.files.make_folder(f"{draft}/{ROWS}")
+            withdrawn = self.withdrawn() + [version.number for version in loads]
+            left, written = base.note["rows"] - count, {"delete": count}
+            self._publish(base, draft, None, rows=left, written=written, withdrawn=withdrawn)
+        return count
+
+    def _in_force(self, versions: Iterable[int]) -> list[int]:
+        return sorted(set(versions) - set(self.withdrawn()))
 
 
 def write_parquet(rows: DataFrame, folder: str, **measures: str) -> dict[str, Any]:
-    """Write a new folder, and in the same pass count its ``rows`` and take the SQL ``measures``."""
+    """Add to a draft folder, and in the same pass count the ``rows`` and take SQL ``measures``."""
     seen = Observation()
     named = (F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(*)", **measures}.items())
-    rows.observe(seen, *named).write.parquet(folder)
+    rows.observe(seen, *named).write.mode("append").parquet(folder)
     return seen.get
 
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbside.files import Files
+from curbside.operators.columns import quoted
 from curbside.session import scratch_folder
 from curbside.tables.keyed import KeyedTable, Layout
-from curbside.tables.table import Table
+from curbside.tables.table import VERSION_COLUMN, Table
 from curbside.tables.versions import VersionLog
 
 EXTERNAL = "external"
@@ -39,6 +42,30 @@ class Warehouse:
         """A new, empty warehouse that cannot collide with a real one."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
 
+    @classmethod
+    @contextmanager
+    def trial(cls, spark: SparkSession) -> Iterator[Warehouse]:
+        """A scratch warehouse whose names leave the catalog when the block ends.
+
+        Its files last as long as the application, so DataFrames made in the block stay usable.
+        """
+        warehouse = cls.scratch(spark)
+        try:
+            yield warehouse
+        finally:
+            for layer in LAYERS:
+                spark.sql(f"DROP NAMESPACE IF EXISTS {warehouse.namespace(layer)} CASCADE")
+
+    @contextmanager
+    def using(self, layer: str) -> Iterator[None]:
+        """Make ``layer`` the session's current namespace, in which unqualified names are found."""
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.namespace(layer))
+        try:
+            yield
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
+
     def namespace(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
 
@@ -55,11 +82,12 @@ class Warehouse:
         return KeyedTable(self.log(layer, table), layout)
 
     def create_namespaces(self, *layers: str) -> None:
+        """Spark removes a namespace's folder along with it, so that is not the layer's own."""
         root = Files(self.spark, self.root).absolute(self.root)
         for layer in layers:
             self.spark.sql(
                 "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-                args={"name": self.namespace(layer), "folder": f"{root}/{layer}"},
+                args={"name": self.namespace(layer), "folder": f"{root}/catalog/{layer}"},
             )
 
     def in_catalog(self, layer: str, table: str) -> bool:
@@ -79,10 +107,24 @@ class Warehouse:
                 name, location, "parquet", schema, recursiveFileLookup="true", **options
             )
 
-    def publish_table(self, layer: str, table: str) -> None:
-        """Enter a table that only grows in the catalog, or make this session see its new rows."""
-        stored = self.table(layer, table)
-        self.attach(layer, table, stored.log.published, stored.schema, pathGlobFilter="*.parquet")
+    def publish_table(
+        self, layer: str, table: str, latest_by: str | None = None, comment: str = ""
+    ) -> None:
+        """Define a view that follows the table's appends, or make this session see them.
+
+        With ``latest_by`` it shows what ``Table.read_latest`` does. Renew it after a withdrawal.
+        """
+        stored, files = self.table(layer, table), f"{table}_files"
+        schema = stored.schema.add(VERSION_COLUMN, "integer")
+        self.attach(layer, files, stored.log.published, schema, pathGlobFilter="*.parquet")
+        rows = self.name(layer, files)
+        if withdrawn := ", ".join(map(str, stored.withdrawn())):
+            rows += f" WHERE {VERSION_COLUMN} NOT IN ({withdrawn})"
+        if latest_by:
+            place = f"rank() OVER (PARTITION BY {latest_by} ORDER BY {VERSION_COLUMN} DESC)"
+            rows = f"(SELECT *, {place} AS _place FROM {rows}) WHERE _place = 1"
+        listed = ", ".join(map(quoted, stored.schema.names))
+        self.publish_view(layer, table, f"SELECT {listed} FROM {rows}", comment)
 
     def publish_keyed_table(self, layer: str, table: str, layout: Layout) -> None:
         """Define the views ``<table>`` and ``<table>_changes``, or make this session see merges."""
@@ -93,11 +135,7 @@ class Warehouse:
         self.publish_view(layer, table, current)
         self.publish_view(layer, f"{table}_changes", changes)
 
-    def comment(self, layer: str, table: str, text: str) -> None:
-        self.spark.sql(
-            "COMMENT ON TABLE IDENTIFIER(:name) IS :text",
-            args={"name": self.name(layer, table), "text": text},
-        )
-
-    def publish_view(self, layer: str, view: str, select: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {select}")
+    def publish_view(self, layer: str, view: str, select: str, comment: str = "") -> None:
+        escaped = comment.replace("\\", "\\\\").replace("'", "\\'")
+        name = self.name(layer, view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{escaped}' AS {select}")

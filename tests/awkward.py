@@ -11,7 +11,7 @@ from decimal import Decimal
 from random import Random
 from typing import Any
 
-from curbside.sources.schemas import SCHEMAS, WEATHER_MEASURES
+from curbside.sources.schemas import LIST_IDS, SCHEMAS, WEATHER_MEASURES
 from tests.builders import Record
 
 _CITIES = ("Alby", "Alby", "Alby", "Brin", "Brin", "ALBY", "Brin ", "Çeré", "ÇERÉ", "Nowhere")
@@ -73,7 +73,19 @@ class _Dice(Random):
 
 def awkward_tables(seed: int) -> dict[str, list[Record]]:
     dice = _Dice(seed)
-    return {**_lists(dice), **_orders(dice), **_weather(dice), **_logs(dice)}
+    tables = {**_lists(dice), **_orders(dice), **_weather(dice), **_logs(dice)}
+    return {**tables, "list_update": _list_updates(dice, tables)}
+
+
+def _list_updates(dice: _Dice, tables: dict[str, list[Record]]) -> list[Record]:
+    """Listed, new and null ids take over the values of some listed entry."""
+    updates = {}
+    for name, key in [*LIST_IDS.items()] * 6:
+        listed_as, landed = dice.choice([name] * 9 + [name.upper()]), dice.moment()
+        entry = {**dice.choice(tables[name]), key: dice.pick(0, 1, 2, 3, 11, 15, 99)}
+        updates[listed_as, landed] = {**entry, "list_name": listed_as, "landed_at": landed}
+    disowned = {"list_name": "truck", "landed_at": datetime(2023, 6, 1), "truck_id": 2}
+    return dice.with_copies([*updates.values(), disowned])
 
 
 def _records(name: str, rows) -> list[Record]:

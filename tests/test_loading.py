@@ -12,7 +12,7 @@ from curbside.jobs.raw_tables import load_raw_tables, scratch_stage
 from curbside.plans.orders import FLAT_SCHEMA
 from curbside.sources.export import Export
 from curbside.sources.schemas import BIGINT, SCHEMAS, TEXT, columns
-from curbside.sources.stage import FileFormat, Stage, copy_into
+from curbside.sources.stage import FileFormat, Stage, StagedFileChangedError, copy_into
 from curbside.warehouse import HARMONIZED, RAW_CUSTOMER, RAW_POS
 from tests.builders import LISTS, header, line, write_export
 from tests.compare import rows_of
@@ -52,12 +52,27 @@ def test_each_file_is_loaded_once_unless_forced(tmp_path, target):
     assert rows_of(target.read()) == [(1,), (1,), (2,), (2,)]
 
 
-def test_a_file_that_is_delivered_again_with_another_size_is_new(tmp_path, target):
+@pytest.mark.parametrize("ids", [[2], [2, 3, 4]], ids=["same size", "another size"])
+def test_a_replaced_file_is_reported_and_loads_after_a_withdrawal(tmp_path, target, ids):
+    stage = Stage(str(tmp_path))
     put(tmp_path / "t/a.parquet", id=[1])
-    copy_into(target, Stage(str(tmp_path)), ["t"])
-    put(tmp_path / "t/a.parquet", id=[2, 3, 4])
-    assert copy_into(target, Stage(str(tmp_path)), ["t"]) == 3
-    assert copy_into(target, Stage(str(tmp_path)), ["t/a.parquet"]) == 0
+    copy_into(target, stage, ["t"], name="first")
+    put(tmp_path / "t/a.parquet", id=ids)
+    with pytest.raises(StagedFileChangedError, match="a.parquet"):
+        copy_into(target, stage, ["t"])
+    assert [target.withdraw("first"), target.withdraw("first")] == [1, 0]
+    assert copy_into(target, stage, ["t"]) == len(ids)
+    assert copy_into(target, stage, ["t/a.parquet"]) == 0
+    assert rows_of(target.read()) == [(value,) for value in ids]
+
+
+def test_many_files_are_read_in_portions_and_committed_at_once(tmp_path, target, monkeypatch):
+    monkeypatch.setattr("curbside.sources.stage.FILES_PER_READ", 4)
+    for number in range(10):
+        put(tmp_path / f"t/{number}.parquet", id=[number])
+    assert [copy_into(target, Stage(str(tmp_path)), ["t"]) for _ in range(2)] == [10, 0]
+    assert target.version().number == 1 and ".parquet" not in json.dumps(target.version().note)
+    assert target.read().distinct().count() == 10
 
 
 def test_a_broken_file_loads_nothing_and_can_be_retried(tmp_path, target):

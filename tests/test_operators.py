@@ -12,7 +12,6 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curbside.operators import itemsets, narrowing
 from curbside.operators.cooccurrence import cooccurrence
 from curbside.operators.graphs import connected_components, paths_to_top
 from curbside.operators.history import value_history
@@ -20,7 +19,7 @@ from curbside.operators.interval_join import IntervalJoin
 from curbside.operators.itemsets import frequent_subsets
 from curbside.operators.joins import join_as_of, join_nulls_equal, join_suffixed
 from curbside.operators.latest import latest, latest_with_totals
-from curbside.operators.narrowing import KeyFilter, on_dates
+from curbside.operators.narrowing import MAX_RANGES, KeyFilter, on_dates
 from curbside.operators.ranking import exact_median
 from tests.brute_force import least_connected
 from tests.builders import frame
@@ -130,12 +129,15 @@ def test_a_key_filter_keeps_the_keys_of_its_batch(spark, key_type, history):
         assert rows_of(KeyFilter.of(batch, "k").narrow(keys(*history, None))) == rows_of(batch)
 
 
-def test_a_full_key_filter_stays_bounded_and_loses_no_key(spark, monkeypatch):
-    monkeypatch.setattr(narrowing, "BITMAP_WORDS", 7)
-    wanted = KeyFilter.of(spark.range(500, 50_000, 100), "id")
-    kept = {key for (key,) in wanted.narrow(spark.range(60_000)).collect()}
-    assert wanted.bitmap.count() == 7
-    assert set(range(500, 50_000, 100)) < kept < set(range(500, 50_000))
+def test_a_key_filter_has_few_ranges_and_loses_no_key(spark):
+    wanted = KeyFilter.of(spark.range(-500, 50_000, 100), "id")
+    assert wanted.in_ranges.count(">=") == MAX_RANGES
+    assert rows_of(wanted.narrow(spark.range(-900, 60_000))) == rows_of(wanted.keys)
+
+
+def test_a_late_key_does_not_widen_the_range_of_the_others(spark):
+    wanted = KeyFilter.of(spark.range(90_000, 90_100).union(spark.range(7, 8)), "id")
+    assert spark.range(100_000).where(wanted.in_ranges).count() == 101
 
 
 def test_date_filter_keeps_nulls_only_if_listed(spark):
@@ -166,9 +168,14 @@ def test_cooccurrence_equals_counting_pairs(spark, item_range):
     assert dict(zip(zip(counted["item_a"], counted["item_b"]), counted["sets"])) == expected
 
 
-@pytest.mark.parametrize("per_pass", [itemsets.CANDIDATES_PER_PASS, 150])
-def test_frequent_subsets_equal_counting_all_subsets(spark, monkeypatch, per_pass):
-    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", per_pass)
+def test_one_set_of_thousands_of_items_counts_in_full(spark):
+    rows = frame(spark, "items array<bigint>", [(list(range(3_000)),), ([2_999, 5],)])
+    totals = cooccurrence(rows, "items").selectExpr("count(*)", "sum(sets)")
+    assert rows_of(totals) == [(3_000 * 3_001 // 2, 3_000 * 3_001 // 2 + 3)]
+    assert rows_of(frequent_subsets(rows, "items", 2)) == [([5], 2), ([5, 2_999], 2), ([2_999], 2)]
+
+
+def test_frequent_subsets_equal_counting_all_subsets(spark):
     dice, items = Random(9), [-(2**63), *range(9), 2**63 - 1]
     sets = [dice.sample(items, dice.randint(0, 5)) for _ in range(300)] + [items[::2]] * 4
     subsets = (c for s in sets for size in range(1, 7) for c in combinations(sorted(s), size))

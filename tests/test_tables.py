@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from curbside.operators.merge import MergeRule
 from curbside.sources.schemas import BIGINT, columns
-from curbside.tables.keyed import AUDIT_COLUMN, AmbiguousMergeError, KeyedTable, Layout
+from curbside.tables.keyed import AUDIT_COLUMN, RUN_COLUMN, AmbiguousMergeError, KeyedTable, Layout
 from curbside.tables.table import Batch
 from curbside.tables.versions import ConcurrentWriteError
 from curbside.warehouse import HARMONIZED, Warehouse
@@ -20,8 +20,6 @@ from tests.compare import assert_same_rows, rows_of
 LAYOUT = Layout(columns(k=BIGINT, v=BIGINT), keys=("k",), cluster_by=("k",), log_previous=("v",))
 BATCH = st.dictionaries(st.sampled_from([None, 1, 2, 3]), st.none() | st.integers(0, 9), min_size=2)
 
-small_and_large = pytest.mark.parametrize("small_rows", [1_000, 0], ids=["small", "large"])
-
 
 def pairs(spark, *rows):
     return frame(spark, "k bigint, v bigint", rows)
@@ -92,9 +90,8 @@ def test_replayed_batches_change_nothing(spark):
     assert table.changes().count() == 3
 
 
-@small_and_large
-def test_a_merge_updates_inserts_stamps_and_logs(spark, small_rows):
-    table = keyed(spark, (1, 1), (2, 2), small_rows=small_rows)
+def test_a_merge_updates_inserts_stamps_and_logs(spark):
+    table = keyed(spark, (1, 1), (2, 2))
     version = table.merge(pairs(spark, (2, None), (3, 3)))
     assert content(table) == [(1, 1), (2, None), (3, 3)]
     assert version.note["written"] == {"insert": 1, "update": 1, "delete": 0}
@@ -124,9 +121,8 @@ def test_merge_rules(spark, warehouse, rule, expected):
     assert rows_of(published(warehouse), "k", "v") == expected
 
 
-@small_and_large
-def test_several_source_rows_may_be_inserted_but_may_not_update_one_row(spark, small_rows):
-    table = keyed(spark, (1, 1), (1, 2), small_rows=small_rows)
+def test_several_source_rows_may_be_inserted_but_may_not_update_one_row(spark):
+    table = keyed(spark, (1, 1), (1, 2))
     with pytest.raises(AmbiguousMergeError):
         table.merge(pairs(spark, (1, 3), (1, 4), (2, 5)))
     assert content(table) == [(1, 1), (1, 2)]
@@ -135,7 +131,7 @@ def test_several_source_rows_may_be_inserted_but_may_not_update_one_row(spark, s
 
 
 def test_scattered_updates_rewrite_no_file_until_they_add_up(spark, warehouse):
-    table = keyed(spark, warehouse=warehouse, small_rows=0)
+    table = keyed(spark, warehouse=warehouse)
     table.merge(spark.range(1_000).selectExpr("id AS k", "0L AS v"))
     loaded, expected = set(table.read().inputFiles()), dict.fromkeys(range(1_000), 0)
 
@@ -166,6 +162,14 @@ def test_compaction_changes_neither_rows_nor_stamps_nor_the_log(spark):
     assert rows_of(table.read(merged.number)) == rows
 
 
+def test_runs_are_numbered_without_gaps_across_compactions(spark):
+    table = keyed(spark)
+    for number in range(3):
+        table.merge(pairs(spark, (1, number)), batch=Batch("job", number))
+    assert table.version().note["full_writes"]
+    assert rows_of(table.changes(), RUN_COLUMN, "v") == [(1, 0), (2, 1), (3, 2)]
+
+
 def test_published_views_follow_merges_and_compactions(spark, warehouse):
     table = keyed(spark, warehouse=warehouse)
     assert published(warehouse).isEmpty()
@@ -181,7 +185,7 @@ def test_published_views_follow_merges_and_compactions(spark, warehouse):
     assert rows_of(published(warehouse, "t_changes"), *logged.columns) == rows_of(logged)
 
 
-def test_a_small_table_does_not_pile_up_files(spark, monkeypatch):
+def test_a_table_that_only_grows_does_not_pile_up_files(spark, monkeypatch):
     monkeypatch.setattr("curbside.tables.keyed.COMPACTION_MERGES", 3)
     table = keyed(spark)
     for key in range(4):
@@ -198,17 +202,16 @@ def test_a_filtered_read_sees_rows_move_in_and_out(spark):
 
 
 def test_a_rebuild_forgets_replaced_rows(spark):
-    table = keyed(spark, *((key, 0) for key in range(50)), small_rows=0)
+    table = keyed(spark, *((key, 0) for key in range(50)))
     table.merge(pairs(spark, (1, 1)))
     table.rebuild(pairs(spark, (1, 7)))
     assert content(table) == [(1, 7)]
 
 
-@small_and_large
 @settings(max_examples=3)
 @given(batches=st.tuples(BATCH, BATCH, BATCH), nulls_match=st.booleans())
-def test_merges_behave_like_a_dictionary(spark, small_rows, batches, nulls_match):
-    table, expected = keyed(spark, small_rows=small_rows, nulls_match=nulls_match), []
+def test_merges_behave_like_a_dictionary(spark, batches, nulls_match):
+    table, expected = keyed(spark, nulls_match=nulls_match), []
     for batch in batches:
         table.merge(pairs(spark, *batch.items()))
         replaced = {key for key in batch if key is not None or nulls_match}
