@@ -42,7 +42,12 @@ def time_slot(moment: Column, width: timedelta) -> Column:
 
 def slot_start(moment: Column, width: timedelta) -> Column:
     """``moment`` cut to a multiple of ``width``, such as the full hour."""
-    return wall_clock(datetime.min) + time_slot(moment, width) * width
+    return start_of_slot(time_slot(moment, width), width)
+
+
+def start_of_slot(slot: Column, width: timedelta) -> Column:
+    """When the slot with the number that :func:`time_slot` gives begins."""
+    return wall_clock(datetime.min) + slot * width
 
 
 def utc_instant(moment: str) -> Column:

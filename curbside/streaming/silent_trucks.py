@@ -1,44 +1,57 @@
 """Alerts for working trucks whose till stops delivering orders.
 
-Some trucks serve breakfast and others work at night, so a silence alone says nothing: it is mostly
-the end of a shift. The job therefore learns, for each truck and hour of the day, how often a
-delivery was followed by another, and alerts only where the truck nearly always goes on.
-
-Time is the ``landed_at`` of the stream itself, so a replay raises the same alerts as a live run. A
-timer raises an alert as soon as the other trucks' deliveries show that the silence is long enough.
+Every order that lands is a sign of life, whatever its own timestamp says. Some trucks serve
+breakfast and others work at night, so a silence alone says nothing: it is mostly the end of a
+shift. Each delivery is therefore judged by what followed the truck's earlier ones in the same hour
+of the day: whether it mostly went on working, and how soon it then delivered again.
+
+Time is the newest ``landed_at`` of the stream itself, so a replay raises the same alerts as a live
+run, and each batch raises those that have become due. A stateful stream would have to drop
+deliveries behind its watermark; here they are stored, and a late one revises the alerts around it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from curbside.functions.clock import from_epoch_micros, slot_start, utc_instant
+from curbside.functions.clock import start_of_slot, time_slot
+from curbside.operators.merge import MergeRule
+from curbside.session import cached
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, TEXT, WALL_CLOCK, columns
 from curbside.sources.site import Site
-from curbside.streaming.runner import LiveTable, replay_into, upsert_updates
-from curbside.tables.keyed import KeyedTable, Layout
+from curbside.streaming.runner import LiveTable, for_each_batch, replay_into
+from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
+from curbside.tables.table import Batch, Table
 from curbside.warehouse import OPS
 
-# The state function counts time in microseconds.
-_HOUR = 3_600_000_000
-_ALERT_TIMES = ("last_delivery_at", "raised_at", "cleared_at")
-_TRUCK_STATE = "last bigint, is_alerted boolean, seen array<bigint>, continued array<bigint>"
+# Deliveries are kept per truck and minute, so the calendar bounds them, however busy a truck is.
+MINUTE = timedelta(minutes=1)
 
 ALERTS_LAYOUT = Layout(
-    columns(truck_id=BIGINT, primary_city=TEXT, **dict.fromkeys(_ALERT_TIMES, WALL_CLOCK)),
+    columns(
+        truck_id=BIGINT,
+        primary_city=TEXT,
+        **dict.fromkeys(("last_delivery_at", "raised_at", "cleared_at"), WALL_CLOCK),
+        continued_percent=BIGINT,
+    ),
     keys=("last_delivery_at", "truck_id"),
     cluster_by=("truck_id", "last_delivery_at"),
 )
+_REVISE = MergeRule(
+    insert_if="source.is_due",
+    delete_if="NOT source.is_due",
+    update_if=" OR ".join(
+        f"source.{name} IS DISTINCT FROM stored.{name}"
+        for name in ("raised_at", "cleared_at", "continued_percent")
+    ),
+)
 
 
 @dataclass(frozen=True)
@@ -46,96 +59,115 @@ class SilenceRule:
     """When a silence is worth an alert.
 
     Attributes:
-        silent_hours: A longer pause between deliveries is a silence. An order that is older than
-            this when it lands is no sign of work.
-        usual_percent: A truck is working if at least this share of its earlier deliveries in the
-            same hour of the day were not followed by a silence.
+        shift_break: A truck that delivers again within this time has gone on working.
+        usual_percent: A truck is taken to be working if it went on after at least this share of its
+            earlier deliveries in the same hour of the day. Raise it for fewer, surer alerts.
         min_history: It takes this many such deliveries to tell.
-        late_hours: How far deliveries may trail the newest one; later ones are ignored.
+        memory: How far back they are looked for.
+        patience: An alert is due after this many times their mean gap, or a ``shift_break``.
     """
 
-    silent_hours: int = 2
-    usual_percent: int = 90
+    shift_break: timedelta = timedelta(hours=6)
+    usual_percent: int = 50
     min_history: int = 3
-    late_hours: int = 1
+    memory: timedelta = timedelta(days=365)
+    patience: int = 3
 
 
 DEFAULT_RULE = SilenceRule()
 
 
-def silence_alerts(headers: DataFrame, truck: DataFrame, rule: SilenceRule) -> DataFrame:
-    """A stream with a row when an alert is raised, and again with ``cleared_at`` when it ends."""
-    age = F.col("landed_at") - F.col("order_ts")
-    # At most one row per truck and minute reaches Python, however many orders land in it.
-    deliveries = (
-        headers.where(age.between(timedelta(0), timedelta(hours=rule.silent_hours)))
-        .join(truck, "truck_id", "left_semi")
-        .withColumn("minute", slot_start(F.col("landed_at"), timedelta(minutes=1)))
-        .select("truck_id", utc_instant("minute").alias("landed"))
-        .withWatermark("landed", f"{rule.late_hours} hours")
-        .dropDuplicates()
-        .withColumn("micros", F.unix_micros("landed"))
-    )
-    times = (from_epoch_micros(name).alias(name) for name in _ALERT_TIMES)
-    alerts = _follow_trucks(deliveries, rule)
-    return alerts.join(truck, "truck_id").select("truck_id", "primary_city", *times)
-
-
-def _follow_trucks(deliveries: DataFrame, rule: SilenceRule) -> DataFrame:
-    silent_hours, usual_percent, min_history, _ = astuple(rule)
-    silence = silent_hours * _HOUR
-
-    def follow(
-        key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        last, is_alerted, seen, continued = state.getOption or (None, False, [0] * 24, [0] * 24)
-        alerts = []
-
-        def is_working(hour: int) -> bool:
-            return seen[hour] >= min_history and 100 * continued[hour] >= usual_percent * seen[hour]
-
-        for moment in sorted(micros for chunk in chunks for micros in chunk["micros"].tolist()):
-            if last is not None:
-                if moment <= last:
-                    continue
-                hour, went_on = last // _HOUR % 24, moment <= last + silence
-                if is_alerted or (is_working(hour) and not went_on):
-                    alerts.append((*key, last, last + silence, moment))
-                seen[hour] += 1
-                continued[hour] += went_on
-            last, is_alerted = moment, False
-
-        if is_working(last // _HOUR % 24) and not is_alerted:
-            due_ms = (last + silence) // 1_000
-            is_alerted = due_ms < state.getCurrentWatermarkMs()
-            if is_alerted:
-                alerts.append((*key, last, last + silence, None))
-            else:
-                state.setTimeoutTimestamp(due_ms)
-        state.update((last, is_alerted, seen, continued))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["truck_id", *_ALERT_TIMES], dtype=object)
-
-    return deliveries.groupBy("truck_id").applyInPandasWithState(
-        follow,
-        outputStructType=columns(truck_id=BIGINT, **dict.fromkeys(_ALERT_TIMES, BIGINT)),
-        stateStructType=_TRUCK_STATE,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+def delivery_minutes(headers: DataFrame) -> DataFrame:
+    """Each ``truck_id`` with the numbers of the minutes in which any of its orders landed."""
+    minute = time_slot(F.col("landed_at"), MINUTE)
+    return headers.select("truck_id", minute.alias("minute")).distinct()
+
+
+def judge_silences(deliveries: DataFrame, now: int, rule: SilenceRule = DEFAULT_RULE) -> DataFrame:
+    """The alert for the silence after each delivery, and whether it ``is_due`` by now."""
+    in_order = Window.partitionBy("truck_id").orderBy("minute")
+    same_hour = Window.partitionBy("truck_id", F.expr("minute DIV 60 % 24")).orderBy("minute")
+    shift_break, gap = rule.shift_break // MINUTE, F.col("next") - F.col("minute")
+    went_on = F.coalesce(gap <= shift_break, F.lit(False))
+
+    def remembered(value: Column) -> Column:
+        """Running sums take linear time, whereas Spark adds a sliding frame up for every row."""
+        before, forgotten = (
+            F.zeroifnull(F.sum(value).over(same_hour.rangeBetween(Window.unboundedPreceding, -age)))
+            for age in (shift_break, rule.memory // MINUTE + 1)
+        )
+        return before - forgotten
+
+    habits = {
+        "seen": remembered(F.lit(1)),
+        "continued": remembered(went_on.cast("int")),
+        "waited": remembered(F.when(went_on, gap)),
+    }
+    percent = F.expr("100 * continued DIV greatest(seen, 1)")
+    usual_wait = F.expr(f"{rule.patience} * waited DIV greatest(continued, 1)")
+    due = F.col("minute") + F.least(usual_wait, F.lit(shift_break))
+    is_working = (F.col("seen") >= rule.min_history) & (percent >= rule.usual_percent)
+    return (
+        deliveries.withColumn("next", F.lead("minute").over(in_order))
+        .withColumns(habits)
+        .select(
+            "truck_id",
+            start_of_slot(F.col("minute"), MINUTE).alias("last_delivery_at"),
+            start_of_slot(due, MINUTE).alias("raised_at"),
+            start_of_slot(F.col("next"), MINUTE).alias("cleared_at"),
+            percent.alias("continued_percent"),
+            (is_working & F.coalesce(F.col("next") > due, due <= now)).alias("is_due"),
+        )
     )
 
 
 def watch_trucks(
-    headers: DataFrame, truck: DataFrame, alerts: KeyedTable, rule: SilenceRule = DEFAULT_RULE
+    headers: DataFrame,
+    truck: DataFrame,
+    alerts: KeyedTable,
+    deliveries: Table,
+    rule: SilenceRule = DEFAULT_RULE,
 ) -> DataStreamWriter:
-    """A writer that keeps ``alerts``; those with a null ``cleared_at`` are open."""
-    return upsert_updates(silence_alerts(headers, truck, rule), alerts, "headers")
+    """A writer that keeps the listed trucks' ``alerts``; those without ``cleared_at`` are open."""
+    cities = truck.select("truck_id", "primary_city")
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        with cached(delivery_minutes(rows)) as new:
+            first, last = new.agg(F.min("minute"), F.max("minute")).first()
+            if first is None:
+                return
+            clock = deliveries.create(new.schema).note.get("now", first)
+            # The verdict on a delivery can't change once a shift break has passed after it.
+            since = min(first, clock) - rule.shift_break // MINUTE
+            note = deliveries.append(new, batch, now=max(last, clock), unsettled=since).note
+
+            context = F.col("minute") >= note["unsettled"] - rule.memory // MINUTE
+            judged = judge_silences(deliveries.read().where(context).distinct(), note["now"], rule)
+            is_recent = F.col("last_delivery_at") >= start_of_slot(F.lit(note["unsettled"]), MINUTE)
+            recent = judged.where(is_recent).join(cities, "truck_id")
+            older = _cleared(alerts.read().where(~is_recent), new, first)
+            alerts.merge(recent.unionByName(older), _REVISE, batch)
+
+    return for_each_batch(headers.select("truck_id", "landed_at"), alerts, "headers", apply)
+
+
+def _cleared(alerts: DataFrame, deliveries: DataFrame, first: int) -> DataFrame:
+    """Those ``alerts`` that later ``deliveries``, from the minute ``first`` on, may end sooner."""
+    resumed = deliveries.groupBy("truck_id").agg(start_of_slot(F.min("minute"), MINUTE).alias("at"))
+    ends_later = F.col("cleared_at") > start_of_slot(F.lit(first), MINUTE)
+    return (
+        alerts.where(F.isnull("cleared_at") | ends_later)
+        .join(resumed, "truck_id")
+        .withColumns({"cleared_at": F.least("cleared_at", "at"), "is_due": F.lit(True)})
+        .drop("at", AUDIT_COLUMN)
+    )
 
 
 def live_silent_trucks(site: Site) -> LiveTable:
     """The alerts for silent tills, cleared and open."""
     alerts = site.warehouse.keyed_table(OPS, "silent_trucks", ALERTS_LAYOUT)
-    writer = watch_trucks(site.stream("order_header"), site.table("truck"), alerts)
+    deliveries = site.warehouse.table(OPS, "truck_deliveries")
+    writer = watch_trucks(site.stream("order_header"), site.table("truck"), alerts, deliveries)
     return LiveTable(writer, alerts.read)
 
 
@@ -144,23 +176,26 @@ def stream_silent_truck_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_into(live_silent_trucks, Replay.in_two(Export(spark, data_dir), ["order_header"]))
 
 
-_SILENCE_SQL = f"INTERVAL {DEFAULT_RULE.silent_hours} HOUR"
+_BREAK_SQL = DEFAULT_RULE.shift_break // MINUTE
 
 SILENCE_ALERTS_SQL = f"""
 WITH deliveries AS (
-    SELECT *, landed + {_SILENCE_SQL} AS due,
-           lead(landed) OVER (PARTITION BY truck_id ORDER BY landed) AS next_delivery,
-           max(landed) OVER () - INTERVAL {DEFAULT_RULE.late_hours} HOUR AS settled
-    FROM (SELECT DISTINCT truck_id, primary_city, date_trunc('minute', landed_at) AS landed
-          FROM order_header JOIN truck USING (truck_id)
-          WHERE landed_at BETWEEN order_ts AND order_ts + {_SILENCE_SQL}))
-SELECT truck_id, primary_city, landed AS last_delivery_at, due AS raised_at,
-       next_delivery AS cleared_at
-FROM deliveries
-WINDOW habit AS (PARTITION BY truck_id, hour(landed) ORDER BY landed
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-QUALIFY coalesce(next_delivery, settled) > due
-    AND count(*) OVER habit >= {DEFAULT_RULE.min_history}
-    AND 100 * count(*) FILTER (next_delivery <= due) OVER habit
-        >= {DEFAULT_RULE.usual_percent} * count(*) OVER habit
+    SELECT *, lead(landed) OVER (PARTITION BY truck_id ORDER BY landed) AS next_delivery,
+           date_diff('minute', landed, next_delivery) AS gap, max(landed) OVER () AS clock
+    FROM (SELECT DISTINCT truck_id, date_trunc('minute', landed_at) AS landed FROM order_header)),
+habits AS (
+    SELECT *, count(*) OVER habit AS seen,
+           count(*) FILTER (gap <= {_BREAK_SQL}) OVER habit AS continued,
+           (sum(gap) FILTER (gap <= {_BREAK_SQL}) OVER habit)::BIGINT AS waited
+    FROM deliveries
+    WINDOW habit AS (PARTITION BY truck_id, hour(landed) ORDER BY landed
+                     RANGE BETWEEN INTERVAL {DEFAULT_RULE.memory.days} DAY PRECEDING
+                               AND INTERVAL {_BREAK_SQL} MINUTE PRECEDING))
+SELECT truck_id, primary_city, landed AS last_delivery_at,
+       landed + to_minutes(least({DEFAULT_RULE.patience} * waited // greatest(continued, 1),
+                                 {_BREAK_SQL})) AS raised_at,
+       next_delivery AS cleared_at, 100 * continued // greatest(seen, 1) AS continued_percent
+FROM habits JOIN truck USING (truck_id)
+WHERE seen >= {DEFAULT_RULE.min_history} AND continued_percent >= {DEFAULT_RULE.usual_percent}
+  AND coalesce(next_delivery > raised_at, raised_at <= clock)
 """
