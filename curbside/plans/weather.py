@@ -42,11 +42,16 @@ def locate_readings(weather: WeatherTables) -> DataFrame:
 
 
 def city_weather(weather: WeatherTables) -> DataFrame:
-    """The mean temperature and rain and the top wind of each city day, with ``reading_count``.
+    """The mean temperature and rain and the top wind of each city day, with ``reading_count``."""
+    return with_means(weather_totals(weather)).select(*CITY_DAY, *WEATHER_COLUMNS, "reading_count")
 
-    The means are over the rows of :func:`locate_readings`, in which a reading counts once for each
-    entry it has in the two lists. Here those entries become a weight, so repeats in the lists never
-    multiply the readings. ``history_day`` may be a stream.
+
+def weather_totals(weather: WeatherTables) -> DataFrame:
+    """Per city day, the counts and sums behind its means, and its top ``wind``.
+
+    They are over the rows of :func:`locate_readings`, in which a reading counts once for each entry
+    it has in the two lists. Here those entries become a weight, so repeats in the lists never
+    multiply the readings.
     """
     codes = weather.postal_codes.groupBy("postal_code", "country").agg(
         F.count("*").alias("code_entries")
@@ -66,7 +71,7 @@ def city_weather(weather: WeatherTables) -> DataFrame:
         millimeters("tot_precipitation_in").alias("millimeters"),
         "max_wind_speed_100m_mph",
     )
-    totals = readings.groupBy(*CITY_DAY).agg(
+    return readings.groupBy(*CITY_DAY).agg(
         F.expr("sum(weight) AS reading_count"),
         F.expr("sum(nvl2(fahrenheit, weight, 0)) AS temperatures"),
         F.expr("sum(nvl2(inches, weight, 0)) AS rainfalls"),
@@ -75,17 +80,19 @@ def city_weather(weather: WeatherTables) -> DataFrame:
         F.expr("sum(millimeters * weight) AS millimeters"),
         F.expr("max(max_wind_speed_100m_mph) AS wind"),
     )
-    # The conversion is linear, so converting the total gives the exact mean in Celsius.
-    celsius = _mean(f"(fahrenheit - {FREEZING_POINT_F} * temperatures) * 5", "temperatures * 9")
-    return totals.select(
-        *CITY_DAY,
-        _mean("fahrenheit", "temperatures").alias("avg_temperature_fahrenheit"),
-        celsius.alias("avg_temperature_celsius"),
-        _mean("inches", "rainfalls").alias("avg_precipitation_inches"),
-        _mean("millimeters", "rainfalls").alias("avg_precipitation_millimeters"),
-        F.col("wind").cast("decimal(18,2)").alias("max_wind_speed_100m_mph"),
-        "reading_count",
+
+
+def with_means(totals: DataFrame) -> DataFrame:
+    """Add the ``WEATHER_COLUMNS`` to rows of :func:`weather_totals`."""
+    values = (
+        _mean("fahrenheit", "temperatures"),
+        # The conversion is linear, so converting the total gives the exact mean in Celsius.
+        _mean(f"(fahrenheit - {FREEZING_POINT_F} * temperatures) * 5", "temperatures * 9"),
+        _mean("inches", "rainfalls"),
+        _mean("millimeters", "rainfalls"),
+        F.col("wind").cast("decimal(18,2)"),
     )
+    return totals.withColumns(dict(zip(WEATHER_COLUMNS, values, strict=True)))
 
 
 def with_weather(city_days: DataFrame, weather: WeatherTables) -> DataFrame:

@@ -1,6 +1,7 @@
 """City weather per day, kept current while the provider's readings stream in.
 
-The state is a few sums per city day, so it is small enough to keep for readings of any age.
+The table keeps a few sums per city day, to which readings of any age are added. A stateful stream
+could hold them too, but it runs without adaptive execution, and so can't split a hot postal code.
 """
 
 from __future__ import annotations
@@ -11,15 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DecimalType
 
-from curbside.plans.weather import CITY_DAY, WEATHER_COLUMNS, city_weather
+from curbside.operators.merge import MergeRule
+from curbside.plans.weather import (
+    CITY_DAY,
+    READING_COLUMNS,
+    WEATHER_COLUMNS,
+    weather_totals,
+    with_means,
+)
 from curbside.sources.export import Export, WeatherTables
 from curbside.sources.replay import Replay
-from curbside.sources.schemas import BIGINT, DATE, TEXT, columns
+from curbside.sources.schemas import BIGINT, DATE, MEASURE, TEXT, columns
 from curbside.sources.site import Site
-from curbside.streaming.runner import LiveTable, replay_into, upsert_updates
+from curbside.streaming.runner import LiveTable, for_each_batch, replay_into
 from curbside.tables.keyed import KeyedTable, Layout
+from curbside.tables.table import Batch
 from curbside.warehouse import ANALYTICS
 
+_SUMS = {
+    **dict.fromkeys(("temperatures", "rainfalls"), BIGINT),
+    **dict.fromkeys(("fahrenheit", "inches", "millimeters"), DecimalType(38, 4)),
+}
+_ADDED = {c: f"zeroifnull(stored.{c}) + zeroifnull(source.{c})" for c in ("reading_count", *_SUMS)}
+_ADD_READINGS = MergeRule(update={**_ADDED, "wind": "greatest(stored.wind, source.wind)"})
+
 CITY_WEATHER_LAYOUT = Layout(
     columns(
         date=DATE,
@@ -27,15 +43,23 @@ CITY_WEATHER_LAYOUT = Layout(
         country_desc=TEXT,
         **dict.fromkeys(WEATHER_COLUMNS, DecimalType(18, 2)),
         reading_count=BIGINT,
+        **_SUMS,
+        wind=MEASURE,
     ),
     keys=CITY_DAY,
     cluster_by=CITY_DAY,
+    internal=(*_SUMS, "wind"),
 )
 
 
 def track_weather(readings: DataFrame, lists: WeatherTables, table: KeyedTable) -> DataStreamWriter:
     """A writer that upserts the city days that the streamed ``readings`` change."""
-    return upsert_updates(city_weather(replace(lists, history_day=readings)), table, "readings")
+
+    def add(rows: DataFrame, batch: Batch) -> None:
+        totals = weather_totals(replace(lists, history_day=rows))
+        table.merge(totals, _ADD_READINGS, batch, describe=with_means)
+
+    return for_each_batch(readings.select(*READING_COLUMNS), table, "readings", add)
 
 
 def live_city_weather(site: Site) -> LiveTable:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from curbside.functions.clock import time_slot
 from curbside.operators.merge import MergeRule
 from curbside.operators.narrowing import KeyFilter
-from curbside.session import cached
+from curbside.session import Store, interim
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import BIGINT, WALL_CLOCK, columns
@@ -34,6 +34,7 @@ SHIFTS_LAYOUT = Layout(
     columns(truck_id=BIGINT, shift_start=WALL_CLOCK, shift_end=WALL_CLOCK, order_count=BIGINT),
     keys=("shift_start", "truck_id"),
     cluster_by=("truck_id", "shift_start"),
+    log_previous=("shift_end",),
 )
 _UPSERT_OR_REMOVE = MergeRule(delete_if="source.order_count IS NULL")
 
@@ -50,11 +51,17 @@ def track_shifts(headers: DataFrame, shifts: KeyedTable, slot_orders: Table) ->
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         slot_orders.append(rows.drop("order_ts"), batch)
-        with cached(_grown_shifts(rows, shifts.read())) as grown:
+        with interim(shifts.spark) as store:
+            spans = store(
+                rows.groupBy("truck_id", "slot").agg(
+                    F.min("order_ts").alias("shift_start"), F.max("order_ts").alias("shift_end")
+                )
+            )
+            grown = store(_grown_shifts(spans, shifts_near(shifts, spans)))
             absorbed = grown.selectExpr(
                 "truck_id", "explode(array_remove(stored_starts, shift_start)) AS shift_start"
             )
-            counted = _with_order_counts(grown, slot_orders.read())
+            counted = _with_order_counts(grown, slot_orders.read(), store)
             source = counted.unionByName(absorbed, allowMissingColumns=True)
             shifts.merge(source, _UPSERT_OR_REMOVE, batch)
 
@@ -65,11 +72,19 @@ def _slot(moment: str) -> Column:
     return time_slot(F.col(moment), LONGEST_PAUSE)
 
 
-def _grown_shifts(stamps: DataFrame, stored: DataFrame) -> DataFrame:
+def shifts_near(shifts: KeyedTable, slots: DataFrame) -> DataFrame:
+    """The stored shifts that lie in or next to any of ``slots``; no other can grow by them."""
+
+    def keep(stored: DataFrame) -> DataFrame:
+        reach = F.explode(F.sequence(_slot("shift_start") - 1, _slot("shift_end") + 1))
+        near = stored.withColumn("slot", reach).join(slots, ["truck_id", "slot"], "left_semi")
+        return near.drop("slot").distinct()
+
+    return shifts.read_part(keep)
+
+
+def _grown_shifts(spans: DataFrame, stored: DataFrame) -> DataFrame:
     """The shifts that hold a new order, with the ``stored_starts`` of those they take in."""
-    spans = stamps.groupBy("truck_id", "slot").agg(
-        F.min("order_ts").alias("shift_start"), F.max("order_ts").alias("shift_end")
-    )
     in_order = Window.partitionBy("truck_id").orderBy("shift_start")
     reached = F.max("shift_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -87,13 +102,13 @@ def _grown_shifts(stamps: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _with_order_counts(shifts: DataFrame, slot_orders: DataFrame) -> DataFrame:
+def _with_order_counts(shifts: DataFrame, slot_orders: DataFrame, store: Store) -> DataFrame:
     shift = ("truck_id", "shift_start", "shift_end")
     slots = shifts.select(
         *shift, F.explode(F.sequence(_slot("shift_start"), _slot("shift_end"))).alias("slot")
     )
     return (
-        KeyFilter.of(slots, "slot")
+        KeyFilter.of(slots, "slot", store)
         .narrow(slot_orders)
         .join(slots, ["truck_id", "slot"])
         .groupBy(*shift)

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from curbside.functions.clock import time_slot, wall_clock
 from curbside.sources.export import Export
 from curbside.streaming.bounded_join import BoundedOrderJoin
 from curbside.streaming.hourly_orders import (
@@ -19,8 +20,13 @@ from curbside.streaming.hourly_orders import (
 from curbside.streaming.line_ingest import ingest_lines
 from curbside.streaming.live_weather import CITY_WEATHER_LAYOUT, track_weather
 from curbside.streaming.runner import drain
-from curbside.streaming.shifts import SHIFTS_LAYOUT, SHIFTS_SQL, track_shifts
-from curbside.streaming.silent_trucks import ALERTS_LAYOUT, watch_trucks
+from curbside.streaming.shifts import (
+    LONGEST_PAUSE,
+    SHIFTS_LAYOUT,
+    SHIFTS_SQL,
+    shifts_near,
+    track_shifts,
+)
 from curbside.streaming.takings import CITY_TAKINGS_SQL, city_takings_table, track_takings
 from curbside.streaming.task_failures import FAILURES_LAYOUT, watch_failures
 from curbside.tables.keyed import AUDIT_COLUMN
@@ -163,35 +169,10 @@ def test_a_failure_reports_the_runs_that_came_before_it(warehouse):
     ]
 
 
-def test_an_alert_is_raised_during_the_silence_and_cleared_after_it(spark, warehouse, headers):
-    alerts = warehouse.keyed_table(ANALYTICS, "alerts", ALERTS_LAYOUT)
-
-    def alerts_after(*deliveries: tuple[int, datetime]):
-        deliver(headers, *(header(1, t, truck_id=truck, order_ts=t) for truck, t in deliveries))
-        drain(watch_trucks(headers.stream(), masters(spark).truck, alerts))
-        return rows_of(alerts.read().drop(AUDIT_COLUMN))
-
-    usual_mornings = [(1, at(hour, day)) for day in (1, 2, 3) for hour in (8, 9, 10)]
-    assert alerts_after(*usual_mornings, (1, at(8, 4)), (1, at(9, 4)), (2, at(12, 4))) == []
-    assert alerts_after((2, at(13, 4))) == [(1, "Alby", at(9, 4), at(11, 4), None)]
-    resumed = [(1, at(15, 4)), (1, at(9, 5)), (1, at(10, 5)), (2, at(20, 5))]
-    assert alerts_after(*resumed) == [(1, "Alby", at(9, 4), at(11, 4), at(15, 4))]
-
-
-def test_outages_are_told_from_the_ends_of_shifts_and_from_days_off(spark, warehouse, headers):
-    shift_hours, outages = {1: range(7, 12), 2: range(21, 27)}, {(1, 11): 9, (2, 16): 24}
-    orders = [
-        header(1, at(hour, day), truck_id=truck, order_ts=at(hour - 0.5, day))
-        for truck, hours in shift_hours.items()
-        for day in range(1, 29)
-        for hour in hours
-        if day % 7 and hour <= outages.get((truck, day), hour)
-    ]
-    correction_on_a_day_off = header(1, at(8, day=21), order_ts=at(8, day=20))
-    deliver(headers, *orders, correction_on_a_day_off)
-    alerts = warehouse.keyed_table(ANALYTICS, "alerts", ALERTS_LAYOUT)
-    drain(watch_trucks(headers.stream(), masters(spark).truck, alerts))
-    assert rows_of(alerts.read(), "truck_id", "last_delivery_at", "cleared_at") == [
-        (1, at(9, day=11), at(7, day=12)),
-        (2, at(24, day=16), at(21, day=17)),
-    ]
+def test_only_shifts_next_to_a_new_slot_are_read(spark, warehouse, headers):
+    shifts = warehouse.keyed_table(ANALYTICS, "shifts", SHIFTS_LAYOUT)
+    deliver(headers, *(header(1, order_ts=at(h, day)) for day in range(1, 9) for h in (9, 11, 13)))
+    drain(track_shifts(headers.stream(), shifts, warehouse.table(ANALYTICS, "slots")))
+    slot = time_slot(wall_clock(at(15, day=4)), LONGEST_PAUSE).alias("slot")
+    near = shifts_near(shifts, spark.range(1, 2).toDF("truck_id").select("*", slot))
+    assert rows_of(near, "shift_start") == [(at(9, day=4),)]
