@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import inspect
 import logging
-import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from importlib import import_module
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside import jobs, models, plans, streaming
+from curbside.entry_points import ENTRY_POINTS
 from curbside.jobs.corrections import refresh_weather
 from curbside.jobs.metrics import METRICS, Totals, rebuild_metrics
 from curbside.jobs.orders import ORDERS
 from curbside.jobs.quarantine import losses_by_reason, rebuild_quarantine
-from curbside.jobs.raw_tables import load_raw_tables, stage_export
+from curbside.jobs.raw_tables import stage_export
+from curbside.jobs.reconciliation import reconcile
 from curbside.jobs.refresh import Deployment
 from curbside.session import build_session
 from curbside.sources.export import Export, MasterLists
@@ -24,18 +24,7 @@ from curbside.sources.stage import Stage
 from curbside.streaming.live_tables import LIVE_TABLES
 from curbside.streaming.runner import drain
 from curbside.streaming.view_changes import peek
-from curbside.warehouse import Warehouse
-
-
-def entry_points() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The library's functions of ``(spark, data_dir)``, by name."""
-    found = {}
-    for package in (jobs, plans, streaming, models):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = member
-    return found
+from curbside.warehouse import ANALYTICS, LAYERS, Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -52,17 +41,32 @@ def _stage(options: Namespace) -> None:
 
 def _load(options: Namespace) -> None:
     """Load new staged files into the raw tables, and leave their changes pending."""
-    warehouse = _deployment(options).warehouse
-    for table, rows in load_raw_tables(warehouse, Stage(options.stage), options.years).items():
+    added = _deployment(options).load(Stage(options.stage), options.years, options.name)
+    for table, rows in added.items():
         print(f"{table}: {rows} rows added")
 
 
 def _refresh(options: Namespace) -> None:
     """Load new staged files and carry them through to the orders and metrics tables."""
-    for outcome in _deployment(options).refresh(Stage(options.stage), options.years):
+    deployment = replace(_deployment(options), max_broken_share=options.max_broken_share)
+    for outcome in deployment.refresh(Stage(options.stage), options.years, options.name):
+        print(outcome)
+
+
+def _withdraw(options: Namespace) -> None:
+    """Take a named load out of the raw order tables, the orders and the metrics."""
+    for outcome in _deployment(options).withdraw(options.name):
         print(outcome)
 
 
+def _reconcile(options: Namespace) -> None:
+    """Compare the raw order tables with the staged files, month by month."""
+    deployment = _deployment(options)
+    deployment.publish()
+    months = reconcile(deployment.warehouse, Stage(options.stage))
+    _deliver(months.orderBy("table_name", "month_start"), options)
+
+
 def _refresh_weather(options: Namespace) -> None:
     """Bring the weather of the stored metrics up to the provider's current edition."""
     deployment = _deployment(options)
@@ -119,17 +123,18 @@ def _sql(options: Namespace) -> None:
     """Run a SQL statement on the warehouse."""
     deployment = _deployment(options)
     deployment.publish()
-    _deliver(deployment.warehouse.spark.sql(options.statement), options)
+    with deployment.warehouse.using(options.namespace):
+        _deliver(deployment.warehouse.spark.sql(options.statement), options)
 
 
 def _run(options: Namespace) -> None:
     """Run one report or job on an export."""
-    _deliver(entry_points()[options.name](_session(), options.data), options)
+    _deliver(ENTRY_POINTS[options.name](_session(), options.data), options)
 
 
 def _list(options: Namespace) -> None:
     """List what 'run' can run."""
-    for name, function in sorted(entry_points().items()):
+    for name, function in sorted(ENTRY_POINTS.items()):
         print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
 
 
@@ -168,6 +173,7 @@ def _parser() -> ArgumentParser:
     staged.add_argument("--stage", required=True, help="folder of the staged files")
     load = ArgumentParser(add_help=False, parents=[site, staged])
     load.add_argument("--years", type=int, nargs="+", help="years of orders to load; default all")
+    load.add_argument("--name", help="a name by which the load can be withdrawn")
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the result to this new Parquet folder")
     result.add_argument("--rows", type=int, default=20, help="rows to show without --output")
@@ -182,7 +188,11 @@ def _parser() -> ArgumentParser:
 
     command("stage", _stage, export, staged)
     command("load", _load, load)
-    command("refresh", _refresh, load)
+    command("refresh", _refresh, load).add_argument(
+        "--max-broken-share", type=float, help="stop if more raw rows have a null or unlisted id"
+    )
+    command("withdraw", _withdraw, site).add_argument("name")
+    command("reconcile", _reconcile, site, staged, result)
     command("refresh-weather", _refresh_weather, site)
     command("rebuild-metrics", _rebuild_metrics, site)
     command("quarantine", _quarantine, site, result)
@@ -191,8 +201,10 @@ def _parser() -> ArgumentParser:
     follow.add_argument("name", choices=LIVE_TABLES)
     follow.add_argument("--every", help="look for new files at this interval, such as '1 minute'")
     command("pending", _pending, site, result)
-    command("sql", _sql, site, result).add_argument("statement")
+    sql = command("sql", _sql, site, result)
+    sql.add_argument("statement")
+    sql.add_argument("--namespace", choices=LAYERS, default=ANALYTICS, help="for unqualified names")
     run = command("run", _run, export, result)
-    run.add_argument("name", choices=sorted(entry_points()), metavar="name")
+    run.add_argument("name", choices=sorted(ENTRY_POINTS), metavar="name")
     command("list", _list)
     return parser

@@ -17,7 +17,7 @@ PROVIDER_TABLES = ("history_day", "postal_codes")
 PREVIEW_ROWS = 100
 
 _FLAT_VIEW_INPUTS = ("order_detail", "order_header", "truck", "franchise", "truck_location", "menu")
-# A stored view must be SQL text. This is ``plans.orders.flatten`` over the raw tables.
+# The two large tables meet first, so no text has to go through the shuffle.
 _FLAT_VIEW_DEFINITION = """
 SELECT /*+ MERGE(order_detail) */ {columns}
 FROM {raw}.order_detail
@@ -55,17 +55,17 @@ def publish_flat_view(warehouse: Warehouse) -> None:
 
 def pos_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat view, published over an export whose files serve as the raw tables."""
-    warehouse = Warehouse.scratch(spark)
-    attach_export(warehouse, RAW_POS, Export(spark, data_dir), _FLAT_VIEW_INPUTS)
-    publish_flat_view(warehouse)
-    return warehouse.from_catalog(HARMONIZED, FLAT_VIEW)
+    with Warehouse.trial(spark) as warehouse:
+        attach_export(warehouse, RAW_POS, Export(spark, data_dir), _FLAT_VIEW_INPUTS)
+        publish_flat_view(warehouse)
+        return warehouse.from_catalog(HARMONIZED, FLAT_VIEW)
 
 
 def weather_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the provider's postal codes, to see that its data is attached."""
-    warehouse = Warehouse.scratch(spark)
-    attach_export(warehouse, EXTERNAL, Export(spark, data_dir), ["postal_codes"])
-    return warehouse.from_catalog(EXTERNAL, "postal_codes").limit(PREVIEW_ROWS)
+    with Warehouse.trial(spark) as warehouse:
+        attach_export(warehouse, EXTERNAL, Export(spark, data_dir), ["postal_codes"])
+        return warehouse.from_catalog(EXTERNAL, "postal_codes").limit(PREVIEW_ROWS)
 
 
 FLAT_VIEW_SQL = f"SELECT {FLAT_COLUMNS_SQL} FROM ({JOINED_ROWS_SQL})"

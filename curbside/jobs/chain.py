@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.clock import utc_instant
-from curbside.jobs.ledger import ledger_table, run_in_order
+from curbside.jobs.ledger import Ledger
 from curbside.jobs.metrics import Totals, metrics_table, restatements, update_metrics
 from curbside.jobs.orders import orders_table, update_orders
-from curbside.jobs.outcome import Outcome
+from curbside.jobs.outcome import Begin, Outcome, unannounced
+from curbside.jobs.rework import Revisions, rework_orders, rework_weather
 from curbside.plans.city_days import CITY_SALES_SQL, PENDING_ONLY_SALES_SQL, SALES_BY_RUN_SQL
 from curbside.plans.orders import ROWS_BY_RUN_SQL
 from curbside.plans.weather import WEATHER_DAILY_SQL
@@ -20,7 +21,6 @@ from curbside.sources.replay import CUTOVER_SQL, Replay
 from curbside.sources.site import Site
 from curbside.streaming.view_changes import ViewChanges
 from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable
-from curbside.tables.table import Table
 
 ORDERS_TASK = "orders_update_task"
 METRICS_TASK = "daily_city_metrics_update_task"
@@ -35,31 +35,42 @@ class Chain:
     totals: Totals
     orders: KeyedTable
     metrics: KeyedTable
-    ledger: Table
+    ledger: Ledger
+    order_revisions: Revisions
+    city_revisions: Revisions
 
     @classmethod
     def open(cls, site: Site, totals: Totals = Totals.RECOMPUTE) -> Chain:
         """The chain of ``site`` with its lists as they stand, creating the missing tables."""
         warehouse = site.warehouse
+        # Noted before the lists are read, so that a load in between is taken up by the next run.
+        revisions = Revisions.of_orders(warehouse), Revisions.of_cities(warehouse)
         return cls(
             ViewChanges.open(warehouse, MasterLists.read(site.table)),
             WeatherTables.read(site.table),
             totals,
             orders_table(warehouse),
             metrics_table(warehouse),
-            ledger_table(warehouse),
+            Ledger(warehouse),
+            *revisions,
         )
 
-    def update_orders(self) -> Outcome:
-        return update_orders(self.changes, self.orders)
+    def update_orders(self, begin: Begin = unannounced) -> Outcome:
+        """Take up new order rows, and then corrected list entries and withdrawn loads."""
+        outcome = update_orders(self.changes, self.orders, begin)
+        outcome.add(*rework_orders(self.order_revisions, self.changes, self.orders, begin))
+        return outcome
 
-    def update_metrics(self) -> Outcome:
-        return update_metrics(self.orders, self.metrics, self.weather, self.totals)
+    def update_metrics(self, begin: Begin = unannounced) -> Outcome:
+        """Take up changed lines, and then corrections of the city list."""
+        outcome = update_metrics(self.orders, self.metrics, self.weather, self.totals, begin)
+        outcome.add(*rework_weather(self.city_revisions, self.weather, self.metrics, begin))
+        return outcome
 
     def run(self) -> list[Outcome]:
         """Run both jobs on whatever is pending for them, and record that in the ledger."""
         tasks = {ORDERS_TASK: self.update_orders, METRICS_TASK: self.update_metrics}
-        return run_in_order(self.ledger, tasks)
+        return self.ledger.run_in_order(tasks)
 
 
 def replay_chain(replay: Replay, totals: Totals = Totals.RECOMPUTE) -> Chain:
@@ -106,7 +117,9 @@ def task_chain_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "state",
         "rows_in",
         "rows_out",
-        *(utc_instant(name).alias(name) for name in ("started_at", "completed_at")),
+        # A skipped task takes no time: it starts and ends when it is found to have nothing to do.
+        F.coalesce(utc_instant("started_at"), utc_instant("completed_at")).alias("started_at"),
+        utc_instant("completed_at").alias("completed_at"),
     )
 
 
@@ -132,7 +145,7 @@ FROM runs LEFT JOIN work USING (execution, task_name)
 """
 
 RESTATEMENTS_SQL = f"""
-SELECT 2 AS metrics_version, p.date, p.city_name, p.country_desc, p.daily_sales AS published_sales,
+SELECT 2 AS run_number, p.date, p.city_name, p.country_desc, p.daily_sales AS published_sales,
        r.daily_sales AS restated_sales,
        (coalesce(r.daily_sales, 0) - p.daily_sales)::DECIMAL(38,2) AS difference
 FROM (WITH order_detail AS (FROM main.order_detail WHERE landed_at < {CUTOVER_SQL}),

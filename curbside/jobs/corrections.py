@@ -1,7 +1,6 @@
 """Carrying changes of the master lists and of the weather into tables that are already stored.
 
-The chain follows new order rows only. These jobs cover the other inputs, and write just the rows
-whose values change.
+These jobs cover changes that arrive by no load, and write just the rows whose values change.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from curbside.jobs.orders import orders_table
 from curbside.operators.joins import join_nulls_equal
 from curbside.operators.merge import MergeRule
 from curbside.plans.city_days import CITY_METRICS_SQL
-from curbside.plans.orders import read_current_lines, with_owner
+from curbside.plans.orders import LIST_DETAILS, read_current_lines, with_owner
 from curbside.plans.weather import CITY_DAY, WEATHER_COLUMNS, with_weather
 from curbside.session import materialize
 from curbside.sources.export import Export, MasterLists, WeatherTables
@@ -26,20 +25,6 @@ from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable
 from curbside.tables.versions import Version
 from curbside.warehouse import Warehouse
 
-# The columns that an order line copies from the master lists.
-LIST_DETAILS = (
-    "truck_brand_name",
-    "menu_type",
-    "menu_item_name",
-    "primary_city",
-    "region",
-    "country",
-    "franchise_flag",
-    "franchise_id",
-    "franchisee_first_name",
-    "franchisee_last_name",
-)
-
 _UPDATE_ONLY = MergeRule(insert_if="false")
 _UPDATE_CHANGED_WEATHER = MergeRule(
     insert_if="false",
@@ -80,13 +65,18 @@ def apply_list_details(
     return orders.merge(outdated.select("order_detail_id", *details), _UPDATE_ONLY)
 
 
+def renew_weather(metrics: KeyedTable, days: DataFrame, weather: WeatherTables) -> Version:
+    """Give those of the stored ``days`` whose weather is no longer right the current one."""
+    renewed = with_weather(days.select(*CITY_DAY).dropna(), weather)
+    return metrics.merge(renewed, _UPDATE_CHANGED_WEATHER)
+
+
 def refresh_weather(metrics: KeyedTable, weather: WeatherTables) -> DataFrame:
     """Bring the stored weather up to the provider's current edition, without reading any orders.
 
     Returns the table, with ``refreshed`` marking the rows that changed.
     """
-    days = metrics.read().select(*CITY_DAY).dropna()
-    number = metrics.merge(with_weather(days, weather), _UPDATE_CHANGED_WEATHER).number
+    number = renew_weather(metrics, metrics.read(), weather).number
     changed = metrics.changes(number).select(*CITY_DAY, F.lit(True).alias("refreshed"))
     marked = join_nulls_equal(metrics.read(number), changed, CITY_DAY, "left")
     return marked.fillna(False, ["refreshed"])

@@ -1,61 +1,105 @@
-"""The run ledger. It has the columns of ``task_history``, so the monitoring reports run on it."""
+"""The run ledger. It has the columns of ``task_history``, so the monitoring reports run on it.
+
+Every change of state is stored as it happens. Readers therefore see waiting and running tasks, and
+a task whose process dies stays EXECUTING until the next execution cancels it. Times are in UTC.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from typing import Any
 
-from curbside.jobs.outcome import Outcome
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from curbside.jobs.outcome import Begin, Outcome
 from curbside.sources.schemas import SCHEMAS
-from curbside.tables.table import Table
 from curbside.warehouse import OPS, Warehouse
 
 LEDGER = "task_history"
 
+Run = dict[str, Any]
+Task = Callable[[Begin], Outcome]
+
+
+class Ledger:
+    """The ledger of a warehouse; opening it creates it if it is missing."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.table = warehouse.table(OPS, LEDGER)
+        self.table.create(SCHEMAS[LEDGER])
+
+    def read(self) -> DataFrame:
+        """One row per run, in its present state. Later changes don't alter the result."""
+        return self.table.read_latest("run_id")
 
-def ledger_table(warehouse: Warehouse) -> Table:
-    """Open the ledger, creating it if it is missing. Its times are in UTC."""
-    ledger = warehouse.table(OPS, LEDGER)
-    ledger.create(SCHEMAS["task_history"])
-    return ledger
-
-
-def run_in_order(ledger: Table, tasks: Mapping[str, Callable[[], Outcome]]) -> list[Outcome]:
-    """Call ``tasks`` one after another and record each; ``batch_id`` numbers the executions.
-
-    A task that found nothing pending is recorded as SKIPPED. One that raises is recorded as FAILED,
-    and the error goes to the caller before any later task starts.
-    """
-    before = ledger.version().note
-    first_id, execution = before["rows"] + 1, before.get("executions", 0) + 1
-    scheduled, outcomes = _now(), []
-    for run_id, (name, task) in enumerate(tasks.items(), start=first_id):
-        run = {
-            "run_id": run_id,
-            "root_run_id": first_id,
-            "parent_run_id": run_id - 1 if run_id > first_id else None,
-            "task_name": name,
-            "state": "FAILED",
-            "scheduled_time": scheduled,
-            "started_at": _now(),
-            "batch_id": execution,
-        }
-        try:
-            outcome = task()
-            state = "SUCCEEDED" if outcome.rows_in else "SKIPPED"
-            run.update(state=state, rows_in=outcome.rows_in, rows_out=outcome.rows_out)
+    def publish(self) -> None:
+        """Give :meth:`read` a name in the catalog."""
+        self.warehouse.publish_table(OPS, LEDGER, latest_by="run_id")
+
+    def run_in_order(self, tasks: Mapping[str, Task]) -> list[Outcome]:
+        """Call ``tasks`` one after another as one execution, which ``batch_id`` numbers.
+
+        A task is EXECUTING once it says that it has work, and SKIPPED if it never does. If one
+        raises, it is FAILED, those after it are CANCELLED, and the error goes to the caller.
+        """
+        runs, outcomes = self._schedule(list(tasks)), []
+        for position, (run, task) in enumerate(zip(runs, tasks.values())):
+            try:
+                outcome = task(lambda: self._begin(run))
+            except Exception:
+                cancelled = (_ended(later, "CANCELLED") for later in runs[position + 1 :])
+                self.record(_ended(run, "FAILED"), *cancelled)
+                raise
+            run.update(rows_in=outcome.rows_in, rows_out=outcome.rows_out)
+            self.record(_ended(run, "SUCCEEDED" if run["state"] == "EXECUTING" else "SKIPPED"))
             outcomes.append(outcome)
-        finally:
-            _record(ledger, {**run, "completed_at": _now()})
-    return outcomes
+        return outcomes
+
+    def record(self, *runs: Run, **counters: int) -> None:
+        """Store the new states of ``runs`` in one commit, whose note lists all unfinished runs."""
+        schema = ArrayType(SCHEMAS[LEDGER])
+        parsed = F.from_json(F.lit(json.dumps(runs)), schema, {"mode": "FAILFAST"})
+        rows = self.table.spark.range(1, numPartitions=1).select(F.inline(parsed))
+        known = {run["run_id"]: run for run in (*self._unfinished(), *runs)}
+        unfinished = [run for run in known.values() if "completed_at" not in run]
+        self.table.append(rows, unfinished=unfinished, **counters)
+
+    def _schedule(self, names: list[str]) -> list[Run]:
+        """Cancel what an earlier execution left unfinished, and plan a run of each task."""
+        note = self.table.version().note
+        first_id, execution, now = note.get("runs", 0) + 1, note.get("executions", 0) + 1, _now()
+        runs = [
+            {
+                "run_id": run_id,
+                "root_run_id": first_id,
+                "parent_run_id": run_id - 1 if run_id > first_id else None,
+                "task_name": name,
+                "state": "SCHEDULED",
+                "scheduled_time": now,
+                "batch_id": execution,
+            }
+            for run_id, name in enumerate(names, start=first_id)
+        ]
+        abandoned = (_ended(run, "CANCELLED") for run in self._unfinished())
+        self.record(*abandoned, *runs, runs=runs[-1]["run_id"], executions=execution)
+        return runs
+
+    def _begin(self, run: Run) -> None:
+        if run["state"] == "SCHEDULED":
+            run.update(state="EXECUTING", started_at=_now())
+            self.record(run)
+
+    def _unfinished(self) -> list[Run]:
+        return self.table.version().note.get("unfinished", [])
 
 
-def _record(ledger: Table, run: Mapping[str, Any]) -> None:
-    names = SCHEMAS["task_history"].names
-    select = "SELECT " + ", ".join(f":{name} AS {name}" for name in names)
-    row = ledger.spark.sql(select, args={name: run.get(name) for name in names})
-    ledger.append(row, executions=run["batch_id"])
+def _ended(run: Run, state: str) -> Run:
+    return {**run, "state": state, "completed_at": _now()}
 
 
 def _now() -> str:

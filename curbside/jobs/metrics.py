@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from curbside.functions.exact import money, sum_money
-from curbside.jobs.outcome import Outcome
+from curbside.jobs.outcome import Begin, Outcome, unannounced
 from curbside.operators.joins import join_nulls_equal
-from curbside.operators.merge import CHANGE_TYPE, INSERT, MergeRule
+from curbside.operators.merge import CHANGE_TYPE, DELETE, INSERT, MergeRule
 from curbside.operators.narrowing import on_dates
 from curbside.plans.city_days import city_day_of_line, city_sales
 from curbside.plans.orders import read_current_lines
@@ -23,8 +23,8 @@ from curbside.session import cached
 from curbside.sources.export import Export, WeatherTables
 from curbside.sources.schemas import BIGINT, DATE, TEXT, columns
 from curbside.streaming.runner import drain, for_each_batch
-from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable, Layout
-from curbside.tables.table import VERSION_COLUMN, Batch
+from curbside.tables.keyed import AUDIT_COLUMN, RUN_COLUMN, KeyedTable, Layout
+from curbside.tables.table import Batch
 from curbside.tables.versions import Version
 from curbside.warehouse import ANALYTICS, Warehouse
 
@@ -99,13 +99,14 @@ def update_metrics(
     metrics: KeyedTable,
     weather: WeatherTables,
     totals: Totals = Totals.RECOMPUTE,
+    begin: Begin = unannounced,
 ) -> Outcome:
     """Refresh the city days that the pending changes of ``orders`` touch, which consumes them."""
     outcome = Outcome(METRICS)
 
     def refresh(touches: DataFrame, batch: Batch) -> None:
         touched = touches.groupBy(*CITY_DAY).agg(
-            F.expr("count_if(lines > 0) AS changes"),
+            F.expr("count_if(is_counted) AS changes"),
             F.sum("lines").alias("line_count"),
             sum_money("price").alias("daily_sales"),
         )
@@ -113,6 +114,7 @@ def update_metrics(
             pending = _changes_per_date(touched)
             if not pending:
                 return
+            begin()
             dates = list(pending)
             sales = _recomputed(touched, orders, dates) if totals is Totals.RECOMPUTE else touched
             readings = weather.history_day.where(on_dates("date_valid_std", dates))
@@ -131,7 +133,7 @@ def restatements(metrics: KeyedTable) -> DataFrame:
         metrics.changes()
         .where(f"{CHANGE_TYPE} != '{INSERT}' AND daily_sales IS DISTINCT FROM previous_daily_sales")
         .select(
-            F.col(VERSION_COLUMN).alias("metrics_version"),
+            F.col(RUN_COLUMN).alias("run_number"),
             *CITY_DAY,
             F.col("previous_daily_sales").alias("published_sales"),
             F.col("daily_sales").alias("restated_sales"),
@@ -147,14 +149,20 @@ def with_sales_text(metrics: DataFrame) -> DataFrame:
 
 def _touches(changes: DataFrame, totals: Totals) -> DataFrame:
     """A row that adds each changed line to its city day, and one that takes its old values out."""
-    added = F.struct(*city_day_of_line(), "price", F.expr("1 AS lines"))
+    is_new, is_gone = F.col(CHANGE_TYPE) == INSERT, F.col(CHANGE_TYPE) == DELETE
+    added = F.struct(
+        *city_day_of_line(), "price", F.expr("1 AS lines"), F.expr("true AS is_counted")
+    )
     if totals is Totals.PENDING_ONLY:
-        return changes.select(F.inline(F.array(added)))
+        return changes.where(~is_gone).select(F.inline(F.array(added)))
     taken_out = F.struct(
-        *city_day_of_line("previous_"), F.expr("-previous_price AS price"), F.expr("-1 AS lines")
+        *city_day_of_line("previous_"),
+        F.expr("-previous_price AS price"),
+        F.expr("-1 AS lines"),
+        is_gone.alias("is_counted"),
     )
-    if_new = F.when(F.col(CHANGE_TYPE) == INSERT, F.array(added))
-    return changes.select(F.inline(if_new.otherwise(F.array(added, taken_out))))
+    one_sided = F.when(is_new, F.array(added)).when(is_gone, F.array(taken_out))
+    return changes.select(F.inline(one_sided.otherwise(F.array(added, taken_out))))
 
 
 def _changes_per_date(touched: DataFrame) -> dict[date | None, int]:

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbside.jobs.outcome import Outcome
+from curbside.jobs.outcome import Begin, Outcome, unannounced
 from curbside.operators.merge import CHANGE_TYPE, MergeRule
 from curbside.plans.city_days import LINE_CITY_DAY
-from curbside.plans.orders import FLAT_COLUMNS, FLAT_SCHEMA, LANDED_COLUMNS
+from curbside.plans.orders import FLAT_COLUMNS, FLAT_SCHEMA, LANDED_COLUMNS, describe
 from curbside.plans.view_delta import ViewDelta
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import WALL_CLOCK, columns
 from curbside.streaming.runner import drain, for_each_batch
 from curbside.streaming.view_changes import ViewChanges
-from curbside.tables.keyed import KeyedTable, Layout
-from curbside.tables.table import VERSION_COLUMN, Batch
-from curbside.tables.versions import Version
+from curbside.tables.keyed import RUN_COLUMN, KeyedTable, Layout
+from curbside.tables.table import Batch
 from curbside.warehouse import HARMONIZED, Warehouse
 
 ORDERS = "orders"
@@ -44,23 +45,25 @@ def orders_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table(HARMONIZED, ORDERS, ORDERS_LAYOUT)
 
 
-def update_orders(changes: ViewChanges, orders: KeyedTable) -> Outcome:
-    """Upsert the flat view's pending changes into ``orders``, which consumes them."""
+def update_orders(changes: ViewChanges, orders: KeyedTable, begin: Begin = unannounced) -> Outcome:
+    """Upsert the flat view's pending changes into ``orders``, which consumes them.
+
+    New files that give the view no row are consumed without a write to the table.
+    """
     outcome = Outcome(ORDERS)
 
     def upsert(delta: ViewDelta, number: int) -> None:
-        note = upsert_delta(orders, delta, Batch("view_changes", number)).note
+        if not delta.has_rows():
+            return
+        begin()
+        batch, details = Batch("view_changes", number), partial(describe, masters=delta.masters)
+        note = orders.merge(delta.newest_rows(), KEEP_NEWEST, batch, ["view_rows"], details).note
         outcome.add(note["tallies"]["view_rows"], sum(note["written"].values()))
 
     drain(changes.consumer(upsert))
     return outcome
 
 
-def upsert_delta(orders: KeyedTable, delta: ViewDelta, batch: Batch) -> Version:
-    """Write every line that gained a row in the view."""
-    return orders.merge(delta.newest_rows(), KEEP_NEWEST, batch, tally=["view_rows"])
-
-
 def replay_orders(replay: Replay) -> KeyedTable:
     """Run the orders job after each load of ``replay``."""
     changes = ViewChanges.open(replay.warehouse, replay.export.masters())
@@ -79,7 +82,7 @@ def orders_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a job that follows the orders table receives over the bulk load and the increment."""
     replay = Replay.in_two(Export(spark, data_dir))
     changes = replay_orders(replay).change_stream()
-    shown = changes.selectExpr(f"{VERSION_COLUMN} AS run_number", CHANGE_TYPE, *FLAT_COLUMNS)
+    shown = changes.selectExpr(f"{RUN_COLUMN} AS run_number", CHANGE_TYPE, *FLAT_COLUMNS)
     received = replay.warehouse.table(HARMONIZED, "order_changes")
     drain(for_each_batch(shown, received, "order_changes", received.append))
     return received.read()

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+# A job calls this when it has found pending changes, before it writes anything.
+Begin = Callable[[], None]
+
+
+def unannounced() -> None:
+    """The ``Begin`` of a run that no ledger records."""
+
 
 @dataclass
 class Outcome:

@@ -16,7 +16,7 @@ from curbside.functions.exact import sum_counts, sum_money
 from curbside.operators.columns import quoted
 from curbside.session import concurrently, scratch_folder
 from curbside.sources.export import Export
-from curbside.sources.schemas import SCHEMAS
+from curbside.sources.schemas import LIST_IDS, SCHEMAS
 from curbside.sources.stage import Stage, copy_into
 from curbside.tables.table import Table
 from curbside.warehouse import RAW_CUSTOMER, RAW_POS, Warehouse
@@ -57,22 +57,24 @@ class RawTable:
         table = self.stored(warehouse)
         return table.read_latest(self.entry_id, version) if self.entry_id else table.read(version)
 
+    def publish(self, warehouse: Warehouse) -> None:
+        """Give :meth:`read` a name in the catalog, tagged with a JSON comment."""
+        tag = json.dumps({"loaded_by": f"curbside {__version__}", "source": self.folder})
+        warehouse.publish_table(self.layer, self.name, self.entry_id, tag)
+
 
 RAW_TABLES = {
     table.name: table
     for table in (
         RawTable("order_detail", by_year=True),
         RawTable("order_header", by_year=True),
-        RawTable("truck", entry_id="truck_id"),
-        RawTable("franchise", entry_id="franchise_id"),
-        RawTable("truck_location", entry_id="location_id"),
-        RawTable("menu", entry_id="menu_item_id"),
-        RawTable("country_city"),
+        *(RawTable(name, entry_id=entry_id) for name, entry_id in LIST_IDS.items()),
         RawTable("customer_loyalty", area="customer", layer=RAW_CUSTOMER),
     )
 }
 ALL_RAW_TABLES = tuple(RAW_TABLES.values())
 YEARLY_RAW_TABLES = tuple(table for table in ALL_RAW_TABLES if table.by_year)
+LIST_UPDATES = RawTable("list_update", by_year=True)
 
 # The id and the amount by which a load of each order table is checked.
 _CONTROL_COLUMNS = {
@@ -99,18 +101,20 @@ def load_raw_tables(
     stage: Stage,
     years: Sequence[int] | None = None,
     tables: Sequence[RawTable] = ALL_RAW_TABLES,
+    name: str | None = None,
 ) -> dict[str, int]:
-    """Load the new staged files, of ``years`` or of all; return the rows added per table."""
+    """Load the new staged files, of ``years`` or of all; return the rows added per table.
+
+    A load that has a ``name`` can be withdrawn by it.
+    """
     warehouse.create_namespaces(*{table.layer for table in tables})
 
     def load(table: RawTable) -> int:
         stored = table.stored(warehouse)
-        added = copy_into(stored, stage, table.folders(years))
+        added = copy_into(stored, stage, table.folders(years), name=name)
         # A table that has had no files yet must still exist for the jobs that read it.
         stored.create(SCHEMAS[table.name])
-        warehouse.publish_table(table.layer, table.name)
-        tag = {"loaded_by": f"curbside {__version__}", "source": f"{stage.location}/{table.folder}"}
-        warehouse.comment(table.layer, table.name, json.dumps(tag))
+        table.publish(warehouse)
         log.info("%s: %d rows added, columns %s", table.name, added, stored.schema.names)
         return added
 
@@ -162,18 +166,18 @@ def scratch_stage(export: Export, tables: Sequence[RawTable] = ALL_RAW_TABLES) -
 
 def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load a new warehouse from an export and count what arrived."""
-    warehouse = Warehouse.scratch(spark)
-    load_raw_tables(warehouse, scratch_stage(Export(spark, data_dir)), BULK_YEARS)
-    return raw_inventory(warehouse)
+    with Warehouse.trial(spark) as warehouse:
+        load_raw_tables(warehouse, scratch_stage(Export(spark, data_dir)), BULK_YEARS)
+        return raw_inventory(warehouse)
 
 
 def raw_load_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals after the bulk load and the increment, which is asked for twice."""
-    warehouse = Warehouse.scratch(spark)
     stage = scratch_stage(Export(spark, data_dir), YEARLY_RAW_TABLES)
-    for years in (BULK_YEARS, INCREMENT_YEARS, INCREMENT_YEARS):
-        load_raw_tables(warehouse, stage, years, YEARLY_RAW_TABLES)
-    return control_totals(warehouse)
+    with Warehouse.trial(spark) as warehouse:
+        for years in (BULK_YEARS, INCREMENT_YEARS, INCREMENT_YEARS):
+            load_raw_tables(warehouse, stage, years, YEARLY_RAW_TABLES)
+        return control_totals(warehouse)
 
 
 RAW_INVENTORY_SQL = " UNION ALL ".join(

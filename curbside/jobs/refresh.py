@@ -9,34 +9,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.jobs.catalog import PROVIDER_TABLES, attach_export, publish_flat_view, set_up
 from curbside.jobs.chain import Chain
-from curbside.jobs.corrections import apply_list_details
-from curbside.jobs.ledger import LEDGER, ledger_table
+from curbside.jobs.ledger import LEDGER, Ledger
 from curbside.jobs.metrics import METRICS, METRICS_LAYOUT, Totals
-from curbside.jobs.orders import ORDERS, ORDERS_LAYOUT, upsert_delta
+from curbside.jobs.orders import ORDERS, ORDERS_LAYOUT
 from curbside.jobs.outcome import Outcome
 from curbside.jobs.raw_tables import (
     ALL_RAW_TABLES,
     BULK_YEARS,
     INCREMENT_YEARS,
+    LIST_UPDATES,
     RAW_TABLES,
+    YEARLY_RAW_TABLES,
+    RawTable,
     load_raw_tables,
     scratch_stage,
 )
+from curbside.jobs.rework import apply_list_updates
 from curbside.plans.city_days import CITY_METRICS_SQL
-from curbside.plans.view_delta import ViewDelta
-from curbside.sources.export import Export, MasterLists
+from curbside.plans.raw_quality import require_links
+from curbside.session import concurrently
+from curbside.sources.export import Export
 from curbside.sources.stage import Stage
-from curbside.tables.table import Batch
-from curbside.warehouse import ANALYTICS, EXTERNAL, HARMONIZED, OPS, Warehouse
+from curbside.warehouse import ANALYTICS, EXTERNAL, HARMONIZED, Warehouse
 
 
 @dataclass(frozen=True)
 class Deployment:
-    """A warehouse together with the folder in which the weather provider shares its tables."""
+    """A warehouse together with the folder in which the weather provider shares its tables.
+
+    With ``max_broken_share``, a refresh stops after its load if more of the raw rows than that have
+    a null or unlisted id. The load can then be withdrawn before it reaches any result.
+    """
 
     warehouse: Warehouse
     provider: Export
     totals: Totals = Totals.RECOMPUTE
+    max_broken_share: float | None = None
 
     def table(self, name: str) -> DataFrame:
         """A raw table, or one of the provider's."""
@@ -49,54 +57,64 @@ class Deployment:
         if name in PROVIDER_TABLES:
             return self.provider.stream(name)
         if name == LEDGER:
-            return ledger_table(self.warehouse).stream()
+            return Ledger(self.warehouse).table.stream()
         return RAW_TABLES[name].stored(self.warehouse).stream()
 
     def chain(self) -> Chain:
         """The chain over the raw tables as they are now. They must have been loaded."""
         return Chain.open(self, self.totals)
 
-    def refresh(self, stage: Stage, years: Sequence[int] | None = None) -> list[Outcome]:
-        """Load what is new in ``stage`` and carry it through to the metrics.
+    def load(
+        self, stage: Stage, years: Sequence[int] | None = None, name: str | None = None
+    ) -> dict[str, int]:
+        """Load what is new in ``stage`` and bring the lists up to date; returns the rows added."""
+        has_updates = bool(stage.locate(self.warehouse.spark, [LIST_UPDATES.folder]))
+        tables = (*ALL_RAW_TABLES, LIST_UPDATES) if has_updates else ALL_RAW_TABLES
+        added = load_raw_tables(self.warehouse, stage, years, tables, name)
+        if has_updates:
+            apply_list_updates(self.warehouse, LIST_UPDATES.stored(self.warehouse))
+            self._publish_raw([table for table in ALL_RAW_TABLES if table.entry_id])
+        return added
+
+    def refresh(
+        self, stage: Stage, years: Sequence[int] | None = None, name: str | None = None
+    ) -> list[Outcome]:
+        """:meth:`load`, and carry new orders and corrected list entries through to the metrics.
 
         Whatever is missing is created on the way, and with nothing new nothing changes.
         """
         set_up(self.warehouse)
-        load_raw_tables(self.warehouse, stage, years)
+        self.load(stage, years, name)
+        if self.max_broken_share is not None:
+            require_links(self.table, self.max_broken_share)
         self._publish_inputs()
-        chain = self.chain()
-        self._follow_lists(chain)
-        outcomes = chain.run()
-        self._publish_results()
-        return outcomes
+        return self._run_chain()
+
+    def withdraw(self, name: str) -> list[Outcome]:
+        """Take the order rows of the load ``name`` out again, and out of all that rests on them.
+
+        Its files count as not loaded from then on. Live tables don't follow a withdrawal.
+        """
+        set_up(self.warehouse)
+        for table in YEARLY_RAW_TABLES:
+            table.stored(self.warehouse).withdraw(name)
+        self._publish_raw(YEARLY_RAW_TABLES)
+        return self._run_chain()
 
     def publish(self) -> None:
         """Enter all tables, views and functions in the catalog without running any job."""
         set_up(self.warehouse)
-        for table in ALL_RAW_TABLES:
-            self.warehouse.publish_table(table.layer, table.name)
+        self._publish_raw(ALL_RAW_TABLES)
         self._publish_inputs()
         self._publish_results()
 
-    def _follow_lists(self, chain: Chain) -> None:
-        """After a load of master lists, correct the stored lines and add those that only now join.
+    def _run_chain(self) -> list[Outcome]:
+        outcomes = self.chain().run()
+        self._publish_results()
+        return outcomes
 
-        Both steps can be repeated without harm, so the lists' versions are recorded last.
-        """
-        warehouse = self.warehouse
-        lists = (table for table in ALL_RAW_TABLES if table.entry_id)
-        versions = {table.name: table.stored(warehouse).version().number for table in lists}
-        progress, edition = warehouse.log(HARMONIZED, "list_editions"), sum(versions.values())
-        last = progress.latest()
-        if last and last.number == edition:
-            return
-        if last:
-            before = MasterLists.read(lambda n: RAW_TABLES[n].read(warehouse, last.note[n]))
-            lines, headers = self.table("order_detail"), self.table("order_header")
-            gained = ViewDelta.of_new_entries(lines, headers, before, chain.changes.masters)
-            apply_list_details(chain.orders, chain.changes.masters)
-            upsert_delta(chain.orders, gained, Batch("lists", edition))
-        progress.publish(progress.draft(), edition, versions)
+    def _publish_raw(self, tables: Sequence[RawTable]) -> None:
+        concurrently(self.warehouse.spark, lambda table: table.publish(self.warehouse), tables)
 
     def _publish_inputs(self) -> None:
         attach_export(self.warehouse, EXTERNAL, self.provider, PROVIDER_TABLES)
@@ -105,16 +123,17 @@ class Deployment:
     def _publish_results(self) -> None:
         self.warehouse.publish_keyed_table(HARMONIZED, ORDERS, ORDERS_LAYOUT)
         self.warehouse.publish_keyed_table(ANALYTICS, METRICS, METRICS_LAYOUT)
-        self.warehouse.publish_table(OPS, LEDGER)
+        Ledger(self.warehouse).publish()
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a new warehouse that is refreshed with the bulk years, then the increment."""
     export = Export(spark, data_dir)
-    deployment, stage = Deployment(Warehouse.scratch(spark), export), scratch_stage(export)
-    for years in (BULK_YEARS, INCREMENT_YEARS):
-        deployment.refresh(stage, years)
-    return deployment.chain().metrics.read()
+    with Warehouse.trial(spark) as warehouse:
+        deployment, stage = Deployment(warehouse, export), scratch_stage(export)
+        for years in (BULK_YEARS, INCREMENT_YEARS):
+            deployment.refresh(stage, years)
+        return deployment.chain().metrics.read()
 
 
 _LOADED_SQL = f"year(landed_at) IN {BULK_YEARS + INCREMENT_YEARS}"

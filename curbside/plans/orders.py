@@ -48,8 +48,23 @@ FLAT_SCHEMA = columns(
     order_total=MONEY,
 )
 FLAT_COLUMNS = tuple(FLAT_SCHEMA.names)
+# The columns that a line copies from the master lists.
+LIST_DETAILS = (
+    "truck_brand_name",
+    "menu_type",
+    "menu_item_name",
+    "primary_city",
+    "region",
+    "country",
+    "franchise_flag",
+    "franchise_id",
+    "franchisee_first_name",
+    "franchisee_last_name",
+)
 # When the two halves of a flat row arrived. Versions of a line compare by these, in this order.
 LANDED_COLUMNS = ("line_landed_at", "header_landed_at")
+# What a stored line has of the two order tables; none of it is text.
+ORDER_COLUMNS = tuple(name for name in FLAT_COLUMNS + LANDED_COLUMNS if name not in LIST_DETAILS)
 
 
 def join_on_order(rows: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
@@ -78,14 +93,6 @@ def with_owner(rows: DataFrame, masters: MasterLists) -> DataFrame:
     return rows.join(_trucks(masters), "truck_id").join(owners, "franchise_id", "left")
 
 
-def flatten(lines: DataFrame, headers: DataFrame, masters: MasterLists) -> DataFrame:
-    """Every delivered line with every delivered version of its header; repeated rows multiply.
-
-    The two large tables meet first, so no text has to go through the shuffle.
-    """
-    return with_list_entries(join_on_order(lines, headers), masters)
-
-
 def with_list_entries(lines: DataFrame, masters: MasterLists) -> DataFrame:
     """The flat rows of lines that carry a header: one for each combination of list entries."""
     return (
@@ -144,23 +151,26 @@ def with_current_header(lines: DataFrame, headers: DataFrame, masters: MasterLis
     return join_on_order(joinable_lines(lines, masters), current_headers(headers, masters))
 
 
-def describe(lines: DataFrame, masters: MasterLists, *also: str) -> DataFrame:
-    """One flat row for each joinable line that carries a header, with its landing times."""
+def describe(lines: DataFrame, masters: MasterLists) -> DataFrame:
+    """Fill in the ``LIST_DETAILS``, with nulls for ids that aren't listed. No row multiplies."""
+    owners = franchisees(masters.franchise).dropDuplicates(["franchise_id"])
     return (
-        with_owner(lines, masters)
-        .join(masters.menu, "menu_item_id")
-        .selectExpr(*flat_expressions(FLAT_COLUMNS), *LANDED_COLUMNS, *also)
+        lines.drop(*LIST_DETAILS)
+        .join(_trucks(masters), "truck_id", "left")
+        .join(owners, "franchise_id", "left")
+        .join(masters.menu, "menu_item_id", "left")
     )
 
 
 def current_lines(lines: DataFrame, headers: DataFrame, masters: MasterLists) -> DataFrame:
     """One flat row per order line: its newest joinable version with the newest joinable header.
 
-    This equals picking the newest row of :func:`flatten`, but headers are reduced before the join,
+    This equals picking the newest row of the flat view, but headers are reduced before the join,
     so versions and copies never multiply, and text is attached only after both shuffles.
     """
     joined = with_current_header(lines, headers, masters)
-    return describe(latest(joined, "order_detail_id", by="line_landed_at"), masters)
+    described = describe(latest(joined, "order_detail_id", by="line_landed_at"), masters)
+    return described.selectExpr(*flat_expressions(FLAT_COLUMNS), *LANDED_COLUMNS)
 
 
 def mark_changed_lines(

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.functions.exact import ratio
+from curbside.operators.joins import mark_listed
 from curbside.operators.profile import profile_columns
 from curbside.operators.spelling import nearest_name
 from curbside.session import concurrently
@@ -17,6 +19,8 @@ from curbside.sources.schemas import RAW_TABLE_NAMES, SCHEMAS
 # The columns that hold a city's name as somebody typed it.
 CITY_COLUMNS = {"truck": "primary_city", "history_day": "city_name", "customer_loyalty": "city"}
 MAX_TYPOS = 3
+# Some ids are always missing or late. A greater share than this points to a bad load.
+MAX_BROKEN_SHARE = 0.05
 # The links that the flat view follows: from a table, by a column, to the table that lists it.
 LINKS = (
     ("order_detail", "order_id", "order_header"),
@@ -48,26 +52,46 @@ def unlisted_cities(spellings: Mapping[str, DataFrame], country_city: DataFrame)
     return suggestions.withColumnRenamed("nearest", "suggested_city")
 
 
-def check_links(spark: SparkSession, table: Callable[[str], DataFrame]) -> DataFrame:
-    """For each of the ``LINKS``, whether any id is null and whether any is not listed."""
+def check_links(
+    table: Callable[[str], DataFrame], max_share: float = MAX_BROKEN_SHARE
+) -> DataFrame:
+    """For each of the ``LINKS``, the rows whose id is null or not listed.
+
+    A link ``passes`` if they are at most ``max_share`` of its rows. ``has_list`` tells a list that
+    is missing altogether from one that has gaps.
+    """
 
     def check(source: str, key: str, target: str) -> DataFrame:
-        ids = table(source).select(key)
-        unlisted = ids.dropna().distinct().join(table(target).select(key), key, "left_anti")
-        return spark.range(1, numPartitions=1).select(
+        ids = mark_listed(table(source).groupBy(key).count(), table(target), key, "is_listed")
+        counts = ids.selectExpr(
+            "zeroifnull(sum(count)) AS row_count",
+            f"zeroifnull(sum(IF({key} IS NULL, count, 0))) AS null_ids",
+            f"zeroifnull(sum(IF({key} IS NULL OR is_listed, 0, count))) AS unlisted_ids",
+        )
+        share = F.zeroifnull(ratio(F.expr("null_ids + unlisted_ids"), "row_count"))
+        return counts.select(
             F.lit(source).alias("table_name"),
             F.lit(key).alias("column_name"),
             F.lit(target).alias("listed_in"),
-            ids.where(F.isnull(key)).exists().alias("has_null_ids"),
-            unlisted.exists().alias("has_unlisted_ids"),
+            table(target).exists().alias("has_list"),
+            *counts.columns,
+            share.alias("broken_share"),
+            (share <= max_share).alias("passes"),
         )
 
     return reduce(DataFrame.union, (check(*link) for link in LINKS))
 
 
+def require_links(table: Callable[[str], DataFrame], max_share: float) -> None:
+    """Raise a ValueError unless all links pass :func:`check_links`."""
+    if failed := check_links(table, max_share).where("NOT passes").collect():
+        named = (f"{row.table_name}.{row.column_name} ({row.broken_share:.1%})" for row in failed)
+        raise ValueError(f"too many ids are null or not listed: {', '.join(named)}")
+
+
 def raw_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each of the flat view's five joins would drop rows, to decide if a load may go on."""
-    return check_links(spark, Export(spark, data_dir).table)
+    """How many rows each of the flat view's five joins would drop, and whether that is normal."""
+    return check_links(Export(spark, data_dir).table)
 
 
 def raw_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +131,13 @@ COMPLETE_LINES_SQL = "SELECT * FROM order_detail WHERE COLUMNS(*) IS NOT NULL"
 
 LINK_CHECK_SQL = " UNION ALL ".join(
     f"""
+    SELECT *, (null_ids + unlisted_ids) / greatest(row_count, 1) AS broken_share,
+           broken_share <= {MAX_BROKEN_SHARE} AS passes FROM (
     SELECT '{source}' AS table_name, '{key}' AS column_name, '{target}' AS listed_in,
-           EXISTS (FROM {source} WHERE {key} IS NULL) AS has_null_ids,
-           EXISTS (FROM {source} ANTI JOIN {target} USING ({key}) WHERE {key} IS NOT NULL)
-               AS has_unlisted_ids
+           EXISTS (FROM {target}) AS has_list, count(*) AS row_count,
+           count(*) - count({key}) AS null_ids,
+           (SELECT count({key}) FROM {source} ANTI JOIN {target} USING ({key})) AS unlisted_ids
+    FROM {source})
     """
     for source, key, target in LINKS
 )

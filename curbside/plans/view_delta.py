@@ -7,15 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.joins import mark_listed
 from curbside.operators.latest import latest_with_totals
 from curbside.plans.orders import (
-    FLAT_COLUMNS,
-    LANDED_COLUMNS,
-    describe,
+    ORDER_COLUMNS,
+    flat_expressions,
     join_on_order,
+    joinable_headers,
     joinable_lines,
-    owned_trucks,
     weighted_headers,
     with_list_entries,
 )
@@ -34,20 +32,6 @@ class ViewDelta:
     headers: DataFrame
     masters: MasterLists
 
-    @classmethod
-    def of_new_entries(
-        cls, lines: DataFrame, headers: DataFrame, before: MasterLists, after: MasterLists
-    ) -> ViewDelta:
-        """The rows that the view gains from ids that are listed ``after`` but not ``before``."""
-        items = mark_listed(lines, before.menu, "menu_item_id", "had_item")
-        trucks = mark_listed(headers, owned_trucks(before), "truck_id", "had_truck")
-        places = mark_listed(trucks, before.truck_location, "location_id", "had_location")
-        return cls(
-            items.selectExpr(*lines.columns, "NOT had_item AS is_new"),
-            places.selectExpr(*headers.columns, "NOT (had_truck AND had_location) AS is_new"),
-            after,
-        )
-
     def rows(self) -> DataFrame:
         """Every gained row, as often as the view has it."""
         headers = self.headers.withColumnRenamed("is_new", "header_is_new")
@@ -57,7 +41,8 @@ class ViewDelta:
     def newest_rows(self) -> DataFrame:
         """The newest row of each line that gained any; ``view_rows`` counts what it gained.
 
-        The count is worked out from weights, so copies and versions never multiply.
+        The count is worked out from weights, so copies and versions never multiply. The rows have
+        no list details yet; those are attached as they are written.
         """
         orders = latest_with_totals(
             weighted_headers(self.headers, self.masters),
@@ -67,7 +52,7 @@ class ViewDelta:
             new_copies="sum(IF(is_new, copies, 0))",
         ).drop("is_new")
         joined = join_on_order(joinable_lines(self.lines, self.masters), orders)
-        kept = [name for name in joined.columns if name in FLAT_COLUMNS + LANDED_COLUMNS]
+        kept = [name for name in joined.columns if name in ORDER_COLUMNS]
         gained = joined.selectExpr(*kept, "IF(is_new, copies, new_copies) AS view_rows")
         newest = latest_with_totals(
             gained.where("view_rows > 0"),
@@ -75,7 +60,7 @@ class ViewDelta:
             by="line_landed_at",
             view_rows="sum(view_rows)",
         )
-        return describe(newest, self.masters, "view_rows")
+        return newest.selectExpr(*flat_expressions(ORDER_COLUMNS), "view_rows")
 
     def rows_per_date(self) -> DataFrame:
         """The number of gained rows for each order date, counted without producing them."""
@@ -92,4 +77,10 @@ class ViewDelta:
         )
 
     def has_rows(self) -> bool:
-        return not self.rows_per_date().isEmpty()
+        """Whether the view gained any row, which takes only the order ids to tell."""
+        kept = "order_id", "is_new"
+        lines = joinable_lines(self.lines, self.masters).selectExpr(*kept, "1 AS side")
+        headers = joinable_headers(self.headers, self.masters).selectExpr(*kept, "2 AS side")
+        both = lines.union(headers).dropna()
+        gains = F.expr("min(side) < max(side) AND any(is_new) AS gains")
+        return not both.groupBy("order_id").agg(gains).where("gains").isEmpty()

@@ -2,29 +2,31 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from itertools import groupby
 from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from curbside.jobs.chain import METRICS_TASK, ORDERS_TASK, Chain
+from curbside.jobs.chain import CHAIN_LEDGER_SQL, METRICS_TASK, ORDERS_TASK, Chain
 from curbside.jobs.corrections import apply_list_details, refresh_weather, respell_cities
-from curbside.jobs.ledger import ledger_table, run_in_order
+from curbside.jobs.ledger import Ledger
+from curbside.jobs.ledger_drill import chain_live_ledger, watch_execution
 from curbside.jobs.metrics import Totals, metrics_table, update_metrics, with_sales_text
-from curbside.jobs.outcome import Outcome
 from curbside.jobs.restart_drill import interrupt
 from curbside.plans.city_days import CITY_METRICS_SQL
-from curbside.plans.monitoring import finished_graphs
+from curbside.plans.monitoring import finished_graphs, open_graphs, scheduled_runs, stalled_runs
 from curbside.plans.orders import CURRENT_LINES_SQL
 from curbside.sources.export import Export
 from curbside.sources.replay import ORDER_TABLES
 from curbside.streaming.view_changes import peek
-from curbside.tables.keyed import AUDIT_COLUMN, KeyedTable
+from curbside.tables.keyed import AUDIT_COLUMN
 from curbside.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import LISTS, deliver, header, line, raw_table, reading, table, weather
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, fetch, rows_of
 
 MAY_1 = date(2021, 5, 1)
 
@@ -59,6 +61,7 @@ def test_a_line_waits_for_its_header_and_peeking_consumes_nothing(feeds, open_ch
     deliver(feeds.lines, line(1, 1), line(1, 1))
     assert not chain.changes.pending().has_rows()
     assert chain.update_orders().rows_in == 0
+    assert chain.orders.version().number == 0 and chain.changes.position().lines == 1
 
     deliver(feeds.headers, header(1, "2030-01-01"))
     assert chain.changes.pending().has_rows()
@@ -137,7 +140,7 @@ def test_a_moved_order_empties_its_day_and_an_idle_run_changes_nothing(feeds, op
     chain.run()
     assert (chain.orders.version(), chain.metrics.version()) == versions
     runs = rows_of(chain.ledger.read(), "run_id", "started_at", "completed_at")
-    times = [moment for run in runs for moment in run[1:]]
+    times = [moment for run in runs for moment in run[1:] if moment]
     assert times == sorted(times)
     assert rows_of(finished_graphs(chain.ledger.read()), "root_run_id", "state", "run_count") == [
         (1, "SUCCEEDED", 2),
@@ -147,12 +150,50 @@ def test_a_moved_order_empties_its_day_and_an_idle_run_changes_nothing(feeds, op
 
 
 def test_no_task_follows_a_failed_one(warehouse):
-    ledger, followed = ledger_table(warehouse), []
-    tasks = {ORDERS_TASK: lambda: Outcome("t", 1 // 0), METRICS_TASK: lambda: followed.append(1)}
+    ledger, followed = Ledger(warehouse), []
     with pytest.raises(ZeroDivisionError):
-        run_in_order(ledger, tasks)
+        ledger.run_in_order({ORDERS_TASK: lambda begin: 1 // 0, METRICS_TASK: followed.append})
     assert not followed
-    assert rows_of(ledger.read(), "task_name", "state") == [(ORDERS_TASK, "FAILED")]
+    assert rows_of(ledger.read(), "run_id", "state") == [(1, "FAILED"), (2, "CANCELLED")]
+
+
+def test_the_monitoring_reports_see_running_and_abandoned_tasks(feeds, open_chain):
+    deliver(feeds.headers, header(1))
+    deliver(feeds.lines, line(1, 1))
+    running, _, abandoned = watch_execution(open_chain(), METRICS_TASK, dies=True)
+    later = datetime.now(UTC).replace(tzinfo=None) + timedelta(hours=1)
+    assert rows_of(open_graphs(running), "state", "open_runs") == [("EXECUTING", 2)]
+    assert rows_of(scheduled_runs(running, later), "task_name") == [(METRICS_TASK,)]
+    assert rows_of(stalled_runs(abandoned, later), "run_id", "problem") == [(2, "stuck")]
+
+    chain = open_chain()
+    chain.run()
+    graphs = finished_graphs(chain.ledger.read())
+    assert rows_of(graphs, "state") == [("CANCELLED",), ("SUCCEEDED",)]
+    assert sales(chain) == [(MAY_1, "Alby", 10)]
+
+
+def test_every_look_at_the_live_ledger(spark, small_dir):
+    shown = ("look", "execution", "task_name", "state", "rows_in", "rows_out")
+    result = chain_live_ledger(spark, small_dir).orderBy("look", "execution", F.desc("task_name"))
+    looks = [list(runs) for _, runs in groupby(result.collect(), key=lambda run: run.look)]
+    assert [" ".join(run.state[:4] for run in runs[-3:]) for runs in looks] == [
+        "EXEC SCHE",
+        "SUCC EXEC",
+        "SUCC SUCC",
+        "SUCC EXEC SCHE",
+        "SUCC FAIL CANC",
+        "CANC EXEC SCHE",
+        "CANC SUCC EXEC",
+        "CANC SUCC EXEC",
+        "CANC SKIP EXEC",
+        "CANC SKIP SUCC",
+    ]
+    counts = [(run.rows_in, run.rows_out) for run in looks[-1] if run.state == "SUCCEEDED"]
+    undisturbed = f"SELECT rows_in, rows_out FROM ({CHAIN_LEDGER_SQL}) WHERE rows_in > 0"
+    assert sorted(counts) == sorted(fetch(small_dir, undisturbed))
+    assert [run.started_at is None for run in looks[-1]] == [0, 0, 0, 1, 0, 0, 1, 0]
+    assert result.columns == [*shown, "started_at", "completed_at"]
 
 
 def test_a_stopped_write_is_wholly_invisible_or_wholly_visible_and_happens_once(feeds, open_chain):
@@ -193,8 +234,6 @@ def test_corrections_write_only_what_changes(spark, feeds, open_chain):
 def test_any_split_into_loads_gives_the_result_of_one_run(spark, warehouse, feeds, awkward_dir):
     export, tables, dice = Export(spark, awkward_dir), awkward_tables(seed=1), Random(6)
     chain = Chain.open(SimpleNamespace(warehouse=warehouse, table=export.table))
-    as_large = KeyedTable(chain.orders.log, replace(chain.orders.layout, small_rows=0))
-    chain = replace(chain, orders=as_large)
     adjusted = metrics_table(Warehouse.scratch(spark))
     loads = {
         name: dice.choices(range(4), weights=[60, 1, 30, 2], k=len(tables[name]))

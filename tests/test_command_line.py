@@ -39,6 +39,8 @@ def test_a_warehouse_through_its_life(spark, tmp_path, capsys):
     assert "1 city days changed" in run("refresh-weather", weather="third")
     assert metrics() == [(40, 10)]
     assert "|       4|" in run("sql", "SELECT count(*) FROM cli_harmonized.orders")
+    assert "|       4|" in run("sql", "SELECT count(*) FROM order_detail", "--namespace", "raw_pos")
+    assert run("reconcile", *stage).count("same") == 3
     assert spark.table("cli_ops.task_history").count() == 8
     assert "Alby|     Norland|          2|  20.00|" in run("follow", "city_takings")
     assert "50.00|" in run("follow", "city_weather", weather="third")

@@ -1,15 +1,20 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from curbside.jobs.catalog import FLAT_VIEW
+from curbside.jobs.metrics import Totals
 from curbside.jobs.raw_tables import load_raw_tables, stage_export
+from curbside.jobs.reconciliation import reconcile
 from curbside.jobs.refresh import Deployment
 from curbside.jobs.restart_drill import interrupt
 from curbside.sources.export import Export
 from curbside.sources.stage import Stage
 from curbside.streaming.takings import live_city_takings
+from curbside.warehouse import HARMONIZED, RAW_POS
 from tests.builders import LISTS, header, line, table, write_export
 from tests.compare import rows_of
 
@@ -47,6 +52,35 @@ def test_an_item_that_is_listed_while_the_chain_is_down_brings_its_lines_back(si
     assert rows_of(site.chain().metrics.read(), "daily_sales") == [(20,)]
 
 
+def test_restaged_entries_rework_only_what_they_touch(site, stage, load):
+    load(order_header=[header(1), header(2, truck_id=2)], order_detail=[line(1, 1), line(2, 2)])
+    site.refresh(stage)
+    moved = {**LISTS["truck"][1], "primary_city": "Ceri"}
+    load(truck=[LISTS["truck"][0], moved], menu=LISTS["menu"])
+    orders, metrics = site.refresh(stage)
+    assert (orders.rows_in, orders.rows_out, metrics.rows_out) == (1, 1, 2)
+    view = site.warehouse.from_catalog(HARMONIZED, FLAT_VIEW)
+    assert rows_of(view, "order_detail_id", "primary_city") == [(1, "Alby"), (2, "Ceri")]
+
+
+def test_a_bad_load_stops_at_the_gate_and_can_be_withdrawn(spark, site, stage, load):
+    load(order_header=[header(1)], order_detail=[line(1, 1)])
+    stage.put(table(spark, "order_detail", [line(2, 1), line(3, 99)]), "pos/order_detail")
+    with pytest.raises(ValueError, match=r"order_detail.order_id \(33.3%\)"):
+        replace(site, max_broken_share=0.1).refresh(stage, name="bad")
+    site.withdraw("bad")
+    for layer, name in [(RAW_POS, "order_detail"), (HARMONIZED, "orders")]:
+        assert rows_of(site.warehouse.from_catalog(layer, name), "order_detail_id") == [(1,)]
+    differing = reconcile(site.warehouse, stage).where("status != 'same'")
+    assert rows_of(differing) == [("order_detail", date(2021, 5, 1), "changed", 1, 3, 0, 2)]
+
+    adjusting = replace(site, totals=Totals.ADJUST)
+    adjusting.refresh(stage, name="again")
+    assert rows_of(site.chain().metrics.read(), "daily_sales") == [(20,)]
+    adjusting.withdraw("again")
+    assert rows_of(site.chain().metrics.read(), "daily_sales") == [(10,)]
+
+
 def test_a_running_stream_takes_up_each_new_load(site, load):
     takings = live_city_takings(site)
     running = takings.writer.trigger(processingTime="200 milliseconds").start()

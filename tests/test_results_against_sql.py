@@ -16,6 +16,7 @@ from curbside.jobs import (
     raw_tables,
     refresh,
     restart_drill,
+    revision_replays,
 )
 from curbside.plans import (
     baskets,
@@ -36,8 +37,7 @@ from curbside.plans import (
     weather_effects,
     weather_quality,
 )
-from curbside.plans.orders import CURRENT_LINES_SQL, ORDER_CHANGES_SQL, flatten
-from curbside.sources.export import Export
+from curbside.plans.orders import CURRENT_LINES_SQL, ORDER_CHANGES_SQL
 from curbside.streaming import (
     bounded_join,
     hourly_orders,
@@ -125,6 +125,8 @@ JOBS = {
     raw_tables.raw_load_increment: raw_tables.CONTROL_TOTALS_SQL,
     refresh.end_to_end_refresh: refresh.LOADED_YEARS_METRICS_SQL,
     restart_drill.chain_restart: restart_drill.CHAIN_AUDIT_SQL,
+    revision_replays.list_correction_refresh: revision_replays.CORRECTED_LINES_SQL,
+    revision_replays.load_withdrawal: revision_replays.WITHDRAWAL_EFFECT_SQL,
     bounded_join.stream_bounded_order_join: bounded_join.BOUNDED_JOIN_SQL,
     hourly_orders.stream_hourly_truck_orders: hourly_orders.HOURLY_ORDERS_SQL,
     line_ingest.stream_line_ingest: line_ingest.DISTINCT_LINES_SQL,
@@ -152,12 +154,6 @@ def test_report(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), REPORTS[query], data_dir)
 
 
-def test_the_flat_view_as_a_data_frame(spark, data_dir):
-    export = Export(spark, data_dir)
-    flat = flatten(export.table("order_detail"), export.table("order_header"), export.masters())
-    assert_matches_sql(flat, catalog.FLAT_VIEW_SQL, data_dir)
-
-
 @for_each(SORTED_REPORTS)
 def test_sorted_report(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), SORTED_REPORTS[query], data_dir, ordered=True)

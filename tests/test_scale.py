@@ -9,16 +9,24 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.files import Files
 from curbside.jobs.catalog import pos_flattened
+from curbside.jobs.orders import orders_table, update_orders
 from curbside.jobs.quarantine import dropped_line_losses
 from curbside.plans.city_days import city_sales, daily_city_sales
 from curbside.plans.menu import top_items_per_city
 from curbside.plans.order_quality import key_conflicts
-from curbside.plans.orders import current_lines, flatten
+from curbside.plans.orders import current_lines
 from curbside.plans.statements import queries_last_hour
 from curbside.plans.weather import fahrenheit_to_celsius, weather_daily
-from curbside.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, session_with
-from curbside.sources.export import Export
+from curbside.session import (
+    DEFAULT_SETTINGS,
+    SHARED_FOLDER_SETTING,
+    interim,
+    materialize,
+    scratch_folder,
+    session_with,
+)
 from curbside.sources.replay import CUTOVER, ORDER_TABLES
 from curbside.streaming.view_changes import ViewChanges
 from curbside.warehouse import Warehouse
@@ -34,6 +42,12 @@ def shuffle_keys(frame: DataFrame) -> list[str]:
     return sorted(re.findall(r"Exchange hashpartitioning\((\w+)#", plan_of(frame)))
 
 
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def repeated(spark, name, record, times) -> DataFrame:
     one = table(spark, name, [record]).selectExpr("struct(*)").scalar()
     return spark.range(times).select("id", one.alias("row")).select("id", "row.*")
@@ -55,9 +69,7 @@ def cluster(spark):
 
 
 def test_order_rows_are_never_shuffled_to_meet_a_master_list(cluster, medium_dir):
-    export = Export(cluster, medium_dir)
-    flat = flatten(export.table("order_detail"), export.table("order_header"), export.masters())
-    assert shuffle_keys(flat) == ["order_id", "order_id"]
+    assert shuffle_keys(pos_flattened(cluster, medium_dir)) == ["order_id", "order_id"]
     assert plan_of(daily_city_sales(cluster, medium_dir)).count("SortMergeJoin") == 1
 
 
@@ -81,7 +93,28 @@ def test_a_small_load_is_joined_to_just_its_part_of_the_history(cluster):
     assert "GreaterThanOrEqual(order_id,700)" in plan_of(delta.lines)
 
 
-def test_an_order_with_a_third_of_all_lines_is_split(cluster):
+def test_a_load_shuffles_no_more_for_a_longer_history(cluster):
+    def shuffled_by_one_correction(history: int) -> int:
+        warehouse = Warehouse.scratch(cluster)
+        lines, headers = (raw_table(warehouse, name) for name in ORDER_TABLES)
+        ids = dict.fromkeys(["order_id", "order_detail_id"], F.col("id"))
+        for landing, name, record in zip((lines, headers), ORDER_TABLES, (line(0, 0), header(0))):
+            landing.append(repeated(cluster, name, record, history).withColumns(ids))
+        changes, orders = ViewChanges.open(warehouse, masters(cluster)), orders_table(warehouse)
+        update_orders(changes, orders)
+        deliver(headers, header(3, "2021-06-01"), header(history - 1, "2021-06-01"))
+        before = shuffled_bytes(cluster)
+        assert update_orders(changes, orders).rows_out == 2
+        return shuffled_bytes(cluster) - before
+
+    assert shuffled_by_one_correction(100_000) < 1.5 * shuffled_by_one_correction(1_000)
+
+
+@pytest.mark.parametrize("is_tuned", [True, False], ids=["library session", "plain session"])
+def test_an_order_with_a_third_of_all_lines_is_split(cluster, is_tuned):
+    for name in DEFAULT_SETTINGS:
+        if name.startswith("spark.sql.adaptive") and not is_tuned:
+            cluster.conf.unset(name)
     lines = repeated(cluster, "order_detail", line(0, 0), 300_000).selectExpr(
         "* EXCEPT (id, order_detail_id, order_id)",
         "xxhash64(id) AS order_detail_id",
@@ -122,6 +155,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_interim_steps_and_trial_namespaces_are_removed(spark, small_dir):
+    with interim(spark) as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert Files(spark, file).exists(file)
+    assert not Files(spark, file).exists(file)
+
+    namespaces = spark.catalog.listDatabases()
+    assert not pos_flattened(spark, small_dir).isEmpty()
+    assert spark.catalog.listDatabases() == namespaces
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
