@@ -43,6 +43,12 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(draw < share).orderBy(draw, *rows.columns).limit(limit)
 
 
+def on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``step`` drop rows and rewrite ``text``, but add or overwrite no other column."""
+    packed = docs.select("text", F.struct(*docs.drop("text").columns).alias("others"))
+    return step(packed).select("text", "others.*").select(*docs.columns)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with no column of ``rows``."""
     taken = {column.lower() for column in rows.columns}

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.corpus import read_benchmark, read_texts
+from curbside.llm.corpus import on_texts, read_benchmark, read_texts
 from curbside.llm.suffix_automaton import SuffixAutomaton
 from curbside.llm.tasks import Columns, annotate
 from curbside.llm.words import NOT_ALPHANUMERIC, Words
@@ -174,13 +174,13 @@ def remove_overlaps(
     A document goes altogether if they hold more than ``max_hit_share`` of its words. Documents
     without a hit, null and empty ones included, stay exactly as they are.
     """
-    packed = docs.select("text", F.struct(*docs.drop("text").columns).alias("others"))
-    return (
-        find_overlaps(packed, items, min_words, min_coverage)
-        .where(F.col("n_hit") <= F.col("n_words") * max_hit_share)
-        .select("others.*", F.coalesce("cleaned_text", "text").alias("text"))
-        .select(*docs.columns)
-    )
+
+    def clean(texts: DataFrame) -> DataFrame:
+        found = find_overlaps(texts, items, min_words, min_coverage)
+        kept = found.where(F.col("n_hit") <= F.col("n_words") * max_hit_share)
+        return kept.withColumn("text", F.coalesce("cleaned_text", "text"))
+
+    return on_texts(docs, clean)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

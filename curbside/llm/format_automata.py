@@ -133,4 +133,4 @@ def _moves(state: _State, numbers: dict[_State, int]) -> dict[str, tuple[float,
             symbol = max(_CLASS_OF[symbol], key=state.counts.__getitem__)
         return numbers[state.children.get(symbol, state)]
 
-    return {symbol: (math.log2(chance), target(symbol)) for symbol, chance in _chances(state).items()}
+    return {symbol: (math.log2(p), target(symbol)) for symbol, p in _chances(state).items()}

@@ -23,7 +23,9 @@ class Network:
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, hidden: int = 32, seed: int = 0) -> Network:
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, hidden: int = 32, seed: int = 0
+    ) -> Network:
         """Learn labels of 0 and 1. Without any, every probability is a half.
 
         The temperature (Guo et al., 2017) is fitted to logits of rows that their network hasn't
@@ -58,7 +60,8 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 def _trained(features: np.ndarray, labels: np.ndarray, hidden: int, seed: int) -> Network:
     """Minimise the log loss by Adam, with a weight decay that fades as the rows get more."""
     random, (rows, width) = np.random.default_rng(seed), features.shape
-    layers = (random.normal(0, 0.05, (width, hidden)), np.zeros(hidden), np.zeros(hidden), np.zeros(1))
+    first = random.normal(0, 0.05, (width, hidden))
+    layers = (first, np.zeros(hidden), np.zeros(hidden), np.zeros(1))
     if not rows:
         return Network(np.zeros(width), np.ones(width), layers)
     centre, spread = features.mean(axis=0), features.std(axis=0) + 0.05

@@ -89,7 +89,8 @@ def _with_luhn_digit(body: Column) -> Column:
     def term(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, digit).when(digit < 5, digit * 2).otherwise(digit * 2 - 9)
 
-    total = F.aggregate(F.transform(F.reverse(body), term), F.lit(0).cast("long"), lambda a, b: a + b)
+    terms = F.transform(F.reverse(body), term)
+    total = F.aggregate(terms, F.lit(0).cast("long"), lambda a, b: a + b)
     return F.array_append(body, F.pmod(-total, F.lit(10)))
 
 
@@ -146,7 +147,7 @@ def _mailbox(value: Column, permute: Permute) -> Column:
     codes = F.transform(F.regexp_extract_all(name, F.lit(sign), 0), lambda x: F.ascii(x))
 
     def first_of_class(code: Column) -> Column:
-        return F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A")).otherwise(ord("0"))
+        return F.coalesce(*(F.when(code >= first, first) for first in b"aA0"))
 
     symbols = F.transform(codes, lambda code: code - first_of_class(code))
     radices = F.transform(codes, lambda code: F.when(code >= ord("A"), 26).otherwise(10))
@@ -214,7 +215,8 @@ def pseudonymize(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
 
     results = {"text": F.coalesce(rewritten, "text"), "n_pii": replaced(*KINDS)}
     results |= {f"n_{kind}": replaced(kind) for kind in KINDS}
-    return docs.withColumn(name, F.transform(candidates, replacement)).withColumns(results).drop(name)
+    searched = docs.withColumn(name, F.transform(candidates, replacement))
+    return searched.withColumns(results).drop(name)
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

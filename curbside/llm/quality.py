@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.corpus import bounded_sample, in_fold, read_labels, read_texts
+from curbside.llm.corpus import bounded_sample, in_fold, on_texts, read_labels, read_texts
 from curbside.llm.network import Network
 from curbside.llm.random_indexing import WordVectors
 from curbside.llm.tasks import Batches, Columns, annotate, map_tasks, slices
@@ -66,9 +66,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows of ``docs`` that are predicted to be good, with the same columns."""
-    packed = docs.select("text", F.struct(*docs.drop("text").columns).alias("others"))
-    good = score_quality(packed, model).where("predicted = 1")
-    return good.select("text", "others.*").select(*docs.columns)
+    return on_texts(docs, lambda texts: score_quality(texts, model).where("predicted = 1"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

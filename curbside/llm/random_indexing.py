@@ -11,7 +11,9 @@ which carries what is known of it over to words that are rare or new.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -47,15 +49,11 @@ class WordVectors:
             places = (draws % dimensions).astype(np.int16).reshape(_NON_ZEROS, size)
             for part in slices(batches):
                 words = Words.split(part["text"], lower=False)
-                owners = words.owners()
                 for rows in _views(words, spellings):
-                    for distance in range(1, window + 1):
-                        together = owners[distance:] == owners[:-distance]
-                        left, right = rows[:-distance][together], rows[distance:][together]
-                        cells = np.concatenate([left, right]) * dimensions
-                        neighbours = np.concatenate([right, left])
-                        for number, own in enumerate(places):
-                            np.add.at(sums.reshape(-1), cells + own.take(neighbours), (-1) ** number)
+                    for own, neighbours in _neighbours(rows, words.owners(), window):
+                        for sign, place in zip(cycle([1, -1]), places):
+                            cells = own * dimensions + place.take(neighbours)
+                            np.add.at(sums.reshape(-1), cells, sign)
 
         sums = sum_over_tasks(docs.select("text"), add_contexts, (size, dimensions))
         return cls(np.vstack([_centred(view) for view in np.split(sums, [spellings])]))
@@ -81,7 +79,7 @@ class WordVectors:
         return np.column_stack([*features, np.log1p(words.lengths)])
 
     def _sums(self, rows: np.ndarray) -> np.ndarray:
-        """The sum of these rows' vectors, followed by the sum of each one's product with the next."""
+        """The sum of these rows' vectors, and then that of each one's product with the next."""
         sums = np.zeros(self.rows.shape[1] + 1)
         for start in range(0, len(rows), _WORDS_PER_STEP):
             vectors = self.rows.take(rows[start : start + _WORDS_PER_STEP + 1], axis=0)
@@ -103,6 +101,16 @@ def _views(words: Words, spellings: int) -> tuple[np.ndarray, np.ndarray]:
     return by_spelling[words.codes], by_shape[words.codes]
 
 
+def _neighbours(
+    rows: np.ndarray, owners: np.ndarray, window: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each distance and direction, the words that have a neighbour there, and those."""
+    for distance in range(1, window + 1):
+        together = owners[distance:] == owners[:-distance]
+        left, right = rows[:-distance][together], rows[distance:][together]
+        yield from [(left, right), (right, left)]
+
+
 def _centred(sums: np.ndarray) -> np.ndarray:
     """Unit vectors of how each context differs from the usual one, which all words share."""
 

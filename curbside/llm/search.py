@@ -82,7 +82,7 @@ class SearchIndex:
         with interim(self.spark) as store:
             weights = store(_weighted_terms(queries, shards, documents or 0))
             blocks = store(_in_blocks(weights, block_terms), maxRecordsPerFile=1)
-            # Each task reads one part of either side from storage; neither is shuffled or broadcast.
+            # A task reads one part of either side from storage; neither is shuffled or broadcast.
             tiles = shards.select("postings").join(blocks.hint("shuffle_replicate_nl"))
             hits = map_tasks(tiles, best_of_shards, "query_id long, doc_id long, score double")
             best = top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")

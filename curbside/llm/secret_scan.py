@@ -78,7 +78,7 @@ class Formats:
 
 
 def labelled_by_rules(docs: DataFrame) -> DataFrame:
-    """``kind`` and ``value`` of all that the rules find, to learn from if nothing else is at hand."""
+    """``kind`` and ``value`` of all that the rules find, as examples to learn from."""
 
     def extract(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches):
@@ -89,8 +89,10 @@ def labelled_by_rules(docs: DataFrame) -> DataFrame:
     return map_tasks(docs.select("text"), extract, "kind string, value string")
 
 
-def learn_formats(credentials: DataFrame, docs: DataFrame, examples_per_kind: int = 2000) -> Formats:
-    """Infer a format for each ``kind`` from at most ``examples_per_kind`` of its distinct ``value``s.
+def learn_formats(
+    credentials: DataFrame, docs: DataFrame, examples_per_kind: int = 2000
+) -> Formats:
+    """Infer a format for each ``kind`` from at most ``examples_per_kind`` distinct ``value``s.
 
     The examples are chosen by hash among those of up to 128 characters; rows with a null are no
     examples. The model of ordinary text counts all byte pairs of ``docs``, ignoring case.

@@ -26,9 +26,16 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from zstandard import (
+    ZstdCompressionDict,
+    ZstdCompressor,
+    ZstdDecompressor,
+    ZstdError,
+    train_dictionary,
+)
 
 from curbside.files import Files
 from curbside.llm.corpus import bounded_sample, read_texts
@@ -71,13 +78,14 @@ class TokenStore:
         location = files.absolute(f"{self.folder}/frames")
 
         def decode(batches: Batches) -> Iterator[Columns]:
-            expand = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
+            expand = ZstdDecompressor(ZstdCompressionDict(dictionary)).decompress
             for batch in batches:
                 for start, end in runs(batch["n_tokens"].to_numpy(), _IDS_PER_READ):
                     part = batch.slice(start, end - start)
                     frames = _read_frames(location, part)
                     arrays = [np.frombuffer(expand(frame), manifest["id_type"]) for frame in frames]
-                    yield [part["doc_id"], part["start"], [*map(len, arrays)], [*map(convert, arrays)]]
+                    described = [*map(len, arrays)], [*map(convert, arrays)]
+                    yield [part["doc_id"], part["start"], *described]
 
         entries = self.index() if entries is None else entries
         # The index is far smaller than the frames, so its own partitions would be too few.
@@ -108,20 +116,40 @@ def write_tokens(
     files.make_folder(f"{folder}/frames")
     location, shared = files.absolute(f"{folder}/frames"), spark.sparkContext.broadcast(encoder)
 
+    with interim(spark) as store:
+        local = store(_written_frames(docs, shared, dictionary, level, location))
+        totals = local.groupBy("file").agg(F.sum("n_tokens").alias("ids"))
+        before = F.sum("ids").over(Window.orderBy("file")) - F.col("ids")
+        shifts = store(totals.select("file", before.alias("shift")))
+        index = local.join(shifts, "file").withColumn("start", F.col("start") + F.col("shift"))
+        index.select(*local.columns).write.parquet(f"{folder}/index")
+        manifest = {
+            "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
+            "id_type": encoder.id_type,
+            "files": shifts.count(),
+        }
+    shared.destroy()
+    files.write_text(f"{folder}/manifest.json", json.dumps(manifest))
+    return TokenStore(spark, folder)
+
+
+def _written_frames(
+    docs: DataFrame, encoder: Broadcast[Encoder], dictionary: bytes, level: int, location: str
+) -> DataFrame:
+    """Index entries whose ``start`` counts within their file. File names sort as their ids do."""
+
     def write_frames(batches: Batches) -> Iterator[Columns]:
         parts = slices(batches)
         if (first := next(parts, None)) is None:
             return
-        packer = zstandard.ZstdCompressor(
-            level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
-        )
+        packer = ZstdCompressor(level, ZstdCompressionDict(dictionary), write_checksum=True)
         system, path = _file_system(location)
         name, ids_before = f"{first['part'][0].as_py():08d}-{uuid.uuid4().hex}.bin", 0
         with system.open_output_stream(f"{path}/{name}") as file:
             for part in itertools.chain([first], parts):
-                arrays = shared.value.encode(part["text"])
+                arrays = encoder.value.encode(part["text"])
                 frames = [packer.compress(ids) for ids in arrays]
-                counts = np.array([*map(len, arrays)]) // np.dtype(shared.value.id_type).itemsize
+                counts = np.array([*map(len, arrays)]) // np.dtype(encoder.value.id_type).itemsize
                 lengths = np.array([*map(len, frames)])
                 starts = ids_before + np.cumsum(counts) - counts
                 offsets = file.tell() + np.cumsum(lengths) - lengths
@@ -132,29 +160,15 @@ def write_tokens(
     order = [F.col("doc_id"), F.xxhash64("text")]
     ranged = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "doc_id long, start long, n_tokens long, file string, offset long, length long"
-    with interim(spark) as store:
-        local = store(map_tasks(ranged.withColumn("part", F.spark_partition_id()), write_frames, schema))
-        totals = local.groupBy("file").agg(F.sum("n_tokens").alias("ids"))
-        before = F.sum("ids").over(Window.orderBy("file")) - F.col("ids")
-        shifts = store(totals.select("file", before.alias("shift")))
-        index = local.join(shifts, "file").withColumn("start", F.col("start") + F.col("shift"))
-        index.select(*local.columns).write.parquet(f"{folder}/index")
-        manifest = {
-            "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
-            "id_type": encoder.id_type,
-            "files": shifts.count(),
-        }
-    shared.destroy()
-    files.write_text(f"{folder}/manifest.json", json.dumps(manifest))
-    return TokenStore(spark, folder)
+    return map_tasks(ranged.withColumn("part", F.spark_partition_id()), write_frames, schema)
 
 
 def _trained_dictionary(docs: DataFrame, encoder: Encoder, count: int, size: int) -> bytes:
     short = bounded_sample(docs, count).where(F.octet_length("text") <= _SHORT_TEXT_BYTES)
     arrays = encoder.encode(short.toArrow()["text"].combine_chunks())
     try:
-        return zstandard.train_dictionary(size, arrays).as_bytes() if arrays else b""
-    except zstandard.ZstdError:
+        return train_dictionary(size, arrays).as_bytes() if arrays else b""
+    except ZstdError:
         return b""
 
 

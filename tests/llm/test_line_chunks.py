@@ -60,7 +60,8 @@ def test_chunks_cover_the_text_and_resist_shifts(spark, min_lines, window):
 def test_a_shared_passage_stays_only_in_its_first_document(spark):
     dice = Random(2)
     passage = page(dice, 60)
-    texts = [f"{page(dice, n + 1)}\n{passage}\n{page(dice, 5)}" for n in range(6)] + [page(dice, 40)]
+    texts = [f"{page(dice, n + 1)}\n{passage}\n{page(dice, 5)}" for n in range(6)]
+    texts.append(page(dice, 40))
     result = rows_of(remove_repeated_chunks(documents(spark, texts)))
     assert [row[1] for row in result] == one_after_the_other(spark, texts)
     removed = [row[-1] for row in result]

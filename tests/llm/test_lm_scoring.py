@@ -43,7 +43,7 @@ def test_an_event_reaches_back_four_bytes_or_to_the_start_of_its_word():
     events, sizes = events_of([b"To  overlonger", b""])
     spelt = [event.to_bytes(8).lstrip(b"\0") for event in events.tolist()]
     assert list(sizes) == [15, 1] and bytes(event[-1] for event in spelt) == b"to overlonger \n\n"
-    assert (spelt[0], spelt[4], spelt[8], spelt[12]) == (b"    t", b"to ov", b" overlo", b"erlonger")
+    assert spelt[::4] == [b"    t", b"to ov", b" overlo", b"erlonger"]
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(learnt):

@@ -23,12 +23,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, medium_dir
     _, good, distinct, clean, mixed = (rows_of(step, "doc_id", "text") for step in steps[:-1])
 
     labels = stored(medium_dir, "labels", "quality")
-    assert sum((doc_id in dict(good)) == label for doc_id, label in labels.items()) > 0.97 * len(labels)
+    right = sum((doc_id in dict(good)) == label for doc_id, label in labels.items())
+    assert right > 0.97 * len(labels)
     assert list(dict(distinct)) == [row[0] for row in by_all_pairs(dict(good), 5) if row[-1]]
 
     items = read_benchmark(spark, medium_dir)
     untouched = rows_of(find_overlaps(steps[2], items).where("n_hit = 0"), "doc_id", "text")
-    assert set(untouched) < set(clean) and find_overlaps(steps[3], items).where("n_hit > 0").isEmpty()
+    assert set(untouched) < set(clean)
+    assert find_overlaps(steps[3], items).where("n_hit > 0").isEmpty()
     assert steps[3].where("n_chars != length(text)").isEmpty()
 
     before, after = (sum(len(words_of(text)) for _, text in step) for step in (clean, mixed))

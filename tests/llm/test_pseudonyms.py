@@ -62,15 +62,17 @@ def test_pseudonyms_keep_their_format_and_stay_linked(spark):
     new = {}
     for (value, kind), row in zip(VALID.items(), result):
         new[value] = row.text[2 : 2 + len(value)]
-        assert row.text == f"é {new[value]}, or ({new[value]})." and row.n_pii == row[f"n_{kind}"] == 2
+        assert row.text == f"é {new[value]}, or ({new[value]})."
+        assert row.n_pii == row[f"n_{kind}"] == 2
         assert new[value] != value and shape(new[value]) == shape(value)
         assert kind != "card" or passes_luhn(new[value])
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
     assert re.sub(r"\D", "", new["+1 (202) 555-0143"]) == "1" + new["202.555.0143"].replace(".", "")
     assert f"{date.fromisoformat(new['2020-02-29']):%m/%d/%Y}" == new["02/29/2020"]
     assert ipaddress.ip_address(new["192.0.2.45"])
-    assert rows_of(pseudonymize(pseudonymize(docs, "k"), "k", True), "doc_id", "text") == rows_of(docs)
-    assert not {row.text for row in result} & {row.text for row in pseudonymize(docs, "j").collect()}
+    restored = pseudonymize(pseudonymize(docs, "k"), "k", reverse=True)
+    assert rows_of(restored, "doc_id", "text") == rows_of(docs)
+    assert not set(result) & set(pseudonymize(docs, "another key").collect())
 
 
 def test_look_alikes_and_odd_rows_stay_as_they_are(spark):

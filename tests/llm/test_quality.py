@@ -67,12 +67,14 @@ def test_without_labels_or_documents_nothing_is_rejected(spark):
     nothing = documents(spark, [])
     model = train_quality(nothing, labels(spark, []))
     scored = score_quality(documents(spark, ["a"]), model)
-    assert rows_of(scored, "score", "predicted") == [(0.5, 1)] and keep_good(nothing, model).isEmpty()
+    assert rows_of(scored, "score", "predicted") == [(0.5, 1)]
+    assert keep_good(nothing, model).isEmpty()
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
-    truth, scored = stored(medium_dir, "labels", "quality"), quality_scores(spark, medium_dir).collect()
+    truth = stored(medium_dir, "labels", "quality")
+    scored = quality_scores(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
     for label in (0, 1):
-        unseen = [row.predicted for row in scored if row.held_out and truth.get(row.doc_id) == label]
-        assert unseen.count(label) >= 0.9 * len(unseen) > 0
+        unseen = [row for row in scored if row.held_out and truth.get(row.doc_id) == label]
+        assert sum(row.predicted == label for row in unseen) >= 0.9 * len(unseen) > 0

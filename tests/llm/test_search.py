@@ -29,10 +29,11 @@ def by_scoring_everything(docs, queries, k=10, k1=1.2, b=0.75):
             for row, impact in holders[term]:
                 scores[row] += repeats * rarity * impact
         best = sorted((-round(score, 6), docs[row][0]) for row, score in scores.items())[:k]
-        yield from ((query_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(best, 1))
+        for rank, (score, doc_id) in enumerate(best, 1):
+            yield query_id, rank, doc_id, -score
 
 
-@pytest.mark.parametrize(("k", "shard_postings", "block_terms"), [(1, 1 << 20, 1 << 20), (7, 1, 300)])
+@pytest.mark.parametrize(("k", "shard_postings", "block_terms"), [(1, 10**6, 10**6), (7, 1, 300)])
 def test_results_equal_scoring_every_document(spark, tmp_path, k, shard_postings, block_terms):
     dice = Random(1)
     texts = [prose(dice, dice.randint(1, 120)) for _ in range(400)]

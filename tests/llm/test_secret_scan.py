@@ -16,14 +16,18 @@ from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows, stored, with_clashes
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+PLAIN_RULES = [
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 def by_rules(text: str | None) -> list[tuple[str, int, int]]:
-    rules = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
         (kind, *match.span())
-        for kind, pattern, group, shortest in rules
+        for kind, pattern, group, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
     ]
@@ -38,7 +42,8 @@ def test_a_prefix_stays_a_chain_and_a_random_part_becomes_a_loop():
     dice = Random(1)
     automaton = FormatAutomaton.infer([made_up_key(dice) for _ in range(300)])
     assert 4 <= len(automaton.moves) <= 6
-    assert automaton.log2_probability(made_up_key(dice)) == pytest.approx(-24 * math.log2(62), rel=0.1)
+    likelihood = automaton.log2_probability(made_up_key(dice))
+    assert likelihood == pytest.approx(-24 * math.log2(62), rel=0.1)
     assert automaton.log2_probability(made_up_key(dice, "zq-")) == -math.inf
     for moves in automaton.moves:
         assert sum(2**log for log, _ in moves.values()) == pytest.approx(1)

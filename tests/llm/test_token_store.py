@@ -42,7 +42,8 @@ def ids_of():
 @example(texts=ODD_TEXTS)
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, texts):
     encoded = encoder.encode(pa.array(texts, pa.string()))
-    assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded] == [*map(ids_of, texts)]
+    decoded = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoded]
+    assert decoded == [*map(ids_of, texts)]
 
 
 def test_a_tokenizer_that_keeps_spaces_is_only_used_on_whole_texts(spark, tmp_path):
