@@ -40,7 +40,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return repeat_documents(docs, rates)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the token store to ``output``, or to scratch space, and describe what it holds."""
     folder = output or scratch_folder(spark, "tokens")
     return write_tokens(docs, word_encoder(), folder).checksums()
