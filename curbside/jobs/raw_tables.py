@@ -18,8 +18,8 @@ from curbside.session import concurrently, scratch_folder
 from curbside.sources.export import Export
 from curbside.sources.schemas import LIST_IDS, SCHEMAS
 from curbside.sources.stage import Stage, copy_into
-from curbside.tables.table import Table
-from curbside.warehouse import RAW_CUSTOMER, RAW_POS, Warehouse
+from curbside.tables.table import Batch, Table
+from curbside.warehouse import HARMONIZED, RAW_CUSTOMER, RAW_POS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +52,21 @@ class RawTable:
     def stored(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.layer, self.name)
 
-    def read(self, warehouse: Warehouse, version: int | None = None) -> DataFrame:
+    def read(self, warehouse: Warehouse) -> DataFrame:
         """The loaded rows, without list entries that were corrected since."""
-        table = self.stored(warehouse)
-        return table.read_latest(self.entry_id, version) if self.entry_id else table.read(version)
+        table, current = self.stored(warehouse), warehouse.table(HARMONIZED, self.name)
+        if not self.entry_id:
+            return table.read()
+        edition = current.applied(Batch("loads", table.version().number))
+        return current.read(edition.number) if edition else table.read_latest(self.entry_id)
+
+    def store_edition(self, warehouse: Warehouse) -> None:
+        """Store a corrected list as it now stands, so that no job has to work that out again."""
+        table, current = self.stored(warehouse), warehouse.table(HARMONIZED, self.name)
+        loads = Batch("loads", table.version().number)
+        if loads.number > 1 and not current.applied(loads):
+            current.replace(table.read_latest(self.entry_id, loads.number), loads)
+            self.publish(warehouse)
 
     def publish(self, warehouse: Warehouse) -> None:
         """Give :meth:`read` a name in the catalog, tagged with a JSON comment."""

@@ -73,7 +73,8 @@ class Deployment:
         added = load_raw_tables(self.warehouse, stage, years, tables, name)
         if has_updates:
             apply_list_updates(self.warehouse, LIST_UPDATES.stored(self.warehouse))
-            self._publish_raw([table for table in ALL_RAW_TABLES if table.entry_id])
+        lists = [table for table in ALL_RAW_TABLES if table.entry_id]
+        concurrently(self.warehouse.spark, lambda table: table.store_edition(self.warehouse), lists)
         return added
 
     def refresh(
