@@ -33,12 +33,12 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, and all if there are no more: those whose ``doc_id`` hashes lowest.
+def bounded_sample(rows: DataFrame, limit: int, key: str = "doc_id") -> DataFrame:
+    """At most ``limit`` rows, and all if there are no more: those whose ``key`` hashes lowest.
 
     Rows that stand no chance are dropped where they are read, so few meet in the last task.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), key), 11) / float(1 << 53)
     share = (2 * limit + 100) / max(rows.count(), 1)
     return rows.where(draw < share).orderBy(draw, *rows.columns).limit(limit)
 

@@ -8,7 +8,6 @@ scored by how much likelier it is under a format than as ordinary text of the co
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -18,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.corpus import read_texts
+from curbside.llm.corpus import bounded_sample, read_texts
 from curbside.llm.format_automata import FormatAutomaton
 from curbside.llm.tasks import Batches, Columns, annotate, map_tasks, slices, sum_over_tasks
 from curbside.llm.words import utf8
-from curbside.operators.ranking import top_per_group
+from curbside.session import cached
 
 LEARNT_KIND = "format"
 _LONGEST_EXAMPLE = 128
@@ -105,15 +104,15 @@ def learn_formats(
             counts += np.bincount(pairs, minlength=counts.size).reshape(counts.shape)
 
     usable = credentials.select("kind", "value").dropna()
-    usable = usable.where(F.length("value").between(1, _LONGEST_EXAMPLE)).distinct()
-    order = [F.xxhash64("value"), "value"]
-    examples = defaultdict(list)
-    for kind, value, _ in top_per_group(usable, ["kind"], order, examples_per_kind, "n").collect():
-        examples[kind].append(value)
+    with cached(usable.where(F.length("value").between(1, _LONGEST_EXAMPLE)).distinct()) as known:
+        automata = {}
+        for (kind,) in known.select("kind").distinct().collect():
+            examples = bounded_sample(known.where(known.kind == kind), examples_per_kind, "value")
+            automata[kind] = FormatAutomaton.infer([row.value for row in examples.collect()])
 
     pairs = sum_over_tasks(docs.select("text"), add_pairs, (256, 256)) + 0.5
     background = np.log2(pairs / pairs.sum(axis=1, keepdims=True))
-    return Formats({kind: FormatAutomaton.infer(own) for kind, own in examples.items()}, background)
+    return Formats(automata, background)
 
 
 def find_secrets(docs: DataFrame, formats: Formats, min_evidence: float = 20.0) -> DataFrame:
