@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,8 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # Working arrays take some tens of bytes for each byte of text.
 SLICE_BYTES = 2 << 20
 _CELLS_PER_BLOCK = 1 << 15
+_TASKS_PER_TEAM = 1000
+_BLOCK = "start long, filled binary, sums binary"
 
 
 def map_tasks(
@@ -85,7 +88,7 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of the integer arrays of ``shape`` into which ``add`` counts the rows of each task.
 
-    The arrays are added up block by block across the cluster, so only their total is collected.
+    The cluster adds them up block by block, first within teams of tasks. Only the total is fetched.
     """
     cells = int(np.prod(shape))
 
@@ -93,24 +96,37 @@ def sum_over_tasks(
         counts = np.zeros(cells, np.int64)
         add(counts.reshape(shape), batches)
         for start in range(0, cells, _CELLS_PER_BLOCK):
-            block = counts[start : start + _CELLS_PER_BLOCK]
-            if len(filled := np.flatnonzero(block)):
-                yield [[start], [filled.astype(np.int16)], [block[filled]]]
+            if (block := counts[start : start + _CELLS_PER_BLOCK]).any():
+                yield _sparse(start, block).columns
 
-    def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Batches:
-        block = np.zeros(_CELLS_PER_BLOCK, np.int64)
-        for part in parts:
-            np.add.at(block, part["cells"].flatten().to_numpy(), part["sums"].flatten().to_numpy())
-        yield pa.record_batch({"start": [key[0].as_py()], "sums": [block.tobytes()]})
-
-    blocks = map_tasks(rows, filled_blocks, "start long, cells array<short>, sums array<long>")
+    blocks = map_tasks(rows, filled_blocks, _BLOCK)
+    teams = blocks.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_TEAM))
+    subtotals = teams.groupBy("start", "team").applyInArrow(_add_up, _BLOCK)
     total = np.zeros(cells, np.int64)
-    summed = blocks.groupBy("start").applyInArrow(add_up, "start long, sums binary")
-    for start, sums in summed.collect():
-        total[start : start + _CELLS_PER_BLOCK] = np.frombuffer(sums, np.int64)[: cells - start]
+    for start, *packed in subtotals.groupBy("start").applyInArrow(_add_up, _BLOCK).collect():
+        _add_sparse(total[start:], *packed)
     return total.reshape(shape)
 
 
+def _add_up(key: tuple[pa.Scalar, ...], parts: Batches) -> Batches:
+    block = np.zeros(_CELLS_PER_BLOCK, np.int64)
+    for part in parts:
+        for packed in zip(part["filled"].to_pylist(), part["sums"].to_pylist()):
+            _add_sparse(block, *packed)
+    yield _sparse(key[0].as_py(), block)
+
+
+def _sparse(start: int, block: np.ndarray) -> pa.RecordBatch:
+    """A block as a bit for each cell that says whether it is filled, and the sums of those."""
+    filled, sums = np.packbits(block != 0).tobytes(), block[block != 0].tobytes()
+    return pa.record_batch({"start": [start], "filled": [filled], "sums": [sums]})
+
+
+def _add_sparse(block: np.ndarray, filled: bytes, sums: bytes) -> None:
+    cells = np.flatnonzero(np.unpackbits(np.frombuffer(filled, np.uint8)).view(bool))
+    block[cells] += np.frombuffer(sums, np.int64)
+
+
 def _arrow_schema(rows: DataFrame, schema: str | StructType) -> pa.Schema:
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
