@@ -13,20 +13,22 @@ from __future__ import annotations
 import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from curbside.llm.words import NOT_ALPHANUMERIC, Words, spanned
 
-BLOCK_SIZE = 8
+# Queries of hundreds of terms add up as many maxima, which stay tight only for small blocks.
+BLOCK_SIZE = 4
 # Scores are rounded to this many decimals, so that the order of additions can't break a tie.
 SCORE_DECIMALS = 6
 _SLACK = 2 * 10.0**-SCORE_DECIMALS
 # The longest lists are laid out for direct probing, in this many cells.
 _PROBE_CELLS = 1 << 21
+_QUERIES_PER_STEP = 32
 
 Hits = tuple[np.ndarray, np.ndarray]
 
@@ -46,12 +48,27 @@ class _Arrays:
 
 @dataclass(frozen=True)
 class QueryBlock(_Arrays):
-    """Query ``ids[q]`` has the ``terms`` and ``weights`` from ``starts[q]`` on."""
+    """Query ``ids[q]`` has the term ``terms[codes[p]]`` ``counts[p]`` times, from ``starts[q]`` on.
+
+    ``rarities`` are the terms' inverse document frequencies.
+    """
 
     ids: np.ndarray
     starts: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
     terms: np.ndarray
-    weights: np.ndarray
+    rarities: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> QueryBlock:
+        """From rows of ``query_id``, ``term``, its count ``n`` and its ``rarity``."""
+        rows = rows.sort_by([("query_id", "ascending"), ("term", "ascending")])
+        ids, starts = np.unique(rows["query_id"], return_index=True)
+        terms, first, codes = np.unique(rows["term"], return_index=True, return_inverse=True)
+        counts, rarities = rows["n"].to_numpy(), rows["rarity"].to_numpy()[first]
+        starts = np.append(starts, len(rows))
+        return cls(ids, starts, _narrowed(codes), _narrowed(counts), terms, rarities)
 
 
 @dataclass(frozen=True)
@@ -80,13 +97,15 @@ class Postings(_Arrays):
             rows, size = rows + part.num_rows, size + len(terms) + part.num_rows
             if size >= max_postings:
                 yield cls._inverted(pending)
-                pending, rows, size = [], 0, 0
+                rows, size = 0, 0
         if pending:
             yield cls._inverted(pending)
 
     @classmethod
     def _inverted(cls, pieces: list[tuple[np.ndarray, ...]]) -> Postings:
+        """The shard of ``pieces``, which are taken out of their list to free their memory."""
         ids, lengths, terms, rows, counts = map(np.concatenate, zip(*pieces))
+        pieces.clear()
         by_length = np.argsort(-lengths, kind="stable")
         by_term = np.argsort(terms)
         terms, sizes = np.unique(terms, return_counts=True)
@@ -112,50 +131,66 @@ class Searcher:
     """BM25 over one shard, with the mean length of the whole corpus."""
 
     def __init__(self, shard: Postings, mean_length: float, k1: float, b: float):
-        self._shard = shard
-        damping = k1 * (1 - b + b * shard.lengths / mean_length)
-        self._impacts = shard.counts * (k1 + 1) / (shard.counts + damping[shard.rows])
+        self._shard, self.scored_in_full = shard, 0
         self._padded = -(-len(shard.ids) // BLOCK_SIZE) * BLOCK_SIZE
-        self.scored_in_full = 0
-
-        self._sizes = shard.frequencies
-        long = np.argsort(-self._sizes)[: _PROBE_CELLS // self._padded]
-        long = long[self._sizes[long] >= BLOCK_SIZE]
+        impacts = (k1 * (1 - b + b * shard.lengths / mean_length))[shard.rows]
+        impacts += shard.counts
+        np.divide(shard.counts, impacts, out=impacts)
+        impacts *= k1 + 1
+        self._lists = _Lists(shard.frequencies, shard.rows, impacts)
+
+        long = np.flatnonzero(shard.frequencies >= BLOCK_SIZE)
+        long = long[np.argsort(-shard.frequencies[long])][: _PROBE_CELLS // self._padded]
         self._columns = np.full(len(shard.terms), -1)
         self._columns[long] = np.arange(len(long))
         self._probes = np.zeros((self._padded, len(long)))
-        for column, term in enumerate(long):
-            postings = slice(shard.starts[term], shard.starts[term + 1])
-            self._probes[shard.rows[postings], column] = self._impacts[postings]
+        for column, (start, end) in enumerate(zip(shard.starts[long], shard.starts[long + 1])):
+            self._probes[shard.rows[start:end], column] = impacts[start:end]
         blocks = self._probes.reshape(self._padded // BLOCK_SIZE, BLOCK_SIZE, len(long))
-        self._block_maxima = np.ascontiguousarray(blocks.max(axis=1).T)
+        self._block_maxima = blocks.max(axis=1)
 
     def search(self, queries: QueryBlock, k: int) -> Iterator[Hits]:
         """For each query, the ids and scores of the best ``k`` texts that have any of its terms."""
-        lists = pc.index_in(queries.terms, pa.array(self._shard.terms)).fill_null(-1).to_numpy()
-        cuts = queries.starts[1:]
-        for own, weights in zip(np.split(lists, cuts), np.split(queries.weights, cuts)):
-            yield self._top_k(own[own >= 0], weights[own >= 0], k)
-
-    def _top_k(self, lists: np.ndarray, weights: np.ndarray, k: int) -> Hits:
-        columns = self._columns[lists]
-        is_long = columns >= 0
-        columns, long_weights = columns[is_long], weights[is_long]
-        from_short = self._accumulate(lists[~is_long], weights[~is_long])
-        bounds = from_short + np.repeat(long_weights @ self._block_maxima[columns], BLOCK_SIZE)
-        probed = np.bincount(columns, long_weights, self._probes.shape[1])
-
-        pivots = np.flatnonzero(bounds[: len(self._shard.ids)] > 0)
-        rows, scores, threshold, step = pivots[:0], bounds[:0], 0.0, 4 * k
+        place, after = (self._shard.terms.searchsorted(queries.terms, x) for x in ("left", "right"))
+        known = np.where(place < after, place, -1)
+        for first in range(0, len(queries.ids), _QUERIES_PER_STEP):
+            starts = queries.starts[first : first + _QUERIES_PER_STEP + 1]
+            codes = queries.codes[starts[0] : starts[-1]]
+            weights = queries.counts[starts[0] : starts[-1]] * queries.rarities[codes]
+            yield from self._search_some(np.diff(starts), known[codes], weights, k)
+
+    def _search_some(
+        self, lengths: np.ndarray, lists: np.ndarray, weights: np.ndarray, k: int
+    ) -> Iterator[Hits]:
+        """Queries of these ``lengths``, as weights of posting ``lists``; -1 is no list."""
+        owners = np.repeat(np.arange(len(lengths)), lengths)[lists >= 0]
+        lists, weights = lists[lists >= 0], weights[lists >= 0]
+        is_long = self._columns[lists] >= 0
+        on_long = np.zeros((len(lengths), self._probes.shape[1]))
+        np.add.at(on_long, (owners[is_long], self._columns[lists[is_long]]), weights[is_long])
+        block_bounds = on_long @ self._block_maxima.T
+
+        lists, weights = lists[~is_long], weights[~is_long]
+        cuts = np.searchsorted(owners[~is_long], range(len(lengths) + 1))
+        for query, (start, end) in enumerate(pairwise(cuts)):
+            from_short = self._accumulate(lists[start:end], weights[start:end])
+            yield self._top_k(from_short, block_bounds[query], on_long[query], k)
+
+    def _top_k(
+        self, from_short: np.ndarray, block_bounds: np.ndarray, on_long: np.ndarray, k: int
+    ) -> Hits:
+        bounds = from_short + block_bounds.repeat(BLOCK_SIZE)
+        pivots = np.arange(self._padded)
+        rows, scores, threshold, step = pivots[:0], bounds[:0], 0.0, 6 * k
         while len(pivots):
-            if len(pivots) > step:
-                pivots = pivots[np.argpartition(bounds[pivots], -step)]
-            pivots, best = pivots[:-step], pivots[-step:]
-            in_full = from_short[best] + self._probes.take(best, axis=0) @ probed
-            rows, scores = np.concatenate([rows, best]), np.concatenate([scores, in_full])
+            best = bounds.argpartition(max(len(bounds) - step, 0))[-step:]
+            in_full = from_short[pivots[best]] + self._probes.take(pivots[best], axis=0) @ on_long
+            rows, scores = np.concatenate([rows, pivots[best]]), np.concatenate([scores, in_full])
             if len(scores) >= k:
                 threshold = max(np.partition(scores, -k)[-k] - _SLACK, 0.0)
-            pivots, step = pivots[bounds[pivots] > threshold], 4 * step
+            bounds[best] = 0
+            (promising,) = (bounds > threshold).nonzero()
+            pivots, bounds, step = pivots[promising], bounds[promising], 8 * step
 
         self.scored_in_full += len(rows)
         ids = self._shard.ids[rows[scores > threshold]]
@@ -164,11 +199,29 @@ class Searcher:
         return ids[order], scores[order]
 
     def _accumulate(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        sizes = self._sizes[lists]
-        postings = spanned(self._shard.starts[lists], sizes)
-        impacts = self._impacts.take(postings)
-        impacts *= np.repeat(weights, sizes)
-        return np.bincount(self._shard.rows.take(postings), impacts, self._padded)
+        rows, impacts, sizes = self._lists.of(lists)
+        impacts *= weights.repeat(sizes)
+        return np.bincount(rows, impacts, self._padded)
+
+
+class _Lists:
+    """Posting lists, padded with zero impacts to lines of eight so that they copy in few steps."""
+
+    _LINE = 8
+
+    def __init__(self, sizes: np.ndarray, rows: np.ndarray, impacts: np.ndarray):
+        self._lines = -(-sizes // self._LINE)
+        self._first = np.cumsum(self._lines) - self._lines
+        stretches = np.column_stack([sizes, self._lines * self._LINE - sizes]).ravel()
+        is_posting = np.tile([True, False], len(sizes)).repeat(stretches).reshape(-1, self._LINE)
+        self._rows, self._impacts = (np.zeros_like(is_posting, x.dtype) for x in (rows, impacts))
+        self._rows[is_posting], self._impacts[is_posting] = rows, impacts
+
+    def of(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows and impacts of these lists, one list after the other, and their padded sizes."""
+        lines = spanned(self._first[lists], self._lines[lists])
+        rows, impacts = self._rows.take(lines, axis=0), self._impacts.take(lines, axis=0)
+        return rows.ravel(), impacts.ravel(), self._lines[lists] * self._LINE
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +55,7 @@ class SearchIndex:
         k: int = 10,
         k1: float = 1.2,
         b: float = 0.75,
-        block_terms: int = 1 << 19,
+        block_terms: int = 1 << 20,
     ) -> DataFrame:
         """``query_id``, ``rank``, ``doc_id`` and ``score`` of the ``k`` best matches of each query.
 
@@ -90,7 +89,7 @@ class SearchIndex:
 
 
 def _weighted_terms(queries: DataFrame, shards: DataFrame, documents: int) -> DataFrame:
-    """Each query's known terms, weighted by their count and inverse document frequency."""
+    """Each query's known terms, with their count and inverse document frequency."""
 
     def split(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches):
@@ -104,20 +103,13 @@ def _weighted_terms(queries: DataFrame, shards: DataFrame, documents: int) -> Da
         .agg(F.sum("frequency").alias("frequency"))
     )
     rarity = F.log1p((documents - F.col("frequency") + 0.5) / (F.col("frequency") + 0.5))
-    weighted = lookup(terms, frequencies, "term")
-    return weighted.select("query_id", "term", (F.col("n") * rarity).alias("weight"))
+    return lookup(terms, frequencies, "term").select(*terms.columns, rarity.alias("rarity"))
 
 
 def _in_blocks(weights: DataFrame, block_terms: int) -> DataFrame:
-    def pack(rows: pa.Table) -> Columns:
-        rows = rows.sort_by([("query_id", "ascending"), ("term", "ascending")])
-        ids, starts = np.unique(rows["query_id"].to_numpy(), return_index=True)
-        block = QueryBlock(ids, starts, rows["term"].to_numpy(), rows["weight"].to_numpy())
-        return [[block.packed()]]
-
     blocks = max(1, math.ceil(weights.count() / block_terms))
     dealt = weights.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-    return map_groups(dealt, ["block"], pack, "queries binary")
+    return map_groups(dealt, ["block"], lambda x: [[QueryBlock.of(x).packed()]], "queries binary")
 
 
 def _with_ids(docs: DataFrame) -> DataFrame:

@@ -50,10 +50,12 @@ def test_most_documents_are_never_scored_in_full():
     dice = Random(2)
     texts = [prose(dice, dice.randint(20, 200)) for _ in range(3_000)]
     (shard,) = Postings.shards([pa.record_batch({"doc_id": range(3_000), "text": texts})], 1 << 20)
-    _, terms, _ = term_counts(pa.array([prose(dice, 12)]))
+    owners, terms, counts = term_counts(pa.array([prose(dice, 12)]))
     rarity = np.log(3_001 / shard.frequencies[np.searchsorted(shard.terms, terms)])
     searcher = Searcher(shard, shard.lengths.mean(), 1.2, 0.75)
-    query = QueryBlock(np.array([0]), np.array([0]), terms, rarity)
+    query = QueryBlock.of(
+        pa.table({"query_id": owners, "term": terms, "n": counts, "rarity": rarity})
+    )
     ((ids, _),) = searcher.search(query, 5)
     assert searcher.scored_in_full < 1_000
     assert list(ids) == list(next(searcher.search(query, 3_000))[0][:5])
