@@ -2,34 +2,28 @@
 
 1. Every document is summarised by a SetSketch. Equal sets are reduced to one representative.
 2. Bands of registers put the representatives into buckets.
-3. Each is compared with the most central document that shares a bucket with it. This unites a
-   group of near copies, however large, with one comparison per member.
-4. Whatever still shares a bucket across groups is compared in tiles of a bounded size, so no
-   candidate is skipped and no bucket has to fit into a task.
+3. Each is compared with its *centre*, the most central document that shares a bucket with it. This
+   unites a tight group of near copies, however large, with one comparison per member.
+4. All other pairs that share a bucket are compared in tiles of a bounded size, so no candidate is
+   skipped and no bucket has to fit into a task. Documents whose centres have the same centre are a
+   *family*; its pairs are compared once, and not in each of the many buckets that it fills.
 
-A comparison first weighs the two sketches by their joint likelihood. Only the pairs that it can't
-rule out fetch their full sets, on which each link is confirmed.
+A comparison weighs the two sketches by their joint likelihood, and confirms a link on full sets.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import partial
-from itertools import product, starmap
-
-import numpy as np
-import pyarrow as pa
-import xxhash
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from curbside.llm.corpus import read_texts, unused_name
-from curbside.llm.set_sketch import JointLikelihood, SetSketch
+from curbside.llm.set_sketch import SetSketch
+from curbside.llm.similarity import Similarity, as_stars
 from curbside.llm.tasks import Batches, Columns, map_groups, map_tasks, slices
-from curbside.llm.words import Words, scramble
 from curbside.operators.graphs import connected_components
 from curbside.operators.joins import lookup
 from curbside.session import Store, interim, materialize
@@ -37,39 +31,8 @@ from curbside.session import Store, interim, materialize
 # A side of a tile has about this many shingles; a small set counts as if it had the least weight.
 TILE_SHINGLES = 1 << 20
 _LEAST_WEIGHT = 1 << 11
-_PAIRS_PER_STEP = 2048
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked, and how such pairs are searched for.
-
-    With the default bands, a pair right at a ``threshold`` of 0.8 shares no bucket four times in a
-    million, and ``max_evidence`` wrongly rules out one in a million. Both vanish quickly above it.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    bands: int = 64
-    band_registers: int = 8
-    max_evidence: float = 12.0
-
-    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Per text, the sorted 64-bit hashes of its distinct shingles of lower-cased words."""
-        words = Words.split(texts)
-        hashes = words.hashes()[words.codes]
-        words_left = np.repeat(words.bounds[1:], words.lengths) - np.arange(len(hashes))
-        shingles = hashes
-        for step in range(1, self.shingle_words):
-            longer = scramble(shingles) + np.roll(hashes, -step)
-            shingles = np.where(words_left > step, longer, shingles)
-        counts = np.maximum(words.lengths - self.shingle_words + 1, np.minimum(words.lengths, 1))
-        return [_distinct(shingles[at : at + count]) for at, count in zip(words.bounds, counts)]
-
-    def reached(self, part, whole):
-        """Whether ``part`` is at least the threshold's share of ``whole``, in exact arithmetic."""
-        share = Fraction(self.threshold).limit_denominator(10_000)
-        return part * share.denominator >= whole * share.numerator
+_LINKS_PER_PART = 1 << 20
+_LINK = "a long, b long"
 
 
 def find_near_duplicates(
@@ -90,16 +53,24 @@ def find_near_duplicates(
         sketches = store(linkable.groupBy("set_id").agg(first).select("set_id", "first.*"))
         members = store(_bucket_members(sketches, similarity))
         sets = store(_full_sets(texts, members, similarity))
-        compare = _Comparison(similarity, sketches, sets)
 
-        groups = connected_components(compare.links(_central_pairs(members)))
-        tiles = _tiles_across_groups(members, groups, tile_shingles, store)
-        representatives = sketches.select("set_id", F.col("doc_id").alias("representative"))
-        copies = lookup(linkable.select("set_id", "doc_id"), representatives, "set_id")
-        edges = groups.union(compare.links(tiles)).union(copies.select("doc_id", "representative"))
+        def links_in(tiles: DataFrame) -> DataFrame:
+            with_sketches = tiles.join(sketches.drop("set_id"), "doc_id")
+            schema = "tile long, doc_id long, partners array<long>"
+            likely = map_groups(with_sketches, ["tile", "band"], similarity.likely_pairs, schema)
+            with_sets = likely.join(sets, "doc_id")
+            return map_groups(with_sets, ["tile"], similarity.confirmed_links, _LINK)
+
+        centres = store(_centres(members))
+        central_links = store(links_in(_central_pairs(centres)))
+        pools = store(_pools(members, centres, central_links))
+        other_links = links_in(_tiles_across_kin(pools, tile_shingles, store))
+        copies = linkable.join(sketches.selectExpr("set_id", "doc_id AS original"), "set_id")
+        copy_links = copies.select("doc_id", "original").where("doc_id != original")
+        links = store(central_links.union(other_links).union(copy_links))
 
         component = F.coalesce("component", "doc_id")
-        result = sketched.join(connected_components(edges), F.expr("doc_id = node"), "left").select(
+        result = sketched.join(_components(links), F.expr("doc_id = node"), "left").select(
             "doc_id",
             "n_shingles",
             component.alias("component_id"),
@@ -121,7 +92,7 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for part in slices(batches):
             sets = similarity.shingle_sets(part["text"])
             registers = [sketch.of(shingles).tobytes() for shingles in sets]
-            set_ids = [*map(xxhash.xxh3_128_digest, sets)]
+            set_ids = [*map(xxh3_128_digest, sets)]
             yield [part["doc_id"], set_ids, [*map(len, sets)], registers]
 
     schema = "doc_id long, set_id binary, n_shingles long, registers binary"
@@ -154,134 +125,75 @@ def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
     return map_tasks(needed, shingle_all, "doc_id long, shingles binary")
 
 
-def _central_pairs(members: DataFrame) -> DataFrame:
-    """One tile for each document and the most central other one in its buckets."""
-    rank = F.struct("centrality", "doc_id")
-    centres = members.groupBy("bucket").agg(F.max(rank).alias("centre"))
+def _centres(members: DataFrame) -> DataFrame:
+    """For each document, the most central one in its buckets, which may be itself."""
+    best = members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("best"))
     return (
-        lookup(members, centres, "bucket")
-        .groupBy(F.col("doc_id").alias("tile"))
-        .agg(F.max("centre")["doc_id"].alias("centre"))
-        .where("tile != centre")
-        .selectExpr("tile", "stack(2, tile, true, centre, false) AS (doc_id, is_left)")
-        .selectExpr("*", "0 AS band", "doc_id AS component", "is_left AS is_outsider")
+        lookup(members, best, "bucket")
+        .groupBy("doc_id")
+        .agg(F.max("best")["doc_id"].alias("centre"), F.max("n_shingles").alias("n_shingles"))
     )
 
 
-def _tiles_across_groups(
-    members: DataFrame, groups: DataFrame, tile_shingles: int, store: Store
-) -> DataFrame:
-    """Tiles that set those outside a bucket's largest group (left) against all of it (right)."""
-    labelled = members.join(groups, F.expr("doc_id = node"), "left").withColumns(
-        {
-            "component": F.coalesce("component", "doc_id"),
-            "weight": F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)) / tile_shingles,
-        }
+def _central_pairs(centres: DataFrame) -> DataFrame:
+    """One tile for each document and its centre."""
+    sides = "stack(2, doc_id, true, centre, false) AS (doc_id, is_left)"
+    pairs = centres.where("doc_id != centre").selectExpr("doc_id AS tile", sides)
+    return pairs.selectExpr("*", "0 AS band", "doc_id AS kin", "is_left AS is_outsider")
+
+
+def _pools(members: DataFrame, centres: DataFrame, central_links: DataFrame) -> DataFrame:
+    """The buckets, and one more for each family. Pairs of one ``kin`` aren't compared there.
+
+    In a bucket, the members of a family are kin. In a family, those linked to one centre are.
+    """
+    is_linked = F.expr("a = greatest(doc_id, centre) AND b = least(doc_id, centre)")
+    families = centres.join(centres.selectExpr("doc_id AS centre", "centre AS family"), "centre")
+    own_pools = families.join(central_links, is_linked, "left").selectExpr(
+        "xxhash64(family) AS bucket",
+        "0 AS band",
+        "doc_id",
+        "n_shingles",
+        "nvl2(a, centre, doc_id) AS kin",
     )
+    buckets = members.join(families.selectExpr("doc_id", "family AS kin"), "doc_id")
+    return own_pools.unionByName(buckets.drop("centrality"))
+
+
+def _tiles_across_kin(pools: DataFrame, tile_shingles: int, store: Store) -> DataFrame:
+    """Tiles that set those outside a bucket's largest kin (left) against all of it (right)."""
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
     mixed = (
-        labelled.groupBy("bucket", "component")
-        .agg(F.sum("weight").alias("weight"))
+        pools.groupBy("bucket", "kin")
+        .agg(F.sum(weight).alias("weight"))
         .groupBy("bucket")
         .agg(
-            F.count("*").alias("components"),
-            F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            F.ceil(F.sum("weight") - F.max("weight")).alias("left_parts"),
-            F.ceil(F.sum("weight")).alias("right_parts"),
+            F.max_by("kin", "weight").alias("largest"),
+            F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("left_parts"),
+            F.ceil(F.sum("weight") / tile_shingles).alias("right_parts"),
         )
-        .where("components > 1")
+        .where("left_parts > 0")
     )
     sides = F.when(F.col("is_outsider"), F.lit([True, False])).otherwise(F.lit([False]))
     own = F.pmod(F.xxhash64("doc_id"), F.expr("IF(is_left, left_parts, right_parts)"))
     others = F.sequence(F.lit(0), F.expr("IF(is_left, right_parts, left_parts) - 1"))
     place = F.when(F.col("is_left"), F.array(own, "other")).otherwise(F.array("other", own))
     return (
-        labelled.join(store(mixed), "bucket")
-        .withColumn("is_outsider", F.expr("component != largest"))
+        pools.join(store(mixed), "bucket")
+        .withColumn("is_outsider", F.expr("kin != largest"))
         .withColumn("is_left", F.explode(sides))
         .withColumn("other", F.explode(others))
         .withColumn("tile", F.xxhash64("bucket", place))
-        .select("tile", "band", "doc_id", "component", "is_left", "is_outsider")
+        .select("tile", "band", "doc_id", "kin", "is_left", "is_outsider")
     )
 
 
-@dataclass(frozen=True)
-class _Comparison:
-    """Compares the left with the right documents of tiles, first by sketch and then in full."""
-
-    similarity: Similarity
-    sketches: DataFrame
-    sets: DataFrame
-
-    def links(self, tiles: DataFrame) -> DataFrame:
-        """Enough confirmed pairs of ids to connect what all confirmed pairs would."""
-        sketched = tiles.join(self.sketches.drop("set_id"), "doc_id")
-        likely = map_groups(
-            sketched,
-            ["tile", "band"],
-            partial(_likely_pairs, self.similarity),
-            "tile long, doc_id long, component long, partners array<long>",
-        )
-        in_full = likely.join(self.sets, "doc_id")
-        return map_groups(in_full, ["tile"], partial(_confirmed, self.similarity), "a long, b long")
-
-
-def _likely_pairs(similarity: Similarity, tile: pa.Table) -> Columns:
-    """The documents of the pairs that the sketches allow; the left ones list their partners."""
-    ids, component, is_left, is_outsider, sizes = (
-        tile[name].to_numpy()
-        for name in ("doc_id", "component", "is_left", "is_outsider", "n_shingles")
-    )
-    packed = b"".join(tile["registers"].to_pylist())
-    registers = np.frombuffer(packed, np.uint8).reshape(len(ids), -1)
-    # A pair that shares several buckets is taken up in the one of its first band.
-    earlier = registers.view(f"S{similarity.band_registers}")[:, : tile["band"][0].as_py()]
-    earlier = np.unique(earlier, return_inverse=True)[1].astype(np.int32).reshape(earlier.shape)
-
-    partners: dict[int, np.ndarray] = {}
-    involved = np.zeros(len(ids), bool)
-    for left in np.flatnonzero(is_left):
-        right = np.flatnonzero(
-            ~is_left
-            & (component != component[left])
-            & (~is_outsider | (ids > ids[left]))
-            & similarity.reached(np.minimum(sizes, sizes[left]), np.maximum(sizes, sizes[left]))
-        )
-        right = right[(earlier[right] != earlier[left]).all(axis=1)]
-        if len(right):
-            joint = JointLikelihood(registers[[left]], registers[right], sizes[left], sizes[right])
-            right = right[joint.evidence_against(similarity.threshold) <= similarity.max_evidence]
-            partners[left] = ids[right]
-            involved[right] = involved[left] = len(right) > 0
-    rows = np.flatnonzero(involved)
-    lists = [partners.get(row, ids[:0]) for row in rows]
-    return [tile["tile"].take(rows), ids[rows], component[rows], lists]
-
-
-def _confirmed(similarity: Similarity, tile: pa.Table) -> Columns:
-    """The pairs that reach the threshold, leaving out those that earlier ones already connect."""
-    ids = tile["doc_id"].to_pylist()
-    component = dict(zip(ids, tile["component"].to_pylist()))
-    sets = defaultdict(list)
-    for doc_id, shingles in dict.fromkeys(zip(ids, tile["shingles"].to_pylist())):
-        sets[doc_id].append(np.frombuffer(shingles, np.uint64))
-
-    def similar(ours: np.ndarray, theirs: np.ndarray) -> bool:
-        shared = len(np.intersect1d(ours, theirs, assume_unique=True))
-        return similarity.reached(shared, len(ours) + len(theirs) - shared)
-
-    links = []
-    for left, partners in zip(ids, tile["partners"].to_pylist()):
-        for right in partners:
-            ours, theirs = component[left], component[right]
-            if ours != theirs and any(starmap(similar, product(sets[left], sets[right]))):
-                component = {doc: ours if own == theirs else own for doc, own in component.items()}
-                links.append((left, right))
-    return list(np.array(links, np.int64).reshape(-1, 2).T)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+def _components(links: DataFrame) -> DataFrame:
+    """Parts of a bounded size are reduced to stars first, which saves rounds of joins."""
+    parts = max(1, math.ceil(links.count() / _LINKS_PER_PART))
+    dealt = links.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(parts)))
+    stars = map_groups(dealt, ["part"], lambda own: as_stars(own["a"], own["b"]), _LINK)
+    return connected_components(stars)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

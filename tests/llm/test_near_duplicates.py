@@ -5,15 +5,17 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from curbside.llm import near_duplicates
 from curbside.llm.near_duplicates import (
-    Similarity,
     drop_near_duplicates,
     find_near_duplicates,
     near_duplicate_groups,
 )
 from curbside.llm.set_sketch import JointLikelihood, SetSketch, merged
+from curbside.llm.similarity import Similarity, as_stars
 from tests.brute_force import least_connected
 from tests.compare import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows, stored, with_clashes, words_of
@@ -21,7 +23,8 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, rows, stored, with_cl
 
 def by_all_pairs(texts: dict[int, str | None], size: int) -> list[tuple]:
     def shingles(words):
-        return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words}
+        starts = range(max(len(words) - size + 1, 1)) if words else ()
+        return {tuple(words[at : at + size]) for at in starts}
 
     sets = {doc_id: shingles(words_of(text)) for doc_id, text in sorted(texts.items())}
     links = [
@@ -59,11 +62,13 @@ def test_the_sketch_of_a_union_is_the_merge_of_the_sketches():
     assert (merged(*parts) == sketch.of(elements)).all() and not sketch.of(elements[:0]).any()
 
 
-@pytest.mark.parametrize(("only_left", "both", "only_right"), [(1, 8, 1), (0, 800, 200), (9e3, 2e3, 3e3)])
+@pytest.mark.parametrize(
+    ("only_left", "both", "only_right"), [(1, 8, 1), (0, 800, 200), (9_000, 2_000, 3_000)]
+)
 def test_the_joint_estimate_is_close_at_any_size(only_left, both, only_right):
     sketch, random = SetSketch(512), np.random.default_rng(1)
-    unions = random.integers(1 << 63, size=(40, int(only_left + both + only_right)))
-    sides = unions[:, : int(only_left + both)], unions[:, int(only_left) :]
+    unions = random.integers(1 << 63, size=(40, only_left + both + only_right))
+    sides = unions[:, : only_left + both], unions[:, only_left:]
     registers = [np.array([sketch.of(own) for own in side]) for side in sides]
     joint = JointLikelihood(*registers, *(np.full(40, side.shape[1]) for side in sides))
     truth = both / unions.shape[1]
@@ -71,6 +76,13 @@ def test_the_joint_estimate_is_close_at_any_size(only_left, both, only_right):
     assert joint.evidence_against(truth).max() < 6
 
 
+@settings(max_examples=200)
+@given(st.lists(st.tuples(st.integers(-5, 30), st.integers(-5, 30)), max_size=40))
+def test_stars_connect_what_the_links_did(links):
+    stars = as_stars(*np.array(links, np.int64).reshape(-1, 2).T)
+    assert dict(zip(*stars)) == {a: b for a, b in least_connected(links).items() if a != b}
+
+
 def test_groups_equal_comparing_all_pairs(spark):
     dice = Random(2)
     long = prose(dice, 60_000)
@@ -81,7 +93,8 @@ def test_groups_equal_comparing_all_pairs(spark):
 
 def test_small_tiles_alone_lose_no_link(spark, monkeypatch):
     central_pairs = near_duplicates._central_pairs
-    monkeypatch.setattr(near_duplicates, "_central_pairs", lambda rows: central_pairs(rows).limit(0))
+    monkeypatch.setattr(near_duplicates, "_central_pairs", lambda own: central_pairs(own).limit(0))
+    monkeypatch.setattr(near_duplicates, "_LINKS_PER_PART", 30)
     texts = around_the_threshold(Random(3))
     found = find_near_duplicates(documents(spark, texts), Similarity(2), tile_shingles=20_000)
     assert rows_of(found) == by_all_pairs(dict(enumerate(texts)), 2)
