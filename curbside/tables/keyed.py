@@ -30,7 +30,7 @@ from curbside.operators.merge import (
     same_key,
 )
 from curbside.operators.narrowing import SEARCHABLE_TYPES, KeyFilter
-from curbside.session import cached, interim
+from curbside.session import cached
 from curbside.sources.schemas import INT, TEXT, columns
 from curbside.tables.table import ROWS, VERSION_COLUMN, Batch, VersionedTable, write_parquet
 from curbside.tables.versions import Version, VersionLog
@@ -236,8 +236,9 @@ class KeyedTable(VersionedTable):
         if key is None or not base.note["rows"]:
             yield self._current(base)
             return
-        with cached(source), interim(self.spark) as store:
-            yield self._current(base, KeyFilter.of(source, key, store).narrow)
+        with cached(source):
+            # Spark knows the size of cached rows, so their keys need not be stored again.
+            yield self._current(base, KeyFilter.of(source, key, store=lambda keys: keys).narrow)
 
     def _current(self, version: Version, keep: Step = lambda part: part) -> DataFrame:
         """The rows of ``version`` with all stored columns, as far as ``keep`` lets them pass."""

@@ -1,10 +1,18 @@
 from __future__ import annotations
 
+import pytest
+
 from curbside.cli import main
 from tests.builders import LISTS, header, line, reading, write_export
 from tests.compare import rows_of
 
 
+@pytest.fixture(autouse=True)
+def same_session(spark, monkeypatch):
+    """Other tests leave a sibling session active, which has its own cache of file lists."""
+    monkeypatch.setattr("curbside.cli._session", lambda: spark)
+
+
 def test_a_warehouse_through_its_life(spark, tmp_path, capsys):
     stage = ["--stage", str(tmp_path / "stage")]
 
