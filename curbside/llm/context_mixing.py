@@ -113,7 +113,13 @@ class Learner:
         self.map_curvature = np.full(MAP_CELLS, 20.0)
 
     def learn(self, table: np.ndarray, events: np.ndarray, counts: np.ndarray) -> None:
-        """Learn from events that ``table`` holds. Each bit is predicted without its own count."""
+        """Learn from events that ``table`` holds. Each bit is predicted without its own count.
+
+        The bytes that follow one history are taken together. On its own, a frequent event would
+        look like proof that its byte always comes.
+        """
+        order = np.lexsort([events, scramble(events >> 8)])
+        events, counts = events[order], counts[order]
         for step in _steps(len(events), _EVENTS_PER_STEP // 2):
             bits, weights = _BIT[events[step] & 255].ravel(), np.repeat(counts[step], 8)
             seen = table.take(_slots(events[step], len(table)), axis=0)

@@ -27,7 +27,7 @@ from curbside.llm.tasks import (
     slices,
     sum_over_tasks,
 )
-from curbside.llm.words import Words, each_as_bytes, scramble
+from curbside.llm.words import Words, each_as_bytes
 from curbside.session import interim, materialize
 
 _EVENTS_PER_LEARNER = 1 << 19
@@ -84,19 +84,19 @@ def train_model(
 
 
 def _trained_mixer(events: DataFrame, table: Broadcast[np.ndarray]) -> Mixer:
-    """Deal all events to online learners, by hash so that reruns agree, and average those."""
+    """Deal all events to online learners, by the hash of their history, and average those."""
 
     def learn(stream: pa.Table) -> Columns:
-        own = stream["event"].to_numpy().view(np.uint64)
-        order, learner = np.argsort(scramble(own)), Learner()
-        learner.learn(table.value, own[order], stream["n"].to_numpy()[order])
+        own, learner = stream["event"].to_numpy().view(np.uint64), Learner()
+        learner.learn(table.value, own, stream["n"].to_numpy())
         summary = learner.summary()
         return [np.arange(len(summary)), summary]
 
     learners = math.ceil(events.count() / _EVENTS_PER_LEARNER)
     if not learners:
         return Mixer.untrained()
-    dealt = events.withColumn("learner", F.pmod(F.xxhash64("event"), F.lit(learners)))
+    history = F.shiftright("event", 8)
+    dealt = events.withColumn("learner", F.pmod(F.xxhash64(history), F.lit(learners)))
     summaries = map_groups(dealt, ["learner"], learn, "cell long, value double")
     summed = summaries.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     return Learner.averaged(summed.sort_by("cell")["value"].to_numpy())

@@ -10,6 +10,7 @@ import pytest
 
 from curbside.llm.context_mixing import Coder, Learner, Mixer, count_bits, events_of
 from curbside.llm.lm_scoring import language_model_scores, score_documents, train_model
+from curbside.llm.words import scramble
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows, stored, with_clashes, words_of
 
@@ -32,8 +33,8 @@ def learnt(small_dir):
     events, counts = np.unique(events_of(texts[40:])[0], return_counts=True)
     table, learners = np.zeros((1 << 20, 2), np.int64), [Learner(), Learner()]
     count_bits(table, events, counts)
-    halves = np.array_split(np.random.default_rng(0).permutation(len(events)), 2)
-    for learner, half in zip(learners, halves):
+    for number, learner in enumerate(learners):
+        half = scramble(events >> 8) % 2 == number
         learner.learn(np.float32(table), events[half], counts[half])
     mixer = Learner.averaged(sum(learner.summary() for learner in learners))
     return np.float32(table), mixer, texts[:40]
@@ -94,3 +95,5 @@ def test_the_sample_corpus_is_scored_without_its_held_out_part(spark, medium_dir
     assert_same_rows(rows_of(scores, *BASELINE), list(unigram_scores(training, texts.items())))
     unseen = dict(rows_of(scores.where("held_out"), "doc_id", "bits_per_byte"))
     assert set(unseen) == held_out and np.median([*unseen.values()]) < 2.5
+    # The baseline never has to spell a new word, so coming close to it takes a good model.
+    assert scores.where("held_out").selectExpr("sum(score) / sum(base_score)").first()[0] < 1.06
