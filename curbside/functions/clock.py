@@ -53,8 +53,3 @@ def start_of_slot(slot: Column, width: timedelta) -> Column:
 def utc_instant(moment: str) -> Column:
     """The point in time at which a clock in UTC showed ``moment``."""
     return F.timestamp_seconds(seconds_between(wall_clock(_EPOCH), F.col(moment)))
-
-
-def from_epoch_micros(micros: str) -> Column:
-    """The wall-clock time that lies ``micros`` microseconds after the start of 1970."""
-    return wall_clock(_EPOCH) + F.col(micros) * F.expr("INTERVAL 1 MICROSECOND")

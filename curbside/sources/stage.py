@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -102,7 +103,7 @@ def copy_into(
             raise StagedFileChangedError(f"{changed} has changed since it was loaded")
         if not count:
             return 0
-        deliveries = stage.deliveries(files, roots)
+        deliveries = stage.deliveries(files.coalesce(math.ceil(count / FILES_PER_READ)), roots)
         first = next(deliveries)
         table.create(first.schema)
         parts = (match_by_name(part, table.schema) for part in chain([first], deliveries))

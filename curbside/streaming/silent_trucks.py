@@ -137,7 +137,7 @@ def watch_trucks(
             if first is None:
                 return
             clock = deliveries.create(new.schema).note.get("now", first)
-            # The verdict on a delivery can't change once a shift break has passed after it.
+            # Whether a delivery gets an alert is settled once a shift break has passed after it.
             since = min(first, clock) - rule.shift_break // MINUTE
             note = deliveries.append(new, batch, now=max(last, clock), unsettled=since).note
 

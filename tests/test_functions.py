@@ -66,16 +66,16 @@ def test_wall_clocks_ignore_daylight_saving(spark):
     midnight = clock.wall_clock(datetime(2021, 3, 14))
     row = (
         frame(spark, "value timestamp_ntz", [(skipped_in_new_york,)])
-        .withColumn("micros", F.unix_micros(clock.utc_instant("value")))
         .select(
             clock.slot_start(F.col("value"), timedelta(hours=1)),
             clock.seconds_between(midnight, F.col("value")),
             clock.whole_seconds_between(F.col("value"), midnight),
-            clock.from_epoch_micros("micros"),
+            F.unix_micros(clock.utc_instant("value")),
         )
         .first()
     )
-    assert row == (datetime(2021, 3, 14, 2), Decimal("9000.000001"), -9000, skipped_in_new_york)
+    micros = (skipped_in_new_york - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    assert row == (datetime(2021, 3, 14, 2), Decimal("9000.000001"), -9000, micros)
 
 
 # The addresses and numbers are made up for the test.
