@@ -6,13 +6,14 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from curbside.llm.words import WHITESPACE, Words, is_any_of, utf8
 
-# The ids of this many words are remembered, at about 130 bytes each.
-_REMEMBERED_WORDS = 750_000
-_WORDS_PER_CALL = 4096
+# The ids of this many words are remembered, at about 25 bytes each.
+_REMEMBERED_WORDS = 1 << 20
+_WORDS_PER_CALL = 2048
 _LETTERS = string.ascii_letters.encode()
 _MARKS = b"!#$%&*,.:;?"
 _PROBE = "It's  two\twords, THREE!!\nnaïve café... 3.14% a$b"
@@ -34,7 +35,7 @@ class Encoder:
         self.id_type = "<u2" if largest < 1 << 16 else "<u4"
         self._end = self._serialized([end_id])
         self._by_words = by_words
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
         probe = pa.array([_PROBE])
         if by_words and self._word_by_word(probe) != self._whole([_PROBE]):
             raise ValueError(f"{tokenizer_file} does not encode words independently")
@@ -51,21 +52,24 @@ class Encoder:
 
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
         words = _words_and_marks(texts)
-        ids = pa.array(self._ids_of(words.vocabulary.to_pylist()), pa.large_binary())
-        data, offsets = utf8(ids.take(words.codes))
+        data, offsets = utf8(self._ids_of(words.vocabulary).take(words.codes))
         cuts = offsets[words.bounds].tolist()
         return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._remembered.get, words))
-        new = [place for place, found in enumerate(ids) if found is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            places = new[start : start + _WORDS_PER_CALL]
-            for place, found in zip(places, self._whole([words[at].decode() for at in places])):
-                ids[place] = found
-                if len(self._remembered) < _REMEMBERED_WORDS:
-                    self._remembered[words[place]] = found
-        return ids
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct ``words``, from memory as far as possible."""
+        places = pc.index_in(self._memory["word"], words.cast(pa.binary()))
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        calls = np.split(new, range(_WORDS_PER_CALL, len(new), _WORDS_PER_CALL))
+        encoded = (self._whole(words.take(some).cast(pa.string()).to_pylist()) for some in calls)
+        new_ids = pa.concat_arrays([pa.array(ids, pa.binary()) for ids in encoded])
+
+        ids = pa.concat_arrays([*self._memory["ids"].filter(places.is_valid()).chunks, new_ids])
+        if len(new) and len(self._memory) < _REMEMBERED_WORDS:
+            learnt = pa.table([words.take(new), new_ids], schema=self._memory.schema)
+            self._memory = pa.concat_tables([self._memory, learnt])
+        return ids.take(np.argsort(np.concatenate([known, new]))).cast(pa.large_binary())
 
     def _serialized(self, ids: list[int]) -> bytes:
         return np.array(ids, self.id_type).tobytes()

@@ -19,6 +19,9 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 # Working arrays take some tens of bytes for each byte of text.
 SLICE_BYTES = 2 << 20
+# Just under four slices, so that a batch leaves no small fifth one.
+_BATCH_BYTES = 15 * SLICE_BYTES // 4
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CELLS_PER_BLOCK = 1 << 15
 _TASKS_PER_TEAM = 1000
 _BLOCK = "start long, filled binary, sums binary"
@@ -27,8 +30,15 @@ _BLOCK = "start long, filled binary, sums binary"
 def map_tasks(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields lists of columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    """``mapInArrow`` for a function that yields lists of columns in the order of ``schema``.
+
+    Unless the session limits the bytes of an Arrow batch, this sets a limit. Several copies of a
+    batch lie outside the heap, and by default it can hold 64 MB of text.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    ship_library(spark)
     layout = _arrow_schema(rows, schema)
 
     def run(batches):
