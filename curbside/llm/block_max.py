@@ -27,8 +27,8 @@ BLOCK_SIZE = 4
 SCORE_DECIMALS = 6
 _SLACK = 2 * 10.0**-SCORE_DECIMALS
 # The longest lists are laid out for direct probing, in this many cells.
-_PROBE_CELLS = 1 << 21
-_QUERIES_PER_STEP = 32
+_PROBE_CELLS = 1 << 20
+_QUERIES_PER_STEP = 128
 
 Hits = tuple[np.ndarray, np.ndarray]
 
@@ -63,12 +63,11 @@ class QueryBlock(_Arrays):
     @classmethod
     def of(cls, rows: pa.Table) -> QueryBlock:
         """From rows of ``query_id``, ``term``, its count ``n`` and its ``rarity``."""
-        rows = rows.sort_by([("query_id", "ascending"), ("term", "ascending")])
-        ids, starts = np.unique(rows["query_id"], return_index=True)
         terms, first, codes = np.unique(rows["term"], return_index=True, return_inverse=True)
-        counts, rarities = rows["n"].to_numpy(), rows["rarity"].to_numpy()[first]
-        starts = np.append(starts, len(rows))
-        return cls(ids, starts, _narrowed(codes), _narrowed(counts), terms, rarities)
+        order = np.lexsort([codes := _narrowed(codes), rows["query_id"]])
+        ids, sizes = np.unique(rows["query_id"], return_counts=True)
+        counts, rarities = _narrowed(rows["n"].to_numpy()), rows["rarity"].take(first).to_numpy()
+        return cls(ids, np.cumsum([0, *sizes]), codes[order], counts[order], terms, rarities)
 
 
 @dataclass(frozen=True)
@@ -93,7 +92,8 @@ class Postings(_Arrays):
         for part in parts:
             owners, terms, counts = term_counts(part["text"])
             lengths = np.bincount(owners, counts, part.num_rows).astype(np.int64)
-            pending.append((np.array(part["doc_id"]), lengths, terms, owners + rows, counts))
+            ids = np.array(part["doc_id"])
+            pending.append((ids, lengths, terms, _narrowed(owners + rows), counts))
             rows, size = rows + part.num_rows, size + len(terms) + part.num_rows
             if size >= max_postings:
                 yield cls._inverted(pending)
@@ -109,7 +109,7 @@ class Postings(_Arrays):
         by_length = np.argsort(-lengths, kind="stable")
         by_term = np.argsort(terms)
         terms, sizes = np.unique(terms, return_counts=True)
-        rows, counts = _narrowed(np.argsort(by_length))[rows[by_term]], _narrowed(counts)[by_term]
+        rows, counts = _narrowed(np.argsort(by_length))[rows[by_term]], counts[by_term]
         starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         return cls(ids[by_length], lengths[by_length], terms, starts, rows, counts)
 
@@ -124,7 +124,7 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = Words.split(texts, NOT_ALPHANUMERIC)
     pairs, counts = np.unique(words.owners() << 32 | words.codes, return_counts=True)
     terms = words.hashes().view(np.int64)[pairs & 0xFFFFFFFF]
-    return (pairs >> 32).astype(np.int32), terms, counts.astype(np.int32)
+    return (pairs >> 32).astype(np.int32), terms, _narrowed(counts)
 
 
 class Searcher:
@@ -133,6 +133,7 @@ class Searcher:
     def __init__(self, shard: Postings, mean_length: float, k1: float, b: float):
         self._shard, self.scored_in_full = shard, 0
         self._padded = -(-len(shard.ids) // BLOCK_SIZE) * BLOCK_SIZE
+        self._blocks = np.arange(self._padded) // BLOCK_SIZE
         impacts = (k1 * (1 - b + b * shard.lengths / mean_length))[shard.rows]
         impacts += shard.counts
         np.divide(shard.counts, impacts, out=impacts)
@@ -147,7 +148,9 @@ class Searcher:
         for column, (start, end) in enumerate(zip(shard.starts[long], shard.starts[long + 1])):
             self._probes[shard.rows[start:end], column] = impacts[start:end]
         blocks = self._probes.reshape(self._padded // BLOCK_SIZE, BLOCK_SIZE, len(long))
-        self._block_maxima = blocks.max(axis=1)
+        # Bounds need only single precision, if they are raised by the most that it can lose.
+        margin = 1 + (len(long) + 2) * np.finfo(np.float32).eps
+        self._block_maxima = np.ascontiguousarray(blocks.max(axis=1).T * margin, np.float32)
 
     def search(self, queries: QueryBlock, k: int) -> Iterator[Hits]:
         """For each query, the ids and scores of the best ``k`` texts that have any of its terms."""
@@ -168,7 +171,7 @@ class Searcher:
         is_long = self._columns[lists] >= 0
         on_long = np.zeros((len(lengths), self._probes.shape[1]))
         np.add.at(on_long, (owners[is_long], self._columns[lists[is_long]]), weights[is_long])
-        block_bounds = on_long @ self._block_maxima.T
+        block_bounds = on_long.astype(np.float32) @ self._block_maxima
 
         lists, weights = lists[~is_long], weights[~is_long]
         cuts = np.searchsorted(owners[~is_long], range(len(lengths) + 1))
@@ -179,22 +182,21 @@ class Searcher:
     def _top_k(
         self, from_short: np.ndarray, block_bounds: np.ndarray, on_long: np.ndarray, k: int
     ) -> Hits:
-        bounds = from_short + block_bounds.repeat(BLOCK_SIZE)
-        pivots = np.arange(self._padded)
-        rows, scores, threshold, step = pivots[:0], bounds[:0], 0.0, 6 * k
+        bounds = from_short + block_bounds.take(self._blocks)
+        rows, scores, threshold = self._blocks[:0], bounds[:0], 0.0
+        # The best few bounds set a threshold, which most of the others then fail to reach.
+        pivots = bounds.argpartition(max(self._padded - 4 * k, 0))[-4 * k :]
         while len(pivots):
-            best = bounds.argpartition(max(len(bounds) - step, 0))[-step:]
-            in_full = from_short[pivots[best]] + self._probes.take(pivots[best], axis=0) @ on_long
-            rows, scores = np.concatenate([rows, pivots[best]]), np.concatenate([scores, in_full])
+            in_full = from_short.take(pivots) + self._probes.take(pivots, axis=0).dot(on_long)
+            rows, scores = np.concatenate([rows, pivots]), np.concatenate([scores, in_full])
             if len(scores) >= k:
-                threshold = max(np.partition(scores, -k)[-k] - _SLACK, 0.0)
-            bounds[best] = 0
-            (promising,) = (bounds > threshold).nonzero()
-            pivots, bounds, step = pivots[promising], bounds[promising], 8 * step
+                threshold = max(np.sort(scores)[-k] - _SLACK, 0.0)
+            bounds[pivots] = 0
+            (pivots,) = (bounds > threshold).nonzero()
 
         self.scored_in_full += len(rows)
-        ids = self._shard.ids[rows[scores > threshold]]
-        scores = scores[scores > threshold].round(SCORE_DECIMALS)
+        is_close = scores > threshold
+        ids, scores = self._shard.ids[rows[is_close]], scores[is_close].round(SCORE_DECIMALS)
         order = np.lexsort([ids, -scores])[:k]
         return ids[order], scores[order]
 
