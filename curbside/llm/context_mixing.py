@@ -1,9 +1,10 @@
 """A model that predicts text bit by bit through logistic context mixing (Mahoney, 2005).
 
-Each bit is predicted from five hashed contexts: the last one, two, three and four bytes, and the
-word so far. A gate looks at how much evidence the two longest contexts have and picks the weights
-with which the predictions are mixed in the logistic domain. An adaptive probability map then
-refines the result. Weights and map learn online: they predict a batch, and then take a step.
+Each bit is predicted from five exact contexts: the last one, two, three and four bytes, and the
+word so far. A gate looks at how much evidence the word and the last four bytes have, or the last
+three if those four are new, and picks the weights with which the predictions are mixed in the
+logistic domain. An adaptive probability map then refines the result. Weights and map learn online:
+they predict a batch, and then take a step.
 
 An *event* is a byte together with all that its contexts look at, packed into 64 bits with the byte
 lowest. Equal events cost the same, so they are counted, learnt from and scored once.
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from curbside.llm.words import scramble
 
@@ -27,19 +29,18 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The inputs are the orders 1 to 4, the word and a bias.
 INPUTS = _ORDER + 2
 _EVIDENCE_LEVELS = 8
-GATES = _EVIDENCE_LEVELS**2
+GATES = 2 * _EVIDENCE_LEVELS**2
 KNOTS = 25
 MAP_CELLS = 256 * KNOTS
 _LOGIT_LIMIT = 12.0
 _PSEUDO_COUNT = 0.3
 _EVENTS_PER_STEP = 2048
+_STEPS_PER_LOOK_UP = 32
 
-# Per byte and bit, from the highest: the bit, the bits before it behind a leading 1, and the same
-# within its half of the byte.
+# Per byte and bit, from the highest: the bit, and the bits before it behind a leading 1.
 _SHIFTS = np.arange(7, -1, -1)
 _BIT = (np.arange(256)[:, None] >> _SHIFTS & 1).astype(np.float32)
 _PREFIX = (np.arange(256)[:, None] | 256) >> _SHIFTS + 1
-_HALF_PREFIX = ((np.arange(256)[:, None] >> _SHIFTS // 4 * 4) & 15 | 16) >> _SHIFTS % 4 + 1
 
 
 def events_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,12 +63,56 @@ def events_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return windows[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)], sizes
 
 
-def count_bits(table: np.ndarray, events: np.ndarray, counts: np.ndarray) -> None:
-    """Add to ``table``, which has a row of zeros and ones for each slot, the bits of the events."""
-    for step in _steps(len(events)):
-        cells = _slots(events[step], len(table)) * 2 + _BIT[events[step] & 255].astype(int).ravel()
-        weights = np.tile(np.repeat(counts[step], 8), len(cells))
-        np.add.at(table.reshape(-1), cells.ravel(), weights)
+def contexts_of(events: np.ndarray) -> np.ndarray:
+    """A row for each of the five contexts: its bytes and its number, so that no two are alike."""
+    history = events >> 8
+    word = history
+    for back in range(_ORDER, 0, -1):
+        word = np.where(history >> 8 * (back - 1) & 255 == _SPACE, history & _LOW_BYTES[back], word)
+    contexts = np.vstack([history & _LOW_BYTES[1 : _ORDER + 1, None], word])
+    return (contexts << 8 | np.arange(1, INPUTS, dtype=np.uint64)[:, None]).view(np.int64)
+
+
+def followers_of(events: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The context, the byte that follows it and the count, for each context of each event."""
+    columns = np.broadcast_arrays(contexts_of(events), (events & 255).view(np.int64), counts)
+    return [column.ravel() for column in columns]
+
+
+class ContextCounts:
+    """How often each byte followed each context. Entries for the same pair add up."""
+
+    def __init__(self, contexts: np.ndarray, followers: np.ndarray, counts: np.ndarray):
+        self._contexts, ranks = np.unique(contexts, return_inverse=True)
+        pairs = ranks << 8 | followers
+        order = np.argsort(pairs)
+        self._pairs, self._before = pairs[order], np.append(0, np.cumsum(counts[order]))
+
+    def in_steps(self, events: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Slices of ``events``, each with the zeros and ones seen per context and bit."""
+        for block in _steps(len(events), size * _STEPS_PER_LOOK_UP):
+            seen = self._bit_counts(events[block])
+            for step in _steps(seen.shape[1], size):
+                own = slice(block.start + step.start, block.start + step.stop)
+                yield own, seen[:, step].reshape(len(seen), -1, 2)
+
+    def _bit_counts(self, events: np.ndarray) -> np.ndarray:
+        contexts, places = np.unique(contexts_of(events).ravel(), return_inverse=True)
+        ranks = _ranks(self._contexts, contexts)[places].reshape(-1, len(events))
+        wanted = ranks << 8 | (events & 255).view(np.int64)
+        pairs, places = np.unique(wanted.ravel(), return_inverse=True)
+
+        def sharing_all_but(bits: int) -> np.ndarray:
+            # The followers of a context that begin with the same bits lie side by side.
+            lowest = pairs >> bits << bits
+            start, end = np.searchsorted(self._pairs, [lowest, lowest + (1 << bits)])
+            return self._before[end] - self._before[start]
+
+        totals = np.column_stack([sharing_all_but(bits) for bits in range(8, -1, -1)])
+        either, same = totals[:, :-1], totals[:, 1:]
+        ones = np.where(_BIT[pairs & 255], same, either - same)
+        seen = np.stack([either - ones, ones], axis=-1).astype(np.float32)
+        return seen.take(places.reshape(wanted.shape), axis=0)
 
 
 @dataclass
@@ -90,11 +135,11 @@ class Mixer:
         below, above = self.corrections.take(cells), self.corrections[1:].take(cells)
         return mixed + below + share * (above - below)
 
-    def costs(self, table: np.ndarray, events: np.ndarray) -> np.ndarray:
+    def costs(self, table: ContextCounts, events: np.ndarray) -> np.ndarray:
         """The number of bits in which each event's byte can be coded."""
         costs = np.empty(len(events), np.float32)
-        for step in _steps(len(events)):
-            mixed = self.mix(*_inputs(table.take(_slots(events[step], len(table)), axis=0)))
+        for step, seen in table.in_steps(events, _EVENTS_PER_STEP):
+            mixed = self.mix(*_inputs(seen))
             logits = self.refine(mixed, *_map_places(events[step], mixed)).reshape(-1, 8)
             odds_against = np.exp(logits * (1 - 2 * _BIT[events[step] & 255]))
             costs[step] = np.log(1 + odds_against).sum(axis=1) / np.log(2)
@@ -112,7 +157,7 @@ class Learner:
         self.weight_curvature = np.tile(np.eye(INPUTS) * 20, (GATES, 1, 1))
         self.map_curvature = np.full(MAP_CELLS, 20.0)
 
-    def learn(self, table: np.ndarray, events: np.ndarray, counts: np.ndarray) -> None:
+    def learn(self, table: ContextCounts, events: np.ndarray, counts: np.ndarray) -> None:
         """Learn from events that ``table`` holds. Each bit is predicted without its own count.
 
         The bytes that follow one history are taken together. On its own, a frequent event would
@@ -120,9 +165,8 @@ class Learner:
         """
         order = np.lexsort([events, scramble(events >> 8)])
         events, counts = events[order], counts[order]
-        for step in _steps(len(events), _EVENTS_PER_STEP // 2):
+        for step, seen in table.in_steps(events, _EVENTS_PER_STEP // 2):
             bits, weights = _BIT[events[step] & 255].ravel(), np.repeat(counts[step], 8)
-            seen = table.take(_slots(events[step], len(table)), axis=0)
             inputs, gates = _inputs(seen - np.column_stack([1 - bits, bits]))
             mixed = self.mixer.mix(inputs, gates)
             cells, share = _map_places(events[step], mixed)
@@ -163,44 +207,46 @@ class Learner:
 
 
 class Coder:
-    """Adds up the bits of texts, and remembers the costs of recent events."""
+    """Adds up the bits of texts from the ``costs`` of sorted ``events``; remembers recent ones."""
 
     _MEMORY_BITS = 22
 
-    def __init__(self, table: np.ndarray, mixer: Mixer):
-        self._table, self._mixer = table, mixer
+    def __init__(self, events: np.ndarray, costs: np.ndarray):
+        self._listed, self._listed_costs = events, np.append(costs, np.float32("nan"))
         self._events = np.zeros(1 << self._MEMORY_BITS, np.uint64)
-        self._costs = np.full(len(self._events), mixer.costs(table, self._events[:1])[0])
+        self._costs = np.full(len(self._events), self._look_up(self._events[:1])[0])
 
-    def bits(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The bits and the number of bytes of each text, as ``events_of`` spells it."""
+    def bits(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Per text: the bits of its listed events, its number of bytes, and its other events."""
         events, sizes = events_of(texts)
         places = self._places(events)
         costs = self._costs.take(places)
         unknown = np.flatnonzero(self._events.take(places) != events)
         new, inverse = np.unique(events[unknown], return_inverse=True)
-        new_costs = self._mixer.costs(self._table, new)
+        new_costs = self._look_up(new)
         costs[unknown] = new_costs[inverse]
         places = self._places(new)
         self._events[places], self._costs[places] = new, new_costs
-        return np.add.reduceat(costs, np.cumsum(sizes) - sizes, dtype=float), sizes
+
+        others, bounds = np.flatnonzero(np.isnan(costs)), np.append(0, np.cumsum(sizes))
+        costs[others] = 0
+        rest = pa.ListArray.from_arrays(others.searchsorted(bounds), events[others].view(np.int64))
+        return np.add.reduceat(costs, bounds[:-1], dtype=float), sizes, rest
+
+    def _look_up(self, events: np.ndarray) -> np.ndarray:
+        """The cost of each event, or NaN if it isn't listed."""
+        return self._listed_costs[_ranks(self._listed, events)]
 
     def _places(self, events: np.ndarray) -> np.ndarray:
         return (events * np.uint64(0x9E3779B97F4A7C15) >> 64 - self._MEMORY_BITS).view(np.int64)
 
 
-def _slots(events: np.ndarray, size: int) -> np.ndarray:
-    """Per context, the table slot of each bit. Those of half a byte lie side by side."""
-    history = events >> 8
-    word = history
-    for back in range(_ORDER, 0, -1):
-        word = np.where(history >> 8 * (back - 1) & 255 == _SPACE, history & _LOW_BYTES[back], word)
-    contexts = np.vstack([history & _LOW_BYTES[1 : _ORDER + 1, None], word])
-    first_half = scramble(contexts << 8 | np.arange(1, INPUTS, dtype=np.uint64)[:, None])
-    second_half = scramble(first_half + (events >> 4 & 15))
-    starts = (np.stack([first_half, second_half], axis=-1) >> 32) * (size - 16) >> 32
-    slots = np.repeat(starts.view(np.int64).reshape(len(contexts), -1), 4, axis=1)
-    return slots + _HALF_PREFIX[events & 255].ravel()
+def _ranks(listed: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each ``wanted`` value among the sorted ``listed`` ones, or -1."""
+    if not len(listed):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(listed, wanted)
+    return np.where(listed.take(places, mode="clip") == wanted, places, -1)
 
 
 def _inputs(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -208,8 +254,10 @@ def _inputs(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     zeros, ones = seen[..., 0] + _PSEUDO_COUNT, seen[..., 1] + _PSEUDO_COUNT
     inputs = np.ones((INPUTS, seen.shape[1]), np.float32)
     np.log(ones / zeros, out=inputs[:-1])
-    evidence = np.log(zeros[-2:] + ones[-2:]) * 0.8 + 0.6
-    order, word = evidence.astype(np.int64).clip(max=_EVIDENCE_LEVELS - 1)
+    evidence = np.log(zeros[-3:] + ones[-3:]) * 0.8 + 0.6
+    shorter, longest, word = evidence.astype(np.int64).clip(max=_EVIDENCE_LEVELS - 1)
+    # A context that was never seen says nothing, so the gate backs off to the next shorter one.
+    order = np.where(seen[-2, :, 0] + seen[-2, :, 1] > 0, _EVIDENCE_LEVELS + longest, shorter)
     return inputs, order * _EVIDENCE_LEVELS + word
 
 
@@ -227,5 +275,5 @@ def _slope_and_curvature(logits, bits, weights) -> tuple[np.ndarray, np.ndarray]
     return weights * error, weights * np.maximum(chance * (1 - chance), error * error)
 
 
-def _steps(count: int, size: int = _EVENTS_PER_STEP) -> Iterator[slice]:
+def _steps(count: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, count, size))

@@ -6,7 +6,7 @@ The model is that of ``context_mixing``. An exact unigram model serves as its ba
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.context_mixing import END, Coder, Learner, Mixer, count_bits, events_of
+from curbside.llm.context_mixing import (
+    END,
+    Coder,
+    ContextCounts,
+    Learner,
+    Mixer,
+    contexts_of,
+    events_of,
+    followers_of,
+)
 from curbside.llm.corpus import in_fold, read_texts
 from curbside.llm.tasks import (
     SLICE_BYTES,
@@ -30,7 +39,7 @@ from curbside.llm.tasks import (
 from curbside.llm.words import Words, each_as_bytes
 from curbside.session import interim, materialize
 
-_EVENTS_PER_LEARNER = 1 << 19
+_EVENTS_PER_SHARD = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -49,10 +58,15 @@ class WordCounts:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Bit counts per hashed context, the mixer trained on them, and the baseline's counts."""
+    """Exact counts per context, the mixer trained on them, and the baseline's counts.
+
+    ``contexts`` has a row for every ``context`` of the training texts. Each of its ``followers`` is
+    a count times 256 plus a byte. ``common`` holds the most frequent events and their costs.
+    """
 
-    table: Broadcast[np.ndarray]
+    contexts: DataFrame
     mixer: Mixer
+    common: Broadcast[tuple[np.ndarray, np.ndarray]]
     words: WordCounts
 
 
@@ -61,47 +75,114 @@ def train_model(
 ) -> LanguageModel:
     """Learn from every byte of every ``text``; a null is an empty text, and repeated rows count.
 
-    The context table has ``slots`` rows of 8 bytes, and at most ``common_words`` word counts are
-    broadcast, whatever the size of the corpus. Without any text, each bit is as likely as not.
+    The counts of the contexts are a table that grows with the corpus. The costs of at most
+    ``slots`` events and the counts of at most ``common_words`` words are broadcast, which saves
+    joins and changes no score. Without any text, each bit is as likely as not.
     """
-    texts, context = docs.select("text"), docs.sparkSession.sparkContext
+    texts = docs.select("text")
 
     def count_events(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches, 2 * SLICE_BYTES):
             events, _ = events_of(each_as_bytes(part["text"]))
             yield np.unique(events.view(np.int64), return_counts=True)
 
-    def add_bits(table: np.ndarray, batches: Batches) -> None:
-        for batch in batches:
-            count_bits(table, batch["event"].to_numpy().view(np.uint64), batch["n"].to_numpy())
-
     with interim(docs.sparkSession) as store:
         counted = map_tasks(texts, count_events, "event long, n long")
         events = store(counted.groupBy("event").agg(F.sum("n").alias("n")))
-        table = context.broadcast(sum_over_tasks(events, add_bits, (slots, 2)).astype(np.float32))
-        mixer = _trained_mixer(events, table)
-    return LanguageModel(table, mixer, _count_words(texts, common_words))
+        contexts = _count_contexts(events)
+        mixer = _trained_mixer(events, contexts)
+        common = _common_costs(events, contexts, mixer, slots)
+    return LanguageModel(contexts, mixer, common, _count_words(texts, common_words))
+
+
+def _count_contexts(events: DataFrame) -> DataFrame:
+    def spread(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield followers_of(_events_in(batch), batch["n"].to_numpy())
+
+    pairs = map_tasks(events, spread, "context long, byte long, n long").groupBy("context", "byte")
+    counts = pairs.agg(F.sum("n").alias("n")).groupBy("context")
+    followers = F.collect_list(F.col("n") * 256 + F.col("byte")).alias("followers")
+    return materialize(counts.agg(followers), "context-counts")
+
+
+def _map_shards(
+    events: DataFrame,
+    contexts: DataFrame,
+    work: Callable[[pa.Table, ContextCounts], Columns],
+    schema: str,
+) -> DataFrame:
+    """Run ``work`` on bounded shards of distinct events, each with the counts of its contexts.
+
+    Events are dealt by the hash of their history, which at most 256 of them share.
+    """
+
+    def list_contexts(shard: pa.Table) -> Columns:
+        own = pc.unique(contexts_of(_events_in(shard)).ravel())
+        return [pa.repeat(shard["shard"][0], len(own)), own]
+
+    def run(shard: pa.Table) -> Columns:
+        known = shard.select(["context", "followers"]).drop_null()
+        followers = pc.list_flatten(known["followers"]).to_numpy()
+        lengths = pc.list_value_length(known["followers"]).to_numpy()
+        owners = np.repeat(known["context"].to_numpy(), lengths)
+        table = ContextCounts(owners, followers & 255, followers >> 8)
+        return work(shard.drop_columns(known.column_names).drop_null(), table)
+
+    shards = max(1, math.ceil(events.count() / _EVENTS_PER_SHARD))
+    history = F.shiftright("event", 8)
+    dealt = events.withColumn("shard", F.pmod(F.xxhash64(history), F.lit(shards)))
+    needed = map_groups(dealt, ["shard"], list_contexts, "shard long, context long")
+    both = dealt.unionByName(needed.join(contexts, "context"), allowMissingColumns=True)
+    return map_groups(both, ["shard"], run, schema)
 
 
-def _trained_mixer(events: DataFrame, table: Broadcast[np.ndarray]) -> Mixer:
-    """Deal all events to online learners, by the hash of their history, and average those."""
+def _trained_mixer(events: DataFrame, contexts: DataFrame) -> Mixer:
+    """Deal all events to online learners, one for each shard, and average those."""
 
-    def learn(stream: pa.Table) -> Columns:
-        own, learner = stream["event"].to_numpy().view(np.uint64), Learner()
-        learner.learn(table.value, own, stream["n"].to_numpy())
+    def learn(stream: pa.Table, table: ContextCounts) -> Columns:
+        learner = Learner()
+        learner.learn(table, _events_in(stream), stream["n"].to_numpy())
         summary = learner.summary()
         return [np.arange(len(summary)), summary]
 
-    learners = math.ceil(events.count() / _EVENTS_PER_LEARNER)
-    if not learners:
+    if events.isEmpty():
         return Mixer.untrained()
-    history = F.shiftright("event", 8)
-    dealt = events.withColumn("learner", F.pmod(F.xxhash64(history), F.lit(learners)))
-    summaries = map_groups(dealt, ["learner"], learn, "cell long, value double")
+    summaries = _map_shards(events, contexts, learn, "cell long, value double")
     summed = summaries.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     return Learner.averaged(summed.sort_by("cell")["value"].to_numpy())
 
 
+def _costs(events: DataFrame, contexts: DataFrame, mixer: Mixer) -> DataFrame:
+    """The ``cost`` in bits of each of the distinct ``events``, seen in training or not."""
+
+    def code(shard: pa.Table, table: ContextCounts) -> Columns:
+        return [shard["event"], mixer.costs(table, _events_in(shard))]
+
+    return _map_shards(events.select("event"), contexts, code, "event long, cost float")
+
+
+def _common_costs(
+    events: DataFrame, contexts: DataFrame, mixer: Mixer, slots: int
+) -> Broadcast[tuple[np.ndarray, np.ndarray]]:
+    level = F.floor(F.log2("n") * 4).alias("level")
+    levels = sorted(events.groupBy(level).count().collect(), reverse=True)
+    is_common = level > _highest_rare_level(np.array(levels, np.int64).reshape(-1, 2), slots)
+    common = _costs(events.where(is_common), contexts, mixer).toArrow()
+    listed, costs = _events_in(common), common["cost"].to_numpy()
+    order = np.argsort(listed)
+    return events.sparkSession.sparkContext.broadcast((listed[order], costs[order]))
+
+
+def _highest_rare_level(levels: np.ndarray, room: int) -> int:
+    """Of falling ``levels`` with their sizes, the first for which there is no ``room``, or -1."""
+    return int(levels[np.cumsum(levels[:, 1]) > room, 0].max(initial=-1))
+
+
+def _events_in(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return rows["event"].to_numpy().view(np.uint64)
+
+
 def _count_words(texts: DataFrame, common_words: int) -> WordCounts:
     def count(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches, 4 * SLICE_BYTES):
@@ -116,8 +197,7 @@ def _count_words(texts: DataFrame, common_words: int) -> WordCounts:
     ends = F.sum(F.when(F.col("word") == END, F.col("n")).otherwise(0))
     levels = counts.groupBy(level).agg(F.count("*"), F.sum("n"), ends).collect()
     levels = np.array(sorted(levels, reverse=True), np.int64).reshape(-1, 4)
-    too_many = levels[np.cumsum(levels[:, 1]) > common_words, 0]
-    is_common = level > int(too_many.max(initial=-1))
+    is_common = level > _highest_rare_level(levels, common_words)
     common = counts.where(is_common).toArrow().combine_chunks()
     distinct, total, ends = levels[:, 1:].sum(axis=0).tolist()
     shared = texts.sparkSession.sparkContext.broadcast(common)
@@ -133,19 +213,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     probability under add-one unigram counts, which know ``n_known`` of the ``n_tokens`` and rest on
     ``train_tokens``. Repeated rows and null ids are scored like others; other columns are ignored.
     """
-    table, mixer, common = model.table, model.mixer, model.words.common
+    costs, common = model.common, model.words.common
 
     def score(batches: Batches) -> Iterator[Columns]:
-        coder = Coder(table.value, mixer)
+        coder = Coder(*costs.value)
         for part in slices(batches, 2 * SLICE_BYTES):
             pieces = slices([part], SLICE_BYTES // 4)
             coded = [coder.bits(each_as_bytes(piece["text"])) for piece in pieces]
-            bits, sizes = map(np.concatenate, zip(*coded))
+            bits, sizes, rest = zip(*coded)
+            mixed = [np.concatenate(bits), np.concatenate(sizes), pa.concat_arrays(rest)]
             unigrams = _look_up_common(Words.split(part["text"]), common.value)
-            yield [part["doc_id"], bits, sizes, *unigrams]
+            yield [part["doc_id"], *mixed, *unigrams]
 
     schema = (
-        "doc_id long, bits double, n_bytes long, "
+        "doc_id long, bits double, n_bytes long, rare_events array<long>, "
         "n_words long, n_common long, common_logs double, others array<binary>"
     )
     scored = map_tasks(docs.select(F.col("doc_id").cast("long"), "text"), score, schema)
@@ -160,18 +241,29 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     n_tokens = F.col("n_words") + 1
     logs = F.col("common_logs") + F.zeroifnull("rare_logs") + math.log10(words.ends + 1)
-    return scored.join(rare, "row", "left").select(
+    bits = F.col("bits") + F.zeroifnull("rare_bits")
+    whole = scored.join(rare, "row", "left").join(_rare_bits(scored, model), "row", "left")
+    return whole.select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("n_common") + F.zeroifnull("n_rare") + int(words.ends > 0)).alias("n_known"),
         F.lit(words.total).cast("long").alias("train_tokens"),
         (logs - n_tokens * math.log10(words.total + words.distinct + 1)).alias("base_score"),
-        (-F.col("bits") * math.log10(2)).alias("score"),
+        (-bits * math.log10(2)).alias("score"),
         "n_bytes",
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
+def _rare_bits(scored: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per ``row``, the summed cost of the events that are not broadcast."""
+    rare = scored.select("row", F.explode("rare_events").alias("event"))
+    with interim(scored.sparkSession) as store:
+        events = store(rare.select("event").distinct())
+        costs = materialize(_costs(events, model.contexts, model.mixer), "rare-costs")
+    return rare.join(costs, "event").groupBy("row").agg(F.sum("cost").alias("rare_bits"))
+
+
 def _look_up_common(words: Words, common: pa.Table) -> Columns:
     """Per text: its words, its common words, their summed log10(count + 1), and the others."""
     places = pc.index_in(common["word"].cast(pa.large_binary()), words.vocabulary)

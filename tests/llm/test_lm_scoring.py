@@ -8,7 +8,15 @@ from random import Random
 import numpy as np
 import pytest
 
-from curbside.llm.context_mixing import Coder, Learner, Mixer, count_bits, events_of
+from curbside.llm import lm_scoring
+from curbside.llm.context_mixing import (
+    Coder,
+    ContextCounts,
+    Learner,
+    Mixer,
+    events_of,
+    followers_of,
+)
 from curbside.llm.lm_scoring import language_model_scores, score_documents, train_model
 from curbside.llm.words import scramble
 from tests.compare import assert_same_rows, rows_of
@@ -26,18 +34,45 @@ def unigram_scores(training, scored):
         yield doc_id, len(seen), sum(map(bool, seen)), total, score
 
 
+def bits_in_context(text):
+    """Each bit of a text with its five contexts, each joined by the bits before it in its byte."""
+    data = b" " * 7 + " ".join([*words_of(text), "\n"]).encode()
+    for place in range(7, len(data)):
+        history, bits = data[place - 7 : place], f"{data[place]:08b}"
+        word = history[max(history.rfind(b" "), 0) :]
+        contexts = [*enumerate([*(history[-order:] for order in range(1, 5)), word])]
+        for known, bit in enumerate(bits):
+            yield [(context, bits[:known]) for context in contexts], int(bit)
+
+
+def evenly_mixed_scores(training, scored):
+    seen = Counter(
+        (state, bit) for text in training for own, bit in bits_in_context(text) for state in own
+    )
+
+    def log_chance(states, bit):
+        against = [(seen[state, 1 - bit] + 0.3) / (seen[state, bit] + 0.3) for state in states]
+        return -math.log10(1 + math.prod(against) ** (1 / len(states)))
+
+    return [sum(log_chance(*entry) for entry in bits_in_context(text)) for text in scored]
+
+
+def coder_of(table, mixer, texts) -> Coder:
+    events = np.unique(events_of(texts)[0])
+    return Coder(events, mixer.costs(table, events))
+
+
 @pytest.fixture(scope="module")
 def learnt(small_dir):
     """A table and two learners, from one part of the sample corpus, and the other part."""
     texts = sorted({text.encode() for text in stored(small_dir).values()}, key=zlib.crc32)
     events, counts = np.unique(events_of(texts[40:])[0], return_counts=True)
-    table, learners = np.zeros((1 << 20, 2), np.int64), [Learner(), Learner()]
-    count_bits(table, events, counts)
+    table, learners = ContextCounts(*followers_of(events, counts)), [Learner(), Learner()]
     for number, learner in enumerate(learners):
         half = scramble(events >> 8) % 2 == number
-        learner.learn(np.float32(table), events[half], counts[half])
+        learner.learn(table, events[half], counts[half])
     mixer = Learner.averaged(sum(learner.summary() for learner in learners))
-    return np.float32(table), mixer, texts[:40]
+    return table, mixer, texts[:40]
 
 
 def test_an_event_reaches_back_four_bytes_or_to_the_start_of_its_word():
@@ -56,19 +91,33 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(learnt):
 
 def test_learnt_weights_beat_even_ones_and_a_general_compressor_on_unseen_text(learnt):
     table, mixer, unseen = learnt
-    bits, _ = Coder(table, mixer).bits(unseen)
-    assert bits.sum() < 0.95 * Coder(table, Mixer.untrained()).bits(unseen)[0].sum()
+    bits = coder_of(table, mixer, unseen).bits(unseen)[0]
+    assert bits.sum() < 0.95 * coder_of(table, Mixer.untrained(), unseen).bits(unseen)[0].sum()
     assert bits.sum() < 0.8 * sum(8 * len(zlib.compress(text.lower())) for text in unseen)
 
 
 def test_remembered_costs_equal_fresh_ones(learnt):
     table, mixer, unseen = learnt
-    coder, texts = Coder(table, mixer), [*unseen, b"\0" * 20]
+    texts = [*unseen, b"\0" * 20]
+    coder = coder_of(table, mixer, texts)
     fresh = [mixer.costs(table, events_of([text])[0]).sum(dtype=float) for text in texts]
     for _ in range(2):
         assert coder.bits(texts)[0] == pytest.approx(fresh, rel=1e-6)
 
 
+@pytest.mark.parametrize("slots", [64, 1 << 16])
+def test_contexts_keep_their_own_counts_however_little_is_broadcast(spark, monkeypatch, slots):
+    monkeypatch.setattr(lm_scoring, "_EVENTS_PER_SHARD", 1000)
+    monkeypatch.setattr(lm_scoring, "_trained_mixer", lambda *_: Mixer.untrained())
+    dice = Random(2)
+    training = [*ODD_TEXTS, *(prose(dice, 100) for _ in range(10))]
+    scored = [*training, prose(dice, 100), "wholly unforeseeable 語"]
+    model = train_model(documents(spark, training), slots)
+    scores = dict(rows_of(score_documents(documents(spark, scored), model), "doc_id", "score"))
+    assert [*scores.values()] == pytest.approx(evenly_mixed_scores(training, scored), rel=1e-5)
+    assert 0 < len(model.common.value[0]) <= slots
+
+
 @pytest.mark.parametrize("common_words", [0, 50])
 def test_the_baseline_is_exact_however_few_words_are_broadcast(spark, common_words):
     dice = Random(1)
