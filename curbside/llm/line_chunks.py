@@ -2,7 +2,11 @@
 
 Texts are cut into chunks where a rolling hash over their lines' hashes has a local minimum. A cut
 depends only on the lines around it, so a passage is cut alike wherever it stands, and lines that
-are put in or taken out move no other cut. Only chunks whose hash repeats are compared by bytes.
+are put in or taken out move no other cut.
+
+A short passage, or the edge of a long one, fills no chunk of its own. So each *window* of lines as
+long as the shortest chunk is counted like a chunk, and a text is also cut where a run of repeated
+windows starts or ends. Only chunks and windows whose hash repeats are compared by bytes.
 """
 
 from __future__ import annotations
@@ -20,11 +24,12 @@ _PRIME = (1 << 31) - 1
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """Keep only the first occurrence of each chunk, by ``doc_id`` and then by line.
+    """Remove each passage of ``min_lines`` lines or more that stands earlier, by id and by line.
 
     Returns ``docs`` with the shortened ``text``, ``n_lines`` (before), ``removed_chunks`` and
     ``removed_lines``. Chunks have at least ``min_lines`` lines and on average about twice as many;
-    the rolling hash covers ``window`` lines. Lines end at a line feed and compare exactly.
+    the rolling hash covers ``window`` lines. Lines end at a line feed and compare exactly. A
+    removed part of a chunk counts as a chunk. A window that overlaps its first occurrence stays.
 
     Null texts, texts of fewer lines and chunks of white space alone stay as they are. A text that
     loses every chunk becomes empty. Rows that are equal in id and text count as one document and
@@ -32,7 +37,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
     """
     if min_lines < 2 or window < 1:
         raise ValueError("chunks need at least two lines, and the rolling hash at least one")
-    key, suspects, firsts = (unused_name(docs, name) for name in ("key", "suspects", "firsts"))
+    names = ("key", "suspects", "firsts", "removed")
+    key, suspects, firsts, removed = (unused_name(docs, name) for name in names)
 
     def attach(rows: DataFrame, chunks: DataFrame, name: str) -> DataFrame:
         # Both joins and the byte comparison share one shuffle of the texts, which are never sorted.
@@ -42,15 +48,18 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
     marked = attach(docs.withColumn(key, _document()), repeated, suspects)
     judged = attach(marked, _first_occurrences(marked, key, suspects), firsts)
 
-    removed = F.coalesce(F.array_except(suspects, F.coalesce(firsts, F.array())), F.array())
-    return judged.withColumns(
-        {
-            "text": F.when(F.size(removed) > 0, _without(removed)).otherwise(F.col("text")),
-            "n_lines": F.zeroifnull(F.array_size(_lines())).cast("long"),
-            "removed_chunks": F.size(removed).cast("long"),
-            "removed_lines": F.size(_line_numbers(removed)).cast("long"),
-        }
-    ).drop(key, suspects, firsts)
+    kept = _with_overlapping_copies(F.coalesce(firsts, F.array()), min_lines)
+    later = F.coalesce(F.array_except(suspects, kept), F.array())
+    is_cut = F.size(removed) > 0
+    pieces = _count_pieces(F.col(removed), chunk_ranges(_lines(), min_lines, window))
+    results = {
+        "text": F.when(is_cut, _without(F.col(removed))).otherwise(F.col("text")),
+        "n_lines": F.zeroifnull(F.array_size(_lines())).cast("long"),
+        "removed_chunks": F.when(is_cut, pieces).otherwise(0).cast("long"),
+        "removed_lines": F.size(removed).cast("long"),
+    }
+    numbered = judged.withColumn(removed, _line_numbers(later))
+    return numbered.withColumns(results).drop(key, suspects, firsts, removed)
 
 
 def chunk_ranges(lines: Column, min_lines: int, window: int) -> Column:
@@ -87,14 +96,18 @@ def chunk_ranges(lines: Column, min_lines: int, window: int) -> Column:
 
 
 def _chunks_with_repeated_hash(docs: DataFrame, min_lines: int, window: int) -> DataFrame:
-    """Per ``document`` that has any, the ``chunks`` whose hash occurs more than once."""
+    """Per ``document`` that has any, the ``chunks`` and windows whose hash repeats."""
 
     def hashed(lines: Column) -> Column:
         def entry(chunk: Column) -> Column:
             digest = let(_content(lines, chunk), _chunk_hash)
             return F.struct(chunk.alias("chunk"), digest.alias("hash"))
 
-        entries = F.transform(F.transform(chunk_ranges(lines, min_lines, window), _packed), entry)
+        ranges = chunk_ranges(lines, min_lines, window)
+        chunks = F.transform(ranges, lambda chunk: _packed(chunk["first"], chunk["length"]))
+        starts = F.sequence(F.lit(0), F.size(lines) - min_lines)
+        windows = F.transform(starts, lambda first: _packed(first, F.lit(min_lines)))
+        entries = F.transform(F.array_union(chunks, windows), entry)
         return F.when(F.size(lines) >= min_lines, entries)
 
     listed = docs.select(_document().alias("document"), let(_lines(), hashed).alias("entries"))
@@ -125,19 +138,39 @@ def _first_occurrences(marked: DataFrame, key: str, suspects: str) -> DataFrame:
     )
 
 
+def _with_overlapping_copies(chunks: Column, min_lines: int) -> Column:
+    """``chunks`` and the equal windows that start within them, as in a run of one line."""
+
+    def copies(lines: Column) -> Column:
+        def of(chunk: Column) -> Column:
+            first, length = _unpacked(chunk)
+            near = F.array(*(_packed(first + step, length) for step in range(1, min_lines)))
+            return F.filter(near, lambda other: _content(lines, other) == _content(lines, chunk))
+
+        return F.flatten(F.transform(chunks, of))
+
+    return F.concat(chunks, let(_lines(), copies))
+
+
+def _count_pieces(numbers: Column, ranges: Column) -> Column:
+    """How many of the line ``numbers`` start a run of them, or one of the chunks' ``ranges``."""
+    inner = F.array_except(F.transform(numbers, lambda number: number + 1), ranges["first"])
+    return F.size(F.array_except(numbers, inner))
+
+
 def _line_numbers(chunks: Column) -> Column:
     def numbers(chunk: Column) -> Column:
         first, length = _unpacked(chunk)
         return F.sequence(first, first + length - 1)
 
-    return F.flatten(F.transform(chunks, numbers))
+    return F.array_distinct(F.flatten(F.transform(chunks, numbers)))
 
 
-def _without(chunks: Column) -> Column:
-    """The text without the lines of ``chunks``."""
+def _without(removed: Column) -> Column:
+    """The text without the lines that have the ``removed`` numbers."""
 
     def rest(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), _line_numbers(chunks))
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     return let(_lines(), rest)
@@ -152,9 +185,9 @@ def _document() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
 
 
-def _packed(chunk: Column) -> Column:
+def _packed(first: Column, length: Column) -> Column:
     """A chunk as one number; Spark compares arrays of numbers, unlike structs, in linear time."""
-    return F.shiftleft(chunk["first"].cast("long"), 32) + chunk["length"]
+    return F.shiftleft(first.cast("long"), 32) + length
 
 
 def _unpacked(chunk: Column) -> tuple[Column, Column]:
@@ -171,5 +204,5 @@ def _content(lines: Column, chunk: Column) -> Column:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the chunks of lines that stand earlier in the corpus."""
+    """Every document without the runs of lines that stand earlier in the corpus."""
     return remove_repeated_chunks(read_texts(spark, data_dir))

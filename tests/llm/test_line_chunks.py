@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
@@ -30,14 +32,17 @@ def chunks_of(spark, texts, min_lines=2, window=2) -> list[list[str]]:
 
 
 def one_after_the_other(spark, texts) -> list[str]:
-    seen, results = set(), []
-    for chunks in chunks_of(spark, texts):
-        kept = []
-        for chunk in chunks:
-            if chunk not in seen or "\n" not in chunk or chunk.isspace():
-                kept.append(chunk)
-            seen.add(chunk)
-        results.append("\n".join(kept))
+    earliest, results = {}, []
+    for number, (text, chunks) in enumerate(zip(texts, chunks_of(spark, texts), strict=True)):
+        lines, removed = text.split("\n"), set()
+        cuts = accumulate((chunk.count("\n") + 1 for chunk in chunks), initial=0)
+        windows = [(first, first + 2) for first in range(len(lines) - 1)]
+        for first, end in sorted({*pairwise(cuts), *windows}):
+            passage = "\n".join(lines[first:end])
+            is_later = earliest.setdefault(passage, (number, end)) <= (number, first)
+            if is_later and "\n" in passage and not passage.isspace():
+                removed.update(range(first, end))
+        results.append("\n".join(line for place, line in enumerate(lines) if place not in removed))
     return results
 
 
@@ -65,7 +70,31 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
     result = rows_of(remove_repeated_chunks(documents(spark, texts)))
     assert [row[1] for row in result] == one_after_the_other(spark, texts)
     removed = [row[-1] for row in result]
-    assert removed[0] == removed[-1] == 0 and all(48 <= lines <= 60 for lines in removed[1:-1])
+    assert removed[0] == removed[-1] == 0 and all(lines == 60 for lines in removed[1:-1])
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_passages_go_whole_whatever_surrounds_them(spark, min_lines):
+    dice, texts, expected = Random(5), [], []
+    for length in range(1, 6):
+        passage = page(dice, length)
+        for copy in range(8):
+            before, after = ([prose(dice, 6) for _ in range(dice.randrange(5))] for _ in range(2))
+            texts.append("\n".join([*before, passage, *after]))
+            goes = copy > 0 and length >= min_lines
+            expected.append("\n".join(before + after) if goes else texts[-1])
+    result = remove_repeated_chunks(documents(spark, texts), min_lines)
+    assert rows_of(result, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_passages_that_lie_within_each_other_or_overlap(spark):
+    texts = ["a b c d e", "a b c d e", "x b c y d e z", "s s s", "t t t t t t t"]
+    texts = [text.replace(" ", "\n") for text in texts]
+    result = remove_repeated_chunks(documents(spark, texts))
+    found = rows_of(result, "doc_id", "text", "removed_lines", "removed_chunks")
+    assert [row[1].replace("\n", "") for row in found] == ["abcde", "", "xyz", "sss", "tt"]
+    pieces = re.findall("[b-e]+", " ".join(chunks_of(spark, texts)[2]).replace("\n", ""))
+    assert [row[2:] for row in found[2:]] == [(4, len(pieces)), (0, 0), (5, 2)]
 
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
