@@ -11,7 +11,10 @@ import math
 import string
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 _STOP = ""
 # A state that has seen one character of a class allows the others too, with a small probability.
@@ -25,23 +28,38 @@ _CLASSES = (
 _CLASS_OF = {symbol: members for members in _CLASSES for symbol in members}
 
 
-@dataclass(eq=False)
 class _State:
-    counts: Counter[str] = field(default_factory=Counter)
-    children: dict[str, _State] = field(default_factory=dict)
+    """A node of the prefix tree, for sorted ``examples`` that share ``depth`` symbols.
+
+    Children are made when first needed, so that a long example never lies in memory as a chain.
+    """
+
+    def __init__(self, examples: list[str], depth: int = 0):
+        self._examples, self._depth = examples, depth
+        self.counts = Counter(example[depth : depth + 1] for example in examples)
+
+    @cached_property
+    def children(self) -> dict[str, _State]:
+        below = self._depth + 1
+        groups = groupby(self._examples, itemgetter(slice(self._depth, below)))
+        return {symbol: _State([*own], below) for symbol, own in groups if symbol != _STOP}
 
 
 @dataclass(frozen=True)
 class FormatAutomaton:
-    """For each state and symbol, the log2 probability and the next state. State 0 starts."""
+    """For each state and symbol, the log2 probability and the next state. State 0 starts.
+
+    ``edge_symbols`` are those with which an example begins or ends.
+    """
 
     moves: tuple[dict[str, tuple[float, int]], ...]
     shortest_example: int
+    edge_symbols: frozenset[str]
 
     @classmethod
     def infer(cls, examples: Sequence[str], significance: float = 0.01) -> FormatAutomaton:
         """The automaton of at least one example. A lower ``significance`` merges more states."""
-        settled = {_prefix_tree(sorted(examples)): 0}
+        settled = {_State(sorted(examples)): 0}
         while frontier := [
             (parent, symbol, child)
             for parent in settled
@@ -58,7 +76,17 @@ class FormatAutomaton:
             else:
                 settled[state] = len(settled)
         moves = tuple(_moves(state, settled) for state in settled)
-        return cls(moves, min(map(len, examples)))
+        edges = frozenset("".join(example[:1] + example[-1:] for example in examples))
+        return cls(moves, min(map(len, examples)), edges)
+
+    @property
+    def alphabet(self) -> set[str]:
+        """All symbols for which the format has a place."""
+        return set().union(*self.moves) - {_STOP}
+
+    def log2_stop(self, state: int) -> float:
+        """The log2 probability that a string ends in ``state``."""
+        return self.moves[state].get(_STOP, (-math.inf, state))[0]
 
     def log2_probability(self, text: str) -> float:
         """Of exactly this string; minus infinity if the format has no place for it."""
@@ -71,19 +99,6 @@ class FormatAutomaton:
         return total
 
 
-def _prefix_tree(examples: Sequence[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for symbol in example:
-            state.counts[symbol] += 1
-            if symbol not in state.children:
-                state.children[symbol] = _State()
-            state = state.children[symbol]
-        state.counts[_STOP] += 1
-    return root
-
-
 def _compatible(settled: _State, tree: _State, significance: float) -> bool:
     """Whether all frequencies agree within the Hoeffding bound, here and in all later states."""
     width, pending = math.sqrt(math.log(2 / significance) / 2), [(settled, tree)]
@@ -117,6 +132,7 @@ def _fold(target: _State, tree: _State) -> None:
                 pending.append((ours.children[symbol], child))
             else:
                 ours.children[symbol] = child
+        theirs.children.clear()
 
 
 def _chances(state: _State) -> dict[str, float]:

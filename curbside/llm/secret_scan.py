@@ -3,13 +3,18 @@
 The rules find what is assigned to a telling name or has a well-known form. Automata, learnt from
 labelled credentials, also find such strings where nothing announces them: every candidate is
 scored by how much likelier it is under a format than as ordinary text of the corpus.
+
+A candidate is any stretch of a format's symbols that is as long as its shortest example and splits
+no token. So it may hold dots, yet leave out the full stop or the ``name=`` beside it.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,8 @@ from curbside.llm.words import utf8
 from curbside.session import cached
 
 LEARNT_KIND = "format"
-_LONGEST_EXAMPLE = 128
+_TOKEN_SYMBOLS = frozenset(string.ascii_letters + string.digits + "+/_-")
+_SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,6 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-_CANDIDATES = Rule(LEARNT_KIND, r"[A-Za-z0-9+/_-]{16,}=*")
 
 
 @dataclass(frozen=True)
@@ -66,14 +71,81 @@ class Formats:
     automata: Mapping[str, FormatAutomaton]
     background: np.ndarray
 
-    def evidence(self, candidate: str) -> float:
-        """By how many bits the best format explains it better than ordinary text."""
-        fitting = (own for own in self.automata.values() if len(candidate) >= own.shortest_example)
-        best = max((own.log2_probability(candidate) for own in fitting), default=-np.inf)
-        if best == -np.inf:
-            return best
-        codes = np.frombuffer(f" {candidate.lower()} ".encode(), np.uint8)
-        return best - self.background[codes[:-1], codes[1:]].sum()
+    def runs(self, texts: pa.Array) -> Iterator[tuple[int, re.Match[str]]]:
+        """Each run of symbols that could hold a candidate, with the number of its text."""
+        if not self.automata:
+            return iter(())
+        symbols = _TOKEN_SYMBOLS.union(*(own.alphabet for own in self.automata.values()))
+        shortest = min(own.shortest_example for own in self.automata.values())
+        spelt = "".join(rf"\x{ord(x):02x}" if x.isascii() else x for x in sorted(symbols))
+        # Arrow refuses large repeat counts; the rule itself checks the full length.
+        pattern = f"[{spelt}]{{{min(shortest, 64)},}}"
+        return Rule(LEARNT_KIND, pattern, shortest=shortest).matches(texts)
+
+    def spans(self, run: str, min_evidence: float) -> list[tuple[int, int]]:
+        """The candidates that a format explains ``min_evidence`` bits better than ordinary text.
+
+        Of those that overlap, the one with the most evidence wins. The rest is searched again.
+        """
+        found, taken, ordinary = [], bytearray(len(run)), self._as_ordinary_text(run)
+        while likely := [
+            (evidence, start, end)
+            for automaton in self.automata.values()
+            if len(run) >= automaton.shortest_example
+            for evidence, start, end in _candidates(automaton, run, taken, *ordinary)
+            if evidence >= min_evidence
+        ]:
+            for _, start, end in sorted(likely, reverse=True):
+                if taken.find(1, start, end) < 0:
+                    taken[start:end] = b"\1" * (end - start)
+                    found.append((start, end))
+        return found
+
+    def _as_ordinary_text(self, run: str) -> tuple[list[float], list[float]]:
+        """Symbols i to j, between spaces, have the log2 probability ``opening[i] + closing[j]``."""
+        codes = np.frombuffer(run.encode().lower(), np.uint8)
+        so_far = np.append(0, self.background[codes[:-1], codes[1:]].cumsum())
+        is_first = codes & 0xC0 != 0x80
+        opening = (self.background[_SPACE, codes] - so_far)[is_first]
+        closing = (self.background[codes, _SPACE] + so_far)[np.append(is_first[1:], True)]
+        return opening.tolist(), closing.tolist()
+
+
+def _candidates(
+    automaton: FormatAutomaton,
+    run: str,
+    taken: bytearray,
+    opening: list[float],
+    closing: list[float],
+) -> Iterator[tuple[float, int, int]]:
+    """For each end, the evidence, start and end of the best candidate with no ``taken`` symbol.
+
+    Once they are long enough, paths in the same state go on as one, so one pass scores them all.
+    """
+
+    def is_edge(symbol: str, neighbour: str) -> bool:
+        if symbol in _TOKEN_SYMBOLS:
+            return neighbour not in _TOKEN_SYMBOLS
+        return symbol in automaton.edge_symbols
+
+    paths: dict[tuple[int, int], tuple[float, int]] = {}
+    for place, symbol in enumerate(run):
+        if is_edge(symbol, run[place - 1 : place]):
+            paths[0, automaton.shortest_example] = (-opening[place], place)
+        before, paths = paths, {}
+        for (state, missing), (evidence, start) in before.items():
+            if symbol in automaton.moves[state] and not taken[place]:
+                log, target = automaton.moves[state][symbol]
+                key, path = (target, max(missing - 1, 0)), (evidence + log, start)
+                paths[key] = max(paths.get(key, path), path)
+        if paths and is_edge(symbol, run[place + 1 : place + 2]):
+            ended = [
+                (evidence + automaton.log2_stop(state) - closing[place], start, place + 1)
+                for (state, missing), (evidence, start) in paths.items()
+                if not missing
+            ]
+            if ended:
+                yield max(ended)
 
 
 def labelled_by_rules(docs: DataFrame) -> DataFrame:
@@ -93,8 +165,8 @@ def learn_formats(
 ) -> Formats:
     """Infer a format for each ``kind`` from at most ``examples_per_kind`` distinct ``value``s.
 
-    The examples are chosen by hash among those of up to 128 characters; rows with a null are no
-    examples. The model of ordinary text counts all byte pairs of ``docs``, ignoring case.
+    The examples are chosen by hash, whatever their length; rows with a null or an empty value are
+    no examples. The model of ordinary text counts all byte pairs of ``docs``, ignoring case.
     """
 
     def add_pairs(counts: np.ndarray, batches: Batches) -> None:
@@ -104,7 +176,7 @@ def learn_formats(
             counts += np.bincount(pairs, minlength=counts.size).reshape(counts.shape)
 
     usable = credentials.select("kind", "value").dropna()
-    with cached(usable.where(F.length("value").between(1, _LONGEST_EXAMPLE)).distinct()) as known:
+    with cached(usable.where(F.length("value") > 0).distinct()) as known:
         automata = {}
         for (kind,) in known.select("kind").distinct().collect():
             examples = bounded_sample(known.where(known.kind == kind), examples_per_kind, "value")
@@ -134,10 +206,12 @@ def find_secrets(docs: DataFrame, formats: Formats, min_evidence: float = 20.0)
                     covered[row] = np.zeros(len(match.string), bool)
                 covered[row][slice(*match.span())] = True
                 spans[row].append((rule.kind, *match.span()))
-        for row, match in _CANDIDATES.matches(part["text"]):
-            is_known = row in covered and covered[row][slice(*match.span())].all()
-            if not is_known and shared.value.evidence(match[0]) >= min_evidence:
-                spans[row].append((LEARNT_KIND, *match.span()))
+        spans_in = cache(shared.value.spans)
+        for row, run in shared.value.runs(part["text"]):
+            for span in spans_in(run[0], min_evidence):
+                start, end = (run.start() + place for place in span)
+                if row not in covered or not covered[row][start:end].all():
+                    spans[row].append((LEARNT_KIND, start, end))
         return [[sorted(own, key=lambda span: span[1]) for own in spans]]
 
     return annotate(docs, scan, "secrets array<struct<kind: string, start: long, end: long>>")

@@ -76,6 +76,39 @@ def test_what_the_rules_label_teaches_a_format_that_they_do_not_know(spark):
     assert first == (0, ["format"]) and all(kinds == ["assign"] for _, kinds in rest)
 
 
+def made_up_value(dice: Random, shape: str) -> str:
+    """Made up for the tests: ``shape`` with a random letter or digit for each ``#``."""
+    return re.sub("#", lambda _: dice.choice(string.ascii_letters + string.digits), shape)
+
+
+def learnt_secrets(docs, formats) -> list[str]:
+    found = rows_of(find_secrets(docs, formats), "doc_id", "text", "secrets")
+    return [text[a:b] for _, text, spans in found for kind, a, b in spans if kind == "format"]
+
+
+@pytest.mark.parametrize(
+    "shape",
+    ["zq_#######", f"ZQ.{'#' * 12}.{'#' * 14}", f"zq={'#' * 12}", f"zq_{'#' * 197}"],
+    ids=["short", "dotted", "inner_equals", "long"],
+)
+def test_a_format_is_found_whole_whatever_its_length_and_symbols(spark, shape):
+    dice = Random(4)
+    announced = [f"{prose(dice, 300)} token: {made_up_value(dice, shape)}" for _ in range(200)]
+    keys = [made_up_value(dice, shape) for _ in range(5)]
+    places = ["{}", "see {} there", "😀 see {}.", "name={}", "(well...{})"]
+    docs = documents(spark, [*map(str.format, places, keys), *announced])
+    assert learnt_secrets(docs, learn_formats(labelled_by_rules(docs), docs)) == keys
+
+
+def test_formats_with_unusual_symbols_are_told_apart_within_one_run(spark):
+    dice, shapes = Random(5), [f"$2]^\\§.{'#' * 20}!", f"zq_{'#' * 1200}"]
+    examples = [(shape, made_up_value(dice, shape)) for shape in shapes for _ in range(100)]
+    keys = [made_up_value(dice, shape) for shape in shapes * 2]
+    docs = documents(spark, [".".join(keys[:2]), ".".join(keys[:1:-1]), prose(dice, 50_000)])
+    formats = learn_formats(frame(spark, "kind string, value string", examples), docs)
+    assert sorted(learnt_secrets(docs, formats)) == sorted(keys)
+
+
 def test_the_rules_on_odd_rows(spark):
     tricky = [
         "token=short token=token=abcdefg PassWd' : \"é😀 SECRET = 'abc.def'",
