@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,8 @@ from curbside.jobs.outcome import Begin
 from curbside.operators.latest import latest
 from curbside.operators.merge import MergeRule
 from curbside.operators.narrowing import KeyFilter
-from curbside.plans.orders import FLAT_COLUMNS, LANDED_COLUMNS, current_lines
+from curbside.operators.sieve import Sieve
+from curbside.plans.orders import FLAT_COLUMNS, LANDED_COLUMNS, current_lines, describe
 from curbside.plans.weather import CITY
 from curbside.session import Store, concurrently, interim
 from curbside.sources.export import MasterLists, WeatherTables
@@ -150,10 +151,16 @@ def rework_lines(
     with interim(orders.spark) as store:
         ids = _touched_lines(lines, headers, masters, revised, store)
         touched = KeyFilter.of(ids, "order_detail_id", store)
-        versions = store(touched.narrow(lines))
-        their_headers = KeyFilter.of(versions, "order_id", store).narrow(headers)
+        versions = store(_at_least(touched, lines))
+        their_headers = _at_least(KeyFilter.of(versions, "order_id", store), headers)
         current = current_lines(versions, their_headers, masters)
-        return orders.merge(touched.keys.join(current, "order_detail_id", "left"), _REWORK)
+        source = touched.keys.join(current, "order_detail_id", "left")
+        return orders.merge(source, _REWORK, describe=partial(describe, masters=masters))
+
+
+def _at_least(wanted: KeyFilter, rows: DataFrame) -> DataFrame:
+    """All rows of the ``wanted`` keys. Many are only sifted, as later joins drop any others."""
+    return wanted.roughly(rows) if wanted.can_sift(rows) else wanted.narrow(rows)
 
 
 def _touched_lines(
@@ -174,7 +181,8 @@ def _touched_lines(
     ]:
         if source in touched:
             ids = store(_ids(touched[source], key).distinct())
-            touched.setdefault(target, []).append(rows.join(ids, key, "left_semi"))
+            near = Sieve.of(ids, key).candidates(rows) if source in ORDER_TABLES else rows
+            touched.setdefault(target, []).append(near.join(ids, key, "left_semi"))
     return _ids(touched["order_detail"], "order_detail_id")
 
 

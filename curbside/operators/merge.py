@@ -61,11 +61,13 @@ def merge_changes(
     """
     on_key = F.expr(f"{same_key('source', 'stored', keys, nulls_match)} AND ({rule.match_if})")
     matched = "stored._found IS NOT NULL"
-    change_type = f"""
-        CASE WHEN NOT ({matched}) THEN IF({rule.insert_if}, '{INSERT}', NULL)
-             WHEN {rule.delete_if} THEN '{DELETE}'
-             WHEN {rule.update_if} THEN '{UPDATE}'
-        END"""
+    # Rows without a change explode to nothing. From a filter on many columns, a later join would
+    # make Spark derive a constraint for every combination of their names, and never finish.
+    change_type = f"""explode(
+        CASE WHEN NOT ({matched}) THEN IF({rule.insert_if}, array('{INSERT}'), NULL)
+             WHEN {rule.delete_if} THEN array('{DELETE}')
+             WHEN {rule.update_if} THEN array('{UPDATE}')
+        END)"""
 
     def new_value(name: str) -> str:
         offered = f"{'source' if name in source.columns else 'stored'}.`{name}`"
@@ -79,7 +81,6 @@ def merge_changes(
         .alias("stored")
         .join(source.alias("source"), on_key, "right")
         .selectExpr("*", f"{change_type} AS _change", f"{matched} AND ({rule.keep_if}) AS _keeps")
-        .where("_change IS NOT NULL")
         .selectExpr(
             *(f"{new_value(name)} AS `{name}`" for name in columns),
             f"_change AS {CHANGE_TYPE}",

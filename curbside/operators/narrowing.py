@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from curbside.operators.columns import quoted
 from curbside.operators.joins import join_nulls_equal
+from curbside.operators.sieve import MIN_KEYS, Sieve
 from curbside.session import Store, materialize
 
 SEARCHABLE_TYPES = (IntegralType, DateType, TimestampNTZType)
@@ -28,11 +29,13 @@ class KeyFilter:
 
     The ranges let the Parquet scan skip row groups, and a late key adds a range of its own instead
     of widening another. The keys are stored, so Spark chooses their join from their true size.
+    Many keys also get a ``sieve``, which keeps the rows between them out of that join's shuffle.
     """
 
     in_ranges: str
     keys: DataFrame
     has_null: bool
+    sieve: Sieve | None = None
 
     @classmethod
     def of(cls, batch: DataFrame, key: str, store: Store = materialize) -> KeyFilter:
@@ -43,19 +46,32 @@ class KeyFilter:
         keys = store(batch.select(key).distinct())
         place = f"double({key if isinstance(key_type, IntegralType) else f'timestamp({key})'})"
         bucket = F.expr(f"floor(signum({place}) * log1p(abs({place})) * {_BUCKETS_PER_LOG_UNIT})")
-        spans = [row[1:] for row in keys.groupBy(bucket).agg(F.min(key), F.max(key)).collect()]
+        buckets = keys.groupBy(bucket).agg(F.min(key), F.max(key), F.count("*")).collect()
+        spans = [row[1:3] for row in buckets]
+        is_large = sum(row[3] for row in buckets) >= MIN_KEYS
+        sieve = Sieve.of(keys, *keys.columns) if is_large else None
 
         sql_type, has_null = key_type.simpleString(), (None, None) in spans
         tests = [f"{key} IS NULL"] * has_null + [
             f"{key} >= '{low}'::{sql_type} AND {key} <= '{high}'::{sql_type}"
             for low, high in _covering_ranges(sorted({*spans} - {(None, None)}))
         ]
-        return cls(" OR ".join(tests) or "false", keys, has_null)
+        return cls(" OR ".join(tests) or "false", keys, has_null, sieve)
+
+    def can_sift(self, history: DataFrame) -> bool:
+        """Whether there is a sieve, and the key has the same type, so that equal keys are alike."""
+        (key,) = self.keys.schema
+        return self.sieve is not None and history.schema[key.name].dataType == key.dataType
+
+    def roughly(self, history: DataFrame) -> DataFrame:
+        """At least the rows of :meth:`narrow`, without shuffling any."""
+        rows = history.where(self.in_ranges)
+        return self.sieve.candidates(rows) if self.can_sift(history) else rows
 
     def narrow(self, history: DataFrame) -> DataFrame:
         """The rows of ``history`` whose key, null included, occurs in the batch."""
         join = join_nulls_equal if self.has_null else DataFrame.join
-        kept = join(history.where(self.in_ranges), self.keys, self.keys.columns, "left_semi")
+        kept = join(self.roughly(history), self.keys, self.keys.columns, "left_semi")
         return kept.selectExpr(*map(quoted, history.columns))
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ from curbside.operators.merge import (
     same_key,
 )
 from curbside.operators.narrowing import SEARCHABLE_TYPES, KeyFilter
-from curbside.session import cached
+from curbside.operators.sieve import MIN_KEYS, Sieve
+from curbside.session import cached, interim
 from curbside.sources.schemas import INT, TEXT, columns
 from curbside.tables.table import ROWS, VERSION_COLUMN, Batch, VersionedTable, write_parquet
 from curbside.tables.versions import Version, VersionLog
@@ -46,6 +48,8 @@ COMPACTION_MERGES = 168
 _CHANGES, _REPLACED = "changes", "replaced"
 
 Step = Callable[[DataFrame], DataFrame]
+# Stored rows, and the source rows that may match them.
+Sides = tuple[DataFrame, DataFrame]
 
 
 class AmbiguousMergeError(ValueError):
@@ -184,9 +188,10 @@ class KeyedTable(VersionedTable):
         logged = StructType([*values, *layout.change_details])
         origin = {VERSION_COLUMN: base.number + 1, RUN_COLUMN: batch and batch.number + 1}
 
-        with self._candidates(base, source) as stored:
+        with self._candidates(base, source) as parts:
             options = rule, layout.nulls_match, layout.log_previous
-            changes = merge_changes(stored, source, layout.keys, values.names, *options)
+            merged = (merge_changes(*sides, layout.keys, values.names, *options) for sides in parts)
+            changes = reduce(DataFrame.union, merged)
             changes = self._clustered(changes, lambda rows: cast_to(describe(rows), logged))
             seen = write_parquet(
                 _stamped(changes).withColumns({c: F.lit(n).cast(INT) for c, n in origin.items()}),
@@ -195,6 +200,7 @@ class KeyedTable(VersionedTable):
                 **{name: f"zeroifnull(sum({name}))" for name in tally},
             )
             replacements = seen[UPDATE] + seen[DELETE]
+            (stored, _), *_ = parts
             self._list_replaced(draft, stored, replacements)
         return self._publish(
             base,
@@ -230,27 +236,53 @@ class KeyedTable(VersionedTable):
         return current, f"SELECT {details}, {listed} FROM {files} WHERE {lies_in(_CHANGES)}"
 
     @contextmanager
-    def _candidates(self, base: Version, source: DataFrame) -> Iterator[DataFrame]:
-        """The stored rows that ``source`` may match, so that the rest is never shuffled."""
+    def _candidates(self, base: Version, source: DataFrame) -> Iterator[list[Sides]]:
+        """The stored rows that ``source`` may match, so that the rest is never shuffled.
+
+        Of a large source, the rows that are surely new form a second part, which needs no join.
+        """
         key = self.layout.search_key
         if key is None or not base.note["rows"]:
-            yield self._current(base)
+            yield [(self._current(base), source)]
             return
         with cached(source):
             # Spark knows the size of cached rows, so their keys need not be stored again.
-            yield self._current(base, KeyFilter.of(source, key, store=lambda keys: keys).narrow)
-
-    def _current(self, version: Version, keep: Step = lambda part: part) -> DataFrame:
-        """The rows of ``version`` with all stored columns, as far as ``keep`` lets them pass."""
+            offered = KeyFilter.of(source, key, store=lambda keys: keys)
+            if not (offered.sieve and offered.can_sift(written := self._written(base))):
+                yield [(self._current(base, offered.narrow, mostly_stays=False), source)]
+                return
+            with interim(self.spark) as store:
+                offered = replace(offered, sieve=offered.sieve.stored(store))
+                stored = self._current(base, offered.roughly, mostly_stays=False)
+                known = Sieve.of(offered.roughly(written), key).stored(store)
+                yield [(stored, known.candidates(source)), (stored.limit(0), known.others(source))]
+
+    def _written(self, version: Version) -> DataFrame:
+        """The rows of ``version`` and the replaced ones that still lie among them."""
         full_write, merges = _history(version)
         folders = self._folders(ROWS, full_write) + self._folders(_CHANGES, merges)
-        rows = keep(self._scan(folders, self.layout.file_schema)).where(
-            f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'"
-        )
+        rows = self._scan(folders, self.layout.file_schema)
+        return rows.where(f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'")
+
+    def _current(
+        self, version: Version, keep: Step = lambda part: part, mostly_stays: bool = True
+    ) -> DataFrame:
+        """The rows of ``version`` with all stored columns, as far as ``keep`` lets them pass.
+
+        The table ``mostly_stays`` where it is read: only rows that may be replaced meet a long list
+        of replaced ones. That gains nothing for a caller that joins all rows by key anyway.
+        """
+        rows, key = keep(self._written(version)), self.layout.search_key
         if not version.note.get("replaced"):
             return rows
-        replaced = self._scan(self._folders(_REPLACED, merges), self.layout.replaced_schema)
-        return self._join_replaced(rows, keep(replaced), "left_anti")
+        folders = self._folders(_REPLACED, _history(version)[1])
+        replaced = keep(self._scan(folders, self.layout.replaced_schema))
+        if not mostly_stays or key is None or version.note["replaced"] < MIN_KEYS:
+            return self._join_replaced(rows, replaced, "left_anti")
+        sieve, is_newest = Sieve.of(replaced, key), F.col(VERSION_COLUMN) == version.number
+        older = rows.where(~is_newest)
+        checked = self._join_replaced(sieve.candidates(older), replaced, "left_anti")
+        return sieve.others(older).union(rows.where(is_newest)).union(checked)
 
     def _join_replaced(self, stored: DataFrame, replaced: DataFrame, how: str) -> DataFrame:
         is_replaced = F.expr(self.layout.is_replaced)
