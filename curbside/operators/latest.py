@@ -1,15 +1,18 @@
 """The newest version of each key.
 
-Rows that tie on the time must be copies of each other. Both forms reduce a key to one row inside
+Rows that tie on the time must be copies of each other. All forms reduce a key to one row inside
 every task before the shuffle, so a key with very many versions never meets in one place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.columns import quoted
+from curbside.operators.sieve import Sieve
 
 
 def latest(rows: DataFrame, key: str, by: str = "landed_at") -> DataFrame:
@@ -28,3 +31,21 @@ def latest_with_totals(rows: DataFrame, key: str, by: str, **totals: str) -> Dat
     return rows.groupBy(key).agg(
         *(F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items())
     )
+
+
+def latest_with_sums(
+    rows: DataFrame,
+    key: str,
+    by: str,
+    summed: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """:func:`latest` of ``prepare(rows)``, with the ``summed`` columns added up per key.
+
+    Only rows whose key may repeat are grouped; of the others just the key is shuffled. ``prepare``
+    gets either part on its own. It may add columns and drop rows, but must not multiply any.
+    """
+    repeats = Sieve.of(rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1"), key)
+    sums = {name: f"sum({quoted(name)})" for name in summed}
+    reduced = latest_with_totals(prepare(repeats.candidates(rows)), key, by, **sums)
+    return prepare(repeats.others(rows)).unionByName(reduced)

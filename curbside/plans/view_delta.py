@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.latest import latest_with_totals
+from curbside.operators.latest import latest_with_sums
 from curbside.plans.orders import (
     ORDER_COLUMNS,
     flat_expressions,
@@ -44,21 +44,22 @@ class ViewDelta:
         The count is worked out from weights, so copies and versions never multiply. The rows have
         no list details yet; those are attached as they are written.
         """
-        orders = latest_with_totals(
-            weighted_headers(self.headers, self.masters),
+        headers = weighted_headers(self.headers, self.masters)
+        orders = latest_with_sums(
+            headers.selectExpr("* EXCEPT (is_new)", "IF(is_new, copies, 0) AS new_copies"),
             "order_id",
             by="header_landed_at",
-            copies="sum(copies)",
-            new_copies="sum(IF(is_new, copies, 0))",
-        ).drop("is_new")
-        joined = join_on_order(joinable_lines(self.lines, self.masters), orders)
-        kept = [name for name in joined.columns if name in ORDER_COLUMNS]
-        gained = joined.selectExpr(*kept, "IF(is_new, copies, new_copies) AS view_rows")
-        newest = latest_with_totals(
-            gained.where("view_rows > 0"),
-            "order_detail_id",
-            by="line_landed_at",
-            view_rows="sum(view_rows)",
+            summed=["copies", "new_copies"],
+        )
+
+        def gains(lines: DataFrame) -> DataFrame:
+            joined = join_on_order(joinable_lines(lines, self.masters), orders)
+            kept = [name for name in joined.columns if name in ORDER_COLUMNS]
+            gained = joined.selectExpr(*kept, "IF(is_new, copies, new_copies) AS view_rows")
+            return gained.where("view_rows > 0")
+
+        newest = latest_with_sums(
+            self.lines, "order_detail_id", by="line_landed_at", summed=["view_rows"], prepare=gains
         )
         return newest.selectExpr(*flat_expressions(ORDER_COLUMNS), "view_rows")
 

@@ -13,6 +13,7 @@ from curbside.jobs.revision_replays import line_changes
 from curbside.jobs.rework import rework_lines
 from curbside.operators.narrowing import KeyFilter
 from curbside.plans.orders import current_lines
+from curbside.plans.view_delta import ViewDelta
 from curbside.session import materialize, session_with
 from curbside.tables.keyed import AUDIT_COLUMN
 from tests.builders import header, line, masters
@@ -72,6 +73,12 @@ def test_a_read_shuffles_only_the_rows_that_may_be_replaced(cluster):
     assert shuffled_for(table.read()) / whole < 0.25
 
 
+def test_lines_that_came_once_are_shuffled_only_to_meet_their_header(cluster):
+    sides = (rows.withColumn("is_new", F.lit(True)) for rows in order_tables(cluster))
+    delta = ViewDelta(*sides, masters(cluster))
+    assert shuffled_for(delta.newest_rows()) / shuffled_for(delta.rows()) < 2
+
+
 def test_only_rewritten_lines_are_shuffled_whole_to_be_compared(cluster):
     lines = current_lines(*order_tables(cluster), masters(cluster))
     # Digests stand in for long, made-up names.

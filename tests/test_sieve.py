@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from curbside.operators.latest import latest_with_sums
 from curbside.operators.merge import MergeRule
 from curbside.operators.sieve import SLOTS, Sieve
 from curbside.tables.keyed import AmbiguousMergeError
@@ -34,6 +35,13 @@ def test_a_sieve_holds_back_every_key_and_loses_no_row(spark, key_type, keys, sh
     assert rows_of(sieve.others(rows)) == rows_of(column(others))
 
 
+def test_shared_slots_change_no_sum(spark, crowded):
+    versions = [(1, 1, 5), (1, 2, 6), (4, 1, 7), (2, 1, None), (None, 1, 1), (None, 2, 2)]
+    rows = frame(spark, "k bigint, at int, n bigint", versions)
+    newest = latest_with_sums(rows, "k", "at", ["n"])
+    assert_same_rows(rows_of(newest), [(1, 2, 11), (4, 1, 7), (2, 1, None), (None, 2, 3)])
+
+
 @pytest.mark.parametrize("nulls_match", [True, False])
 def test_shared_slots_change_no_merge(spark, crowded, nulls_match):
     table = keyed(spark, (1, 1), (4, 4), (7, 7), (None, 1), nulls_match=nulls_match)
