@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import month_start
 from curbside.functions.exact import sum_money
-from curbside.operators.latest import latest_with_totals
+from curbside.operators.latest import latest_with_sums
 from curbside.plans.orders import (
     CURRENT_LINES_SQL,
     JOINED_ROWS_SQL,
@@ -21,6 +21,12 @@ from curbside.plans.orders import (
 )
 from curbside.sources.export import Export, MasterLists
 
+# What one delivered version adds to the sums of its line.
+_SUMMED = {
+    "with_lines": "price",
+    "with_headers": "price * deliveries",
+    "with_lists": "price * copies",
+}
 # The reported amounts, from a line's price and its sums over more and more kinds of repeats.
 _AMOUNTS = {
     "true_sales": "price",
@@ -39,19 +45,22 @@ def overstated_sales(lines: DataFrame, headers: DataFrame, masters: MasterLists)
     dated = weighted_headers(headers, masters).select(
         "order_id", "header_landed_at", "copies", month_start("order_ts").alias("month_start")
     )
-    orders = latest_with_totals(
-        dated, "order_id", by="header_landed_at", deliveries="count(*)", copies="sum(copies)"
-    )
-    priced = joinable_lines(lines, masters).select(
-        "order_detail_id", "order_id", "price", "line_landed_at"
-    )
-    current = latest_with_totals(
-        join_on_order(priced, orders.drop("header_landed_at")),
-        "order_detail_id",
-        by="line_landed_at",
-        with_lines="sum(price)",
-        with_headers="sum(price * deliveries)",
-        with_lists="sum(price * copies)",
+    orders = latest_with_sums(
+        dated.selectExpr("*", "1L AS deliveries"),
+        "order_id",
+        by="header_landed_at",
+        summed=["deliveries", "copies"],
+    ).drop("header_landed_at")
+
+    def weighted(versions: DataFrame) -> DataFrame:
+        priced = joinable_lines(versions, masters).select(
+            "order_detail_id", "order_id", "price", "line_landed_at"
+        )
+        added = (f"{sql} AS {name}" for name, sql in _SUMMED.items())
+        return join_on_order(priced, orders).selectExpr("*", *added)
+
+    current = latest_with_sums(
+        lines, "order_detail_id", by="line_landed_at", summed=[*_SUMMED], prepare=weighted
     )
     amounts = (sum_money(F.expr(sql)).alias(name) for name, sql in _AMOUNTS.items())
     return current.groupBy("month_start").agg(*amounts)

@@ -12,6 +12,7 @@ from curbside.jobs.orders import orders_table
 from curbside.jobs.revision_replays import line_changes
 from curbside.jobs.rework import rework_lines
 from curbside.operators.narrowing import KeyFilter
+from curbside.plans.double_counting import overstated_sales
 from curbside.plans.orders import current_lines
 from curbside.plans.view_delta import ViewDelta
 from curbside.session import materialize, session_with
@@ -104,3 +105,8 @@ def test_reworked_lines_get_their_names_after_the_last_shuffle(spark, warehouse)
     moved = shuffled_by(spark, lambda: rework_lines(orders, lines, headers, lists, {"menu": menu}))
     assert orders.read().where("length(menu_item_name) = 128").count() == LINES
     assert moved / LINES < 160
+
+
+def test_overstated_sales_group_only_the_lines_that_repeat(cluster):
+    sales = overstated_sales(*order_tables(cluster), masters(cluster))
+    assert shuffled_for(sales) / LINES < 30
