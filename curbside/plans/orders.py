@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.clock import wall_clock
 from curbside.operators.joins import lookup
-from curbside.operators.latest import latest, latest_with_totals
+from curbside.operators.latest import latest, latest_with_sums, latest_with_totals
 from curbside.sources.export import Export, MasterLists
 from curbside.sources.replay import CUTOVER_SQL
 from curbside.sources.schemas import BIGINT, DATE, INT, MONEY, SCHEMAS, TEXT, WALL_CLOCK, columns
@@ -162,15 +162,27 @@ def describe(lines: DataFrame, masters: MasterLists) -> DataFrame:
     )
 
 
-def current_lines(lines: DataFrame, headers: DataFrame, masters: MasterLists) -> DataFrame:
+def current_lines(
+    lines: DataFrame, headers: DataFrame, masters: MasterLists, sifted: bool = False
+) -> DataFrame:
     """One flat row per order line: its newest joinable version with the newest joinable header.
 
     This equals picking the newest row of the flat view, but headers are reduced before the join,
     so versions and copies never multiply, and text is attached only after both shuffles.
+
+    With ``sifted``, lines that came only once skip the second shuffle. That takes an extra pass
+    over the ids, which pays where most columns are used.
     """
-    joined = with_current_header(lines, headers, masters)
-    described = describe(latest(joined, "order_detail_id", by="line_landed_at"), masters)
-    return described.selectExpr(*flat_expressions(FLAT_COLUMNS), *LANDED_COLUMNS)
+
+    def joined(versions: DataFrame) -> DataFrame:
+        rows = with_current_header(versions, headers, masters)
+        return rows.select(*(name for name in rows.columns if name in ORDER_COLUMNS))
+
+    if sifted:
+        newest = latest_with_sums(lines, "order_detail_id", "line_landed_at", [], joined)
+    else:
+        newest = latest(joined(lines), "order_detail_id", by="line_landed_at")
+    return describe(newest, masters).selectExpr(*flat_expressions(FLAT_COLUMNS), *LANDED_COLUMNS)
 
 
 def mark_changed_lines(

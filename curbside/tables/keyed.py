@@ -154,9 +154,12 @@ class KeyedTable(VersionedTable):
         reader = self.spark.readStream.schema(self.layout.file_schema)
         return reader.parquet(f"{self.log.published}/*/{_CHANGES}")
 
-    def rebuild(self, rows: DataFrame) -> Version:
-        """Make ``rows`` the whole table. The change log doesn't record this."""
-        return self._write_whole(self.version(), _stamped(self._clustered(rows)))
+    def rebuild(self, rows: DataFrame, describe: Step = lambda rows: rows) -> Version:
+        """Make ``rows`` the whole table. The change log doesn't record this.
+
+        ``describe`` fills in columns after the last shuffle, as it does in :meth:`merge`.
+        """
+        return self._write_whole(self.version(), _stamped(self._clustered(rows, describe)))
 
     def compact(self) -> Version:
         """Rewrite the table as it is, so that readers have no replaced rows to skip."""
