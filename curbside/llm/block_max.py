@@ -6,12 +6,15 @@ most postings, are never walked: they contribute the maximum of the block that a
 and are probed only for the documents that pass. A short list has about one posting per block at
 most, so there a posting is its own maximum. Instead of moving cursors one document at a time, the
 bounds of all documents are worked out in array operations, and pivots are taken best bound first.
+
+Blocks vary in size (Mallia et al., 2017). A long document comes near the threshold by itself and
+gets a block of its own, whereas many short ones can share a block and still stay below it.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -19,18 +22,26 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
+from curbside.llm.tasks import runs
 from curbside.llm.words import NOT_ALPHANUMERIC, Words, spanned
 
-# Queries of hundreds of terms add up as many maxima, which stay tight only for small blocks.
-BLOCK_SIZE = 4
+# The mean size. Queries of hundreds of terms add up as many maxima, so blocks have to be small.
+BLOCK_SIZE = 2
 # Scores are rounded to this many decimals, so that the order of additions can't break a tie.
 SCORE_DECIMALS = 6
 _SLACK = 2 * 10.0**-SCORE_DECIMALS
 # The longest lists are laid out for direct probing, in this many cells.
-_PROBE_CELLS = 1 << 20
+_PROBE_CELLS = 1 << 23
+_PROBES_PER_STEP = 1 << 17
 _QUERIES_PER_STEP = 128
+# A matrix product adds up about this many block maxima in the time that one posting is walked.
+_MAXIMA_PER_POSTING = 256
 
 Hits = tuple[np.ndarray, np.ndarray]
+# Some lists of one query, and their weights.
+Weighted = tuple[np.ndarray, np.ndarray]
+
+_NO_HITS = np.empty(0, np.int64), np.empty(0)
 
 
 class _Arrays:
@@ -131,68 +142,110 @@ class Searcher:
     """BM25 over one shard, with the mean length of the whole corpus."""
 
     def __init__(self, shard: Postings, mean_length: float, k1: float, b: float):
-        self._shard, self.scored_in_full = shard, 0
-        self._padded = -(-len(shard.ids) // BLOCK_SIZE) * BLOCK_SIZE
-        self._blocks = np.arange(self._padded) // BLOCK_SIZE
-        impacts = (k1 * (1 - b + b * shard.lengths / mean_length))[shard.rows]
-        impacts += shard.counts
-        np.divide(shard.counts, impacts, out=impacts)
-        impacts *= k1 + 1
-        self._lists = _Lists(shard.frequencies, shard.rows, impacts)
-
-        long = np.flatnonzero(shard.frequencies >= BLOCK_SIZE)
-        long = long[np.argsort(-shard.frequencies[long])][: _PROBE_CELLS // self._padded]
-        self._columns = np.full(len(shard.terms), -1)
+        self._shard, self._k1, self.scored_in_full = shard, k1, 0
+        # Never zero, so that a term that a text lacks has no impact for any parameters.
+        self._damping = np.maximum(k1 * (1 - b + b * shard.lengths / mean_length), 1e-300)
+        sizes, texts = shard.frequencies, len(shard.ids)
+        self._lists = _Lists(shard, self._impacts(slice(None)))
+
+        long = np.flatnonzero(sizes >= BLOCK_SIZE)
+        long = long[np.argsort(-sizes[long])][: _PROBE_CELLS // texts]
+        self._long_sizes = sizes[long]
+        # All other lists get the column after the last.
+        self._columns = np.full(len(shard.terms), len(long), np.int32)
         self._columns[long] = np.arange(len(long))
-        self._probes = np.zeros((self._padded, len(long)))
-        for column, (start, end) in enumerate(zip(shard.starts[long], shard.starts[long + 1])):
-            self._probes[shard.rows[start:end], column] = impacts[start:end]
-        blocks = self._probes.reshape(self._padded // BLOCK_SIZE, BLOCK_SIZE, len(long))
+        spans = [*map(slice, shard.starts[long], shard.starts[long + 1])]
+        self._probes, loads = np.zeros((texts, len(long)), shard.counts.dtype), np.ones(texts)
+        for column, span in enumerate(spans):
+            self._probes[shard.rows[span], column] = shard.counts[span]
+            np.add.at(loads, shard.rows[span], self._impacts(span))
+
+        shares = np.cumsum(loads) // (BLOCK_SIZE * loads.mean())
+        self._blocks = np.unique(shares, return_inverse=True)[1]
+        self._block_maxima = np.zeros((len(long), self._blocks[-1] + 1), np.float32)
         # Bounds need only single precision, if they are raised by the most that it can lose.
         margin = 1 + (len(long) + 2) * np.finfo(np.float32).eps
-        self._block_maxima = np.ascontiguousarray(blocks.max(axis=1).T * margin, np.float32)
+        for maxima, span in zip(self._block_maxima, spans):
+            raised = (self._impacts(span) * margin).astype(np.float32)
+            np.maximum.at(maxima, self._blocks.take(shard.rows[span]), raised)
 
-    def search(self, queries: QueryBlock, k: int) -> Iterator[Hits]:
-        """For each query, the ids and scores of the best ``k`` texts that have any of its terms."""
+    def search(
+        self, queries: QueryBlock, k: int, floors: Mapping[int, float] | None = None
+    ) -> Iterator[Hits]:
+        """For each query, the ids and scores of the best ``k`` texts that have any of its terms.
+
+        ``floors`` has, by query id, a score that ``k`` texts reach elsewhere. Texts that can't
+        equal it are left out.
+        """
         place, after = (self._shard.terms.searchsorted(queries.terms, x) for x in ("left", "right"))
         known = np.where(place < after, place, -1)
-        for first in range(0, len(queries.ids), _QUERIES_PER_STEP):
-            starts = queries.starts[first : first + _QUERIES_PER_STEP + 1]
-            codes = queries.codes[starts[0] : starts[-1]]
-            weights = queries.counts[starts[0] : starts[-1]] * queries.rarities[codes]
-            yield from self._search_some(np.diff(starts), known[codes], weights, k)
+        lowest = np.array([(floors or {}).get(query, 0.0) for query in queries.ids.tolist()])
+        lengths, order, hits = np.diff(queries.starts), self._alike_first(queries, known), {}
+        for first in range(0, len(order), _QUERIES_PER_STEP):
+            some = order[first : first + _QUERIES_PER_STEP]
+            entries = spanned(queries.starts[some], lengths[some])
+            codes = queries.codes[entries]
+            weights = queries.counts[entries] * queries.rarities[codes] * (self._k1 + 1)
+            found = self._search_some(lengths[some], known[codes], weights, lowest[some], k)
+            hits.update(zip(some.tolist(), found))
+        return (hits[query] for query in range(len(order)))
+
+    def _impacts(self, postings: slice) -> np.ndarray:
+        counts = self._shard.counts[postings]
+        damped = self._damping[self._shard.rows[postings]]
+        damped += counts
+        return np.divide(counts, damped, out=damped)
+
+    def _alike_first(self, queries: QueryBlock, known: np.ndarray) -> np.ndarray:
+        """The queries by their longest list and their length, so that a step shares its lists."""
+        columns = np.append(self._columns, np.int32(len(self._long_sizes)))[known]
+        longest = np.minimum.reduceat(columns[queries.codes], queries.starts[:-1])
+        return np.lexsort([np.diff(queries.starts), longest])
 
     def _search_some(
-        self, lengths: np.ndarray, lists: np.ndarray, weights: np.ndarray, k: int
+        self, sizes: np.ndarray, lists: np.ndarray, weights: np.ndarray, floors: np.ndarray, k: int
     ) -> Iterator[Hits]:
-        """Queries of these ``lengths``, as weights of posting ``lists``; -1 is no list."""
-        owners = np.repeat(np.arange(len(lengths)), lengths)[lists >= 0]
+        """Queries of these ``sizes``, as weights of posting ``lists``; -1 is no list."""
+        owners = np.repeat(np.arange(len(sizes)), sizes)[lists >= 0]
         lists, weights = lists[lists >= 0], weights[lists >= 0]
-        is_long = self._columns[lists] >= 0
-        on_long = np.zeros((len(lengths), self._probes.shape[1]))
-        np.add.at(on_long, (owners[is_long], self._columns[lists[is_long]]), weights[is_long])
-        block_bounds = on_long.astype(np.float32) @ self._block_maxima
-
-        lists, weights = lists[~is_long], weights[~is_long]
-        cuts = np.searchsorted(owners[~is_long], range(len(lengths) + 1))
-        for query, (start, end) in enumerate(pairwise(cuts)):
-            from_short = self._accumulate(lists[start:end], weights[start:end])
-            yield self._top_k(from_short, block_bounds[query], on_long[query], k)
+        columns = self._columns[lists]
+        # A long list that few of these queries have is walked like a short one.
+        uses = np.bincount(columns, minlength=len(self._long_sizes) + 1)
+        walks = uses * np.append(self._long_sizes, 0)
+        pays = walks * _MAXIMA_PER_POSTING > len(sizes) * self._block_maxima.shape[1]
+        is_long = pays[columns]
+        on_long = np.zeros((len(sizes), pays.sum()), np.float32)
+        cells = owners[is_long] * on_long.shape[1] + (np.cumsum(pays) - 1)[columns[is_long]]
+        np.add.at(on_long.ravel(), cells, weights[is_long].astype(np.float32))
+        block_bounds = on_long @ self._block_maxima[pays[:-1]]
+
+        queries = range(len(sizes) + 1)
+        cuts, short_cuts = (owners[x].searchsorted(queries) for x in (is_long, ~is_long))
+        from_short = self._lists.sums(lists[~is_long], weights[~is_long], short_cuts)
+        columns, weights = columns[is_long], weights[is_long]
+        longs = ((columns[start:end], weights[start:end]) for start, end in pairwise(cuts.tolist()))
+        return (self._top_k(*x, k) for x in zip(from_short, longs, block_bounds, floors.tolist()))
 
     def _top_k(
-        self, from_short: np.ndarray, block_bounds: np.ndarray, on_long: np.ndarray, k: int
+        self, from_short: np.ndarray, long: Weighted, block_bounds: np.ndarray, floor: float, k: int
     ) -> Hits:
         bounds = from_short + block_bounds.take(self._blocks)
-        rows, scores, threshold = self._blocks[:0], bounds[:0], 0.0
+        rows, scores, threshold = self._blocks[:0], bounds[:0], max(floor - _SLACK, 0.0)
+        (waiting,) = (bounds > threshold).nonzero()
+        if not len(waiting):
+            return _NO_HITS
         # The best few bounds set a threshold, which most of the others then fail to reach.
-        pivots = bounds.argpartition(max(self._padded - 4 * k, 0))[-4 * k :]
-        while len(pivots):
-            in_full = from_short.take(pivots) + self._probes.take(pivots, axis=0).dot(on_long)
+        step = 4 * k
+        while len(pivots := waiting):
+            if len(waiting) > step:
+                pivots = waiting[bounds[waiting].argpartition(-step)[-step:]]
+            in_full = from_short.take(pivots) + self._probe(pivots, *long)
             rows, scores = np.concatenate([rows, pivots]), np.concatenate([scores, in_full])
             if len(scores) >= k:
-                threshold = max(np.sort(scores)[-k] - _SLACK, 0.0)
+                threshold = max(np.partition(scores, -k)[-k] - _SLACK, threshold)
             bounds[pivots] = 0
-            (pivots,) = (bounds > threshold).nonzero()
+            waiting = waiting[bounds[waiting] > threshold]
+            step = max(step, _PROBES_PER_STEP // (len(long[0]) + 1))
 
         self.scored_in_full += len(rows)
         is_close = scores > threshold
@@ -200,18 +253,20 @@ class Searcher:
         order = np.lexsort([ids, -scores])[:k]
         return ids[order], scores[order]
 
-    def _accumulate(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        rows, impacts, sizes = self._lists.of(lists)
-        impacts *= weights.repeat(sizes)
-        return np.bincount(rows, impacts, self._padded)
+    def _probe(self, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        counts = self._probes.take(rows, axis=0).take(columns, axis=1).astype(float)
+        counts /= counts + self._damping[rows, None]
+        return counts.dot(weights)
 
 
 class _Lists:
     """Posting lists, padded with zero impacts to lines of eight so that they copy in few steps."""
 
     _LINE = 8
+    _LINES_PER_STEP = 1 << 15
 
-    def __init__(self, sizes: np.ndarray, rows: np.ndarray, impacts: np.ndarray):
+    def __init__(self, shard: Postings, impacts: np.ndarray):
+        sizes, rows, self._texts = shard.frequencies, shard.rows, len(shard.ids)
         self._lines = -(-sizes // self._LINE)
         self._first = np.cumsum(self._lines) - self._lines
         stretches = np.column_stack([sizes, self._lines * self._LINE - sizes]).ravel()
@@ -219,11 +274,21 @@ class _Lists:
         self._rows, self._impacts = (np.zeros_like(is_posting, x.dtype) for x in (rows, impacts))
         self._rows[is_posting], self._impacts[is_posting] = rows, impacts
 
-    def of(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows and impacts of these lists, one list after the other, and their padded sizes."""
-        lines = spanned(self._first[lists], self._lines[lists])
-        rows, impacts = self._rows.take(lines, axis=0), self._impacts.take(lines, axis=0)
-        return rows.ravel(), impacts.ravel(), self._lines[lists] * self._LINE
+    def sums(
+        self, lists: np.ndarray, weights: np.ndarray, cuts: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """What each text gets from the weighted ``lists`` between one cut and the next."""
+        sizes = self._lines[lists]
+        before = np.concatenate([[0], np.cumsum(sizes)])[cuts]
+        for first, last in runs(np.diff(before), self._LINES_PER_STEP):
+            some = slice(cuts[first], cuts[last])
+            lines = spanned(self._first[lists[some]], sizes[some])
+            factors = weights[some].repeat(sizes[some])[:, None]
+            for start, end in pairwise((before[first : last + 1] - before[first]).tolist()):
+                rows = self._rows.take(lines[start:end], axis=0)
+                impacts = self._impacts.take(lines[start:end], axis=0)
+                impacts *= factors[start:end]
+                yield np.bincount(rows.ravel(), impacts.ravel(), self._texts)
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:

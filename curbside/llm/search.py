@@ -3,6 +3,9 @@
 Each task indexes the documents that it reads, so no text is shuffled. Document frequencies and
 lengths are summed over all shards, which makes their scores comparable. Every shard then meets
 every block of queries, and the best of the shards' results are the best of the corpus.
+
+A few shards are searched first. A query's k-th best score in them is a floor for all the others,
+which then score few texts in full and return fewer still.
 """
 
 from __future__ import annotations
@@ -10,9 +13,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.block_max import Postings, QueryBlock, Searcher, term_counts
@@ -23,6 +29,7 @@ from curbside.operators.ranking import top_per_group
 from curbside.session import interim, materialize, scratch_folder
 
 _SHARD = "documents long, words long, terms array<long>, frequencies array<int>, postings binary"
+_FLOORS = "map<long, double>"
 
 
 @dataclass(frozen=True)
@@ -69,23 +76,48 @@ class SearchIndex:
         documents, words = shards.agg(F.sum("documents"), F.sum("words")).first()
         mean_length = words / documents if words else 1.0
 
-        def best_of_shards(tiles: Batches) -> Iterator[Columns]:
-            for batch in tiles:
-                for postings, packed in zip(batch["postings"], batch["queries"]):
-                    searcher = Searcher(Postings.unpacked(postings), mean_length, k1, b)
+        def best_of_shards(batches: Batches) -> Iterator[Columns]:
+            tiles = (tile for batch in batches for tile in zip(*batch.columns))
+            for postings, met in groupby(tiles, itemgetter(0)):
+                searcher = Searcher(Postings.unpacked(postings), mean_length, k1, b)
+                for _, packed, floors in met:
                     block = QueryBlock.unpacked(packed)
-                    ids, scores = zip(*searcher.search(block, k))
+                    ids, scores = zip(*searcher.search(block, k, dict(floors.as_py() or ())))
                     asking = np.repeat(block.ids, [*map(len, ids)])
                     yield [asking, np.concatenate(ids), np.concatenate(scores)]
+                del searcher
+
+        def hits(some: DataFrame, blocks: DataFrame) -> DataFrame:
+            # A task reads one part of either side from storage; neither is shuffled or broadcast.
+            asked = blocks.select("queries", "floors").hint("shuffle_replicate_nl")
+            tiles = some.select("postings").join(asked)
+            return map_tasks(tiles, best_of_shards, "query_id long, doc_id long, score double")
+
+        def best(found: DataFrame) -> DataFrame:
+            return top_per_group(found, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")
 
         with interim(self.spark) as store:
             weights = store(_weighted_terms(queries, shards, documents or 0))
-            blocks = store(_in_blocks(weights, block_terms), maxRecordsPerFile=1)
-            # A task reads one part of either side from storage; neither is shuffled or broadcast.
-            tiles = shards.select("postings").join(blocks.hint("shuffle_replicate_nl"))
-            hits = map_tasks(tiles, best_of_shards, "query_id long, doc_id long, score double")
-            best = top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k, "rank")
-            return materialize(best.select("query_id", "rank", "doc_id", "score"), "matches")
+            count = max(1, math.ceil(weights.count() / block_terms))
+            block = F.pmod(F.xxhash64("query_id"), F.lit(count)).alias("block")
+            blocks = store(_in_blocks(weights.select("*", block)), maxRecordsPerFile=1)
+            is_first = _is_searched_first(shards)
+            leaders = store(best(hits(shards.where(is_first), blocks)))
+            floors = _floors(leaders.where(F.col("rank") == k).select("*", block))
+            blocks = store(blocks.drop("floors").join(floors, "block", "left"), maxRecordsPerFile=1)
+            found = best(leaders.drop("rank").union(hits(shards.where(~is_first), blocks)))
+            return materialize(found.select("query_id", "rank", "doc_id", "score"), "matches")
+
+
+def _is_searched_first(shards: DataFrame) -> Column:
+    """True for the square root of the number of shards, which makes for the fewest hits in all."""
+    names = sorted(path.rpartition("/")[2] for path in shards.inputFiles())
+    return F.col("_metadata.file_name").isin(names[:: math.isqrt(len(names)) + 1])
+
+
+def _floors(last_places: DataFrame) -> DataFrame:
+    by_query = F.map_from_entries(F.collect_list(F.struct("query_id", "score")))
+    return last_places.groupBy("block").agg(by_query.alias("floors"))
 
 
 def _weighted_terms(queries: DataFrame, shards: DataFrame, documents: int) -> DataFrame:
@@ -106,10 +138,11 @@ def _weighted_terms(queries: DataFrame, shards: DataFrame, documents: int) -> Da
     return lookup(terms, frequencies, "term").select(*terms.columns, rarity.alias("rarity"))
 
 
-def _in_blocks(weights: DataFrame, block_terms: int) -> DataFrame:
-    blocks = max(1, math.ceil(weights.count() / block_terms))
-    dealt = weights.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-    return map_groups(dealt, ["block"], lambda x: [[QueryBlock.of(x).packed()]], "queries binary")
+def _in_blocks(weights: DataFrame) -> DataFrame:
+    def pack(rows: pa.Table) -> Columns:
+        return [[rows["block"][0].as_py()], [QueryBlock.of(rows).packed()], [None]]
+
+    return map_groups(weights, ["block"], pack, f"block long, queries binary, floors {_FLOORS}")
 
 
 def _with_ids(docs: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ import pytest
 
 from curbside.llm.block_max import Postings, QueryBlock, Searcher, term_counts
 from curbside.llm.search import SearchIndex, most_similar_documents
+from curbside.session import session_with
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows, stored, terms_of, with_clashes
+from tests.test_scale import shuffled_bytes
 
 
 def by_scoring_everything(docs, queries, k=10, k1=1.2, b=0.75):
@@ -61,6 +63,35 @@ def test_most_documents_are_never_scored_in_full():
     assert list(ids) == list(next(searcher.search(query, 3_000))[0][:5])
 
 
+def test_a_floor_saves_work_and_loses_no_text_that_reaches_it():
+    dice = Random(3)
+    texts = [prose(dice, dice.randint(20, 200)) for _ in range(1_500)] * 2
+    (shard,) = Postings.shards([pa.record_batch({"doc_id": range(3_000), "text": texts})], 1 << 20)
+    owners, terms, counts = term_counts(pa.array(texts[:50]))
+    rarity = np.log(3_001 / shard.frequencies[np.searchsorted(shard.terms, terms)])
+    queries = QueryBlock.of(
+        pa.table({"query_id": owners, "term": terms, "n": counts, "rarity": rarity})
+    )
+    plain, floored = (Searcher(shard, shard.lengths.mean(), 1.2, 0.75) for _ in range(2))
+    best = list(plain.search(queries, 10))
+    floors = {query: scores[2] for query, (_, scores) in enumerate(best)}
+    for (ids, scores), (found, _) in zip(best, floored.search(queries, 10, floors), strict=True):
+        assert list(found) == list(ids[scores >= scores[2]])
+    assert floored.scored_in_full < 0.8 * plain.scored_in_full
+
+
+def test_most_shards_return_few_hits(spark, tmp_path):
+    dice = Random(4)
+    docs = [(n, prose(dice, 6) + " common") for n in range(16 * 200)]
+    # Every shard is read by a task of its own, as large ones are.
+    cluster = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4m"})
+    index = SearchIndex.build(rows(cluster, docs).repartition(16), str(tmp_path / "index"))
+    queries, before = rows(cluster, docs[:200]), shuffled_bytes(spark)
+    found = index.search(queries, 100)
+    assert (shuffled_bytes(spark) - before) / (200 * 100) < 130
+    assert_same_rows(rows_of(found), list(by_scoring_everything(docs, docs[:200], 100)))
+
+
 def test_the_corpus_or_the_queries_may_be_empty(spark, tmp_path):
     nothing, blank, some = documents(spark, []), documents(spark, [None, ""]), documents(spark, "a")
     for number, (docs, queries) in enumerate([(nothing, some), (blank, some), (some, nothing)]):
