@@ -42,10 +42,10 @@ def latest_with_sums(
 ) -> DataFrame:
     """:func:`latest` of ``prepare(rows)``, with the ``summed`` columns added up per key.
 
-    Only rows whose key may repeat are grouped; of the others just the key is shuffled. ``prepare``
+    Only rows whose key may repeat are grouped; of the others just the key is counted. ``prepare``
     gets either part on its own. It may add columns and drop rows, but must not multiply any.
     """
-    repeats = Sieve.of(rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1"), key)
+    repeats = Sieve.of_repeats(rows, key)
     sums = {name: f"sum({quoted(name)})" for name in summed}
     reduced = latest_with_totals(prepare(repeats.candidates(rows)), key, by, **sums)
     return prepare(repeats.others(rows)).unionByName(reduced)

@@ -46,6 +46,36 @@ class Sieve:
         )
         return cls(slot, bits.groupBy("_page").agg(F.expr(f"array({words}) AS _words")))
 
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, key: str) -> Sieve:
+        """A sieve for at least those values of ``key`` that several rows have.
+
+        Whole numbers are counted 32 neighbours to a group, a bit for each. The bits show which keys
+        came an even number of times. What is then left of their sum are further pairs of copies,
+        and each carry has moved the bit of such a pair up by one place at most.
+        """
+        if not isinstance(rows.schema[key].dataType, IntegralType):
+            return cls.of(rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1"), key)
+        number = f"coalesce({quoted(key)}, 0L)"
+        groups = (
+            rows.selectExpr(f"{number} & -32 AS low", f"shiftleft(1L, int({number} & 31)) AS bit")
+            .groupBy("low")
+            .agg(
+                F.expr("bit_or(bit) AS seen"),
+                F.expr("bit_or(bit) ^ bit_xor(bit) AS even"),
+                F.expr("try_sum(bit) AS total"),
+                F.expr("count(*) - bit_count(bit_or(bit)) AS copies"),
+            )
+            .where("copies > 0")
+            .withColumn("pairs", F.expr("coalesce((total - seen - even) DIV 2, -1L)"))
+            .withColumn("carries", F.expr("(copies - bit_count(even)) DIV 2 - bit_count(pairs)"))
+        )
+        may_be_paired = "shiftleft(pairs >> place, int(greatest(63 - carries, 0))) != 0"
+        found = groups.selectExpr("*", "explode(sequence(0, 31)) AS place").where(
+            f"getbit(IF({may_be_paired}, seen, even), place) = 1"
+        )
+        return cls.of(found.selectExpr(f"low + place AS {quoted(key)}"), key)
+
     def stored(self, store: Store) -> Sieve:
         """The same sieve, worked out once, so that the plans that use it stay small."""
         return Sieve(self.slot, store(self.pages))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curbside.jobs.orders import orders_table
 from curbside.jobs.revision_replays import line_changes
 from curbside.jobs.rework import rework_lines
+from curbside.operators.latest import latest_with_sums
 from curbside.operators.narrowing import KeyFilter
 from curbside.plans.double_counting import overstated_sales
 from curbside.plans.orders import current_lines
@@ -80,6 +81,11 @@ def test_lines_that_came_once_are_shuffled_only_to_meet_their_header(cluster):
     assert shuffled_for(delta.newest_rows()) / shuffled_for(delta.rows()) < 2
 
 
+def test_repeats_are_found_without_a_group_for_every_id(cluster):
+    rows = numbered(cluster, 400_000).union(numbered(cluster, 0, 400_000, 1_000))
+    assert shuffled_for(latest_with_sums(rows, "k", "v", [])) / 400_000 < 1
+
+
 def test_only_rewritten_lines_are_shuffled_whole_to_be_compared(cluster):
     lines = current_lines(*order_tables(cluster), masters(cluster))
     # Digests stand in for long, made-up names.

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from curbside.operators.latest import latest_with_sums
@@ -35,6 +37,15 @@ def test_a_sieve_holds_back_every_key_and_loses_no_row(spark, key_type, keys, sh
     assert rows_of(sieve.others(rows)) == rows_of(column(others))
 
 
+def test_every_repeated_key_is_held_back_however_often_its_neighbours_come(spark):
+    dice = Random(1)
+    times = {key: dice.choice([0, *[1] * 40, 2, 2, 3, 3, 4, 5, 9]) for key in range(-2_000, 2_000)}
+    times |= {None: 2, 2**63 - 1: 3, -(2**63): 2, 4_096: 129, 8_191: 257}
+    rows = frame(spark, "k bigint", [(key,) for key, n in times.items() for _ in range(n)])
+    passed = rows_of(Sieve.of_repeats(rows, "k").others(rows))
+    assert {times[key] for (key,) in passed} == {1} and len(passed) > 1_500
+
+
 def test_shared_slots_change_no_sum(spark, crowded):
     versions = [(1, 1, 5), (1, 2, 6), (4, 1, 7), (2, 1, None), (None, 1, 1), (None, 2, 2)]
     rows = frame(spark, "k bigint, at int, n bigint", versions)
