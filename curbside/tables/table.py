@@ -18,6 +18,8 @@ VERSION_COLUMN = "meta_version"
 ROWS = "rows"
 # The underscore hides a load's list of files from those who read the table's folders as a whole.
 _MANIFEST = "_load/files"
+# No version is ever removed, and Snappy leaves serial ids and times at several bytes apiece.
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -197,7 +199,7 @@ def write_parquet(rows: DataFrame, folder: str, **measures: str) -> dict[str, An
     """Add to a draft folder, and in the same pass count the ``rows`` and take SQL ``measures``."""
     seen = Observation()
     named = (F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(*)", **measures}.items())
-    rows.observe(seen, *named).write.mode("append").parquet(folder)
+    rows.observe(seen, *named).write.mode("append").parquet(folder, compression=_COMPRESSION)
     return seen.get
 
 
