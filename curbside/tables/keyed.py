@@ -315,9 +315,16 @@ class KeyedTable(VersionedTable):
             raise AmbiguousMergeError(f"several source rows match one row of {self.log.root}")
 
     def _clustered(self, rows: DataFrame, complete: Step = lambda rows: rows) -> DataFrame:
-        """Rebalancing splits a hot value over several files and packs rare values together."""
+        """Rebalancing splits a hot value over several files and packs rare values together.
+
+        Tasks are sized by the shuffled rows, so those are sorted before ``complete`` widens them.
+        Spark leaves the last sort out unless ``complete`` has disturbed their order.
+        """
         order = self.layout.cluster_by
-        return complete(rows.hint("rebalance", order[0])).sortWithinPartitions(*order)
+        present = [name for name in order if name in rows.columns]
+        narrow = rows.hint("rebalance", order[0]).sortWithinPartitions(*present)
+        # Spark would drop a sort whose rows go straight into a join.
+        return complete(narrow.observe("sorted", F.count("*"))).sortWithinPartitions(*order)
 
 
 def _history(version: Version) -> tuple[list[int], range]:
