@@ -19,6 +19,8 @@ from curbside.plans.orders import (
 )
 from curbside.sources.export import MasterLists
 
+_LINES_TRIED_FIRST = 100
+
 
 @dataclass(frozen=True)
 class ViewDelta:
@@ -78,10 +80,16 @@ class ViewDelta:
         )
 
     def has_rows(self) -> bool:
-        """Whether the view gained any row, which takes only the order ids to tell."""
+        """Whether the view gained any row, which takes only the order ids to tell.
+
+        Mostly one of the first new lines has a new header. Only otherwise are all ids compared.
+        """
         kept = "order_id", "is_new"
         lines = joinable_lines(self.lines, self.masters).selectExpr(*kept, "1 AS side")
         headers = joinable_headers(self.headers, self.masters).selectExpr(*kept, "2 AS side")
+        tried = [row.order_id for row in lines.where("is_new").take(_LINES_TRIED_FIRST)]
+        if tried and not headers.where(F.col("is_new") & F.col("order_id").isin(tried)).isEmpty():
+            return True
         both = lines.union(headers).dropna()
         gains = F.expr("min(side) < max(side) AND any(is_new) AS gains")
         return not both.groupBy("order_id").agg(gains).where("gains").isEmpty()
