@@ -45,16 +45,17 @@ _NO_HITS = np.empty(0, np.int64), np.empty(0)
 
 
 class _Arrays:
-    """Lets a dataclass of arrays travel in one binary column."""
+    """Lets a dataclass of arrays travel as some ``pieces`` in one binary column."""
 
-    def packed(self) -> bytes:
+    def packed(self, pieces: int) -> list[bytes]:
         content = io.BytesIO()
         np.savez(content, **vars(self))
-        return content.getvalue()
+        return [*map(bytes, np.array_split(np.frombuffer(content.getbuffer(), np.uint8), pieces))]
 
     @classmethod
-    def unpacked(cls, value: pa.Scalar) -> Self:
-        return cls(**np.load(pa.BufferReader(value.as_buffer())))
+    def unpacked(cls, pieces: Iterable[bytes]) -> Self:
+        with np.load(io.BytesIO(b"".join(pieces))) as arrays:
+            return cls(**arrays)
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,16 @@ every block of queries, and the best of the shards' results are the best of the
 
 A few shards are searched first. A query's k-th best score in them is a floor for all the others,
 which then score few texts in full and return fewer still.
+
+Shards and blocks are stored and paired in pieces. Spark keeps about ten copies of a row on its way
+from a file to Python, many of them outside the heap, so a row must not hold megabytes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -28,8 +32,23 @@ from curbside.operators.joins import lookup
 from curbside.operators.ranking import top_per_group
 from curbside.session import interim, materialize, scratch_folder
 
-_SHARD = "documents long, words long, terms array<long>, frequencies array<int>, postings binary"
-_FLOORS = "map<long, double>"
+_SHARD = (
+    "piece int, documents long, words long, terms array<long>, frequencies array<int>,"
+    " postings binary"
+)
+_BLOCK = "block long, piece int, queries binary, floors map<long, double>"
+_PIECES = 64
+# The pieces of one whole make one file of one row group, so that one task reads them all.
+_IN_PIECES = {
+    "maxRecordsPerFile": _PIECES,
+    "parquet.block.size": 1 << 30,
+    "parquet.page.size": 1 << 17,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": "false",
+}
+
+# A block of queries, and their floors by id.
+Asked = tuple[QueryBlock, dict[int, float]]
 
 
 @dataclass(frozen=True)
@@ -49,11 +68,10 @@ class SearchIndex:
 
         def index(batches: Batches) -> Iterator[Columns]:
             for shard in Postings.shards(slices(batches), shard_postings):
-                totals = [len(shard.ids)], [shard.lengths.sum()]
-                yield [*totals, [shard.terms], [shard.frequencies], [shard.packed()]]
+                yield from _shard_rows(shard)
 
         shards = map_tasks(_with_ids(docs), index, _SHARD)
-        shards.write.option("maxRecordsPerFile", 1).parquet(folder)
+        shards.write.options(**_IN_PIECES).parquet(folder)
         return cls(docs.sparkSession, folder)
 
     def search(
@@ -77,20 +95,20 @@ class SearchIndex:
         mean_length = words / documents if words else 1.0
 
         def best_of_shards(batches: Batches) -> Iterator[Columns]:
-            tiles = (tile for batch in batches for tile in zip(*batch.columns))
-            for postings, met in groupby(tiles, itemgetter(0)):
-                searcher = Searcher(Postings.unpacked(postings), mean_length, k1, b)
-                for _, packed, floors in met:
-                    block = QueryBlock.unpacked(packed)
-                    ids, scores = zip(*searcher.search(block, k, dict(floors.as_py() or ())))
+            pieces = (piece for batch in batches for piece in batch.to_pylist())
+            for _, of_shard in groupby(pieces, itemgetter("shard")):
+                postings, met = _put_together(of_shard)
+                searcher = Searcher(postings, mean_length, k1, b)
+                for block, floors in met:
+                    ids, scores = zip(*searcher.search(block, k, floors))
                     asking = np.repeat(block.ids, [*map(len, ids)])
                     yield [asking, np.concatenate(ids), np.concatenate(scores)]
-                del searcher
+                del searcher, postings
 
         def hits(some: DataFrame, blocks: DataFrame) -> DataFrame:
             # A task reads one part of either side from storage; neither is shuffled or broadcast.
-            asked = blocks.select("queries", "floors").hint("shuffle_replicate_nl")
-            tiles = some.select("postings").join(asked)
+            named = some.selectExpr("_metadata.file_name AS shard", "piece", "postings")
+            tiles = named.join(blocks.hint("shuffle_replicate_nl"), "piece")
             return map_tasks(tiles, best_of_shards, "query_id long, doc_id long, score double")
 
         def best(found: DataFrame) -> DataFrame:
@@ -100,24 +118,46 @@ class SearchIndex:
             weights = store(_weighted_terms(queries, shards, documents or 0))
             count = max(1, math.ceil(weights.count() / block_terms))
             block = F.pmod(F.xxhash64("query_id"), F.lit(count)).alias("block")
-            blocks = store(_in_blocks(weights.select("*", block)), maxRecordsPerFile=1)
+            blocks = store(_in_blocks(weights.select("*", block)), **_IN_PIECES)
             is_first = _is_searched_first(shards)
             leaders = store(best(hits(shards.where(is_first), blocks)))
-            floors = _floors(leaders.where(F.col("rank") == k).select("*", block))
-            blocks = store(blocks.drop("floors").join(floors, "block", "left"), maxRecordsPerFile=1)
+            last_places = leaders.where(F.col("rank") == k).select("*", block)
+            blocks = store(_with_floors(blocks, last_places), **_IN_PIECES)
             found = best(leaders.drop("rank").union(hits(shards.where(~is_first), blocks)))
             return materialize(found.select("query_id", "rank", "doc_id", "score"), "matches")
 
 
+def _shard_rows(shard: Postings) -> Iterator[Columns]:
+    """One row for each piece of ``shard``, with a share of its statistics."""
+    shares = (np.array_split(x, _PIECES) for x in (shard.lengths, shard.terms, shard.frequencies))
+    for piece, (lengths, *others) in enumerate(zip(*shares, shard.packed(_PIECES))):
+        yield [[value] for value in (piece, len(lengths), lengths.sum(), *others)]
+
+
+def _put_together(rows: Iterable[dict]) -> tuple[Postings, Iterator[Asked]]:
+    """One shard and the blocks that it meets, from rows that pair their pieces."""
+    postings, blocks, floors = {}, defaultdict(dict), defaultdict(dict)
+    for row in rows:
+        postings[row["piece"]] = row["postings"]
+        blocks[row["block"]][row["piece"]] = row["queries"]
+        floors[row["block"]].update(row["floors"] or ())
+    order = range(_PIECES)
+    met = ((QueryBlock.unpacked(map(blocks[n].pop, order)), floors[n]) for n in blocks)
+    return Postings.unpacked(map(postings.pop, order)), met
+
+
 def _is_searched_first(shards: DataFrame) -> Column:
     """True for the square root of the number of shards, which makes for the fewest hits in all."""
     names = sorted(path.rpartition("/")[2] for path in shards.inputFiles())
     return F.col("_metadata.file_name").isin(names[:: math.isqrt(len(names)) + 1])
 
 
-def _floors(last_places: DataFrame) -> DataFrame:
+def _with_floors(blocks: DataFrame, last_places: DataFrame) -> DataFrame:
+    """``blocks``, each with its pieces in a row and its queries' floors in the first of them."""
     by_query = F.map_from_entries(F.collect_list(F.struct("query_id", "score")))
-    return last_places.groupBy("block").agg(by_query.alias("floors"))
+    floors = last_places.groupBy("block").agg(by_query.alias("floors"), F.lit(0).alias("piece"))
+    joined = blocks.drop("floors").join(floors, ["block", "piece"], "left")
+    return joined.repartition("block").sortWithinPartitions("block")
 
 
 def _weighted_terms(queries: DataFrame, shards: DataFrame, documents: int) -> DataFrame:
@@ -140,9 +180,10 @@ def _weighted_terms(queries: DataFrame, shards: DataFrame, documents: int) -> Da
 
 def _in_blocks(weights: DataFrame) -> DataFrame:
     def pack(rows: pa.Table) -> Columns:
-        return [[rows["block"][0].as_py()], [QueryBlock.of(rows).packed()], [None]]
+        block, pieces = rows["block"][0].as_py(), QueryBlock.of(rows).packed(_PIECES)
+        return [[block] * _PIECES, [*range(_PIECES)], pieces, [None] * _PIECES]
 
-    return map_groups(weights, ["block"], pack, f"block long, queries binary, floors {_FLOORS}")
+    return map_groups(weights, ["block"], pack, _BLOCK)
 
 
 def _with_ids(docs: DataFrame) -> DataFrame:

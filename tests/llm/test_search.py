@@ -10,6 +10,7 @@ import pytest
 
 from curbside.llm.block_max import Postings, QueryBlock, Searcher, term_counts
 from curbside.llm.search import SearchIndex, most_similar_documents
+from curbside.llm.tasks import map_tasks
 from curbside.session import session_with
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows, stored, terms_of, with_clashes
@@ -92,6 +93,21 @@ def test_most_shards_return_few_hits(spark, tmp_path):
     assert_same_rows(rows_of(found), list(by_scoring_everything(docs, docs[:200], 100)))
 
 
+def test_shards_and_queries_meet_in_small_rows(spark, tmp_path, monkeypatch):
+    docs = [(n, " ".join(f"w{n}x{m}" for m in range(1_000))) for n in range(100)]
+    corpus, widths = rows(spark, docs).coalesce(1), []
+
+    def measured(given, *how):
+        if "postings" in given.columns:
+            widths.extend(n for (n,) in given.selectExpr("len(postings) + len(queries)").collect())
+        return map_tasks(given, *how)
+
+    monkeypatch.setattr("curbside.llm.search.map_tasks", measured)
+    found = SearchIndex.build(corpus, str(tmp_path / "index")).search(corpus)
+    assert_same_rows(rows_of(found), list(by_scoring_everything(docs, docs)))
+    assert max(widths) < 100_000
+
+
 def test_the_corpus_or_the_queries_may_be_empty(spark, tmp_path):
     nothing, blank, some = documents(spark, []), documents(spark, [None, ""]), documents(spark, "a")
     for number, (docs, queries) in enumerate([(nothing, some), (blank, some), (some, nothing)]):
