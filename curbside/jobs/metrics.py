@@ -105,6 +105,10 @@ def update_metrics(
     outcome = Outcome(METRICS)
 
     def refresh(touches: DataFrame, batch: Batch) -> None:
+        if (published := metrics.applied(batch)) and "consumed" in published.note:
+            begin()
+            outcome.add(published.note["consumed"], sum(published.note["written"].values()))
+            return
         touched = touches.groupBy(*CITY_DAY).agg(
             F.expr("count_if(is_counted) AS changes"),
             F.sum("lines").alias("line_count"),
@@ -115,12 +119,12 @@ def update_metrics(
             if not pending:
                 return
             begin()
-            dates = list(pending)
+            dates, consumed = list(pending), sum(pending.values())
             sales = _recomputed(touched, orders, dates) if totals is Totals.RECOMPUTE else touched
             readings = weather.history_day.where(on_dates("date_valid_std", dates))
             rows = with_weather(sales, replace(weather, history_day=readings))
-            written = metrics.merge(rows, _MERGE_RULES[totals], batch).note["written"]
-        outcome.add(sum(pending.values()), sum(written.values()))
+            note = metrics.merge(rows, _MERGE_RULES[totals], batch, consumed=consumed).note
+        outcome.add(consumed, sum(note["written"].values()))
 
     drain(for_each_batch(_touches(orders.change_stream(), totals), metrics, "orders", refresh))
     return outcome

@@ -19,6 +19,7 @@ from curbside.streaming.runner import drain, for_each_batch
 from curbside.streaming.view_changes import ViewChanges
 from curbside.tables.keyed import RUN_COLUMN, KeyedTable, Layout
 from curbside.tables.table import Batch
+from curbside.tables.versions import Version
 from curbside.warehouse import HARMONIZED, Warehouse
 
 ORDERS = "orders"
@@ -50,17 +51,25 @@ def update_orders(changes: ViewChanges, orders: KeyedTable, begin: Begin = unann
 
     New files that give the view no row are consumed without a write to the table.
     """
-    outcome = Outcome(ORDERS)
+    outcome, batch = Outcome(ORDERS), partial(Batch, "view_changes")
+
+    def count(version: Version) -> None:
+        outcome.add(version.note["tallies"]["view_rows"], sum(version.note["written"].values()))
+
+    def recover(number: int) -> bool:
+        if published := orders.applied(batch(number)):
+            begin()
+            count(published)
+        return published is not None
 
     def upsert(delta: ViewDelta, number: int) -> None:
         if not delta.has_rows():
             return
         begin()
-        batch, details = Batch("view_changes", number), partial(describe, masters=delta.masters)
-        note = orders.merge(delta.newest_rows(), KEEP_NEWEST, batch, ["view_rows"], details).note
-        outcome.add(note["tallies"]["view_rows"], sum(note["written"].values()))
+        details = partial(describe, masters=delta.masters)
+        count(orders.merge(delta.newest_rows(), KEEP_NEWEST, batch(number), ["view_rows"], details))
 
-    drain(changes.consumer(upsert))
+    drain(changes.consumer(upsert, recover))
     return outcome
 
 

@@ -64,11 +64,16 @@ class ViewChanges:
         loaded = Position(self.lines.version().number, self.headers.version().number)
         return self._delta(self.position(), loaded, materialize)
 
-    def consumer(self, apply: Callable[[ViewDelta, int], object]) -> DataStreamWriter:
+    def consumer(
+        self,
+        apply: Callable[[ViewDelta, int], object],
+        recover: Callable[[int], bool] = lambda number: False,
+    ) -> DataStreamWriter:
         """A writer that calls ``apply(delta, batch number)``; the first delta is the whole view.
 
         Changes count as consumed once ``apply`` returns. After a failure it gets the same batch
-        again, so it must write under the batch number.
+        again, so it must write under the batch number. If ``recover(batch number)`` finds that
+        write, the batch is consumed without working out its delta again.
         """
 
         def consume(arrived: DataFrame, number: int) -> None:
@@ -78,9 +83,10 @@ class ViewChanges:
             start = self.position()
             ((lines, headers),) = arrived.selectExpr("max(lines)", "max(headers)").collect()
             end = Position(lines or start.lines, headers or start.headers)
-            # Spark cannot prune or filter inside a micro-batch, so the delta reopens its folders.
-            with interim(self.lines.spark) as store:
-                apply(self._delta(start, end, store), number)
+            if not recover(number):
+                # Spark cannot prune or filter in a micro-batch, so the delta reopens its folders.
+                with interim(self.lines.spark) as store:
+                    apply(self._delta(start, end, store), number)
             self.progress.publish(self.progress.draft(), number, asdict(end))
 
         lines = self.lines.stream().selectExpr(f"{VERSION_COLUMN} AS lines", "0 AS headers")

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -174,13 +175,14 @@ class KeyedTable(VersionedTable):
         tally: Sequence[str] = (),
         describe: Step = lambda changes: changes,
         remove: Step | None = None,
+        **note: Any,
     ) -> Version:
         """Apply ``source`` by ``rule``; a ``batch`` that was applied before changes nothing.
 
         Columns that the source lacks keep their stored value. ``describe`` may fill in columns that
         follow from the others; it comes after the last shuffle, so those never travel. The
         version's note counts the rows ``written`` by kind, and its ``tallies`` sum the source
-        columns in ``tally`` over them.
+        columns in ``tally`` over them. ``note`` is committed with these.
 
         ``remove`` is a filter as for :meth:`read_part`. The stored rows that pass it are deleted in
         the same commit, without reading their other columns. ``source`` must not match them.
@@ -222,6 +224,7 @@ class KeyedTable(VersionedTable):
             replaced=base.note.get("replaced", 0) + seen[UPDATE] + seen[DELETE],
             written={kind: seen[kind] for kind in kinds},
             tallies={name: seen[name] for name in tally},
+            **note,
         )
 
     def view_definitions(self, files: str) -> tuple[str, str]:
