@@ -6,7 +6,7 @@ from dataclasses import replace
 from typing import Any
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.exact import sum_counts
@@ -73,15 +73,20 @@ def audit_chain(chain: Chain) -> DataFrame:
 
     If every change was applied exactly once, each stored line has exactly one insert.
     """
-    logged = chain.orders.changes().groupBy("order_detail_id").agg(
-        F.count_if(F.col(CHANGE_TYPE) == INSERT).alias("inserts"),
-        F.count_if(F.col(CHANGE_TYPE) == UPDATE).alias("updates"),
+    # A line has few entries, as each run logs it once. They are numbered in the join's own order.
+    of_line = Window.partitionBy("order_detail_id").orderBy("order_detail_id")
+    logged = chain.orders.changes().select(
+        "order_detail_id",
+        (F.col(CHANGE_TYPE) == INSERT).cast("int").alias("inserts"),
+        (F.col(CHANGE_TYPE) == UPDATE).cast("int").alias("updates"),
+        F.row_number().over(of_line).alias("entry"),
     )
+    each_line_once = F.expr("count_if(entry = 1 OR entry IS NULL)")
     counts = (
-        chain.orders.read()
+        chain.orders.read(by_key=True)
         .join(logged.hint("merge"), "order_detail_id", "left")
         .groupBy(*city_day_of_line())
-        .agg(F.count("*"), sum_counts("inserts"), sum_counts("updates"))
+        .agg(each_line_once, sum_counts("inserts"), sum_counts("updates"))
         .toDF(*CITY_DAY, *_AUDIT_COUNTS)
     )
     sales = chain.metrics.read().select(*CITY_DAY, "daily_sales")

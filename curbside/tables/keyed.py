@@ -128,9 +128,13 @@ class KeyedTable(VersionedTable):
         self.layout = layout
         self.create(layout.stored_schema)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later writes don't change the result."""
-        return self._current(self.version(version)).selectExpr(*map(quoted, self.layout.visible))
+    def read(self, version: int | None = None, by_key: bool = False) -> DataFrame:
+        """The rows of a version, by default the latest. Later writes don't change the result.
+
+        A caller that joins all rows ``by_key`` anyway saves a second pass over the files.
+        """
+        rows = self._current(self.version(version), mostly_stays=not by_key)
+        return rows.selectExpr(*map(quoted, self.layout.visible))
 
     def read_where(self, condition: str) -> DataFrame:
         """``read().where(condition)`` for a condition on the keys and ``log_previous`` columns.
