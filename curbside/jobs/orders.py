@@ -12,6 +12,7 @@ from curbside.operators.merge import CHANGE_TYPE, MergeRule
 from curbside.plans.city_days import LINE_CITY_DAY
 from curbside.plans.orders import FLAT_COLUMNS, FLAT_SCHEMA, LANDED_COLUMNS, describe
 from curbside.plans.view_delta import ViewDelta
+from curbside.session import interim
 from curbside.sources.export import Export
 from curbside.sources.replay import Replay
 from curbside.sources.schemas import WALL_CLOCK, columns
@@ -63,11 +64,13 @@ def update_orders(changes: ViewChanges, orders: KeyedTable, begin: Begin = unann
         return published is not None
 
     def upsert(delta: ViewDelta, number: int) -> None:
-        if not delta.has_rows():
-            return
-        begin()
-        details = partial(describe, masters=delta.masters)
-        count(orders.merge(delta.newest_rows(), KEEP_NEWEST, batch(number), ["view_rows"], details))
+        with interim(orders.spark) as store:
+            delta = delta.stored(store)
+            if not delta.has_rows():
+                return
+            begin()
+            rows, details = delta.newest_rows(), partial(describe, masters=delta.masters)
+            count(orders.merge(rows, KEEP_NEWEST, batch(number), ["view_rows"], details))
 
     drain(changes.consumer(upsert, recover))
     return outcome

@@ -17,6 +17,7 @@ from curbside.plans.orders import (
     weighted_headers,
     with_list_entries,
 )
+from curbside.session import Store, concurrently
 from curbside.sources.export import MasterLists
 
 _LINES_TRIED_FIRST = 100
@@ -34,6 +35,20 @@ class ViewDelta:
     headers: DataFrame
     masters: MasterLists
 
+    def stored(self, store: Store) -> ViewDelta:
+        """The same delta for several passes: its earlier rows are searched for once, and stored."""
+
+        def settled(rows: DataFrame) -> DataFrame:
+            earlier = rows.where("NOT is_new").drop("is_new")
+            # Before the first load there is nothing to search.
+            if not earlier.inputFiles():
+                return rows
+            found = store(earlier).selectExpr("*", "false AS is_new")
+            return rows.where("is_new").unionByName(found)
+
+        sides = concurrently(self.lines.sparkSession, settled, [self.lines, self.headers])
+        return ViewDelta(*sides, self.masters)
+
     def rows(self) -> DataFrame:
         """Every gained row, as often as the view has it."""
         headers = self.headers.withColumnRenamed("is_new", "header_is_new")
